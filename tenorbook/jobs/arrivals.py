@@ -1,0 +1,35 @@
+"""Cutting a backlog into batches by the time at which its rows arrived."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def to_epoch_micros(instant: datetime) -> int:
+    """An instant with a time zone as microseconds since 1970."""
+    return (instant - _EPOCH) // _MICROSECOND
+
+
+def from_epoch_micros(micros: int) -> datetime:
+    """The inverse of `to_epoch_micros`."""
+    return _EPOCH + micros * _MICROSECOND
+
+
+def received_between(feed: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows received from `since` up to but not including `until`; None leaves that end open."""
+    if since:
+        feed = feed.where(F.col("received_at") >= since)
+    return feed.where(F.col("received_at") < until) if until else feed
+
+
+def arrival_cutoffs(feed: DataFrame, batches: int) -> list[datetime]:
+    """The exclusive ends of up to `batches` equal spans of time that together hold all of the feed."""
+    first, last = feed.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    if first is None:
+        return []
+    ends = {first + (last - first) * batch // batches + 1 for batch in range(1, batches + 1)}
+    return [from_epoch_micros(end) for end in sorted(ends)]

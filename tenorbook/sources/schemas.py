@@ -1,0 +1,144 @@
+"""The declared columns of every input."""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from tenorbook.functions.money import MONEY
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the analysis cannot do without."""
+
+
+def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Raise `MissingColumnsError`, naming the columns, unless all required ones are present."""
+    present = set(present)
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """An input's name and typed columns, which of them it must have, and which are 0 when absent."""
+
+    name: str
+    columns: Mapping[str, DataType]
+    required: tuple[str, ...]
+    zero_if_absent: tuple[str, ...] = ()
+
+    @classmethod
+    def all_required(cls, name: str, columns: Mapping[str, DataType]) -> "Layout":
+        """A layout without optional columns."""
+        return cls(name, columns, tuple(columns))
+
+    @property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema."""
+        return StructType([StructField(name, data_type) for name, data_type in self.columns.items()])
+
+
+CONTRACT_CSV = Layout(
+    "contracts",
+    {
+        "contractid": StringType(),
+        "registration_month": DateType(),
+        "registration_date": DateType(),
+        "company": StringType(),
+        "country": StringType(),
+        "gender": StringType(),
+        "household_size": IntegerType(),
+        "occupation": StringType(),
+        "source_of_light": StringType(),
+        "contract_type": StringType(),
+        "product_family": StringType(),
+        "baseunit_productname": StringType(),
+        "has_accessory": IntegerType(),
+        "down_payment_usd": MONEY,
+        "daily_payment_amount_usd": MONEY,
+        "contract_tenor_days": IntegerType(),
+        "contract_value_usd": MONEY,
+    },
+    required=(
+        "contractid",
+        "registration_date",
+        "company",
+        "contract_type",
+        "down_payment_usd",
+        "daily_payment_amount_usd",
+        "contract_tenor_days",
+    ),
+    zero_if_absent=("contract_value_usd",),
+)
+
+PAYMENT_CSV = Layout.all_required(
+    "payments", {"contract_id": StringType(), "pay_month": DateType(), "total_paid": MONEY}
+)
+
+# The Parquet exports have numeric ids, and dates that are still the text the source system wrote.
+CONTRACTS = Layout(
+    "loan_contracts",
+    {
+        "line_no": LongType(),
+        **CONTRACT_CSV.columns,
+        "contractid": LongType(),
+        "registration_month": StringType(),
+        "registration_date": StringType(),
+    },
+    required=("line_no", *CONTRACT_CSV.required),
+)
+
+PAYMENTS = Layout(
+    "loan_payments",
+    {
+        "contract_id": LongType(),
+        "pay_month": StringType(),
+        "total_paid": MONEY,
+        "received_at": TimestampType(),
+    },
+    required=PAYMENT_CSV.required,
+)
+
+CONTRACT_UPDATES = Layout.all_required(
+    "contract_updates",
+    {
+        "update_id": LongType(),
+        "contractid": LongType(),
+        "changed_at": TimestampType(),
+        "cancelled": BooleanType(),
+        "registration_date": StringType(),
+        "company": StringType(),
+        "contract_type": StringType(),
+        "daily_payment_amount_usd": MONEY,
+        "contract_tenor_days": IntegerType(),
+        "received_at": TimestampType(),
+    },
+)
+
+SCENARIOS = Layout.all_required(
+    "valuation_scenarios",
+    {
+        "scenario_id": LongType(),
+        "start_date": DateType(),
+        "horizon_months": IntegerType(),
+        "annual_rate": DoubleType(),
+        "collection_share": DoubleType(),
+    },
+)
+
+_LINE_COLUMNS = {"line_id": LongType(), "file_name": StringType(), "line_text": StringType()}
+CONTRACT_LINES = Layout.all_required("contract_csv_lines", _LINE_COLUMNS)
+PAYMENT_LINES = Layout.all_required("payment_csv_lines", _LINE_COLUMNS)

@@ -1,0 +1,43 @@
+"""Working data in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+What is written there outlives any executor. It is not removed afterwards, because the lazy results
+handed to the caller still read from it; give the folder a retention period.
+"""
+
+import functools
+import posixpath
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@functools.cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tenorbook-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.conf.get("spark.master").partition("[")[0] not in ("local", "local-cluster"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _process_folder().name
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return posixpath.join(shared_folder(spark), "tenorbook", f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` once into the shared folder and return the stored table.
+
+    This cuts the lineage, and it gives the optimizer the table's measured size, so a join broadcasts
+    the table only if it really is small.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
