@@ -37,6 +37,12 @@ def at_least(value: ColumnLike, limit: ColumnLike) -> Column:
     return F.when(value < limit, limit).otherwise(value)
 
 
+def clamp(value: ColumnLike, lowest: ColumnLike, highest: ColumnLike) -> Column:
+    """The value limited to a range; a null value stays null."""
+    value, lowest, highest = as_column(value), as_column(lowest), as_column(highest)
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def floor_div(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """Exact division by a positive number, rounded down also below zero."""
     dividend, divisor = as_column(dividend), as_column(divisor)

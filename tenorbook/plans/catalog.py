@@ -17,6 +17,7 @@ from tenorbook.plans import (
     ingestion,
     ledger,
     originations,
+    predictions,
     publishing,
     quality,
     streams,
@@ -41,6 +42,7 @@ _MODULES = (
     amendments,
     streams,
     estimates,
+    predictions,
 )
 
 # Every public function that one of the modules defines is a query.

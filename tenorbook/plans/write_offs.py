@@ -36,7 +36,7 @@ WRITE_OFFS_AND_RECOVERIES_SQL = f"""{BOOK}, losses AS (
     WHERE month <= write_off_month AND company IS NOT NULL
     GROUP BY ALL
 ), events AS (
-    SELECT company, write_off_month AS month, loss, 0 AS recovery FROM losses
+    SELECT company, write_off_month AS month, loss, 0::DECIMAL(18, 6) AS recovery FROM losses
     UNION ALL
     SELECT company, month, NULL, amount
     FROM losses JOIN payments USING (contract_id)

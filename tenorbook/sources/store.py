@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenorbook.sources.workspace import find_paths
+
 SNAPSHOT_EVERY = 16
 
 
@@ -25,9 +27,8 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, "batch=*", "_SUCCESS"))
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        numbers = sorted(int(marker.getPath().getParent().getName().removeprefix("batch=")) for marker in found)
+        markers = find_paths(self.spark, posixpath.join(self.path, "batch=*", "_SUCCESS"))
+        numbers = sorted(int(posixpath.dirname(marker).rpartition("=")[2]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
     def write(self, rows: DataFrame, batch: int) -> None:

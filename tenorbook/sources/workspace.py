@@ -32,6 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), "tenorbook", f"{label}-{uuid.uuid4().hex}")
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob, on any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().toString() for status in found or []]
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into the shared folder and return the stored table.
 
