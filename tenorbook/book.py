@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.operators.cleaning import clean_contracts, clean_payments, contract_calendar
+from tenorbook.operators.cleaning import clean_contracts, clean_payments, coerce_dates, contract_calendar
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import account_ledger, on_book_ledger, payment_history, with_history
-from tenorbook.sources.schemas import CONTRACTS, PAYMENTS, Layout
+from tenorbook.options import DEFAULTS, Options
+from tenorbook.sources.schemas import CONTRACT_UPDATES, CONTRACTS, PAYMENTS, Layout
 from tenorbook.sources.tables import read_table, stream_table, table_path
 
 
@@ -19,6 +20,7 @@ class LoanBook:
 
     spark: SparkSession
     data_dir: str
+    options: Options = DEFAULTS
 
     def raw(self, layout: Layout) -> DataFrame:
         """One of the tables, as it was delivered."""
@@ -31,12 +33,18 @@ class LoanBook:
     @cached_property
     def contracts(self) -> DataFrame:
         """The cleaned contracts with their calendar."""
-        return contract_calendar(clean_contracts(self.raw(CONTRACTS)))
+        cleaned = clean_contracts(self.raw(CONTRACTS), formats=self.options.date_formats)
+        return contract_calendar(cleaned, self.options.fpd_cutoff_day)
 
     @cached_property
     def payments(self) -> DataFrame:
         """The cleaned payments."""
-        return clean_payments(self.raw(PAYMENTS))
+        return clean_payments(self.raw(PAYMENTS), self.options.date_formats)
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The feed of contract changes, with parsed dates."""
+        return coerce_dates(self.raw(CONTRACT_UPDATES), self.options.date_formats)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -5,11 +5,13 @@ whose headers differ from file to file need the opposite, so lines are split her
 rules of RFC 4180.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
-from tenorbook.functions.dates import parse_date
+from tenorbook.functions.dates import parse_any_date
 
 # The ways in which exports write a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -37,10 +39,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
+def typed_value(text: Column, data_type: DataType, date_formats: Sequence[str]) -> Column:
     """A field's text as the given type; null if it marks a missing value or does not fit the type."""
     if isinstance(data_type, DateType):
-        return parse_date(text)
+        return parse_any_date(text, date_formats)
     if isinstance(data_type, DecimalType):
         return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
     if isinstance(data_type, IntegerType):

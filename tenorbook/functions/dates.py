@@ -1,6 +1,7 @@
 """Strict date parsing and calendar arithmetic. A month is represented by its first day."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def parse_date(text: ColumnLike, pattern: str = ISO_DATE) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), parsed)
 
 
+def parse_any_date(text: ColumnLike, patterns: Sequence[str]) -> Column:
+    """The day that the text names in the first of the patterns that fits it, else null."""
+    return F.coalesce(*[parse_date(text, pattern) for pattern in patterns])
+
+
 def month_start(day: ColumnLike) -> Column:
     """The first day of the day's month."""
     return F.trunc(as_column(day), "month")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.columns import total
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import cash, cleaning, cohorts, collection, delinquency, first_payment, ledger, valuation
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.policy import BY_PRODUCT
 from tenorbook.sources.csv_files import CsvDelivery
 from tenorbook.sources.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
@@ -63,15 +64,21 @@ def product_report(on_book: DataFrame) -> DataFrame:
     return collection.product_performance(on_book).select(*keys, "expected_payment", "total_paid", "collection_rate")
 
 
-def projection_report(contracts: DataFrame) -> DataFrame:
+def projection_report(contracts: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """Every contract's projected payments."""
-    return valuation.cashflow_projection(contracts).select("month", "contract_id", "company", "expected_payment")
+    projection = valuation.cashflow_projection(contracts, options.projection_start, options.projection_months)
+    return projection.select("month", "contract_id", "company", "expected_payment")
 
 
-def value_report(contracts: DataFrame) -> DataFrame:
+def discounted_projection(contracts: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+    """The whole book's projected and discounted total for each month."""
+    monthly = valuation.monthly_projection(projection_report(contracts, options))
+    return valuation.discounted_cashflow(monthly, options.discount_rate)
+
+
+def value_report(contracts: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """The discounted value of the whole book."""
-    monthly = valuation.monthly_projection(valuation.cashflow_projection(contracts))
-    return valuation.portfolio_value(valuation.discounted_cashflow(monthly))
+    return valuation.portfolio_value(discounted_projection(contracts, options), options.projection_months)
 
 
 def _ledger_summary(accounts: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def _ledger_summary(accounts: DataFrame) -> DataFrame:
     return ledger.with_months_on_book(streaks).groupBy(*keys).agg(*collection.summed_cents())
 
 
-def build_reports(contracts: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
+def build_reports(contracts: DataFrame, payments: DataFrame, options: Options = DEFAULTS) -> dict[str, DataFrame]:
     """The eleven reports by name, from cleaned contracts and payments.
 
     The steps that they share are computed here, once, into the shared folder. An input that cannot be
@@ -99,7 +106,7 @@ def build_reports(contracts: DataFrame, payments: DataFrame) -> dict[str, DataFr
     summary = materialize(_ledger_summary(accounts), "ledger-summary")
 
     on_book = summary.where(F.col("months_on_book") >= 0)
-    trend = collection.repayment_rate(collection.collection_rate(summary))
+    trend = collection.repayment_rate(collection.collection_rate(summary, through=options.year_end))
     reports = {
         "contracts_cleaned": cleaned,
         "payments_cleaned": payments_report(payments, contracts),
@@ -110,14 +117,18 @@ def build_reports(contracts: DataFrame, payments: DataFrame) -> dict[str, DataFr
         "product_collection_rate": product_report(on_book),
         "fpd_rate_trend": first_payment.fpd_rate_trend(first_payment.fpd_flags(accounts)),
         "cash_flow": cash.cash_flow(cash.disbursements(contracts), cash.inflows(on_book)),
-        "cashflow_projection": projection_report(contracts),
-        "portfolio_value": value_report(contracts),
+        "cashflow_projection": projection_report(contracts, options),
+        "portfolio_value": value_report(contracts, options),
     }
     return {name: as_doubles(report) for name, report in reports.items()}
 
 
 def write_reports(
-    contracts: DataFrame, payments: DataFrame, output_dir: str, file_format: str = "parquet"
+    contracts: DataFrame,
+    payments: DataFrame,
+    output_dir: str,
+    file_format: str = "parquet",
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Publish each report as `output_dir/<name>`, replacing the previous run's.
 
@@ -125,7 +136,7 @@ def write_reports(
     """
     ordered = {
         name: in_order(report, REPORTS[name].order) if REPORTS[name].order else report
-        for name, report in build_reports(contracts, payments).items()
+        for name, report in build_reports(contracts, payments, options).items()
     }
     figures = [
         stored.agg(
@@ -138,13 +149,25 @@ def write_reports(
     return reduce(DataFrame.unionByName, figures)
 
 
+def _clean(contracts: DataFrame, payments: DataFrame, order_by: str, options: Options) -> tuple[DataFrame, DataFrame]:
+    first_rows = cleaning.clean_contracts(contracts, order_by, options.date_formats)
+    return (
+        cleaning.contract_calendar(first_rows, options.fpd_cutoff_day),
+        cleaning.clean_payments(payments, options.date_formats),
+    )
+
+
 def run_from_parquet(
-    spark: SparkSession, contracts_path: str, payments_path: str, output_dir: str, file_format: str = "parquet"
+    spark: SparkSession,
+    contracts_path: str,
+    payments_path: str,
+    output_dir: str,
+    file_format: str = "parquet",
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Clean the two Parquet exports and publish their reports with `write_reports`."""
-    contracts = cleaning.clean_contracts(read_table(spark, contracts_path, CONTRACTS))
-    payments = cleaning.clean_payments(read_table(spark, payments_path, PAYMENTS))
-    return write_reports(cleaning.contract_calendar(contracts), payments, output_dir, file_format)
+    raw = (read_table(spark, contracts_path, CONTRACTS), read_table(spark, payments_path, PAYMENTS))
+    return write_reports(*_clean(*raw, "line_no", options), output_dir, file_format, options)
 
 
 def load_delivery(delivery: CsvDelivery, output_dir: str) -> DataFrame:
@@ -154,7 +177,11 @@ def load_delivery(delivery: CsvDelivery, output_dir: str) -> DataFrame:
 
 
 def run_from_csv(
-    contract_lines: DataFrame, payment_lines: DataFrame, output_dir: str, file_format: str = "csv"
+    contract_lines: DataFrame,
+    payment_lines: DataFrame,
+    output_dir: str,
+    file_format: str = "csv",
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Parse and clean two CSV deliveries, given as tables of lines, and publish their reports.
 
@@ -162,11 +189,10 @@ def run_from_csv(
     """
 
     def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-        return materialize(load_delivery(CsvDelivery(lines, layout), output_dir), layout.name)
+        return materialize(load_delivery(CsvDelivery(lines, layout, options.date_formats), output_dir), layout.name)
 
-    contract_rows, payment_rows = side_by_side(
+    parsed = side_by_side(
         contract_lines.sparkSession,
         [partial(parse, contract_lines, CONTRACT_CSV), partial(parse, payment_lines, PAYMENT_CSV)],
     )
-    contracts = cleaning.contract_calendar(cleaning.clean_contracts(contract_rows, order_by="line_id"))
-    return write_reports(contracts, cleaning.clean_payments(payment_rows), output_dir, file_format)
+    return write_reports(*_clean(*parsed, "line_id", options), output_dir, file_format, options)

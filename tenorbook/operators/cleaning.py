@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import or_zero
-from tenorbook.functions.dates import ISO_DATE, month_start, parse_date
+from tenorbook.functions.dates import ISO_DATE, month_start, parse_any_date
 from tenorbook.functions.money import MONEY
 from tenorbook.operators.skew import lookup
 from tenorbook.policy import FPD_CUTOFF_DAY
@@ -34,14 +34,10 @@ def date_columns(df: DataFrame) -> list[str]:
 
 def coerce_dates(df: DataFrame, formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Turn the `date_columns` into dates. Text takes the first format that fits, else becomes null."""
-    kinds = dict(df.dtypes)
-    dates = {}
-    for name in date_columns(df):
-        if kinds[name] == "string":
-            dates[name] = F.coalesce(*[parse_date(name, pattern) for pattern in formats])
-        else:
-            dates[name] = F.to_date(name)
-    return df.withColumns(dates)
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    return df.withColumns(
+        {name: parse_any_date(name, formats) if name in texts else F.to_date(name) for name in date_columns(df)}
+    )
 
 
 def clean_contracts(

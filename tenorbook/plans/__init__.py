@@ -1,8 +1,8 @@
 """Ready-made queries. Each is a function of a Spark session and the folder that holds a loan book.
 
-They apply the operators under the default policy and return amounts as doubles. Those that store
-something do so in a new folder under `spark.checkpoint.dir`, unless they are given an `output_dir`.
+They apply the operators under the given `Options` and return amounts as doubles. Those that store
+something do so in a new folder under `spark.checkpoint.dir`, unless the options name an `output_dir`.
 
-Beside a query `name` stands `NAME_SQL`: the same result stated in plain DuckDB SQL, with no regard for
-scale. It is the query's definition, and the tests hold the query to it.
+Beside a query `name` stands `NAME_SQL`: its result under the default options, stated in plain DuckDB SQL
+with no regard for scale. It is the query's definition, and the tests hold the query to it.
 """

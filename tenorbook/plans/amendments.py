@@ -6,6 +6,7 @@ from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.jobs.contract_master import ContractMaster
 from tenorbook.operators import amendments
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import (
     BOOK,
     DUE_AND_PAID,
@@ -17,8 +18,6 @@ from tenorbook.plans.sql_fragments import (
     months,
     utc,
 )
-from tenorbook.sources.schemas import CONTRACT_UPDATES
-from tenorbook.sources.workspace import new_folder
 
 MERGE_BATCHES = 3
 
@@ -35,12 +34,12 @@ _CHANGES = f"""changes AS (
 _WINNER_FIRST = "ORDER BY changed_at DESC NULLS LAST, update_id DESC"
 
 
-def contract_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def contract_master_upsert(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store the contract master, then merge the feed of late, repeated and out-of-order changes into it."""
-    book = LoanBook(spark, data_dir)
-    master = ContractMaster(spark, output_dir or new_folder(spark, "contract-master"))
+    book = LoanBook(spark, data_dir, options)
+    master = ContractMaster(spark, options.folder(spark, "contract-master"))
     master.load(book.contracts)
-    master.catch_up(book.raw(CONTRACT_UPDATES), MERGE_BATCHES)
+    master.catch_up(book.updates, MERGE_BATCHES)
     return as_doubles(master.read())
 
 
@@ -52,10 +51,10 @@ QUALIFY row_number() OVER (PARTITION BY contract_id {_WINNER_FIRST}) = 1 AND NOT
 """
 
 
-def contract_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_terms_history(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The history of each contract's owner and terms, with the period in which each version held."""
-    book = LoanBook(spark, data_dir)
-    changes = amendments.all_changes(book.contracts, book.raw(CONTRACT_UPDATES))
+    book = LoanBook(spark, data_dir, options)
+    changes = amendments.all_changes(book.contracts, book.updates)
     return as_doubles(amendments.terms_history(changes))
 
 
@@ -76,11 +75,12 @@ QUALIFY NOT cancelled
 """
 
 
-def rescheduled_collection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescheduled_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Monthly collections against the terms and the owner in force in each month."""
-    book = LoanBook(spark, data_dir)
-    changes = amendments.all_changes(book.contracts, book.raw(CONTRACT_UPDATES))
-    return as_doubles(amendments.amended_collection_rate(amendments.amended_ledger(changes, book.history)))
+    book = LoanBook(spark, data_dir, options)
+    changes = amendments.all_changes(book.contracts, book.updates)
+    ledger = amendments.amended_ledger(changes, book.history, options.as_of)
+    return as_doubles(amendments.amended_collection_rate(ledger))
 
 
 RESCHEDULED_COLLECTION_RATE_SQL = f"""{BOOK}, {_CHANGES}, calendar AS (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import balances
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, JULY_END, months, ratio
 
 _PAID_SO_FAR = f"""paid_so_far AS (
@@ -22,10 +23,10 @@ _POSITIONS = f"""positions AS (
 )"""
 
 
-def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrears_aging(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each loan's balance, arrears and true days past due, crediting prepayments and late payments."""
-    book = LoanBook(spark, data_dir)
-    aged = balances.arrears(book.contracts, book.payments)
+    book = LoanBook(spark, data_dir, options)
+    aged = balances.arrears(book.contracts, book.payments, options.as_of)
     return as_doubles(aged.select("contract_id", "company", "billed", "paid", "arrears", "balance", "days_past_due"))
 
 
@@ -38,9 +39,9 @@ FROM positions
 """
 
 
-def balance_weighted_par(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_weighted_par(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Month-end portfolio at risk by outstanding balance more than 30, 60, 90 and 120 days overdue."""
-    positions = balances.month_end_positions(LoanBook(spark, data_dir).accounts)
+    positions = balances.month_end_positions(LoanBook(spark, data_dir, options).accounts, options.as_of)
     return as_doubles(balances.balance_weighted_par(positions))
 
 
@@ -61,9 +62,10 @@ GROUP BY company, month
 """
 
 
-def instalment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def instalment_settlement(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """When each instalment was covered, with payments applied to the oldest instalments first."""
-    return balances.settle_instalments(LoanBook(spark, data_dir).accounts)
+    accounts = LoanBook(spark, data_dir, options).accounts
+    return balances.settle_instalments(accounts, as_of=options.as_of)
 
 
 INSTALMENT_SETTLEMENT_SQL = f"""{BOOK}, {_PAID_SO_FAR}, instalments AS (
@@ -78,9 +80,10 @@ GROUP BY instalments.contract_id, month, due
 """
 
 
-def contract_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_payoff(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """When each loan was paid off, and whether early, on time or late."""
-    return as_doubles(balances.payoffs(LoanBook(spark, data_dir).accounts))
+    accounts = LoanBook(spark, data_dir, options).accounts
+    return as_doubles(balances.payoffs(accounts, as_of=options.as_of))
 
 
 CONTRACT_PAYOFF_SQL = f"""{BOOK}, {_PAID_SO_FAR}, found AS (
@@ -97,10 +100,10 @@ FROM found
 """
 
 
-def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_concentration(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How concentrated each company's outstanding balance is in its largest loans."""
-    book = LoanBook(spark, data_dir)
-    return as_doubles(balances.concentration(balances.arrears(book.contracts, book.payments)))
+    book = LoanBook(spark, data_dir, options)
+    return as_doubles(balances.concentration(balances.arrears(book.contracts, book.payments, options.as_of)))
 
 
 EXPOSURE_CONCENTRATION_SQL = f"""{BOOK}, {_POSITIONS}, ranked AS (

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
-from tenorbook.operators import benchmarks, collection, valuation
+from tenorbook.operators import benchmarks, collection
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.collection import COLLECTION_RATE_TREND_SQL
 from tenorbook.plans.delinquency import PAR_TREND_SQL
 from tenorbook.plans.first_payment import FPD_RATE_TREND_SQL
 from tenorbook.plans.sql_fragments import BOOK, JULY, ratio
-from tenorbook.plans.valuation import PORTFOLIO_VALUE_BY_COMPANY_SQL
+from tenorbook.plans.valuation import PORTFOLIO_VALUE_BY_COMPANY_SQL, portfolio_value_by_company
 from tenorbook.plans.write_offs import WRITE_OFF_RATE_SQL
-from tenorbook.policy import AS_OF, COLLECTIONS_THROUGH
 
-TARGET = "Lumavela"
-PEER = "Korrindo"
 
-
-def company_benchmark(spark: SparkSession, data_dir: str, target: str = TARGET, peer: str = PEER) -> DataFrame:
+def company_benchmark(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """An acquisition target's monthly collection and repayment rates beside a peer's."""
-    monthly = collection.collection_rate(LoanBook(spark, data_dir).ledger(COLLECTIONS_THROUGH))
+    ledger = LoanBook(spark, data_dir, options).ledger(options.year_end)
+    trend = collection.repayment_rate(collection.collection_rate(ledger, through=options.year_end))
     metrics = ("collection_rate", "repayment_rate")
-    return as_doubles(benchmarks.company_benchmark(collection.repayment_rate(monthly), metrics, target, peer))
+    return as_doubles(benchmarks.company_benchmark(trend, metrics, options.target, options.peer))
 
 
 COMPANY_BENCHMARK_SQL = f"""
@@ -29,16 +27,15 @@ WITH rates AS (
     FROM ({COLLECTION_RATE_TREND_SQL}) UNPIVOT INCLUDE NULLS (value FOR metric IN (collection_rate, repayment_rate))
 )
 SELECT *, round(target_value - peer_value, 2) AS difference
-FROM (SELECT metric, month, value AS target_value FROM rates WHERE company = '{TARGET}')
-FULL JOIN (SELECT metric, month, value AS peer_value FROM rates WHERE company = '{PEER}') USING (metric, month)
+FROM (SELECT metric, month, value AS target_value FROM rates WHERE company = '{DEFAULTS.target}')
+FULL JOIN (SELECT metric, month, value AS peer_value FROM rates WHERE company = '{DEFAULTS.peer}') USING (metric, month)
 """
 
 
-def mix_adjusted_benchmark(
-    spark: SparkSession, data_dir: str, target: str = TARGET, peer: str = PEER
-) -> DataFrame:
+def mix_adjusted_benchmark(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The collection gap between target and peer, split into country and product mix, and performance."""
-    return benchmarks.mix_adjusted_gap(LoanBook(spark, data_dir).ledger(AS_OF), target, peer)
+    ledger = LoanBook(spark, data_dir, options).ledger(options.as_of)
+    return benchmarks.mix_adjusted_gap(ledger, options.target, options.peer)
 
 
 MIX_ADJUSTED_BENCHMARK_SQL = f"""{BOOK}, segments AS (
@@ -52,20 +49,20 @@ SELECT country, product_family, target.due / sum(target.due) OVER () AS target_w
     (target_weight - peer_weight) * peer_rate AS mix_effect,
     target_weight * (target_rate - peer_rate) AS rate_effect
 FROM segments target JOIN segments peer USING (country, product_family)
-WHERE target.company = '{TARGET}' AND peer.company = '{PEER}'
+WHERE target.company = '{DEFAULTS.target}' AND peer.company = '{DEFAULTS.peer}'
 """
 
 
-def raked_peer_weights(spark: SparkSession, data_dir: str, target: str = TARGET, peer: str = PEER) -> DataFrame:
+def raked_peer_weights(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Weights that give the peer's contracts the target's customer and product mix."""
-    return benchmarks.peer_weights(LoanBook(spark, data_dir).contracts, target, peer)
+    return benchmarks.peer_weights(LoanBook(spark, data_dir, options).contracts, options.target, options.peer)
 
 
-def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_scorecard(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every company's headline credit measures and value on one line, ranked by repayment."""
-    book = LoanBook(spark, data_dir)
-    values = valuation.value_by_group(valuation.cashflow_projection(book.contracts))
-    return as_doubles(benchmarks.scorecard(book.streaks(AS_OF), values))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    values = portfolio_value_by_company(spark, data_dir, options)
+    return as_doubles(benchmarks.scorecard(streaks, values, options.as_of))
 
 
 COMPANY_SCORECARD_SQL = f"""

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import cohorts
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, COLLECTION_RATE, DUE_AND_PAID, JULY, months, ratio
-from tenorbook.policy import AS_OF
 
 
-def vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_analysis(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The collection rate of each cohort by months on book."""
-    return as_doubles(cohorts.vintage_analysis(LoanBook(spark, data_dir).on_book()))
+    return as_doubles(cohorts.vintage_analysis(LoanBook(spark, data_dir, options).on_book()))
 
 
 VINTAGE_ANALYSIS_SQL = f"""{BOOK}
@@ -22,9 +22,9 @@ GROUP BY ALL
 """
 
 
-def cohort_repayment_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_repayment_curves(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Long-term repayment of each cohort: cumulative paid against cumulative due by months on book."""
-    vintages = cohorts.vintage_analysis(LoanBook(spark, data_dir).on_book(AS_OF))
+    vintages = cohorts.vintage_analysis(LoanBook(spark, data_dir, options).on_book(options.as_of))
     return as_doubles(cohorts.repayment_curves(vintages))
 
 
@@ -40,10 +40,11 @@ WINDOW so_far AS (PARTITION BY company, vintage ORDER BY months_on_book)
 """
 
 
-def vintage_ultimate_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_ultimate_collections(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What young cohorts will have paid after 24 months, judging by how older cohorts developed."""
-    book = LoanBook(spark, data_dir)
-    return as_doubles(cohorts.ultimate_collections(cohorts.cohort_flows(book.contracts, book.payments)))
+    book = LoanBook(spark, data_dir, options)
+    flows = cohorts.cohort_flows(book.contracts, book.payments, as_of=options.as_of)
+    return as_doubles(cohorts.ultimate_collections(flows, as_of=options.as_of))
 
 
 VINTAGE_ULTIMATE_COLLECTIONS_SQL = f"""{BOOK}, lagged AS (
@@ -72,12 +73,13 @@ GROUP BY triangle.company, vintage, age, paid
 
 
 def _valued_flows(book: LoanBook) -> DataFrame:
-    return cohorts.cohort_flows(book.contracts.dropna(subset=["contract_value_usd"]), book.payments)
+    valued = book.contracts.dropna(subset=["contract_value_usd"])
+    return cohorts.cohort_flows(valued, book.payments, as_of=book.options.as_of)
 
 
-def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_payback(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How long each cohort took to repay the money put into it."""
-    return as_doubles(cohorts.payback(_valued_flows(LoanBook(spark, data_dir))))
+    return as_doubles(cohorts.payback(_valued_flows(LoanBook(spark, data_dir, options))))
 
 
 COHORT_PAYBACK_SQL = f"""{BOOK}, members AS (
@@ -102,11 +104,11 @@ GROUP BY company, vintage, contracts, outlay
 """
 
 
-def cohort_irr(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_irr(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The internal rate of return that each cohort has realised so far."""
-    return as_doubles(cohorts.realised_irr(_valued_flows(LoanBook(spark, data_dir))))
+    return as_doubles(cohorts.realised_irr(_valued_flows(LoanBook(spark, data_dir, options))))
 
 
-def vintage_age_period_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_age_period_effects(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Cohort quality separated from loan age and from shocks that hit all loans in a month."""
-    return as_doubles(cohorts.age_period_effects(LoanBook(spark, data_dir).ledger(AS_OF)))
+    return as_doubles(cohorts.age_period_effects(LoanBook(spark, data_dir, options).ledger(options.as_of)))

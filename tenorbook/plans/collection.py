@@ -6,6 +6,7 @@ from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.jobs import reports
 from tenorbook.operators import collection
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import (
     BOOK,
     COLLECTION_RATE,
@@ -16,12 +17,12 @@ from tenorbook.plans.sql_fragments import (
     ratio,
     utc,
 )
-from tenorbook.policy import AS_OF, COLLECTIONS_THROUGH
 
 
-def collection_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_rate_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The share of the amount due that each company collected each month, with running totals."""
-    monthly = collection.collection_rate(LoanBook(spark, data_dir).ledger(COLLECTIONS_THROUGH))
+    ledger = LoanBook(spark, data_dir, options).ledger(options.year_end)
+    monthly = collection.collection_rate(ledger, through=options.year_end)
     return as_doubles(collection.repayment_rate(monthly))
 
 
@@ -39,17 +40,17 @@ FROM trend
 """
 
 
-def repayment_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def repayment_rate_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each company's cumulative repayment rate, month by month."""
-    return collection_rate_trend(spark, data_dir).select("company", "month", "repayment_rate")
+    return collection_rate_trend(spark, data_dir, options).select("company", "month", "repayment_rate")
 
 
 REPAYMENT_RATE_TREND_SQL = f"SELECT company, month, repayment_rate FROM ({COLLECTION_RATE_TREND_SQL})"
 
 
-def product_collection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The monthly collection rate of every product."""
-    return as_doubles(reports.product_report(LoanBook(spark, data_dir).on_book()))
+    return as_doubles(reports.product_report(LoanBook(spark, data_dir, options).on_book()))
 
 
 PRODUCT_COLLECTION_RATE_SQL = f"""{BOOK}
@@ -60,9 +61,9 @@ GROUP BY ALL
 """
 
 
-def segment_collection_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_collection_cube(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Collection rates for every combination of company, country and customer attributes, with subtotals."""
-    return as_doubles(collection.segment_cube(LoanBook(spark, data_dir).ledger(AS_OF)))
+    return as_doubles(collection.segment_cube(LoanBook(spark, data_dir, options).ledger(options.as_of)))
 
 
 SEGMENT_COLLECTION_CUBE_SQL = f"""{BOOK}
@@ -75,9 +76,9 @@ HAVING count(*) > 0
 """
 
 
-def rolling_collection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_collection_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Trailing 3- and 12-month collection rates per product, with last year's rate and the product's rank."""
-    return collection.rolling_collection(LoanBook(spark, data_dir).ledger(AS_OF))
+    return collection.rolling_collection(LoanBook(spark, data_dir, options).ledger(options.as_of))
 
 
 ROLLING_COLLECTION_TREND_SQL = f"""{BOOK}, totals AS (
@@ -108,9 +109,9 @@ FROM rates this
 """
 
 
-def prorated_collection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def prorated_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How far billing the first and last months in full understates collections."""
-    return as_doubles(collection.prorated_collection(LoanBook(spark, data_dir).ledger(AS_OF)))
+    return as_doubles(collection.prorated_collection(LoanBook(spark, data_dir, options).ledger(options.as_of)))
 
 
 PRORATED_COLLECTION_RATE_SQL = f"""{BOOK}, prorated AS (
@@ -128,10 +129,10 @@ GROUP BY ALL
 """
 
 
-def collection_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_restatement(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How late-arriving payments changed each month's collections and misses after it had closed."""
-    book = LoanBook(spark, data_dir)
-    return as_doubles(collection.restatements(book.contracts, book.payments))
+    book = LoanBook(spark, data_dir, options)
+    return as_doubles(collection.restatements(book.contracts, book.payments, as_of=options.as_of))
 
 
 COLLECTION_RESTATEMENT_SQL = f"""{BOOK}, in_time AS (

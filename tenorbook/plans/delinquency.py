@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import delinquency, transitions
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, DUE_AND_PAID, JULY, months, percent
-from tenorbook.policy import AS_OF
 
 
-def missed_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_streaks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each contract month marked as missed or not, with its run of misses and its risk bucket."""
-    streaks = LoanBook(spark, data_dir).streaks()
+    streaks = LoanBook(spark, data_dir, options).streaks()
     return streaks.select("contract_id", "company", "month", "missed_payment", "consec_missed", "par_bucket")
 
 
@@ -21,9 +21,9 @@ FROM streaks
 """
 
 
-def par_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def par_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Portfolio at risk: each month's amount due split by consecutive missed months."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(delinquency.par_trend(delinquency.par_buckets(book.streaks()), book.payments))
 
 
@@ -50,9 +50,10 @@ FROM amounts
 """
 
 
-def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_episodes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every unbroken run of missed months with its length, shortfall and outcome."""
-    return as_doubles(delinquency.episodes(LoanBook(spark, data_dir).streaks(AS_OF)))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    return as_doubles(delinquency.episodes(streaks, as_of=options.as_of))
 
 
 DELINQUENCY_EPISODES_SQL = f"""{BOOK}, runs AS (
@@ -69,9 +70,10 @@ FROM runs LEFT JOIN past ON past.contract_id = runs.contract_id AND past.month =
 """
 
 
-def collections_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_worklist(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The 100 delinquent contracts with the largest current shortfall, per company and country."""
-    return as_doubles(delinquency.worklist(LoanBook(spark, data_dir).ledger(AS_OF)))
+    ledger = LoanBook(spark, data_dir, options).ledger(options.as_of)
+    return as_doubles(delinquency.worklist(ledger, as_of=options.as_of))
 
 
 COLLECTIONS_WORKLIST_SQL = f"""{BOOK}, candidates AS (
@@ -88,9 +90,10 @@ QUALIFY priority <= 100
 """
 
 
-def loan_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_tape(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The due-diligence loan tape: one line per financed contract with totals and a 24-month history."""
-    return as_doubles(delinquency.loan_tape(LoanBook(spark, data_dir).streaks(AS_OF)))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    return as_doubles(delinquency.loan_tape(streaks, as_of=options.as_of))
 
 
 LOAN_TAPE_SQL = f"""{BOOK}, totals AS (
@@ -109,9 +112,9 @@ FROM totals JOIN histories USING (contract_id)
 """
 
 
-def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_rate_matrix(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How contracts moved between risk buckets from each month to the next."""
-    return transitions.roll_rates(LoanBook(spark, data_dir).streaks(AS_OF))
+    return transitions.roll_rates(LoanBook(spark, data_dir, options).streaks(options.as_of))
 
 
 ROLL_RATE_MATRIX_SQL = f"""{BOOK}, moves AS (
@@ -125,9 +128,10 @@ SELECT *, contracts / sum(contracts) OVER (PARTITION BY company, month, from_buc
 """
 
 
-def par_bucket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def par_bucket_forecast(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each company's mix of risk buckets, rolled twelve months forward with its observed moves."""
-    return transitions.bucket_forecast(LoanBook(spark, data_dir).streaks(AS_OF))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    return transitions.bucket_forecast(streaks, as_of=options.as_of)
 
 
 PAR_BUCKET_FORECAST_SQL = f"""{BOOK}, moves AS (

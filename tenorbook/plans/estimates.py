@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.operators import estimates
-from tenorbook.policy import AS_OF
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.sources.sinks import write_dataset
-from tenorbook.sources.workspace import new_folder
 
 
-def approx_paying_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_paying_contracts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Distinct paying contracts per company for each month, trailing year and all time, from stored sketches."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     sketches = estimates.payer_sketches(book.payments, book.contracts)
-    stored = write_dataset(sketches, output_dir or new_folder(spark, "sketches"), "payer_sketches")
+    stored = write_dataset(sketches, options.folder(spark, "sketches"), "payer_sketches")
     return estimates.distinct_payers(stored)
 
 
-def approx_repayment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_repayment_quantiles(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The spread of the contracts' own repayment rates within each company and product family."""
-    return estimates.repayment_quantiles(LoanBook(spark, data_dir).ledger(AS_OF))
+    return estimates.repayment_quantiles(LoanBook(spark, data_dir, options).ledger(options.as_of))
 
 
-def collection_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_rate_interval(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Error bars on each company's collection rate, from resampling whole contracts."""
-    return estimates.collection_interval(LoanBook(spark, data_dir).ledger(AS_OF))
+    return estimates.collection_interval(LoanBook(spark, data_dir, options).ledger(options.as_of))
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """A repeatable random sample of 25 financed contracts per company and product family, for file review."""
-    return estimates.audit_sample(LoanBook(spark, data_dir).contracts)
+    return estimates.audit_sample(LoanBook(spark, data_dir, options).contracts)

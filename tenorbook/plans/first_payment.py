@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import first_payment
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, percent, ratio
 
 
-def fpd_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def fpd_flags(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each eligible contract flagged for first-payment default and for paying nothing in that month."""
-    flags = first_payment.fpd_flags(LoanBook(spark, data_dir).accounts)
+    flags = first_payment.fpd_flags(LoanBook(spark, data_dir, options).accounts)
     keys = ("contract_id", "company", "reg_month", "fpd_month")
     return as_doubles(flags.select(*keys, "expected_payment", "fpd_total_paid", "fpd_flag", "fpd_zero_flag"))
 
@@ -22,9 +23,10 @@ FROM first_payments
 """
 
 
-def fpd_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def fpd_rate_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """First-payment default and zero-payment rates by company and month of registration."""
-    return as_doubles(first_payment.fpd_rate_trend(first_payment.fpd_flags(LoanBook(spark, data_dir).accounts)))
+    flags = first_payment.fpd_flags(LoanBook(spark, data_dir, options).accounts)
+    return as_doubles(first_payment.fpd_rate_trend(flags))
 
 
 FPD_RATE_TREND_SQL = f"""{BOOK}
@@ -37,9 +39,10 @@ GROUP BY company, vintage, fpd_month
 """
 
 
-def fpd_attribute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def fpd_attribute_evidence(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Which customer and product attributes signal first-payment default, by weight of evidence."""
-    return first_payment.attribute_evidence(first_payment.fpd_flags(LoanBook(spark, data_dir).accounts))
+    flags = first_payment.fpd_flags(LoanBook(spark, data_dir, options).accounts)
+    return first_payment.attribute_evidence(flags, as_of=options.as_of)
 
 
 FPD_ATTRIBUTE_EVIDENCE_SQL = f"""{BOOK}, tested AS (

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from tenorbook.book import LoanBook
-from tenorbook.functions.dates import DAY_FIRST_DATES, ISO_DATE
+from tenorbook.functions.dates import DAY_FIRST_DATES
 from tenorbook.functions.money import as_doubles
 from tenorbook.jobs.reports import load_delivery
 from tenorbook.operators import cleaning, quality
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import iso_date
 from tenorbook.sources.csv_files import CsvDelivery
 from tenorbook.sources.schemas import (
@@ -21,9 +22,6 @@ from tenorbook.sources.schemas import (
     Layout,
 )
 from tenorbook.sources.sinks import write_datasets
-from tenorbook.sources.workspace import new_folder
-
-DATE_FORMATS = (ISO_DATE, *DAY_FIRST_DATES)
 
 
 def _split_lines_sql(lines: Layout, layout: Layout) -> str:
@@ -69,10 +67,10 @@ CONTRACT_RECORDS = _records_sql(CONTRACT_LINES, CONTRACT_CSV)
 PAYMENT_RECORDS = _records_sql(PAYMENT_LINES, PAYMENT_CSV)
 
 
-def read_contracts_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_contracts_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Contract CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir).raw(CONTRACT_LINES), CONTRACT_CSV)
-    return as_doubles(load_delivery(delivery, output_dir or new_folder(spark, "delivery")).drop("file_name"))
+    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(CONTRACT_LINES), CONTRACT_CSV, options.date_formats)
+    return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")).drop("file_name"))
 
 
 READ_CONTRACTS_CSV_SQL = f"""
@@ -84,18 +82,18 @@ FROM ({CONTRACT_RECORDS})
 """
 
 
-def read_payments_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_payments_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payment CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir).raw(PAYMENT_LINES), PAYMENT_CSV)
-    return as_doubles(load_delivery(delivery, output_dir or new_folder(spark, "delivery")))
+    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(PAYMENT_LINES), PAYMENT_CSV, options.date_formats)
+    return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")))
 
 
 READ_PAYMENTS_CSV_SQL = f"SELECT * REPLACE (total_paid::DOUBLE AS total_paid) FROM ({PAYMENT_RECORDS})"
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each delivered CSV file's missing required columns, and its good, blank and malformed lines."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     contracts = CsvDelivery(book.raw(CONTRACT_LINES), CONTRACT_CSV)
     payments = CsvDelivery(book.raw(PAYMENT_LINES), PAYMENT_CSV)
     return contracts.audit().unionByName(payments.audit())
@@ -115,14 +113,15 @@ GROUP BY kind, file_name, header, absent
 """
 
 
-def coerce_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both inputs with their dates parsed under several formats, and report what each format read."""
-    book = LoanBook(spark, data_dir)
+def coerce_dates(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store both inputs with day-first dates recovered as well, and report what each format read."""
+    book = LoanBook(spark, data_dir, options)
+    formats = (*options.date_formats, *DAY_FIRST_DATES)
     tables = {layout.name: book.raw(layout) for layout in (CONTRACTS, PAYMENTS)}
-    dated = {name: cleaning.coerce_dates(raw, DATE_FORMATS) for name, raw in tables.items()}
-    write_datasets(dated, output_dir or new_folder(spark, "dated-inputs"))
+    dated = {name: cleaning.coerce_dates(raw, formats) for name, raw in tables.items()}
+    write_datasets(dated, options.folder(spark, "dated-inputs"))
     contracts, payments = (
-        quality.date_format_profile(raw, DATE_FORMATS).select(F.lit(name).alias("table_name"), "*")
+        quality.date_format_profile(raw, formats).select(F.lit(name).alias("table_name"), "*")
         for name, raw in tables.items()
     )
     return contracts.unionByName(payments)

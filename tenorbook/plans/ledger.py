@@ -1,6 +1,6 @@
 """The base tables: cleaned inputs, schedules and ledgers."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +9,15 @@ from tenorbook.functions.money import as_doubles
 from tenorbook.jobs import reports
 from tenorbook.jobs.stored_ledger import StoredLedger
 from tenorbook.operators import ledger
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, cents, utc
-from tenorbook.sources.workspace import new_folder
 
-FIRST_LOAD_UNTIL = datetime(2025, 6, 1, tzinfo=UTC)
 REFRESH_BATCHES = 3
 
 
-def contracts_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+def contracts_cleaned(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each contract's first row, with parsed dates, lifetime payments and its calendar."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(reports.contracts_report(book.contracts, book.payments))
 
 
@@ -36,9 +35,9 @@ LEFT JOIN (SELECT contract_id, sum(amount) AS lifetime FROM payments GROUP BY AL
 """
 
 
-def payments_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_cleaned(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every payment row with a parsed date, its month and its contract's company."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(reports.payments_report(book.payments, book.contracts))
 
 
@@ -48,10 +47,10 @@ FROM payments LEFT JOIN contracts USING (contract_id)
 """
 
 
-def expected_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_schedule(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The monthly instalments of every contract, of any type."""
     due, _ = ledger.ledger_amounts()
-    schedule = ledger.expected_schedule(LoanBook(spark, data_dir).contracts)
+    schedule = ledger.expected_schedule(LoanBook(spark, data_dir, options).contracts)
     return schedule.select("contract_id", "company", "month", due)
 
 
@@ -60,9 +59,9 @@ SELECT contract_id, company, month, due::DOUBLE AS expected_payment FROM schedul
 """
 
 
-def monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_actuals(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What each contract paid in each month, inside its schedule or not."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return ledger.monthly_actuals(ledger.monthly_totals(book.payments), book.contracts)
 
 
@@ -74,9 +73,10 @@ GROUP BY ALL
 """
 
 
-def financed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def financed_ledger(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Due and paid for every financed contract and scheduled month."""
-    return LoanBook(spark, data_dir).ledger().select("contract_id", "company", "month", *ledger.ledger_amounts())
+    months = LoanBook(spark, data_dir, options).ledger()
+    return months.select("contract_id", "company", "month", *ledger.ledger_amounts())
 
 
 FINANCED_LEDGER_SQL = f"""{BOOK}
@@ -84,10 +84,10 @@ SELECT contract_id, company, month, due::DOUBLE AS expected_payment, paid::DOUBL
 """
 
 
-def on_book_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_book_ledger(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The ledger aged in 30-day blocks and cut to the months within each tenor."""
     keys = ("contract_id", "company", "vintage", "month", "months_on_book")
-    return LoanBook(spark, data_dir).on_book().select(*keys, *ledger.ledger_amounts())
+    return LoanBook(spark, data_dir, options).on_book().select(*keys, *ledger.ledger_amounts())
 
 
 ON_BOOK_LEDGER_SQL = f"""{BOOK}
@@ -97,11 +97,11 @@ FROM on_book
 """
 
 
-def ledger_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ledger as known on 1 June 2025, then merge the later payments into it batch by batch."""
-    book = LoanBook(spark, data_dir)
-    stored = StoredLedger(spark, output_dir or new_folder(spark, "ledger"))
-    stored.load(book.contracts, book.payments, FIRST_LOAD_UNTIL)
+def ledger_incremental_refresh(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store the ledger as it was known two months ago, then merge the later payments into it batch by batch."""
+    book = LoanBook(spark, data_dir, options)
+    stored = StoredLedger(spark, options.folder(spark, "ledger"))
+    stored.load(book.contracts, book.payments, until=datetime.combine(options.month(-1), time(), UTC))
     stored.catch_up(book.payments, REFRESH_BATCHES)
     return stored.read()
 

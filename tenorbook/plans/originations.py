@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import originations
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, JULY_END, months
 
-BASELINE_YEAR = 2023
+BASELINE_YEARS_BACK = 2
 
 
-def portfolio_stock_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_stock_flow(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The financed book rolled forward by month: opening, new, matured and closing contracts, and deposits."""
-    return as_doubles(originations.stock_and_flow(LoanBook(spark, data_dir).contracts))
+    contracts = LoanBook(spark, data_dir, options).contracts
+    return as_doubles(originations.stock_and_flow(contracts, as_of=options.as_of))
 
 
 PORTFOLIO_STOCK_FLOW_SQL = f"""{BOOK}, members AS (
@@ -29,9 +31,10 @@ GROUP BY ALL
 """
 
 
-def origination_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each company's new customers and products drift from its 2023 mix, by quarter."""
-    return originations.mix_drift(LoanBook(spark, data_dir).contracts, BASELINE_YEAR)
+def origination_mix_drift(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """How far each company's new customers and products drift from its mix in the year before last."""
+    contracts = LoanBook(spark, data_dir, options).contracts
+    return originations.mix_drift(contracts, baseline_year=options.as_of.year - BASELINE_YEARS_BACK)
 
 
 ORIGINATION_MIX_DRIFT_SQL = f"""{BOOK}, sales AS (

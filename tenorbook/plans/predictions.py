@@ -3,8 +3,6 @@
 Given the `output_dir` of an earlier run, a query scores with the model stored there and trains nothing.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,53 +10,54 @@ from tenorbook.book import LoanBook
 from tenorbook.models import behaviour, collection_forecast, credit_loss, early_warning, first_payment_risk, segments
 from tenorbook.models.training import load_or_train
 from tenorbook.operators.first_payment import fpd_flags
-from tenorbook.policy import AS_OF
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.sources.sinks import write_dataset
-from tenorbook.sources.workspace import materialize, new_folder
+from tenorbook.sources.workspace import materialize
 
-# The last days whose payments the first-payment model and the behavioural models may learn from.
-FIRST_PAYMENTS_KNOWN_BY = date(2024, 12, 31)
-BEHAVIOUR_KNOWN_BY = date(2025, 1, 31)
+# The first-payment model is scored on so many of the latest months, and learns from those before them.
+FPD_HELD_OUT_MONTHS = 7
 
 
-def fpd_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn first-payment default from what is known at sale, and score the contracts tested in 2025."""
-    book = LoanBook(spark, data_dir)
-    tested = fpd_flags(book.accounts).where(F.col("fpd_month") <= AS_OF)
+def fpd_risk_model(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Learn first-payment default from what is known at sale, and score the latest seven months of contracts."""
+    book = LoanBook(spark, data_dir, options)
+    tested = fpd_flags(book.accounts).where(F.col("fpd_month") <= options.as_of)
     flags = materialize(tested.select(*book.contracts.columns, "fpd_flag"), "first-payments")
-    folder = output_dir or new_folder(spark, "fpd-model")
-    model = load_or_train(spark, folder, lambda: first_payment_risk.train(flags, FIRST_PAYMENTS_KNOWN_BY))
-    scored = first_payment_risk.score(model, flags.where(F.col("fpd_month") > FIRST_PAYMENTS_KNOWN_BY))
+    folder, known_by = options.folder(spark, "fpd-model"), options.month(-FPD_HELD_OUT_MONTHS)
+    model = load_or_train(spark, folder, lambda: first_payment_risk.train(flags, known_by))
+    scored = first_payment_risk.score(model, flags.where(F.col("fpd_month") > known_by))
     return scored.select("contract_id", F.col("fpd_flag").alias("defaulted"), "probability")
 
 
 def _snapshots(book: LoanBook) -> DataFrame:
-    return materialize(behaviour.snapshots(book.streaks(AS_OF), BEHAVIOUR_KNOWN_BY), "snapshots")
+    scored_month = book.options.month(-behaviour.HORIZON_MONTHS)
+    return materialize(behaviour.snapshots(book.streaks(book.options.as_of), scored_month), "snapshots")
 
 
-def write_off_early_warning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which contracts running in January 2025 will be more than 120 days overdue within six months."""
-    snapshots = _snapshots(LoanBook(spark, data_dir))
-    folder = output_dir or new_folder(spark, "warning-model")
+def write_off_early_warning(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Learn, as of six months ago, which running contracts will soon be more than 120 days overdue."""
+    snapshots = _snapshots(LoanBook(spark, data_dir, options))
+    folder = options.folder(spark, "warning-model")
     return early_warning.score(load_or_train(spark, folder, lambda: early_warning.train(snapshots)), snapshots)
 
 
-def contract_collection_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn what each contract running in January 2025 will pay in each of the next six months."""
-    snapshots = _snapshots(LoanBook(spark, data_dir))
-    folder = output_dir or new_folder(spark, "forecast-model")
+def contract_collection_forecast(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Learn, as of six months ago, what each running contract will pay in each of the next six months."""
+    snapshots = _snapshots(LoanBook(spark, data_dir, options))
+    folder = options.folder(spark, "forecast-model")
     model = load_or_train(spark, folder, lambda: collection_forecast.train(snapshots))
     return collection_forecast.score(model, snapshots)
 
 
-def payer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payer_segments(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Group contracts into five segments of similar repayment behaviour, and store each one's centre and size."""
-    profiles = materialize(segments.payer_profiles(LoanBook(spark, data_dir).ledger(AS_OF)), "payer-profiles")
-    segmented = segments.segment_payers(profiles)
-    write_dataset(segments.segment_centres(segmented), output_dir or new_folder(spark, "segments"), "segment_centres")
+    profiles = segments.payer_profiles(LoanBook(spark, data_dir, options).ledger(options.as_of))
+    segmented = segments.segment_payers(materialize(profiles, "payer-profiles"))
+    write_dataset(segments.segment_centres(segmented), options.folder(spark, "segments"), "segment_centres")
     return segmented
 
 
-def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_credit_loss(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Provision each loan from its stage, default chances by month, exposure and likely recovery."""
-    return credit_loss.expected_credit_loss(LoanBook(spark, data_dir).accounts)
+    accounts = LoanBook(spark, data_dir, options).accounts
+    return credit_loss.expected_credit_loss(accounts, as_of=options.as_of, annual_rate=options.discount_rate)

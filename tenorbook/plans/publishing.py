@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.jobs import reports
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans import cohorts, collection, delinquency, first_payment, ledger, valuation
 from tenorbook.plans.ingestion import CONTRACT_RECORDS, PAYMENT_RECORDS
 from tenorbook.sources.schemas import CONTRACT_LINES, CONTRACTS, PAYMENT_LINES, PAYMENTS
 from tenorbook.sources.tables import table_path
-from tenorbook.sources.workspace import new_folder
 
 
-def credit_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_reports_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the eleven reports as Parquet, and return each one's row count and control total."""
     inputs = (table_path(data_dir, CONTRACTS), table_path(data_dir, PAYMENTS))
-    return reports.run_from_parquet(spark, *inputs, output_dir or new_folder(spark, "reports"))
+    return reports.run_from_parquet(spark, *inputs, options.folder(spark, "reports"), options=options)
 
 
 CREDIT_REPORTS_RUN_SQL = " UNION ALL ".join(
@@ -36,11 +36,11 @@ CREDIT_REPORTS_RUN_SQL = " UNION ALL ".join(
 )
 
 
-def credit_reports_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_reports_from_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The same run for a book delivered as raw CSV files, with the reports published as CSV."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     lines = (book.raw(CONTRACT_LINES), book.raw(PAYMENT_LINES))
-    return reports.run_from_csv(*lines, output_dir or new_folder(spark, "reports"))
+    return reports.run_from_csv(*lines, options.folder(spark, "reports"), options=options)
 
 
 CREDIT_REPORTS_FROM_CSV_SQL = f"""

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import quality
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, iso_date
 from tenorbook.sources.schemas import CONTRACT_CSV, CONTRACTS
 from tenorbook.sources.sinks import write_datasets
-from tenorbook.sources.workspace import new_folder
 
 
-def contract_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def contract_validation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each rule that each contract row breaks. Failing and passing rows are stored apart."""
-    checked = quality.validate_contracts(LoanBook(spark, data_dir).raw(CONTRACTS))
+    checked = quality.validate_contracts(LoanBook(spark, data_dir, options).raw(CONTRACTS))
     passes = F.size("broken_rules") == 0
     stored = write_datasets(
         {"quarantine": checked.where(~passes), "passed": checked.where(passes).drop("broken_rules")},
-        output_dir or new_folder(spark, "validated-contracts"),
+        options.folder(spark, "validated-contracts"),
     )
     rule = F.explode("broken_rules").alias("rule")
     return stored["quarantine"].select("line_no", rule, F.col("contractid").alias("contract_id"))
@@ -45,9 +45,9 @@ WHERE broken
 """
 
 
-def duplicate_contract_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contract_conflicts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The repeated contract rows that cleaning discards, and where they disagree with the kept row."""
-    return quality.duplicate_conflicts(LoanBook(spark, data_dir).raw(CONTRACTS))
+    return quality.duplicate_conflicts(LoanBook(spark, data_dir, options).raw(CONTRACTS))
 
 
 _DIFFERING = ", ".join(
@@ -63,9 +63,9 @@ WHERE dropped.line_no > kept.line_no
 """
 
 
-def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_payments(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payments that may have been posted more than once, and how much they inflate collections."""
-    return as_doubles(quality.repeated_payments(LoanBook(spark, data_dir).payments))
+    return as_doubles(quality.repeated_payments(LoanBook(spark, data_dir, options).payments))
 
 
 REPEATED_PAYMENTS_SQL = f"""{BOOK}
@@ -79,9 +79,9 @@ HAVING count(*) > 1
 """
 
 
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every dollar received: how much reaches the reports, and why the rest does not."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(quality.reconcile_payments(book.payments, book.contracts))
 
 
@@ -101,9 +101,9 @@ GROUP BY ALL
 """
 
 
-def heavy_payment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_payment_accounts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Pooled contracts and holding accounts: the ids with a thousandth or more of all payment rows."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     ids = book.raw(CONTRACTS).select(F.col("contractid").alias("contract_id"))
     return quality.heavy_accounts(book.payments, ids).withColumnRenamed("payment_rows", "estimated_rows")
 

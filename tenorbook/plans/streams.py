@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
+from tenorbook.operators.cleaning import clean_payments, coerce_dates
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.collection import COLLECTION_RATE_TREND_SQL
 from tenorbook.plans.sql_fragments import BOOK, JULY, cents, iso_date, month_of, utc
 from tenorbook.sources.schemas import CONTRACTS, PAYMENTS
-from tenorbook.sources.workspace import new_folder
 from tenorbook.streaming.credit import FirstPaymentWatch, LiveCollectionRate, LiveDelinquency
 from tenorbook.streaming.intake import PaymentIntake
 from tenorbook.streaming.totals import LiveMonthlyActuals, ReceiptWindows
 
 
-def _catch_up(job_class: type, book: LoanBook, output_dir: str | None) -> DataFrame:
-    job = job_class(book.spark, output_dir or new_folder(book.spark, "stream"), book.contracts)
-    return as_doubles(job.catch_up(book.stream(PAYMENTS)))
+def _payment_stream(book: LoanBook) -> DataFrame:
+    return clean_payments(book.stream(PAYMENTS), book.options.date_formats)
 
 
-def stream_payment_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_payment_intake(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Drop redelivered payments and route the rest to the accepted table or a quarantine."""
-    return _catch_up(PaymentIntake, LoanBook(spark, data_dir), output_dir)
+    book = LoanBook(spark, data_dir, options)
+    job = PaymentIntake(spark, options.folder(spark, "stream"), book.contracts)
+    return as_doubles(job.catch_up(book.stream(PAYMENTS)))
 
 
 STREAM_PAYMENT_INTAKE_SQL = f"""
@@ -40,9 +42,11 @@ GROUP BY ALL
 """
 
 
-def stream_monthly_actuals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_actuals(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep what each contract paid in each month current as payments arrive."""
-    return _catch_up(LiveMonthlyActuals, LoanBook(spark, data_dir), output_dir)
+    book = LoanBook(spark, data_dir, options)
+    job = LiveMonthlyActuals(spark, options.folder(spark, "stream"), book.contracts)
+    return as_doubles(job.catch_up(_payment_stream(book)))
 
 
 STREAM_MONTHLY_ACTUALS_SQL = f"""{BOOK}
@@ -54,9 +58,11 @@ GROUP BY ALL
 """
 
 
-def stream_collection_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep each company's monthly collection rate current as payments arrive."""
-    return _catch_up(LiveCollectionRate, LoanBook(spark, data_dir), output_dir)
+    book = LoanBook(spark, data_dir, options)
+    job = LiveCollectionRate(spark, options.folder(spark, "stream"), book.contracts, through=options.year_end)
+    return as_doubles(job.catch_up(_payment_stream(book)))
 
 
 STREAM_COLLECTION_RATE_SQL = f"""
@@ -64,9 +70,11 @@ SELECT company, month, expected_payment, total_paid, collection_rate FROM ({COLL
 """
 
 
-def stream_delinquency_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_delinquency_state(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep every contract's run of missed months current as payments, late ones and refunds arrive."""
-    return _catch_up(LiveDelinquency, LoanBook(spark, data_dir), output_dir)
+    book = LoanBook(spark, data_dir, options)
+    job = LiveDelinquency(spark, options.folder(spark, "stream"), book.contracts, options.as_of)
+    return as_doubles(job.catch_up(_payment_stream(book)))
 
 
 STREAM_DELINQUENCY_STATE_SQL = f"""{BOOK}
@@ -77,11 +85,12 @@ GROUP BY contract_id
 """
 
 
-def stream_fpd_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fpd_watch(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Match the streams of contracts and payments to keep a live list of first-payment defaults."""
-    book = LoanBook(spark, data_dir)
-    watch = FirstPaymentWatch(spark, output_dir or new_folder(spark, "stream"))
-    return as_doubles(watch.catch_up(watch.events(book.stream(CONTRACTS), book.stream(PAYMENTS))))
+    book = LoanBook(spark, data_dir, options)
+    job = FirstPaymentWatch(spark, options.folder(spark, "stream"), options.as_of, options.fpd_cutoff_day)
+    contracts = coerce_dates(book.stream(CONTRACTS), options.date_formats)
+    return as_doubles(job.catch_up(job.events(contracts, _payment_stream(book))))
 
 
 STREAM_FPD_WATCH_SQL = f"""{BOOK}
@@ -91,9 +100,11 @@ WHERE defaulted AND fpd_month <= {JULY}
 """
 
 
-def stream_receipt_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_receipt_windows(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Cash arriving per company over sliding seven-day windows, and how much of it is for closed months."""
-    return _catch_up(ReceiptWindows, LoanBook(spark, data_dir), output_dir)
+    book = LoanBook(spark, data_dir, options)
+    job = ReceiptWindows(spark, options.folder(spark, "stream"), book.contracts)
+    return as_doubles(job.catch_up(_payment_stream(book)))
 
 
 STREAM_RECEIPT_WINDOWS_SQL = f"""{BOOK}, windowed AS (

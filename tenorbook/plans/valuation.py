@@ -1,24 +1,23 @@
 """Cash flow, projections and the value of the book."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.jobs import reports
 from tenorbook.operators import cash, valuation
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, cents, months, ratio
 from tenorbook.sources.schemas import SCENARIOS
 
-FIRST_BACKTEST_START = date(2023, 1, 1)
+BACKTEST_MONTHS_BACK = 30
 
 _COMING_YEAR = "month BETWEEN DATE '2025-08-01' AND DATE '2026-07-01'"
 
 
-def cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_flow(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Monthly disbursements, inflows and running net cash flow per company and product."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(cash.cash_flow(cash.disbursements(book.contracts), cash.inflows(book.on_book())))
 
 
@@ -44,9 +43,9 @@ FROM aligned
 """
 
 
-def cashflow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contract's projected payments for the twelve months from August 2025."""
-    return as_doubles(reports.projection_report(LoanBook(spark, data_dir).contracts))
+def cashflow_projection(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Every contract's projected payments for the coming twelve months."""
+    return as_doubles(reports.projection_report(LoanBook(spark, data_dir, options).contracts, options))
 
 
 CASHFLOW_PROJECTION_SQL = f"""{BOOK}
@@ -54,10 +53,9 @@ SELECT month, contract_id, company, projected::DOUBLE AS expected_payment FROM p
 """
 
 
-def discounted_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def discounted_cashflow(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The monthly projected totals and discount factors behind the portfolio value."""
-    projection = valuation.cashflow_projection(LoanBook(spark, data_dir).contracts)
-    return as_doubles(valuation.discounted_cashflow(valuation.monthly_projection(projection)))
+    return as_doubles(reports.discounted_projection(LoanBook(spark, data_dir, options).contracts, options))
 
 
 DISCOUNTED_CASHFLOW_SQL = f"""{BOOK}
@@ -70,9 +68,9 @@ GROUP BY month
 """
 
 
-def portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The whole book's value: twelve months of projected payments, discounted at 15% a year."""
-    return reports.value_report(LoanBook(spark, data_dir).contracts)
+    return reports.value_report(LoanBook(spark, data_dir, options).contracts, options)
 
 
 PORTFOLIO_VALUE_SQL = f"""
@@ -81,10 +79,11 @@ FROM ({DISCOUNTED_CASHFLOW_SQL})
 """
 
 
-def portfolio_value_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value_by_company(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each company's own value, with the twelve projected months discounted by the calendar."""
-    projection = valuation.cashflow_projection(LoanBook(spark, data_dir).contracts)
-    return as_doubles(valuation.value_by_group(projection))
+    contracts, start = LoanBook(spark, data_dir, options).contracts, options.projection_start
+    projection = valuation.cashflow_projection(contracts, start, options.projection_months)
+    return as_doubles(valuation.value_by_group(projection, start=start, annual_rate=options.discount_rate))
 
 
 PORTFOLIO_VALUE_BY_COMPANY_SQL = f"""{BOOK}
@@ -96,9 +95,9 @@ GROUP BY ALL
 """
 
 
-def scenario_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_valuation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every company's value under each scenario for start, horizon, discount rate and collection share."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(valuation.scenario_values(book.contracts, book.raw(SCENARIOS)))
 
 
@@ -114,9 +113,12 @@ GROUP BY ALL
 """
 
 
-def risk_adjusted_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_adjusted_value(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The running book valued by what each risk bucket really collected over the past year."""
-    return valuation.risk_adjusted_value(LoanBook(spark, data_dir).ledger())
+    ledger = LoanBook(spark, data_dir, options).ledger(options.month(options.projection_months))
+    return valuation.risk_adjusted_value(
+        ledger, as_of=options.as_of, months=options.projection_months, annual_rate=options.discount_rate
+    )
 
 
 RISK_ADJUSTED_VALUE_SQL = f"""{BOOK}, following_year AS (
@@ -134,9 +136,10 @@ LEFT JOIN (SELECT company, streak, past_yield FROM following_year WHERE month <
 """
 
 
-def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve-month projection replayed from every month since January 2023, against actual collections."""
-    return as_doubles(valuation.backtest(LoanBook(spark, data_dir).accounts, FIRST_BACKTEST_START))
+def projection_backtest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """The twelve-month projection replayed from each of the past 31 months, against actual collections."""
+    accounts, first_start = LoanBook(spark, data_dir, options).accounts, options.month(-BACKTEST_MONTHS_BACK)
+    return as_doubles(valuation.backtest(accounts, first_start, as_of=options.as_of, months=options.projection_months))
 
 
 PROJECTION_BACKTEST_SQL = f"""{BOOK}, replayed AS (

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import transitions, write_offs
+from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, months, percent
-from tenorbook.policy import AS_OF
 
 
-def write_off_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_off_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The monthly share of contracts more than 120 days overdue, as a proxy for loss."""
-    book = LoanBook(spark, data_dir)
+    book = LoanBook(spark, data_dir, options)
     return as_doubles(write_offs.write_off_rate(book.streaks(), book.payments))
 
 
@@ -24,10 +24,11 @@ GROUP BY ALL
 """
 
 
-def write_offs_and_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_offs_and_recoveries(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """New write-offs each month, the amounts lost, and what is recovered afterwards."""
-    book = LoanBook(spark, data_dir)
-    return as_doubles(write_offs.write_offs_and_recoveries(book.streaks(AS_OF), book.history))
+    book = LoanBook(spark, data_dir, options)
+    streaks = book.streaks(options.as_of)
+    return as_doubles(write_offs.write_offs_and_recoveries(streaks, book.history, as_of=options.as_of))
 
 
 WRITE_OFFS_AND_RECOVERIES_SQL = f"""{BOOK}, losses AS (
@@ -49,9 +50,9 @@ GROUP BY ALL
 """
 
 
-def write_off_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_off_survival(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """By product family, the chance that a contract avoids write-off up to each age."""
-    return write_offs.survival_curves(LoanBook(spark, data_dir).streaks(AS_OF))
+    return write_offs.survival_curves(LoanBook(spark, data_dir, options).streaks(options.as_of))
 
 
 WRITE_OFF_SURVIVAL_SQL = f"""{BOOK}, ages AS (
@@ -65,9 +66,10 @@ FROM ages
 """
 
 
-def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_loss_curves(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The cumulative share of each cohort that has ever been more than 120 days overdue."""
-    return write_offs.loss_curves(LoanBook(spark, data_dir).streaks(AS_OF))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    return write_offs.loss_curves(streaks, as_of=options.as_of)
 
 
 VINTAGE_LOSS_CURVES_SQL = f"""{BOOK}, followed AS (
@@ -82,6 +84,7 @@ GROUP BY company, vintage, seen_in
 """
 
 
-def write_off_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_off_probability(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The chance that a contract with a given run of misses is written off before its schedule ends."""
-    return transitions.write_off_probability(LoanBook(spark, data_dir).streaks(AS_OF))
+    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    return transitions.write_off_probability(streaks, as_of=options.as_of)

@@ -25,6 +25,10 @@ PROJECTION_START = date(2025, 8, 1)
 PROJECTION_MONTHS = 12
 DISCOUNT_RATE = 0.15
 
+# The company under review and the one that it is compared with.
+TARGET_COMPANY = "Lumavela"
+PEER_COMPANY = "Korrindo"
+
 # Default groupings of the reports.
 BY_COMPANY = ("company",)
 BY_FAMILY = ("company", "product_family")

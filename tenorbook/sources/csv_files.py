@@ -5,10 +5,13 @@ A delivery is a table of lines (`line_id`, `file_name`, `line_text`) in which a
 large file is parsed by as many tasks as it has blocks. A record must fit on one line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.csv_text import split_fields, typed_value, unquote
+from tenorbook.functions.dates import ISO_DATE
 from tenorbook.operators.skew import lookup
 from tenorbook.sources.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
 from tenorbook.sources.workspace import materialize
@@ -22,8 +25,9 @@ MISSING_COLUMNS = "missing_columns"
 class CsvDelivery:
     """The lines of a delivery, checked against a layout. Creating one reads and stores the headers."""
 
-    def __init__(self, lines: DataFrame, layout: Layout):
+    def __init__(self, lines: DataFrame, layout: Layout, date_formats: Sequence[str] = (ISO_DATE,)):
         self.layout = layout
+        self._date_formats = date_formats
         headers = materialize(_headers(lines, layout), f"{layout.name}-headers")
         self._lines = lookup(lines, headers, "file_name").withColumns(
             {
@@ -41,7 +45,9 @@ class CsvDelivery:
         """
         good = self._lines.where(F.col("accepted") & ~F.col("is_header") & _fits_header())
         texts = {name: self._text_of(name) for name in self.layout.columns}
-        values = [typed_value(F.col(name), kind).alias(name) for name, kind in self.layout.columns.items()]
+        values = [
+            typed_value(F.col(name), kind, self._date_formats).alias(name) for name, kind in self.layout.columns.items()
+        ]
         return good.withColumns(texts).select("line_id", "file_name", *values)
 
     def rejects(self) -> DataFrame:

@@ -1,5 +1,8 @@
-"""Live credit measures. Each job stores the contracts' payment histories, and after every batch runs
-the batch operators on just those contracts that the batch touched."""
+"""Live credit measures from the stream of cleaned payments.
+
+Each job stores the contracts' payment histories, and after every batch runs the batch operators on just
+those contracts that the batch touched.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
-from tenorbook.operators.cleaning import clean_contracts, clean_payments, contract_calendar, dedupe_first
+from tenorbook.operators.cleaning import clean_contracts, contract_calendar, dedupe_first
 from tenorbook.operators.collection import collection_rate, summed_cents
 from tenorbook.operators.delinquency import current_standing, missed_streaks
 from tenorbook.operators.first_payment import fpd_flags
@@ -23,7 +26,7 @@ from tenorbook.operators.ledger import (
     with_history,
 )
 from tenorbook.operators.shapes import group_known
-from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH
+from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH, FPD_CUTOFF_DAY
 from tenorbook.sources.store import KeyedTable
 from tenorbook.streaming.job import StreamJob
 
@@ -36,13 +39,13 @@ class PaymentHistories:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["contract_id"])
 
-    def add(self, raw_payments: DataFrame, batch: int) -> DataFrame:
+    def add(self, payments: DataFrame, batch: int) -> DataFrame:
         """Add a batch, and return the histories that it touched as they are now and as they were before."""
-        added = payment_history(clean_payments(raw_payments)).select("contract_id", HISTORY)
+        added = payment_history(payments).select("contract_id", HISTORY)
         if self._table.last_batch(before=batch) is None:
             earlier = added.limit(0)
         else:
-            earlier = self._table.read(before=batch, matching=raw_payments.select("contract_id").distinct())
+            earlier = self._table.read(before=batch, matching=payments.select("contract_id").distinct())
         both = added.join(earlier.select("contract_id", F.col(HISTORY).alias(_EARLIER_HISTORY)), "contract_id", "left")
         summed = F.map_zip_with(_EARLIER_HISTORY, HISTORY, lambda _, old, new: _add_years(old, new))
         self._table.upsert(both.withColumn(HISTORY, F.coalesce(summed, HISTORY)), batch)
@@ -135,19 +138,19 @@ class FirstPaymentWatch(StreamJob):
         "contract_tenor_days",
     )
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF):
+    def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF, fpd_cutoff_day: int = FPD_CUTOFF_DAY):
         super().__init__(spark, folder)
-        self._as_of = as_of
+        self._as_of, self._fpd_cutoff_day = as_of, fpd_cutoff_day
         self._histories = PaymentHistories(spark, self.path("payment_histories"))
         self._contracts = KeyedTable(spark, self.path("contracts"), ["contract_id"])
         self._entries = KeyedTable(spark, self.path("defaults"), ["contract_id"])
 
     @classmethod
-    def events(cls, raw_contracts: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        """The two streams as the one that this job takes in. Contract rows are those with a `line_no`."""
+    def events(cls, raw_contracts: DataFrame, payments: DataFrame) -> DataFrame:
+        """Contract rows and cleaned payments as the one stream that this job takes in."""
         contracts = raw_contracts.select(F.col("contractid").alias("contract_id"), *cls._CONTRACT_COLUMNS)
-        payments = raw_payments.select("contract_id", "pay_month", "total_paid")
-        return contracts.unionByName(payments, allowMissingColumns=True).dropna(subset=["contract_id"])
+        amounts = payments.select("contract_id", "pay_month", "total_paid")
+        return contracts.unionByName(amounts, allowMissingColumns=True).dropna(subset=["contract_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         is_contract = F.col("line_no").isNotNull()
@@ -155,7 +158,7 @@ class FirstPaymentWatch(StreamJob):
         paying = self._histories.add(rows.where(~is_contract), batch)
         touched = signed.select("contract_id").union(paying.select("contract_id"))
 
-        contracts = contract_calendar(clean_contracts(self._contracts.read(matching=touched)))
+        contracts = contract_calendar(clean_contracts(self._contracts.read(matching=touched)), self._fpd_cutoff_day)
         flags = fpd_flags(with_history(contracts, self._histories.of(touched)))
         shortfall = (F.col("expected_payment") - F.col("fpd_total_paid")).alias("shortfall")
         defaults = flags.where(F.col("fpd_flag") & (F.col("fpd_month") <= self._as_of)).select(

@@ -1,10 +1,9 @@
-"""Running totals of the payment stream."""
+"""Running totals of the stream of cleaned payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_start, utc_date
-from tenorbook.operators.cleaning import clean_payments
 from tenorbook.operators.ledger import monthly_actuals, monthly_totals
 from tenorbook.sources.store import KeyedTable
 from tenorbook.streaming.job import StreamJob
@@ -22,7 +21,7 @@ class LiveMonthlyActuals(StreamJob):
         self._actuals = KeyedTable(spark, self.path("monthly_actuals"), ["contract_id", "month"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly_totals(clean_payments(stream), F.max("received_at").alias("last_received_at"))
+        return monthly_totals(stream, F.max("received_at").alias("last_received_at"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         changed = rows.persist()
@@ -53,7 +52,7 @@ class ReceiptWindows(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         day = utc_date("received_at")
-        receipts = clean_payments(rows).groupBy("contract_id", day.alias("day")).agg(
+        receipts = rows.groupBy("contract_id", day.alias("day")).agg(
             F.count("*").alias("payment_rows"),
             F.sum("total_paid").alias("amount"),
             F.count_if(F.col("pay_month") < month_start(day)).alias("late_rows"),

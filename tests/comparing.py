@@ -45,3 +45,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         elif not found.equals(wanted):
             row = next(index for index in range(len(found)) if found[index] != wanted[index])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return df._jdf.queryExecution().executedPlan().toString()
