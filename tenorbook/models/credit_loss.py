@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import at_least, at_most, clamp, total
-from tenorbook.functions.money import MICROS_PER_CENT
+from tenorbook.functions.money import MICROS_PER_CENT, micros_to_usd
 from tenorbook.functions.rates import discount_factor
 from tenorbook.operators.balances import amount_owed, loans, running_payments
 from tenorbook.operators.delinquency import missed_streaks
@@ -49,9 +49,10 @@ def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: dat
         return (opening > 0) & (F.col("prior_streak") == streak)
 
     in_default = (opening > 0) & (F.col("write_off_month") < F.col("month"))
+    balance = amount_owed() - micros_to_usd(F.max_by("paid_so_far_micros", "age"))
     terms = ("daily_payment_amount_usd", "contract_tenor_days")
     return followed.groupBy("contract_id", *by, *terms).agg(
-        at_least((owed_cents - F.max_by("paid_so_far_micros", "age") / MICROS_PER_CENT) / 100, 0).alias("exposure"),
+        at_least(balance, 0).cast("double").alias("exposure"),
         F.max_by("consec_missed", "age").alias("consec_missed"),
         *[F.count_if(began_at(streak)).alias(f"began_{streak}") for streak in _STREAKS],
         *[F.count_if(began_at(streak) & F.col("missed_payment")).alias(f"missed_{streak}") for streak in _STREAKS],

@@ -104,7 +104,7 @@ def scenario_valuation(spark: SparkSession, data_dir: str, options: Options = DE
 SCENARIO_VALUATION_SQL = f"""{BOOK}, periods AS (
     SELECT *, date_diff('month', start_date, month) + 1 AS period
     FROM valuation_scenarios JOIN projection ON date_diff('month', start_date, month) + 1 BETWEEN 1 AND horizon_months
-    WHERE annual_rate BETWEEN 0 AND 1 AND collection_share BETWEEN 0 AND 1
+    WHERE annual_rate BETWEEN 0 AND 1 AND collection_share BETWEEN 0 AND 1 AND isfinite(annual_rate + collection_share)
 )
 SELECT scenario_id, company, coalesce(sum(projected), 0)::DOUBLE AS projected_amount,
     coalesce(sum(projected * collection_share * pow(1 + annual_rate, -period / 12)), 0) AS value

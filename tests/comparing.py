@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tenorbook.plans.sql_fragments import BOOK
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL with each Parquet file or folder in `data_dir` as a view."""
@@ -17,6 +20,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def from_book(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    """Run SQL that continues the WITH clause of a book's base tables."""
+    return run_sql(f"{BOOK} {sql}", data_dir).to_pandas()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     selected = df.select(*columns) if columns else df
