@@ -5,8 +5,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorbook.jobs.arrivals import arrival_cutoffs, received_between
-from tenorbook.operators.amendments import TERMS, clean_updates, original_terms, precedence, winning_changes
+from tenorbook.operators.amendments import clean_updates, original_terms, precedence, winning_changes
+from tenorbook.operators.skew import contract_ids
+from tenorbook.sources.arrivals import arrival_cutoffs, received_between
+from tenorbook.sources.schemas import TERMS
 from tenorbook.sources.store import KeyedTable
 
 
@@ -28,7 +30,7 @@ class ContractMaster:
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of the raw feed."""
         offered = winning_changes(clean_updates(updates))
-        in_force = self._table.read(matching=offered.select("contract_id"))
+        in_force = self._table.read(matching=contract_ids(offered))
         rivals = in_force.select("contract_id", precedence().alias("to_beat"))
         wins = F.col("to_beat").isNull() | (precedence() > F.col("to_beat"))
         winners = offered.join(rivals, "contract_id", "left").where(wins).drop("to_beat")

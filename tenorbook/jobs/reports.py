@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.columns import total
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import cash, cleaning, cohorts, collection, delinquency, first_payment, ledger, valuation
+from tenorbook.operators.shapes import with_text_columns
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.policy import BY_PRODUCT
 from tenorbook.sources.csv_files import CsvDelivery
@@ -81,14 +82,15 @@ def value_report(contracts: DataFrame, options: Options = DEFAULTS) -> DataFrame
     return valuation.portfolio_value(discounted_projection(contracts, options), options.projection_months)
 
 
-def _ledger_summary(accounts: DataFrame) -> DataFrame:
+def _ledger_summary(contracts: DataFrame, payments: DataFrame) -> DataFrame:
     """The ledger totalled by all that any report groups it by; `months_on_book` is negative off the book.
 
-    The reports only add up cents, so they can read these totals in place of the ledger.
+    The reports only add up cents and counts, so they can read these totals in place of the ledger.
     """
-    streaks = delinquency.missed_streaks(ledger.account_ledger(accounts.repartition("contract_id")))
+    streaks = delinquency.missed_streaks(ledger.financed_ledger(with_text_columns(contracts, BY_PRODUCT), payments))
     keys = (*BY_PRODUCT, "vintage", "month", "months_on_book", "par_bucket")
-    return ledger.with_months_on_book(streaks).groupBy(*keys).agg(*collection.summed_cents())
+    measures = (*collection.summed_cents(), *first_payment.fpd_counts())
+    return ledger.with_months_on_book(streaks).groupBy(*keys).agg(*measures)
 
 
 def build_reports(contracts: DataFrame, payments: DataFrame, options: Options = DEFAULTS) -> dict[str, DataFrame]:
@@ -98,27 +100,29 @@ def build_reports(contracts: DataFrame, payments: DataFrame, options: Options =
     read therefore fails before anything is published. Without product columns, the product and cash flow
     reports are empty.
     """
-    cleaned = materialize(contracts_report(contracts, payments), "contracts")
-    no_product = {name: F.lit(None).cast("string") for name in BY_PRODUCT if name not in cleaned.columns}
-    contracts = cleaned.withColumns(no_product)
-    history = ledger.payment_history(payments)
-    accounts = materialize(ledger.with_history(ledger.financed(contracts), history), "accounts")
-    summary = materialize(_ledger_summary(accounts), "ledger-summary")
-
+    cleaned, summary, enriched = side_by_side(
+        contracts.sparkSession,
+        [
+            lambda: materialize(contracts_report(contracts, payments), "contracts"),
+            lambda: materialize(_ledger_summary(contracts, payments), "ledger-summary"),
+            lambda: payments_report(payments, contracts),
+        ],
+    )
+    disbursed = cash.disbursements(with_text_columns(cleaned, BY_PRODUCT))
     on_book = summary.where(F.col("months_on_book") >= 0)
     trend = collection.repayment_rate(collection.collection_rate(summary, through=options.year_end))
     reports = {
         "contracts_cleaned": cleaned,
-        "payments_cleaned": payments_report(payments, contracts),
+        "payments_cleaned": enriched,
         "collection_rate_trend": trend,
         "repayment_rate_trend": trend.select("company", "month", "repayment_rate"),
         "par_trend": delinquency.par_trend(delinquency.par_buckets(summary), payments),
         "vintage_analysis": cohorts.vintage_analysis(on_book),
         "product_collection_rate": product_report(on_book),
-        "fpd_rate_trend": first_payment.fpd_rate_trend(first_payment.fpd_flags(accounts)),
-        "cash_flow": cash.cash_flow(cash.disbursements(contracts), cash.inflows(on_book)),
-        "cashflow_projection": projection_report(contracts, options),
-        "portfolio_value": value_report(contracts, options),
+        "fpd_rate_trend": first_payment.fpd_rates(summary),
+        "cash_flow": cash.cash_flow(disbursed, cash.inflows(on_book)),
+        "cashflow_projection": projection_report(cleaned, options),
+        "portfolio_value": value_report(cleaned, options),
     }
     return {name: as_doubles(report) for name, report in reports.items()}
 

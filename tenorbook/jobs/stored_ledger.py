@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
-from tenorbook.jobs.arrivals import arrival_cutoffs, from_epoch_micros, received_between, to_epoch_micros
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import financed_ledger, ledger_amounts, paid_in, payment_history, with_history
+from tenorbook.operators.skew import contract_ids
+from tenorbook.sources.arrivals import arrival_cutoffs, from_epoch_micros, received_between, to_epoch_micros
 from tenorbook.sources.store import KeyedTable
 
 # Payments are stored unrounded, because only a month's whole sum may be rounded.
@@ -47,7 +48,7 @@ class StoredLedger:
         if since and until <= since:
             return
         arrived = received_between(payments, since, until)
-        stored = self._table.read(matching=arrived.select("contract_id").distinct())
+        stored = self._table.read(matching=contract_ids(arrived))
         topped_up = (
             with_history(stored, payment_history(arrived))
             .withColumns({"added": or_zero(paid_in("month")), "old_streak": F.col("consec_missed")})

@@ -14,6 +14,7 @@ from tenorbook.functions.columns import clamp, or_zero
 from tenorbook.functions.dates import days_in_month, months_apart
 from tenorbook.functions.rates import ratio
 from tenorbook.operators.balances import amount_owed
+from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.policy import WRITE_OFF_STREAK
 
 HORIZON_MONTHS = 6
@@ -33,16 +34,20 @@ FEATURES = (
 )
 
 
-def snapshots(streaks: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRAINING_MONTHS_AGO)) -> DataFrame:
+def snapshots(ledger: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRAINING_MONTHS_AGO)) -> DataFrame:
     """One row per contract and month in which it was billed, for the months so many `months_ago` of `now`.
 
     The `FEATURES`, `streak`, `months_left` and `balance_cents` use no later payment. The outcomes over the
     following months are `worst_streak_ahead` and the arrays `due_ahead` and `paid_ahead`.
     """
     ago, offset = F.col("months_ago"), F.col("offset")
-    timed = streaks.withColumns(
+    relevant = ledger.where(
+        (months_apart("start_month", now) >= min(months_ago)) & (months_apart("end_month", now) <= max(months_ago))
+    )
+    timed = missed_streaks(relevant).withColumns(
         {"from_now": months_apart(now, "month"), "months_to_end": months_apart("month", "end_month")}
     )
+    # A ledger row serves each snapshot that falls within its contract's schedule and whose horizon reaches it.
     views = (
         timed.withColumn("months_ago", F.explode(F.lit(list(months_ago))))
         .withColumn("offset", F.col("from_now") + ago)

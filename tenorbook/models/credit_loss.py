@@ -137,7 +137,7 @@ def expected_credit_loss(
         )
     )
     curve_key = F.to_json(F.struct(*by, at_most("consec_missed", WRITE_OFF_STREAK).alias("streak")))
-    priced = lookup(records.withColumn("curve_key", curve_key), materialize(curves, "default-curves"), "curve_key")
+    priced = lookup(records.withColumn("curve_key", curve_key), curves, "curve_key")
 
     def discounted_exposure(chance: Column, index: Column) -> Column:
         repaid = F.col("instalment") * F.greatest(index + 1 - WRITE_OFF_STREAK, F.lit(0))

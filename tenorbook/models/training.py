@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tenorbook.sources.workspace import find_paths
 
+# Each iteration is a pass over the examples. More of them change held-out accuracy in the fourth digit only.
+_ITERATIONS = 15
+
 
 def fit(examples: DataFrame, encoder: Transformer, learner: Estimator) -> PipelineModel:
     """Fit the learner to the examples' `label`, with the encoder's output as `features`.
@@ -26,7 +29,7 @@ def fit(examples: DataFrame, encoder: Transformer, learner: Estimator) -> Pipeli
 
 def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) -> PipelineModel:
     """Fit a logistic regression with a ridge penalty, for use with `with_probability`."""
-    return fit(examples, encoder, LogisticRegression(regParam=penalty, probabilityCol="chances", tol=1e-5))
+    return fit(examples, encoder, LogisticRegression(regParam=penalty, probabilityCol="chances", maxIter=_ITERATIONS))
 
 
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from tenorbook.operators.cleaning import coerce_dates, contract_calendar
 from tenorbook.operators.collection import due_and_paid, unrounded_rate
 from tenorbook.operators.ledger import bill_months, financed, with_history, with_paid
 from tenorbook.operators.shapes import group_known, running
+from tenorbook.operators.skew import only
 from tenorbook.policy import AS_OF, BY_COMPANY
+from tenorbook.sources.schemas import TERMS
 
-TERMS = ("registration_date", "company", "contract_type", "daily_payment_amount_usd", "contract_tenor_days")
 TRACKED_TERMS = ("company", "daily_payment_amount_usd", "contract_tenor_days")
 
 _BEFORE_ALL_DAYS = -(2**31)
@@ -69,6 +70,19 @@ def terms_history(changes: DataFrame, tracked: Sequence[str] = TRACKED_TERMS) ->
     """One numbered `version` per period in which a contract existed with the same tracked terms.
 
     `valid_from` is null for the original terms, and `valid_to`, which is exclusive, for the present ones.
+    """
+    is_original = F.col("update_id").isNull()
+    originals, updates = changes.where(is_original), changes.where(~is_original)
+    amended_ids = updates.select("contract_id").distinct()
+    never_amended = originals.join(amended_ids, "contract_id", "left_anti")
+    versions = _versions(updates.unionByName(only(originals, amended_ids)), tracked)
+    return versions.unionByName(
+        never_amended.select("contract_id", F.lit(1).alias("version"), *tracked), allowMissingColumns=True
+    )
+
+
+def _versions(changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """The `terms_history` of amended contracts.
 
     One contract may have a large share of all changes, so no window spans its changes as a whole. They
     are ordered within each day, and a summary with one row per day links the days.

@@ -10,7 +10,7 @@ from tenorbook.functions.columns import or_zero, total
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.rates import percent, ratio
 from tenorbook.operators.collection import summed_cents, unrounded_rate
-from tenorbook.operators.first_payment import falls_short
+from tenorbook.operators.first_payment import fpd_counts
 from tenorbook.operators.fitting import fit_margins
 from tenorbook.operators.ledger import financed
 from tenorbook.operators.shapes import group_known
@@ -90,7 +90,8 @@ def scorecard(streaks: DataFrame, values: DataFrame, as_of: date = AS_OF) -> Dat
     They equal that month's rows of the trend reports, but take a single pass over the ledger. `values`
     gives each company's portfolio `value`.
     """
-    latest, tested = F.col("month") == month_start(as_of), F.col("month") == F.col("fpd_month")
+    latest = F.col("month") == month_start(as_of)
+    tested, defaulted, _ = fpd_counts()
     due, paid = F.col("due_cents"), F.col("paid_cents")
     billed, due_now = F.count_if(latest), total(F.when(latest, due))
     due_at_risk = total(F.when(latest & F.col("missed_payment"), due))
@@ -101,7 +102,7 @@ def scorecard(streaks: DataFrame, values: DataFrame, as_of: date = AS_OF) -> Dat
         percent(total(paid), total(due)).alias("repayment_rate"),
         (100 * ratio(due_at_risk, due_now)).alias("at_risk_pct"),
         percent(written_off, billed).alias("write_off_rate"),
-        (100 * ratio(F.count_if(tested & falls_short()), F.count_if(tested))).alias("fpd_rate"),
+        (100 * ratio(defaulted, tested)).alias("fpd_rate"),
     )
     valued = measures.where(F.col("billed") > 0).join(values.select("company", "value"), "company", "left")
     # The window has no partition, but only one row per company.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.dates import ISO_DATE, month_start, parse_any_date
 from tenorbook.functions.money import MONEY
-from tenorbook.operators.skew import lookup
+from tenorbook.operators.skew import salted_join
 from tenorbook.policy import FPD_CUTOFF_DAY
 
 
@@ -93,4 +93,4 @@ def lifetime_paid(contracts: DataFrame, payments: DataFrame) -> DataFrame:
 def enrich_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add each payment's `company` and `month`. A payment without a contract stays, with a null company."""
     owners = contracts.select("contract_id", "company")
-    return lookup(payments, owners, "contract_id").withColumn("month", month_start("pay_month"))
+    return salted_join(payments, owners, "contract_id").withColumn("month", month_start("pay_month"))

@@ -11,7 +11,7 @@ from tenorbook.functions.dates import days_in_month, utc_date
 from tenorbook.functions.money import micros_to_cents, total_usd
 from tenorbook.functions.rates import exact_ratio, percent, ratio
 from tenorbook.operators.ledger import account_ledger, paid_in, payment_history, with_history
-from tenorbook.operators.shapes import group_known, months_back, running
+from tenorbook.operators.shapes import group_known, months_back, running, with_text_columns
 from tenorbook.policy import AS_OF, BY_COMPANY, BY_PRODUCT, COLLECTIONS_THROUGH
 
 SEGMENTS = ("company", "country", "gender", "occupation", "source_of_light")
@@ -58,8 +58,7 @@ def repayment_rate(collection: DataFrame, by: Sequence[str] = BY_COMPANY) -> Dat
 
 def product_performance(on_book: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
     """The collection rate per product and month; empty if the export has no product columns."""
-    absent = {name: F.lit(None).cast("string") for name in by if name not in on_book.columns}
-    return collection_by(on_book.withColumns(absent), by, "month")
+    return collection_by(with_text_columns(on_book, by), by, "month")
 
 
 def segment_cube(ledger: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:

@@ -1,5 +1,8 @@
-"""Estimates from sketches and samples. Chance comes from seeded hashes of the contract id, so a result
-does not depend on the order or partitioning of the data, nor on which tasks had to be rerun."""
+"""Estimates from sketches and samples.
+
+Chance comes from seeded hashes of the contract id, so a sample does not depend on the order or
+partitioning of the data, nor on which tasks had to be rerun.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,10 +11,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.dates import month_start
 from tenorbook.functions.rates import ratio
 from tenorbook.operators.collection import summed_cents, unrounded_rate
-from tenorbook.operators.ledger import financed
+from tenorbook.operators.ledger import financed, monthly_totals
 from tenorbook.operators.shapes import group_known, months_back, running
 from tenorbook.operators.skew import top_per_group
 from tenorbook.policy import BY_COMPANY, BY_FAMILY
@@ -25,9 +27,8 @@ _POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count
 
 def payer_sketches(payments: DataFrame, contracts: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
     """Per group and month, a HyperLogLog `sketch` of the contracts that made a positive payment."""
-    positive = payments.where(F.col("total_paid") > 0)
-    payers = positive.select("contract_id", month_start("pay_month").alias("month")).distinct()
-    owned = payers.where(F.col("month").isNotNull()).join(contracts.select("contract_id", *by), "contract_id")
+    payers = monthly_totals(payments.where(F.col("total_paid") > 0)).where(F.col("month").isNotNull())
+    owned = payers.join(contracts.select("contract_id", *by), "contract_id")
     return group_known(owned, by, "month").agg(F.hll_sketch_agg("contract_id", _SKETCH_BITS).alias("sketch"))
 
 

@@ -16,7 +16,7 @@ from tenorbook.policy import AS_OF, BY_COMPANY
 ATTRIBUTES = ("company", "country", "gender", "occupation", "source_of_light", "product_family")
 
 
-def falls_short() -> Column:
+def _falls_short() -> Column:
     """Whether a month's unrounded payments are below its instalment; never so if that is unknown."""
     return F.coalesce(floor_div("paid_micros", MICROS_PER_CENT) < F.col("due_cents"), F.lit(False))
 
@@ -33,16 +33,27 @@ def fpd_flags(accounts: DataFrame) -> DataFrame:
             "reg_month": F.col("start_month"),
             "expected_payment": cents_to_usd("due_cents"),
             "fpd_total_paid": micros_to_usd("paid_micros"),
-            "fpd_flag": falls_short(),
+            "fpd_flag": _falls_short(),
             "fpd_zero_flag": F.col("paid_micros") == 0,
         }
     )
 
 
-def fpd_rate_trend(flags: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
-    """Default and zero-payment counts and rates per group, month of registration and tested month."""
-    contracts, defaults, silent = F.count("*"), F.count_if("fpd_flag"), F.count_if("fpd_zero_flag")
-    return group_known(flags, by, "reg_month", "fpd_month").agg(
+def fpd_counts() -> list[Column]:
+    """Aggregates of ledger rows or `fpd_flags`: the first payments tested, defaulted and not paid at all."""
+    tested = F.col("month") == F.col("fpd_month")
+    return [
+        F.count_if(tested).alias("fpd_tested"),
+        F.count_if(tested & _falls_short()).alias("fpd_count"),
+        F.count_if(tested & (F.col("paid_micros") == 0)).alias("fpd_zero_count"),
+    ]
+
+
+def fpd_rates(counts: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
+    """The `fpd_rate_trend` from `fpd_counts` that are grouped at least by `by`, `vintage` and `month`."""
+    contracts, defaults, silent = F.sum("fpd_tested"), F.sum("fpd_count"), F.sum("fpd_zero_count")
+    months = (F.col("vintage").alias("reg_month"), F.col("month").alias("fpd_month"))
+    return group_known(counts.where(F.col("fpd_tested") > 0), by, *months).agg(
         contracts.alias("contracts"),
         defaults.alias("fpd_count"),
         percent(defaults, contracts).alias("fpd_rate"),
@@ -51,6 +62,11 @@ def fpd_rate_trend(flags: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFram
     )
 
 
+def fpd_rate_trend(flags: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
+    """Default and zero-payment counts and rates per group, month of registration and tested month."""
+    return fpd_rates(flags.groupBy(*by, "vintage", "month").agg(*fpd_counts()), by)
+
+
 def attribute_evidence(
     flags: DataFrame, attributes: Sequence[str] = ATTRIBUTES, as_of: date = AS_OF
 ) -> DataFrame:

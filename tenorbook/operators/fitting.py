@@ -55,12 +55,10 @@ def _rescale(cells: DataFrame, margin: Column, effect: str, base: str, observed:
     """Match one dimension's margins. Returns the new cells and the largest relative move."""
     keyed = cells.withColumn("_margin", margin)
     needed = F.coalesce(ratio(F.sum(observed), F.sum(F.col(base) * F.col("weight"))), F.lit(1.0))
-    scales = materialize(keyed.groupBy("_margin").agg(needed.alias("_scale")), "margins")
-    rescaled = lookup(keyed, scales, "_margin").withColumns(
-        {name: F.col(name) * F.col("_scale") for name in (effect, "weight")}
-    )
-    move = scales.agg(F.max(F.abs(F.col("_scale") - 1))).first()[0]
-    return materialize(rescaled.select(cells.columns), "cells"), move
+    scales = keyed.groupBy("_margin").agg(needed.alias("_scale"))
+    stored = materialize(lookup(keyed, scales, "_margin").drop("_margin"), "cells")
+    rescaled = stored.withColumns({name: F.col(name) * F.col("_scale") for name in (effect, "weight")})
+    return rescaled.drop("_scale"), stored.agg(F.max(F.abs(F.col("_scale") - 1))).first()[0]
 
 
 def _group_fitter(

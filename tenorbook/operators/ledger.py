@@ -83,9 +83,14 @@ def monthly_totals(payments: DataFrame, *measures: Column) -> DataFrame:
 
     Null ids and undated payments (a null month) form groups like any other.
     """
-    return payments.groupBy("contract_id", month_start("pay_month").alias("month")).agg(
-        F.count("*").alias("payment_rows"), F.sum(usd_to_micros("total_paid")).alias("paid_micros"), *measures
+    totals = payments.groupBy("contract_id", month_start("pay_month").alias("month_key")).agg(
+        # A filter on the grouping key would be pushed to the scan and parse every date a second time.
+        month_start(F.min("pay_month")).alias("month"),
+        F.count("*").alias("payment_rows"),
+        F.sum(usd_to_micros("total_paid")).alias("paid_micros"),
+        *measures,
     )
+    return totals.drop("month_key")
 
 
 def monthly_actuals(totals: DataFrame, contracts: DataFrame) -> DataFrame:

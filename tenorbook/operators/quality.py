@@ -10,7 +10,7 @@ from tenorbook.functions.dates import parse_date
 from tenorbook.functions.money import micros_to_usd
 from tenorbook.operators.cleaning import date_columns
 from tenorbook.operators.ledger import monthly_totals
-from tenorbook.operators.skew import lookup
+from tenorbook.operators.skew import lookup, only, salted_join
 from tenorbook.policy import CASH, FINANCED
 
 
@@ -73,7 +73,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     kept_rows = _repeated_ids(raw, F.min_by(F.struct(*raw.columns), "line_no").alias("kept"))
     kept = F.col("kept")
     differing = [F.when(~F.col(name).eqNullSafe(kept[name]), name) for name in raw.columns if name != "line_no"]
-    dropped = lookup(raw, kept_rows, "contractid", "inner").where(F.col("line_no") != kept["line_no"])
+    dropped = salted_join(raw, kept_rows, "contractid", "inner").where(F.col("line_no") != kept["line_no"])
     return dropped.select(
         F.col("line_no").alias("dropped_line_no"),
         F.col("contractid").alias("contract_id"),
@@ -85,10 +85,10 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 def repeated_payments(payments: DataFrame) -> DataFrame:
     """Non-zero amounts that a contract paid more than once on one date, and the `excess_amount` they add."""
     same_payment = ["contract_id", "pay_month", "total_paid"]
-    candidates = payments.dropna(subset=same_payment).where(F.col("total_paid") != 0)
-    deliveries = candidates.groupBy(*same_payment, "received_at").count()
+    candidates = payments.where(F.col("contract_id").isNotNull() & (F.col("total_paid") != 0))
+    deliveries = candidates.groupBy(*same_payment, "received_at").agg(F.count("pay_month").alias("dated_rows"))
     groups = deliveries.groupBy(*same_payment).agg(
-        F.sum("count").alias("copies"),
+        F.sum("dated_rows").alias("copies"),
         F.count("*").alias("arrivals"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
@@ -127,6 +127,6 @@ def heavy_accounts(payments: DataFrame, contracts: DataFrame, one_in: int = 1000
     identified = payments.where(F.col("contract_id").isNotNull())
     counts = identified.groupBy("contract_id").agg(F.count("*").alias("payment_rows"))
     heavy = counts.where(F.col("payment_rows") * one_in >= identified.agg(F.count("*")).scalar())
-    known = contracts.join(F.broadcast(heavy), "contract_id", "left_semi").select("contract_id").distinct()
+    known = only(contracts.select("contract_id"), F.broadcast(heavy.select("contract_id"))).distinct()
     flagged = heavy.join(known.withColumn("has_contract", F.lit(True)), "contract_id", "left")
     return flagged.fillna({"has_contract": False})

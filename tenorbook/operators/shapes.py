@@ -14,6 +14,11 @@ def group_known(df: DataFrame, by: Sequence[str], *keys: Column | str) -> Groupe
     return df.dropna(subset=list(by)).groupBy(*by, *keys)
 
 
+def with_text_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add as null text those of the optional columns that an export does not have."""
+    return df.withColumns({name: F.lit(None).cast("string") for name in names if name not in df.columns})
+
+
 def running(by: Sequence[str], order: Column | str = "month") -> WindowSpec:
     """A window over each group's rows up to and including the current one."""
     return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,24 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 512
+from tenorbook.functions.columns import total
+from tenorbook.sources.workspace import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 200_000
 
 _SAMPLE_FRACTION = 0.005
 _MAX_HOT_KEYS = 1000
+_RANKING_SLICES = 512
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows take at most `max_bytes`. They are measured as JSON, which errs on the large side."""
+    return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= max_bytes
+
+
+def contract_ids(rows: DataFrame) -> DataFrame:
+    """The distinct contract ids of a batch of rows, for `only` to narrow larger tables by.
+
+    If they are few enough to broadcast, those tables are filtered as they are read and never shuffled whole.
+    """
+    ids = rows.select("contract_id").distinct()
+    return F.broadcast(ids) if fits_broadcast(ids) else ids
+
+
+def only(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the `keys` in all of their columns."""
+    return df.join(keys, keys.columns, "left_semi")
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """A left join to a table that has one row per key and is usually, but not always, small.
+
+    The table is computed once and measured. If it is small it is broadcast, and else `salted_join` is used.
+    """
+    stored = materialize(dimension, "lookup")
+    if not fits_broadcast(stored, max_bytes):
+        return salted_join(facts, stored, key)
+    return facts.join(F.broadcast(stored), key, "left").select(*facts.columns, *stored.drop(key).columns)
 
 
-def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
-    """The keys that, judging by a sample, have `hot_rows` rows or more.
+def _salts_by_key(facts: DataFrame, key: str, hot_rows: int) -> dict:
+    """Into how many pieces of about `hot_rows` rows each larger key must be cut, judging by a sample.
 
-    At most a thousand are returned; a key beyond those holds under a thousandth of the rows.
+    At most a thousand keys are returned; a key beyond those holds under a thousandth of the rows.
     """
-    counts = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= hot_rows * _SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
+    pieces = F.ceil(F.count("*") / (hot_rows * _SAMPLE_FRACTION)).alias("pieces")
+    sampled = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).agg(pieces)
+    return dict(sampled.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
 
 
-def lookup(
+def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """A left or inner join to a table with one row per key, for facts that cannot be aggregated first.
@@ -31,12 +65,13 @@ def lookup(
     matching dimension rows are repeated once per salt. Finding the hot keys runs one small job; it
     only decides where rows are joined, never the result.
     """
-    is_hot = F.col(key).isin(hot_keys(facts, key, hot_rows))
+    hot = [F.lit(value) for entry in _salts_by_key(facts, key, hot_rows).items() for value in entry]
+    salts = F.when(F.col(key).isin(hot[::2]), F.create_map(*hot)[F.col(key)]).otherwise(1) if hot else F.lit(1)
     # The partition number separates even identical rows, and is the same when a lost task is rerun.
-    salt = F.when(F.col(key).isNull() | is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    joined = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.select(*facts.columns, *[name for name in dimension.columns if name != key])
+    origin = F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.when(F.col(key).isNull(), origin).otherwise(origin % salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).select(*facts.columns, *dimension.drop(key).columns)
 
 
 def top_per_group(
@@ -51,4 +86,4 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
-    return best(best(df, *by, F.pmod(F.hash("contract_id"), SALTS)), *by)
+    return best(best(df, *by, F.pmod(F.hash("contract_id"), _RANKING_SLICES)), *by)

@@ -136,8 +136,9 @@ def risk_adjusted_value(
     paid over due for the contracts that were in it `months` ago. The ledger must reach into the future.
     """
     offset = F.col("offset")
+    # A bucket depends on the last few months only, so older months and contracts are dropped before sorting.
     relevant = ledger.withColumn("offset", months_apart(as_of, "month")).where(
-        offset.between(-months - WORST_BUCKET + 1, months)
+        (months_apart("end_month", as_of) <= months) & offset.between(-months - WORST_BUCKET + 1, months)
     )
     bucket, in_past = bucket_number("consec_missed"), offset.between(1 - months, 0)
     present_value = F.col("due_cents") / 100 * discount_factor(annual_rate, offset)

@@ -31,7 +31,7 @@ def fpd_risk_model(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 def _snapshots(book: LoanBook) -> DataFrame:
     scored_month = book.options.month(-behaviour.HORIZON_MONTHS)
-    return materialize(behaviour.snapshots(book.streaks(book.options.as_of), scored_month), "snapshots")
+    return materialize(behaviour.snapshots(book.ledger(book.options.as_of), scored_month), "snapshots")
 
 
 def write_off_early_warning(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Cutting a backlog into batches by the time at which its rows arrived."""
+"""Selecting the rows of a feed by `received_at`, the time at which they arrived."""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import or_zero
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -26,10 +28,14 @@ def received_between(feed: DataFrame, since: datetime | None, until: datetime |
     return feed.where(F.col("received_at") < until) if until else feed
 
 
+def arrival_span(feed: DataFrame) -> tuple[datetime, datetime]:
+    """The narrowest `since` and `until` that hold all of the feed; they are equal if it is empty."""
+    micros = F.unix_micros("received_at")
+    since, until = feed.agg(or_zero(F.min(micros)), or_zero(F.max(micros) + 1)).first()
+    return from_epoch_micros(since), from_epoch_micros(until)
+
+
 def arrival_cutoffs(feed: DataFrame, batches: int) -> list[datetime]:
     """The exclusive ends of up to `batches` equal spans of time that together hold all of the feed."""
-    first, last = feed.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-    if first is None:
-        return []
-    ends = {first + (last - first) * batch // batches + 1 for batch in range(1, batches + 1)}
-    return [from_epoch_micros(end) for end in sorted(ends)]
+    since, until = arrival_span(feed)
+    return sorted({since + (until - since) * batch // batches for batch in range(batches + 1)})[1:]

@@ -28,8 +28,7 @@ class CsvDelivery:
     def __init__(self, lines: DataFrame, layout: Layout, date_formats: Sequence[str] = (ISO_DATE,)):
         self.layout = layout
         self._date_formats = date_formats
-        headers = materialize(_headers(lines, layout), f"{layout.name}-headers")
-        self._lines = lookup(lines, headers, "file_name").withColumns(
+        self._lines = lookup(lines, _headers(lines, layout), "file_name").withColumns(
             {
                 "is_header": F.col("line_id") == F.col("header_id"),
                 "accepted": F.col("missing_columns") == "",
@@ -43,7 +42,9 @@ class CsvDelivery:
         A value that does not fit its type becomes null and its row stays. So does a column that the
         file lacks, unless the layout makes it 0. Columns that the layout does not know are left out.
         """
-        good = self._lines.where(F.col("accepted") & ~F.col("is_header") & _fits_header())
+        body = self._lines.where(F.col("accepted") & ~F.col("is_header"))
+        # This drops malformed lines. A filter would be pushed below the split and repeat it for every line.
+        good = body.withColumn("fields", F.explode(F.when(_fits_header(), F.array("fields"))))
         texts = {name: self._text_of(name) for name in self.layout.columns}
         values = [
             typed_value(F.col(name), kind, self._date_formats).alias(name) for name, kind in self.layout.columns.items()

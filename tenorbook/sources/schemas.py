@@ -112,6 +112,9 @@ PAYMENTS = Layout(
     required=PAYMENT_CSV.required,
 )
 
+# The columns that decide who bills a contract for what. A contract update replaces them together.
+TERMS = ("registration_date", "company", "contract_type", "daily_payment_amount_usd", "contract_tenor_days")
+
 CONTRACT_UPDATES = Layout.all_required(
     "contract_updates",
     {
@@ -119,11 +122,7 @@ CONTRACT_UPDATES = Layout.all_required(
         "contractid": LongType(),
         "changed_at": TimestampType(),
         "cancelled": BooleanType(),
-        "registration_date": StringType(),
-        "company": StringType(),
-        "contract_type": StringType(),
-        "daily_payment_amount_usd": MONEY,
-        "contract_tenor_days": IntegerType(),
+        **{name: CONTRACTS.columns[name] for name in TERMS},
         "received_at": TimestampType(),
     },
 )

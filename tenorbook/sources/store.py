@@ -66,19 +66,19 @@ class KeyedTable:
         self._changes = BatchLog(spark, posixpath.join(path, "changes"))
         self._snapshots = BatchLog(spark, posixpath.join(path, "snapshots"))
 
-    def last_batch(self, before: int | None = None) -> int | None:
+    def last_batch(self) -> int | None:
         """The number of the latest upsert, or None if there has been none."""
-        return max(self._changes.batches(before), default=None)
+        return max(self._changes.batches(), default=None)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add or replace rows, at most one per key. Batch numbers must grow; a repeated one is ignored."""
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add or replace rows, at most one per key, and return them as stored.
+
+        Batch numbers must grow. A repeated one changes nothing and returns what it stored the first time.
+        """
         self._changes.write(rows, batch)
         _, later_changes = self._parts(before=batch + 1)
         if len(later_changes) >= self._snapshot_every:
             self._snapshots.write(self.read(before=batch + 1), batch)
-
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that one upsert wrote."""
         return self._changes.read([batch]).drop("batch")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

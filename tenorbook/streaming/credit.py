@@ -1,7 +1,7 @@
 """Live credit measures from the stream of cleaned payments.
 
-Each job stores the contracts' payment histories, and after every batch runs the batch operators on just
-those contracts that the batch touched.
+Each job stores one account per contract: its terms and its payment history. A batch tops up the accounts
+that it touches, and the batch operators are then run on just those.
 """
 
 from collections.abc import Sequence
@@ -12,60 +12,39 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
-from tenorbook.operators.cleaning import clean_contracts, contract_calendar, dedupe_first
-from tenorbook.operators.collection import collection_rate, summed_cents
+from tenorbook.operators.cleaning import coerce_dates, contract_calendar, dedupe_first
+from tenorbook.operators.collection import collection_rate
 from tenorbook.operators.delinquency import current_standing, missed_streaks
 from tenorbook.operators.first_payment import fpd_flags
-from tenorbook.operators.ledger import (
-    HISTORY,
-    account_ledger,
-    expected_schedule,
-    financed,
-    paid_in,
-    payment_history,
-    with_history,
-)
-from tenorbook.operators.shapes import group_known
+from tenorbook.operators.ledger import HISTORY, account_ledger, financed, paid_in, payment_history, with_history
+from tenorbook.operators.skew import contract_ids
 from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH, FPD_CUTOFF_DAY
+from tenorbook.sources.schemas import TERMS
 from tenorbook.sources.store import KeyedTable
-from tenorbook.streaming.job import StreamJob
+from tenorbook.streaming.job import FIRST_BATCH, StreamJob
 
 _EARLIER_HISTORY = "paid_before_batch"
 
 
-class PaymentHistories:
-    """The stored payment history of every contract id seen in the stream."""
+def _billing_terms(contracts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return financed(contracts).select(*dict.fromkeys(["contract_id", *TERMS, "start_month", "end_month", *by]))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["contract_id"])
 
-    def add(self, payments: DataFrame, batch: int) -> DataFrame:
-        """Add a batch, and return the histories that it touched as they are now and as they were before."""
-        added = payment_history(payments).select("contract_id", HISTORY)
-        if self._table.last_batch(before=batch) is None:
-            earlier = added.limit(0)
-        else:
-            earlier = self._table.read(before=batch, matching=payments.select("contract_id").distinct())
-        both = added.join(earlier.select("contract_id", F.col(HISTORY).alias(_EARLIER_HISTORY)), "contract_id", "left")
-        summed = F.map_zip_with(_EARLIER_HISTORY, HISTORY, lambda _, old, new: _add_years(old, new))
-        self._table.upsert(both.withColumn(HISTORY, F.coalesce(summed, HISTORY)), batch)
-        return self._table.changed_in(batch)
+def _top_up(accounts: DataFrame, payments: DataFrame, how: str = "left") -> DataFrame:
+    """Add payments to the accounts' histories, if they have any yet, and keep the earlier ones beside them."""
+    added = payment_history(payments).select("contract_id", HISTORY)
+    earlier = F.col(HISTORY) if HISTORY in accounts.columns else F.lit(None).cast(added.schema[HISTORY].dataType)
+    both = with_history(accounts.withColumn(_EARLIER_HISTORY, earlier).drop(HISTORY), added, how)
 
-    def of(self, contract_ids: DataFrame) -> DataFrame:
-        """The present histories of the given contracts."""
-        return self._table.read(matching=contract_ids)
+    def add_years(_: Column, old: Column, new: Column) -> Column:
+        return F.coalesce(F.zip_with(old, new, lambda a, b: F.coalesce(a + b, a, b)), old, new)
 
-
-def _add_years(old: Column, new: Column) -> Column:
-    return F.coalesce(F.zip_with(old, new, lambda a, b: F.coalesce(a + b, a, b)), old, new)
-
-
-def _unpaid_ledger(contracts: DataFrame, through: date) -> DataFrame:
-    return expected_schedule(financed(contracts), through).withColumn("paid_cents", F.lit(0).cast("long"))
+    summed = F.map_zip_with(_EARLIER_HISTORY, HISTORY, add_years)
+    return both.withColumn(HISTORY, F.coalesce(summed, HISTORY, _EARLIER_HISTORY))
 
 
 class LiveCollectionRate(StreamJob):
-    """The monthly collection rate, including months in which nothing has been paid yet."""
+    """The monthly collection rate of the contracts that the job first ran with, unpaid months included."""
 
     def __init__(
         self,
@@ -76,22 +55,23 @@ class LiveCollectionRate(StreamJob):
         through: date = COLLECTIONS_THROUGH,
     ):
         super().__init__(spark, folder)
-        self._contracts, self._by, self._through = contracts, by, through
-        self._histories = PaymentHistories(spark, self.path("payment_histories"))
+        self._contracts, self._by, self._through = _billing_terms(contracts, by), by, through
+        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
         self._report = KeyedTable(spark, self.path("collection_rate"), [*by, "month"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = with_history(self._contracts, self._histories.add(rows, batch), "inner")
-        # A month's total is rounded as a whole, so the report moves by the change in the rounded total.
-        gained = F.col("paid_cents") - micros_to_cents(or_zero(paid_in("month", _EARLIER_HISTORY)))
-        gains = account_ledger(touched, self._through).select(*self._report.key, gained.alias("paid_cents"))
-        amounts = self._amounts_before(batch).unionByName(gains, allowMissingColumns=True)
+        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
+        amounts = account_ledger(self._accounts.upsert(_top_up(touched, rows), batch), self._through)
+        if batch != FIRST_BATCH:
+            amounts = self._reported_before(batch).unionByName(self._gains(amounts), allowMissingColumns=True)
         self._report.upsert(collection_rate(amounts, self._by, self._through), batch)
 
-    def _amounts_before(self, batch: int) -> DataFrame:
-        if self._report.last_batch(before=batch) is None:
-            unpaid = _unpaid_ledger(self._contracts, self._through)
-            return group_known(unpaid, self._by, "month").agg(*summed_cents())
+    def _gains(self, ledger: DataFrame) -> DataFrame:
+        """What the batch adds. A month's total is rounded as a whole, so this is the change in that total."""
+        earlier = micros_to_cents(or_zero(paid_in("month", _EARLIER_HISTORY)))
+        return ledger.select(*self._report.key, (F.col("paid_cents") - earlier).alias("paid_cents"))
+
+    def _reported_before(self, batch: int) -> DataFrame:
         return self._report.read(before=batch).select(
             *self._report.key,
             (F.col("expected_payment") * 100).cast("long").alias("due_cents"),
@@ -103,19 +83,22 @@ class LiveCollectionRate(StreamJob):
 
 
 class LiveDelinquency(StreamJob):
-    """Every financed contract's run of misses at `as_of`. A late payment can mend a month, a refund break one."""
+    """The run of misses at `as_of` of each contract that the job first ran with.
+
+    A late payment can mend an earlier month, and a refund can break one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, as_of: date = AS_OF):
         super().__init__(spark, folder)
-        self._contracts, self._as_of = contracts, as_of
-        self._histories = PaymentHistories(spark, self.path("payment_histories"))
+        self._contracts, self._as_of = _billing_terms(contracts), as_of
+        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
         self._standings = KeyedTable(spark, self.path("delinquency"), ["contract_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # The first batch also stores the contracts that it does not touch, as they may never pay.
-        how = "left" if self._standings.last_batch(before=batch) is None else "inner"
-        accounts = with_history(self._contracts, self._histories.add(rows, batch), how)
-        self._standings.upsert(current_standing(missed_streaks(account_ledger(accounts, self._as_of))), batch)
+        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
+        accounts = self._accounts.upsert(_top_up(touched, rows), batch)
+        ledger = account_ledger(accounts.repartition("contract_id"), self._as_of)
+        self._standings.upsert(current_standing(missed_streaks(ledger)), batch)
 
     def read(self) -> DataFrame:
         return self._standings.read()
@@ -128,54 +111,44 @@ class FirstPaymentWatch(StreamJob):
     came first, and a late payment takes a contract off the list.
     """
 
-    _CONTRACT_COLUMNS = (
-        "line_no",
-        "registration_date",
-        "company",
-        "contract_type",
-        "down_payment_usd",
-        "daily_payment_amount_usd",
-        "contract_tenor_days",
-    )
-
     def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF, fpd_cutoff_day: int = FPD_CUTOFF_DAY):
         super().__init__(spark, folder)
         self._as_of, self._fpd_cutoff_day = as_of, fpd_cutoff_day
-        self._histories = PaymentHistories(spark, self.path("payment_histories"))
-        self._contracts = KeyedTable(spark, self.path("contracts"), ["contract_id"])
+        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
         self._entries = KeyedTable(spark, self.path("defaults"), ["contract_id"])
 
-    @classmethod
-    def events(cls, raw_contracts: DataFrame, payments: DataFrame) -> DataFrame:
+    @staticmethod
+    def events(raw_contracts: DataFrame, payments: DataFrame) -> DataFrame:
         """Contract rows and cleaned payments as the one stream that this job takes in."""
-        contracts = raw_contracts.select(F.col("contractid").alias("contract_id"), *cls._CONTRACT_COLUMNS)
+        terms = coerce_dates(raw_contracts.select(F.col("contractid").alias("contract_id"), "line_no", *TERMS))
         amounts = payments.select("contract_id", "pay_month", "total_paid")
-        return contracts.unionByName(amounts, allowMissingColumns=True).dropna(subset=["contract_id"])
+        return terms.unionByName(amounts, allowMissingColumns=True).where(F.col("contract_id").isNotNull())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        touched = None if batch == FIRST_BATCH else contract_ids(rows)
         is_contract = F.col("line_no").isNotNull()
-        signed = self._add_contracts(rows.where(is_contract).select("contract_id", *self._CONTRACT_COLUMNS), batch)
-        paying = self._histories.add(rows.where(~is_contract), batch)
-        touched = signed.select("contract_id").union(paying.select("contract_id"))
+        signed = self._sign(rows.where(is_contract), touched, batch)
+        accounts = self._accounts.upsert(_top_up(signed, rows.where(~is_contract), "full"), batch)
 
-        contracts = contract_calendar(clean_contracts(self._contracts.read(matching=touched)), self._fpd_cutoff_day)
-        flags = fpd_flags(with_history(contracts, self._histories.of(touched)))
+        flags = fpd_flags(contract_calendar(accounts, self._fpd_cutoff_day))
         shortfall = (F.col("expected_payment") - F.col("fpd_total_paid")).alias("shortfall")
-        defaults = flags.where(F.col("fpd_flag") & (F.col("fpd_month") <= self._as_of)).select(
-            "contract_id", "company", "fpd_month", shortfall
-        )
-        if self._entries.last_batch(before=batch) is not None:
-            # An entry is removed by storing it without a shortfall.
-            listed = _listed(self._entries.read(before=batch, matching=touched))
-            defaults = defaults.join(listed.select("contract_id"), "contract_id", "full")
-        self._entries.upsert(defaults, batch)
-
-    def _add_contracts(self, arrived: DataFrame, batch: int) -> DataFrame:
-        if self._contracts.last_batch(before=batch) is not None:
-            known = self._contracts.read(before=batch, matching=arrived.select("contract_id").distinct())
-            arrived = arrived.unionByName(known)
-        self._contracts.upsert(dedupe_first(arrived, ["contract_id"], "line_no"), batch)
-        return self._contracts.changed_in(batch)
+        in_default = flags.where(F.col("fpd_flag") & (F.col("fpd_month") <= self._as_of))
+        entries = in_default.select("contract_id", "company", "fpd_month", shortfall)
+        if touched is not None:
+            # A listed contract that is no longer in default is taken off by storing it without a shortfall.
+            listed = _listed(self._entries.read(batch, touched)).select("contract_id")
+            entries = entries.join(listed, "contract_id", "full")
+        self._entries.upsert(entries, batch)
+
+    def _sign(self, contract_rows: DataFrame, touched: DataFrame | None, batch: int) -> DataFrame:
+        """The touched accounts, each with the terms of its first contract row so far, if any."""
+        arrived = contract_rows.select("contract_id", "line_no", *TERMS)
+        if touched is None:
+            return dedupe_first(arrived, ["contract_id"], "line_no")
+        stored = self._accounts.read(batch, touched)
+        rivals = arrived.unionByName(stored.select(arrived.columns).dropna(subset=["line_no"]))
+        terms = dedupe_first(rivals, ["contract_id"], "line_no")
+        return with_history(terms, stored.select("contract_id", HISTORY), "full")
 
     def read(self) -> DataFrame:
         return _listed(self._entries.read())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tenorbook.functions.columns import total
 from tenorbook.functions.dates import month_start, parse_date, utc_date
 from tenorbook.operators.skew import lookup
+from tenorbook.sources.arrivals import arrival_span, received_between
 from tenorbook.sources.store import BatchLog
-from tenorbook.streaming.job import StreamJob
+from tenorbook.streaming.job import FIRST_BATCH, StreamJob, contracts_for
 
 ACCEPTED = "accepted"
 
@@ -22,33 +23,36 @@ class PaymentIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame):
         super().__init__(spark, folder)
-        self._known_ids = contracts.select("contract_id", F.lit(True).alias("is_known"))
+        self._known_ids = contracts.select("contract_id")
         self.accepted = BatchLog(spark, self.path("accepted"))
         self.quarantine = BatchLog(spark, self.path("quarantine"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        known = contracts_for(self._known_ids, rows, batch)
+        unknown = rows.select("contract_id").distinct().join(known, "contract_id", "left_anti")
         status = (
             F.when(F.col("contract_id").isNull(), "null_id")
-            .when(F.col("is_known").isNull(), "unknown_contract")
+            .when(F.col("is_unknown"), "unknown_contract")
             .when(parse_date("pay_month").isNull(), "bad_date")
             .when(F.col("total_paid").isNull(), "null_amount")
             .otherwise(ACCEPTED)
         )
-        checked = lookup(rows, self._known_ids, "contract_id").select(*rows.columns, status.alias("status"))
-        fresh = self._unseen(checked.distinct(), rows, batch).persist()
+        marked = lookup(self._unseen(rows, batch), unknown.withColumn("is_unknown", F.lit(True)), "contract_id")
+        checked = marked.select(*rows.columns, status.alias("status")).persist()
         try:
-            self.accepted.write(fresh.where(F.col("status") == ACCEPTED), batch)
-            self.quarantine.write(fresh.where(F.col("status") != ACCEPTED), batch)
+            self.accepted.write(checked.where(F.col("status") == ACCEPTED), batch)
+            self.quarantine.write(checked.where(F.col("status") != ACCEPTED), batch)
         finally:
-            fresh.unpersist()
+            checked.unpersist()
 
-    def _unseen(self, payments: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
-        earlier = self.quarantine.batches(before=batch)
-        if not earlier:
+    def _unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The batch's distinct rows that no earlier batch has stored."""
+        payments = rows.distinct()
+        if batch == FIRST_BATCH:
             return payments
-        first, last = rows.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        in_span = F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        seen = self.accepted.read(earlier).unionByName(self.quarantine.read(earlier)).where(in_span)
+        earlier = self.quarantine.batches(before=batch)
+        stored = self.accepted.read(earlier).unionByName(self.quarantine.read(earlier))
+        seen = received_between(stored, *arrival_span(rows))
         return payments.join(seen, [payments[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
 
     def read(self) -> DataFrame:

@@ -6,6 +6,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenorbook.operators.skew import contract_ids, only
+
+FIRST_BATCH = 0
+
+
+def contracts_for(contracts: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
+    """The contracts that a batch names. The first batch is mostly a backlog, and is simply given all of them."""
+    return contracts if batch == FIRST_BATCH else only(contracts, contract_ids(rows))
+
 
 class StreamJob(ABC):
     """A job that folds the micro-batches of a stream into tables under `folder`.

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.dates import month_start, utc_date
 from tenorbook.operators.ledger import monthly_actuals, monthly_totals
+from tenorbook.session import default_settings
 from tenorbook.sources.store import KeyedTable
-from tenorbook.streaming.job import StreamJob
+from tenorbook.streaming.job import FIRST_BATCH, StreamJob, contracts_for
+
+# The state has a row per contract month, which is more than the executors' heaps should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LiveMonthlyActuals(StreamJob):
@@ -17,9 +27,13 @@ class LiveMonthlyActuals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame):
         super().__init__(spark, folder)
-        self._contracts = contracts
+        self._owners = contracts.select("contract_id", "company")
         self._actuals = KeyedTable(spark, self.path("monthly_actuals"), ["contract_id", "month"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return monthly_totals(stream, F.max("received_at").alias("last_received_at"))
 
@@ -29,7 +43,7 @@ class LiveMonthlyActuals(StreamJob):
             # Spark saves the aggregate's state while its output is read, so all of it must be read,
             # even when a repeated batch or an empty join makes the upsert skip it.
             changed.count()
-            self._actuals.upsert(monthly_actuals(changed, self._contracts), batch)
+            self._actuals.upsert(monthly_actuals(changed, contracts_for(self._owners, changed, batch)), batch)
         finally:
             changed.unpersist()
 
@@ -58,11 +72,12 @@ class ReceiptWindows(StreamJob):
             F.count_if(F.col("pay_month") < month_start(day)).alias("late_rows"),
         )
         sums = [F.sum(name).alias(name) for name in ("payment_rows", "amount", "late_rows")]
+        owners = contracts_for(self._owners, rows, batch)
         # Only the daily totals of each company are repeated for the windows that overlap them.
-        daily = receipts.join(self._owners, "contract_id", "left").groupBy("company", "day").agg(*sums)
+        daily = receipts.join(owners, "contract_id", "left").groupBy("company", "day").agg(*sums)
         starts = F.explode(F.sequence(F.date_sub("day", self._days - 1), "day"))
         parts = daily.withColumn("window_start", starts).drop("day").withColumn("is_new", F.lit(True))
-        if self._windows.last_batch(before=batch) is not None:
+        if batch != FIRST_BATCH:
             parts = parts.unionByName(self._windows.read(before=batch), allowMissingColumns=True)
         windows = parts.groupBy(*self._windows.key).agg(*sums, F.bool_or("is_new").alias("changed"))
         self._windows.upsert(windows.where("changed").drop("changed"), batch)

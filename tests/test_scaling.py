@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorbook import LoanBook
-from tenorbook.operators.skew import lookup, top_per_group
+from tenorbook.operators.skew import contract_ids, lookup, only, salted_join, top_per_group
 from tenorbook.plans.catalog import QUERIES
 from tenorbook.sources.sinks import in_order
 from tests.comparing import assert_same_table, physical_plan, rows
@@ -31,18 +31,35 @@ def skewed(large):
     return large.range(0, ROWS, numPartitions=32).select(key.alias("contract_id"))
 
 
+@pytest.fixture(scope="module")
+def owners(large):
+    return large.range(0, ROWS, 2).selectExpr("id AS contract_id", "id % 7 AS company")
+
+
 def largest_task_share(df) -> float:
     return max(df.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) / ROWS
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(large, skewed, how):
-    owners = large.range(0, ROWS, 2).selectExpr("id AS contract_id", "id % 7 AS company")
-    joined = lookup(skewed, owners, "contract_id", how, hot_rows=2_000)
+def test_a_salted_join_spreads_hot_keys_and_equals_a_plain_join(skewed, owners, how):
+    joined = salted_join(skewed, owners, "contract_id", how, hot_rows=2_000)
     assert_same_table(joined, skewed.join(owners, "contract_id", how))
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000_000, True), (10_000, False)])
+def test_a_lookup_broadcasts_only_a_table_that_it_has_found_small(skewed, owners, max_bytes, is_broadcast):
+    joined = lookup(skewed, owners, "contract_id", max_bytes)
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert_same_table(joined, skewed.join(owners, "contract_id", "left"))
+
+
+def test_a_small_batch_narrows_the_contracts_owners_before_they_are_shuffled(large, awkward_dir):
+    book = LoanBook(large, awkward_dir)
+    plan = physical_plan(only(book.contracts.select("contract_id", "company"), contract_ids(book.payments)))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_sorted_output_spreads_equal_keys(skewed):
     assert largest_task_share(in_order(skewed, ["contract_id"])) < 0.15
 
