@@ -26,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--projection-months", type=int, help=f"months to value ({DEFAULTS.projection_months})")
     shared.add_argument("--fpd-cutoff-day", type=int, help="last day of sale that is tested in the next month")
     shared.add_argument("--date-formats", nargs="+", metavar="PATTERN", help="date patterns to try, in order")
+    shared.add_argument("--lenient-amounts", action="store_true", help="accept any number as a CSV amount")
     shared.add_argument("--target", help="the company under review, in benchmarks")
     shared.add_argument("--peer", help="the company that it is compared with")
 

@@ -6,12 +6,13 @@ rules of RFC 4180.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
-from tenorbook.functions.dates import parse_any_date
+from tenorbook.functions.dates import ISO_DATE, parse_any_date
 
 # The ways in which exports write a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -39,12 +40,27 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def typed_value(text: Column, data_type: DataType, date_formats: Sequence[str]) -> Column:
-    """A field's text as the given type; null if it marks a missing value or does not fit the type."""
-    if isinstance(data_type, DateType):
-        return parse_any_date(text, date_formats)
-    if isinstance(data_type, DecimalType):
-        return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
-    if isinstance(data_type, IntegerType):
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
-    return F.when(~text.isin(*NULL_MARKERS), text)
+@dataclass(frozen=True)
+class Notation:
+    """How an export writes its values.
+
+    Amounts must be plain decimals with at most six places, unless `lenient_amounts` is set. Then any number
+    will do, such as `1e3` or `0.4666666667`, and is rounded to six places.
+    """
+
+    date_formats: Sequence[str] = (ISO_DATE,)
+    lenient_amounts: bool = False
+
+    def read(self, text: Column, data_type: DataType) -> Column:
+        """A field's text as the given type; null if it marks a missing value or does not fit the type."""
+        if isinstance(data_type, DateType):
+            return parse_any_date(text, self.date_formats)
+        if isinstance(data_type, DecimalType):
+            amount = text.try_cast(data_type)
+            return amount if self.lenient_amounts else F.when(text.rlike(_PLAIN_DECIMAL), amount)
+        if isinstance(data_type, IntegerType):
+            return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+        return F.when(~text.isin(*NULL_MARKERS), text)
+
+
+STRICT = Notation()

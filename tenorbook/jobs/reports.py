@@ -193,7 +193,7 @@ def run_from_csv(
     """
 
     def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-        return materialize(load_delivery(CsvDelivery(lines, layout, options.date_formats), output_dir), layout.name)
+        return materialize(load_delivery(CsvDelivery(lines, layout, options.notation), output_dir), layout.name)
 
     parsed = side_by_side(
         contract_lines.sparkSession,

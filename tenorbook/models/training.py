@@ -38,10 +38,11 @@ def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, folder: str, train: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model stored in `folder`. If there is none yet, train one and store it there."""
+    """The model stored in `folder`. If there is no complete one yet, train one and store it there."""
     path = posixpath.join(folder, "model")
-    if find_paths(spark, path):
+    # The fitted coefficients are the last part to be written.
+    if find_paths(spark, posixpath.join(path, "stages", "*", "data", "*.parquet")):
         return PipelineModel.load(path)
     model = train()
-    model.save(path)
+    model.write().overwrite().save(path)
     return model

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import at_least, at_most, or_zero
-from tenorbook.functions.dates import month_start, utc_date
+from tenorbook.functions.dates import month_start, months_apart, utc_date
+from tenorbook.functions.rates import ratio
 from tenorbook.operators.cleaning import coerce_dates, contract_calendar
 from tenorbook.operators.collection import due_and_paid, unrounded_rate
+from tenorbook.operators.delinquency import is_missed
 from tenorbook.operators.ledger import bill_months, financed, with_history, with_paid
 from tenorbook.operators.shapes import group_known, running
 from tenorbook.operators.skew import only
@@ -150,3 +152,35 @@ def amended_collection_rate(ledger: DataFrame, by: Sequence[str] = BY_COMPANY) -
     """Billed contracts, due, paid and the unrounded collection rate of an `amended_ledger`, per month."""
     totals = group_known(ledger, by, "month").agg(F.count("*").alias("contracts"), *due_and_paid())
     return totals.withColumn("collection_rate", unrounded_rate())
+
+
+def reschedule_outcomes(ledger: DataFrame, by: Sequence[str] = BY_COMPANY, months: int = 3) -> DataFrame:
+    """How contracts paid in the `months` before and after their first reschedule, from an `amended_ledger`.
+
+    A reschedule is a billed month whose daily amount or tenor differs from the billed month before. That month
+    counts on neither side. Only contracts billed in all months after it are followed, under its `by` group;
+    one has `relapsed` if it paid every one of them short.
+    """
+    terms = F.struct("daily_payment_amount_usd", "contract_tenor_days")
+    in_order = Window.partitionBy("contract_id").orderBy("month")
+    whole_life = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_change = F.min(F.when(terms != F.lag(terms).over(in_order), F.col("month"))).over(whole_life)
+    offset = F.col("offset")
+    nearby = ledger.withColumn("offset", months_apart(first_change, "month")).where(F.abs(offset) <= months)
+    sums = {
+        f"{amount}_{side}": F.when(on_side, F.col(f"{amount}_cents"))
+        for side, on_side in (("before", offset < 0), ("after", offset > 0))
+        for amount in ("due", "paid")
+    }
+    followed = nearby.groupBy("contract_id").agg(
+        *[F.max(F.when(offset == 0, F.col(name))).alias(name) for name in by],
+        *[F.sum(amount).alias(name) for name, amount in sums.items()],
+        F.count_if(offset > 0).alias("months_after"),
+        F.count_if((offset > 0) & is_missed()).alias("missed_after"),
+    )
+    return group_known(followed.where(F.col("months_after") == months), by).agg(
+        F.count("*").alias("contracts"),
+        (100 * ratio(F.sum("paid_before"), F.sum("due_before"))).alias("rate_before"),
+        (100 * ratio(F.sum("paid_after"), F.sum("due_after"))).alias("rate_after"),
+        F.count_if(F.col("missed_after") == months).alias("relapsed"),
+    )

@@ -10,6 +10,7 @@ from tenorbook.functions.columns import or_zero, total
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.rates import percent, ratio
 from tenorbook.operators.collection import summed_cents, unrounded_rate
+from tenorbook.operators.delinquency import latest_payment_date
 from tenorbook.operators.first_payment import fpd_counts
 from tenorbook.operators.fitting import fit_margins
 from tenorbook.operators.ledger import financed
@@ -84,11 +85,11 @@ def peer_weights(
     return raked.where(F.col("peer_contracts") > 0).select(*attributes, "peer_contracts", "weight")
 
 
-def scorecard(streaks: DataFrame, values: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def scorecard(streaks: DataFrame, payments: DataFrame, values: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The headline measures of every company that billed in the month of `as_of`, ranked by repayment.
 
-    They equal that month's rows of the trend reports, but take a single pass over the ledger. `values`
-    gives each company's portfolio `value`.
+    They equal that month's rows of the trend reports, but take a single pass over the ledger. As there, risk
+    is unknown until the `payments` have reached the month. `values` gives each company's portfolio `value`.
     """
     latest = F.col("month") == month_start(as_of)
     tested, defaulted, _ = fpd_counts()
@@ -107,6 +108,11 @@ def scorecard(streaks: DataFrame, values: DataFrame, as_of: date = AS_OF) -> Dat
     valued = measures.where(F.col("billed") > 0).join(values.select("company", "value"), "company", "left")
     # The window has no partition, but only one row per company.
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("repayment_rate")))
+    observed = month_start(as_of) <= latest_payment_date(payments)
     return valued.withColumns(
-        {"portfolio_value": or_zero("value"), "repayment_rank": F.when(F.col("repayment_rate").isNotNull(), rank)}
+        {
+            **{name: F.when(observed, F.col(name)) for name in ("at_risk_pct", "write_off_rate")},
+            "portfolio_value": or_zero("value"),
+            "repayment_rank": F.when(F.col("repayment_rate").isNotNull(), rank),
+        }
     ).drop("billed", "value")

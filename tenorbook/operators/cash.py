@@ -1,14 +1,16 @@
-"""Cash that went out with the goods and came back as instalments, per product."""
+"""Cash that went out with the goods and came back from the customers."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import total
+from tenorbook.functions.money import micros_to_usd
 from tenorbook.operators.collection import due_and_paid
+from tenorbook.operators.ledger import monthly_totals
 from tenorbook.operators.shapes import group_known, running
-from tenorbook.policy import BY_PRODUCT
+from tenorbook.policy import BY_COMPANY, BY_PRODUCT, FINANCED
 from tenorbook.sources.schemas import require_columns
 
 
@@ -31,5 +33,37 @@ def cash_flow(disbursed: DataFrame, received: DataFrame, by: Sequence[str] = BY_
     """`disbursements` and `inflows` side by side, with the net of each month and its running total."""
     amounts = [total(name).alias(name) for name in ("disbursed_amount", "expected_payment", "total_paid")]
     aligned = disbursed.unionByName(received, allowMissingColumns=True).groupBy(*by, "month").agg(*amounts)
-    netted = aligned.withColumn("net_cash_flow", F.col("total_paid") - F.col("disbursed_amount"))
+    return _with_net(aligned, F.col("total_paid"), by)
+
+
+def all_cash(contracts: DataFrame, payments: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
+    """Each month's goods sold against all money taken, with the running net.
+
+    Unlike `cash_flow` this counts what is paid `upfront`, as a deposit or a cash price, and the
+    `other_receipts` that are dated outside a financed contract's schedule.
+    """
+    sales = contracts.select(
+        *by,
+        F.col("start_month").alias("month"),
+        F.col("contract_value_usd").alias("disbursed_amount"),
+        F.col("down_payment_usd").alias("upfront"),
+    )
+    amount = micros_to_usd("paid_micros")
+    scheduled = (F.col("contract_type") == FINANCED) & F.col("month").between(F.col("start_month"), F.col("end_month"))
+    paid = monthly_totals(payments).join(contracts, "contract_id")
+    receipts = paid.select(
+        *by,
+        "month",
+        F.when(scheduled, amount).alias("instalments"),
+        F.when(scheduled, None).otherwise(amount).alias("other_receipts"),
+    )
+    dated = sales.unionByName(receipts, allowMissingColumns=True).where(F.col("month").isNotNull())
+    monthly = group_known(dated, by, "month").agg(
+        *[total(name).alias(name) for name in ("disbursed_amount", "upfront", "instalments", "other_receipts")]
+    )
+    return _with_net(monthly, F.col("upfront") + F.col("instalments") + F.col("other_receipts"), by)
+
+
+def _with_net(monthly: DataFrame, received: Column, by: Sequence[str]) -> DataFrame:
+    netted = monthly.withColumn("net_cash_flow", received - F.col("disbursed_amount"))
     return netted.withColumn("cumulative_net_cash_flow", F.sum("net_cash_flow").over(running(by)))

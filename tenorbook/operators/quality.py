@@ -2,16 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import total
 from tenorbook.functions.dates import parse_date
 from tenorbook.functions.money import micros_to_usd
+from tenorbook.functions.rates import ratio
+from tenorbook.operators.balances import amount_owed
 from tenorbook.operators.cleaning import date_columns
-from tenorbook.operators.ledger import monthly_totals
+from tenorbook.operators.ledger import financed, monthly_totals
+from tenorbook.operators.shapes import by_attribute
 from tenorbook.operators.skew import lookup, only, salted_join
-from tenorbook.policy import CASH, FINANCED
+from tenorbook.policy import CASH, DAYS_PER_MONTH, FINANCED
+
+LABELS = (
+    "company",
+    "country",
+    "gender",
+    "occupation",
+    "source_of_light",
+    "contract_type",
+    "product_family",
+    "baseunit_productname",
+)
 
 
 def date_format_profile(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -82,6 +96,42 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(contracts: DataFrame, attributes: Sequence[str] = LABELS) -> DataFrame:
+    """Labels that differ from a more common one only in case, spaces or Unicode form, with that `usual_value`.
+
+    Reports match text exactly, so each such variant splits a group, or drops out of the financed book.
+    """
+    counts = by_attribute(contracts, [], attributes).dropna().groupBy("attribute", "attribute_value").count()
+    tidied = F.trim(F.regexp_replace("attribute_value", " +", " "))
+    spellings = Window.partitionBy("attribute", F.collate(tidied, "UNICODE_CI"))
+    most_common_first = spellings.orderBy(F.desc("count"), "attribute_value")
+    compared = counts.select(
+        "attribute",
+        "attribute_value",
+        F.col("count").alias("contracts"),
+        F.first("attribute_value").over(most_common_first).alias("usual_value"),
+        F.first("count").over(most_common_first).alias("usual_contracts"),
+    )
+    return compared.where(F.col("attribute_value") != F.col("usual_value"))
+
+
+def outsized_payments(payments: DataFrame, contracts: DataFrame, instalments: int = 6) -> DataFrame:
+    """Single payments and refunds worth so many 30-day instalments or more, which may have been mistyped."""
+    priced = financed(contracts).where(F.col("daily_payment_amount_usd") > 0)
+    instalment = F.col("daily_payment_amount_usd") * DAYS_PER_MONTH
+    terms = priced.select("contract_id", "company", instalment.alias("instalment"), amount_owed().alias("amount_owed"))
+    matched = salted_join(payments.select("contract_id", "pay_month", "total_paid"), terms, "contract_id", "inner")
+    size = F.abs("total_paid")
+    return matched.where(size >= F.col("instalment") * instalments).select(
+        "contract_id",
+        "company",
+        "pay_month",
+        "total_paid",
+        ratio("total_paid", "instalment").alias("instalments"),
+        (size > F.col("amount_owed")).alias("exceeds_contract"),
+    )
+
+
 def repeated_payments(payments: DataFrame) -> DataFrame:
     """Non-zero amounts that a contract paid more than once on one date, and the `excess_amount` they add."""
     same_payment = ["contract_id", "pay_month", "total_paid"]

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from tenorbook import policy
+from tenorbook.functions.csv_text import Notation
 from tenorbook.functions.dates import ISO_DATE
 from tenorbook.sources.workspace import new_folder
 
@@ -19,6 +20,7 @@ class Options:
     projection_months: int = policy.PROJECTION_MONTHS
     fpd_cutoff_day: int = policy.FPD_CUTOFF_DAY
     date_formats: tuple[str, ...] = (ISO_DATE,)
+    lenient_amounts: bool = False
     target: str = policy.TARGET_COMPANY
     peer: str = policy.PEER_COMPANY
     output_dir: str | None = None
@@ -44,6 +46,11 @@ class Options:
         """The first projected month."""
         return self.month(1)
 
+    @property
+    def notation(self) -> Notation:
+        """How to read the values in CSV files."""
+        return Notation(self.date_formats, self.lenient_amounts)
+
     def folder(self, spark: SparkSession, label: str) -> str:
         """Where a job stores its tables: `output_dir`, or else a new folder under `spark.checkpoint.dir`."""
         return self.output_dir or new_folder(spark, label)

@@ -16,6 +16,7 @@ from tenorbook.plans.sql_fragments import (
     iso_date,
     month_of,
     months,
+    ratio,
     utc,
 )
 
@@ -75,15 +76,12 @@ QUALIFY NOT cancelled
 """
 
 
-def rescheduled_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Monthly collections against the terms and the owner in force in each month."""
-    book = LoanBook(spark, data_dir, options)
+def _amended_ledger(book: LoanBook) -> DataFrame:
     changes = amendments.all_changes(book.contracts, book.updates)
-    ledger = amendments.amended_ledger(changes, book.history, options.as_of)
-    return as_doubles(amendments.amended_collection_rate(ledger))
+    return amendments.amended_ledger(changes, book.history, book.options.as_of)
 
 
-RESCHEDULED_COLLECTION_RATE_SQL = f"""{BOOK}, {_CHANGES}, calendar AS (
+_AMENDED_LEDGER = f"""{_CHANGES}, calendar AS (
     SELECT contract_id, {months(month_of("min(registration_date)"), JULY)} AS month
     FROM changes
     GROUP BY contract_id
@@ -92,10 +90,48 @@ RESCHEDULED_COLLECTION_RATE_SQL = f"""{BOOK}, {_CHANGES}, calendar AS (
     WHERE changed_at IS NULL OR {utc("changed_at")} < month + INTERVAL 1 MONTH
     QUALIFY row_number() OVER (PARTITION BY contract_id, month {_WINNER_FIRST}) = 1
 ), billed AS (
-    SELECT company, month, {cents("daily * day(last_day(month))")} AS due, {cents("coalesce(amount, 0)")} AS paid
+    SELECT *, {cents("daily * day(last_day(month))")} AS due, {cents("coalesce(amount, 0)")} AS paid
     FROM in_force LEFT JOIN monthly USING (contract_id, month)
-    WHERE contract_type = 'FINANCED' AND NOT cancelled AND company IS NOT NULL
+    WHERE contract_type = 'FINANCED' AND NOT cancelled
         AND month BETWEEN {month_of("registration_date")} AND registration_date + tenor
+)"""
+
+
+def rescheduled_collection_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Monthly collections against the terms and the owner in force in each month."""
+    return as_doubles(amendments.amended_collection_rate(_amended_ledger(LoanBook(spark, data_dir, options))))
+
+
+RESCHEDULED_COLLECTION_RATE_SQL = f"""{BOOK}, {_AMENDED_LEDGER}
+SELECT company, month, count(*) AS contracts, {DUE_AND_PAID}, {UNROUNDED_COLLECTION_RATE}
+FROM billed
+WHERE company IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def reschedule_outcomes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Whether rescheduling helps: collection rates in the three months before and after it, and relapses."""
+    return amendments.reschedule_outcomes(_amended_ledger(LoanBook(spark, data_dir, options)))
+
+
+RESCHEDULE_OUTCOMES_SQL = f"""{BOOK}, {_AMENDED_LEDGER}, reschedules AS (
+    SELECT later.contract_id, later.company, later.month AS rescheduled_in
+    FROM billed later ASOF JOIN billed earlier
+        ON later.contract_id = earlier.contract_id AND later.month > earlier.month
+    WHERE later.daily IS DISTINCT FROM earlier.daily OR later.tenor IS DISTINCT FROM earlier.tenor
+    QUALIFY later.month = min(later.month) OVER (PARTITION BY later.contract_id)
+), nearby AS (
+    SELECT contract_id, reschedules.company, due, paid, date_diff('month', rescheduled_in, month) AS later_by
+    FROM reschedules JOIN billed USING (contract_id)
+    WHERE abs(later_by) <= 3
+    QUALIFY count(*) FILTER (later_by > 0) OVER (PARTITION BY contract_id) = 3
 )
-SELECT company, month, count(*) AS contracts, {DUE_AND_PAID}, {UNROUNDED_COLLECTION_RATE} FROM billed GROUP BY ALL
+SELECT company, count(DISTINCT contract_id) AS contracts,
+    100 * {ratio("sum(paid) FILTER (later_by < 0)", "sum(due) FILTER (later_by < 0)")} AS rate_before,
+    100 * {ratio("sum(paid) FILTER (later_by > 0)", "sum(due) FILTER (later_by > 0)")} AS rate_after,
+    contracts - count(DISTINCT contract_id) FILTER (later_by > 0 AND (paid < due) IS NOT TRUE) AS relapsed
+FROM nearby
+WHERE company IS NOT NULL
+GROUP BY company
 """

@@ -60,9 +60,9 @@ def raked_peer_weights(spark: SparkSession, data_dir: str, options: Options = DE
 
 def company_scorecard(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every company's headline credit measures and value on one line, ranked by repayment."""
-    streaks = LoanBook(spark, data_dir, options).streaks(options.as_of)
+    book = LoanBook(spark, data_dir, options)
     values = portfolio_value_by_company(spark, data_dir, options)
-    return as_doubles(benchmarks.scorecard(streaks, values, options.as_of))
+    return as_doubles(benchmarks.scorecard(book.streaks(options.as_of), book.payments, values, options.as_of))
 
 
 COMPANY_SCORECARD_SQL = f"""

@@ -69,7 +69,7 @@ PAYMENT_RECORDS = _records_sql(PAYMENT_LINES, PAYMENT_CSV)
 
 def read_contracts_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Contract CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(CONTRACT_LINES), CONTRACT_CSV, options.date_formats)
+    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(CONTRACT_LINES), CONTRACT_CSV, options.notation)
     return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")).drop("file_name"))
 
 
@@ -84,7 +84,7 @@ FROM ({CONTRACT_RECORDS})
 
 def read_payments_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payment CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(PAYMENT_LINES), PAYMENT_CSV, options.date_formats)
+    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(PAYMENT_LINES), PAYMENT_CSV, options.notation)
     return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")))
 
 

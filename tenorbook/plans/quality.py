@@ -63,6 +63,39 @@ WHERE dropped.line_no > kept.line_no
 """
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Company, product and customer labels that split a report group by their case, spaces or Unicode form."""
+    return quality.spelling_variants(LoanBook(spark, data_dir, options).contracts)
+
+
+LABEL_SPELLING_VARIANTS_SQL = f"""{BOOK}, labels AS (
+    SELECT attribute, attribute_value, count(*) AS contracts
+    FROM contracts UNPIVOT (attribute_value FOR attribute IN ({", ".join(quality.LABELS)}))
+    GROUP BY ALL
+)
+SELECT *, first(attribute_value) OVER alike AS usual_value, first(contracts) OVER alike AS usual_contracts
+FROM labels
+WINDOW alike AS (
+    PARTITION BY attribute, lower(nfc_normalize(trim(regexp_replace(attribute_value, ' +', ' ', 'g'), ' ')))
+    ORDER BY contracts DESC, attribute_value)
+QUALIFY attribute_value <> usual_value
+"""
+
+
+def outsized_payments(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Single payments and refunds worth six or more instalments, to be checked for typing errors."""
+    book = LoanBook(spark, data_dir, options)
+    return as_doubles(quality.outsized_payments(book.payments, book.contracts))
+
+
+OUTSIZED_PAYMENTS_SQL = f"""{BOOK}
+SELECT contract_id, company, pay_date AS pay_month, amount::DOUBLE AS total_paid,
+    amount::DOUBLE / daily::DOUBLE / 30 AS instalments, abs(amount) > daily * tenor AS exceeds_contract
+FROM payments JOIN financed USING (contract_id)
+WHERE daily > 0 AND abs(amount) >= 180 * daily
+"""
+
+
 def repeated_payments(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payments that may have been posted more than once, and how much they inflate collections."""
     return as_doubles(quality.repeated_payments(LoanBook(spark, data_dir, options).payments))

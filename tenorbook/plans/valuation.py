@@ -43,6 +43,33 @@ FROM aligned
 """
 
 
+def total_cash_flow(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Each company's monthly cash flow including deposits, cash sales and payments outside the schedule."""
+    book = LoanBook(spark, data_dir, options)
+    return as_doubles(cash.all_cash(book.contracts, book.payments))
+
+
+TOTAL_CASH_FLOW_SQL = f"""{BOOK}, sold AS (
+    SELECT company, vintage AS month, sum(contract_value_usd) AS value, sum(down_payment_usd) AS deposits
+    FROM contracts
+    GROUP BY ALL
+), taken AS (
+    SELECT company, month, sum(amount) AS receipts FROM payments JOIN contracts USING (contract_id) GROUP BY ALL
+), billed AS (
+    SELECT company, month, sum(unrounded) AS in_ledger FROM ledger GROUP BY ALL
+), aligned AS (
+    SELECT company, month, coalesce(COLUMNS(['value', 'deposits', 'receipts', 'in_ledger']), 0)
+    FROM sold FULL JOIN taken USING (company, month) LEFT JOIN billed USING (company, month)
+    WHERE company IS NOT NULL AND month IS NOT NULL
+)
+SELECT company, month, value::DOUBLE AS disbursed_amount, deposits::DOUBLE AS upfront,
+    in_ledger::DOUBLE AS instalments, (receipts - in_ledger)::DOUBLE AS other_receipts,
+    (deposits + receipts - value)::DOUBLE AS net_cash_flow,
+    sum(deposits + receipts - value) OVER (PARTITION BY company ORDER BY month)::DOUBLE AS cumulative_net_cash_flow
+FROM aligned
+"""
+
+
 def cashflow_projection(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every contract's projected payments for the coming twelve months."""
     return as_doubles(reports.projection_report(LoanBook(spark, data_dir, options).contracts, options))

@@ -5,13 +5,10 @@ A delivery is a table of lines (`line_id`, `file_name`, `line_text`) in which a
 large file is parsed by as many tasks as it has blocks. A record must fit on one line.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorbook.functions.csv_text import split_fields, typed_value, unquote
-from tenorbook.functions.dates import ISO_DATE
+from tenorbook.functions.csv_text import STRICT, Notation, split_fields, unquote
 from tenorbook.operators.skew import lookup
 from tenorbook.sources.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
 from tenorbook.sources.workspace import materialize
@@ -25,9 +22,9 @@ MISSING_COLUMNS = "missing_columns"
 class CsvDelivery:
     """The lines of a delivery, checked against a layout. Creating one reads and stores the headers."""
 
-    def __init__(self, lines: DataFrame, layout: Layout, date_formats: Sequence[str] = (ISO_DATE,)):
+    def __init__(self, lines: DataFrame, layout: Layout, notation: Notation = STRICT):
         self.layout = layout
-        self._date_formats = date_formats
+        self._notation = notation
         self._lines = lookup(lines, _headers(lines, layout), "file_name").withColumns(
             {
                 "is_header": F.col("line_id") == F.col("header_id"),
@@ -46,9 +43,7 @@ class CsvDelivery:
         # This drops malformed lines. A filter would be pushed below the split and repeat it for every line.
         good = body.withColumn("fields", F.explode(F.when(_fits_header(), F.array("fields"))))
         texts = {name: self._text_of(name) for name in self.layout.columns}
-        values = [
-            typed_value(F.col(name), kind, self._date_formats).alias(name) for name, kind in self.layout.columns.items()
-        ]
+        values = [self._notation.read(F.col(name), kind).alias(name) for name, kind in self.layout.columns.items()]
         return good.withColumns(texts).select("line_id", "file_name", *values)
 
     def rejects(self) -> DataFrame:
@@ -126,11 +121,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines, "csv-lines")
 
 
-def read_contracts(spark: SparkSession, path: str) -> DataFrame:
+def read_contracts(spark: SparkSession, path: str, notation: Notation = STRICT) -> DataFrame:
     """Typed contract rows from CSV files; `line_id` gives their order for de-duplication."""
-    return CsvDelivery(read_lines(spark, path), CONTRACT_CSV).records()
+    return CsvDelivery(read_lines(spark, path), CONTRACT_CSV, notation).records()
 
 
-def read_payments(spark: SparkSession, path: str) -> DataFrame:
+def read_payments(spark: SparkSession, path: str, notation: Notation = STRICT) -> DataFrame:
     """Typed payment rows from CSV files."""
-    return CsvDelivery(read_lines(spark, path), PAYMENT_CSV).records()
+    return CsvDelivery(read_lines(spark, path), PAYMENT_CSV, notation).records()

@@ -91,5 +91,11 @@ def test_blank_and_badly_quoted_lines_have_no_fields(evaluate):
     ],
 )
 def test_values_that_do_not_fit_their_type_become_null(evaluate, data_type, readings):
-    typed = csv_text.typed_value(F.col("text"), data_type, [dates.ISO_DATE])
+    typed = csv_text.STRICT.read(F.col("text"), data_type)
     assert evaluate(typed, "text string", readings) == list(readings.values())
+
+
+def test_lenient_amounts_take_any_number(evaluate):
+    typed = csv_text.Notation(lenient_amounts=True).read(F.col("text"), money.MONEY)
+    texts = ["0.4666666667", "1e3", " +2 ", "NaN", "7,25"]
+    assert evaluate(typed, "text string", texts) == [Decimal("0.466667"), 1000, 2, None, None]

@@ -58,9 +58,10 @@ def test_nothing_due_gives_a_null_rate_and_zero_shares(make_book):
 
 
 def test_without_payments_nothing_is_collected_and_no_month_is_at_risk_yet(make_book):
-    book = make_book([contract(1, tenor=0)])
+    book = make_book([contract(1, "2025-07-01", tenor=0)])
     assert rows(run(book, "collection_rate_trend"), "collection_rate") == [(0,)]
     assert run(book, "par_trend").isEmpty()
+    assert rows(run(book, "company_scorecard"), "repayment_rate", "at_risk_pct", "write_off_rate") == [(0, None, None)]
 
 
 def test_a_contract_without_a_company_is_valued_but_not_reported(make_book):
