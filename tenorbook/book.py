@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tenorbook.operators.cleaning import clean_contracts, clean_payments, coerce_dates, contract_calendar
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import account_ledger, on_book_ledger, payment_history, with_history
 from tenorbook.options import DEFAULTS, Options
-from tenorbook.sources.schemas import CONTRACT_UPDATES, CONTRACTS, PAYMENTS, Layout
+from tenorbook.schemas import CONTRACT_UPDATES, CONTRACTS, PAYMENTS, Layout
 from tenorbook.sources.tables import read_table, stream_table, table_path
 
 
@@ -56,14 +56,14 @@ class LoanBook:
         """The contracts with their payment history."""
         return with_history(self.contracts, self.history)
 
-    def ledger(self, through: date | None = None) -> DataFrame:
+    def ledger(self, through: date | Column | None = None) -> DataFrame:
         """Due and paid per financed contract and month, to the end of each schedule or `through`."""
         return account_ledger(self.accounts, through)
 
-    def on_book(self, through: date | None = None) -> DataFrame:
+    def on_book(self, through: date | Column | None = None) -> DataFrame:
         """The ledger months that start within their contract's tenor."""
         return on_book_ledger(self.ledger(through))
 
-    def streaks(self, through: date | None = None) -> DataFrame:
+    def streaks(self, through: date | Column | None = None) -> DataFrame:
         """The ledger with its runs of missed months."""
         return missed_streaks(self.ledger(through))

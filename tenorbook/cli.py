@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 from tenorbook.jobs import reports
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.catalog import QUERIES
+from tenorbook.schemas import MissingColumnsError
 from tenorbook.session import build_session
 from tenorbook.sources.csv_files import read_lines
-from tenorbook.sources.schemas import MissingColumnsError
 from tenorbook.sources.sinks import FORMATS, write_dataset
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.operators.amendments import clean_updates, original_terms, precedence, winning_changes
 from tenorbook.operators.skew import contract_ids
+from tenorbook.schemas import TERMS
 from tenorbook.sources.arrivals import arrival_cutoffs, received_between
-from tenorbook.sources.schemas import TERMS
 from tenorbook.sources.store import KeyedTable
 
 

@@ -13,11 +13,12 @@ from tenorbook.operators import cash, cleaning, cohorts, collection, delinquency
 from tenorbook.operators.shapes import with_text_columns
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.policy import BY_PRODUCT
+from tenorbook.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
+from tenorbook.session import side_by_side
 from tenorbook.sources.csv_files import CsvDelivery
-from tenorbook.sources.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
-from tenorbook.sources.sinks import in_order, side_by_side, write_dataset, write_datasets
+from tenorbook.sources.sinks import in_order, write_dataset, write_datasets
 from tenorbook.sources.tables import read_table
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,8 @@ class StoredLedger:
     def refresh(self, payments: DataFrame, until: datetime) -> None:
         """Take in the payments received before `until` that the ledger does not hold yet.
 
-        Only the contracts that they touch are recomputed, and only rows that change are written.
+        Only the contracts that they touch are recomputed, and only rows that change are written. `payments`
+        must be complete up to `until`, as that span of time is never looked at again.
         """
         since = self.current_to()
         if since and until <= since:

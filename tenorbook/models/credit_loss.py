@@ -22,7 +22,7 @@ from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.skew import lookup
 from tenorbook.operators.write_offs import with_write_off_month
 from tenorbook.policy import AS_OF, BY_COMPANY, DAYS_PER_MONTH, DISCOUNT_RATE, WRITE_OFF_STREAK
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 STAGE_1_MONTHS = 12
 RECOVERY_MONTHS = 24

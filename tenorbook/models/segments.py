@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import clamp
 from tenorbook.functions.rates import ratio
-from tenorbook.sources.sinks import side_by_side
-from tenorbook.sources.workspace import materialize
+from tenorbook.session import side_by_side
+from tenorbook.workspace import materialize
 
 FEATURES = ("paid_share", "missed_share", "silent_share")
 

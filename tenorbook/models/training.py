@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorbook.sources.workspace import find_paths
+from tenorbook.workspace import find_paths
 
 # Each iteration is a pass over the examples. More of them change held-out accuracy in the fourth digit only.
 _ITERATIONS = 15

@@ -21,7 +21,7 @@ from tenorbook.operators.ledger import bill_months, financed, with_history, with
 from tenorbook.operators.shapes import group_known, running
 from tenorbook.operators.skew import only
 from tenorbook.policy import AS_OF, BY_COMPANY
-from tenorbook.sources.schemas import TERMS
+from tenorbook.schemas import TERMS
 
 TRACKED_TERMS = ("company", "daily_payment_amount_usd", "contract_tenor_days")
 

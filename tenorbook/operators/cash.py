@@ -11,7 +11,7 @@ from tenorbook.operators.collection import due_and_paid
 from tenorbook.operators.ledger import monthly_totals
 from tenorbook.operators.shapes import group_known, running
 from tenorbook.policy import BY_COMPANY, BY_PRODUCT, FINANCED
-from tenorbook.sources.schemas import require_columns
+from tenorbook.schemas import require_columns
 
 
 def disbursements(contracts: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.rates import ratio
 from tenorbook.operators.skew import lookup
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 MAX_CELLS_IN_MEMORY = 500_000
 

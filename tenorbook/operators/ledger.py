@@ -112,14 +112,14 @@ def bill_months(contracts: DataFrame, first: ColumnLike, last: ColumnLike, step:
     return months.withColumn("due_cents", instalment_cents("daily_micros", days_in_month("month")))
 
 
-def expected_schedule(contracts: DataFrame, through: date | None = None) -> DataFrame:
+def expected_schedule(contracts: DataFrame, through: date | Column | None = None) -> DataFrame:
     """Expand each contract into its instalments: `month`, `age` (0 in the first month) and `due_cents`.
 
     The schedule runs from `start_month` through `end_month`, or through `through` if that is earlier.
     The first and last months are billed in full, so it asks for more than daily amount times tenor.
     A contract without a date or tenor has no rows, and one without a daily amount has null instalments.
     """
-    last = at_most("end_month", through) if through else "end_month"
+    last = "end_month" if through is None else at_most("end_month", through)
     return bill_months(contracts, "start_month", last, step="age")
 
 
@@ -129,12 +129,12 @@ def with_paid(account_months: DataFrame) -> DataFrame:
     return unrounded.withColumn("paid_cents", micros_to_cents("paid_micros"))
 
 
-def account_ledger(accounts: DataFrame, through: date | None = None) -> DataFrame:
+def account_ledger(accounts: DataFrame, through: date | Column | None = None) -> DataFrame:
     """The `financed_ledger` of contracts that already carry their payment history."""
     return with_paid(expected_schedule(financed(accounts), through))
 
 
-def financed_ledger(contracts: DataFrame, payments: DataFrame, through: date | None = None) -> DataFrame:
+def financed_ledger(contracts: DataFrame, payments: DataFrame, through: date | Column | None = None) -> DataFrame:
     """The schedule of every financed contract with what was paid in each month.
 
     Rows carry all of the contract's columns. Deposits, undated payments and payments outside the

@@ -10,7 +10,7 @@ from tenorbook.functions.columns import at_least, total
 from tenorbook.operators.ledger import financed
 from tenorbook.operators.shapes import by_attribute, fill_months, group_known, running
 from tenorbook.policy import AS_OF, BY_COMPANY
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 DRIFT_ATTRIBUTES = ("country", "gender", "occupation", "source_of_light", "product_family")
 

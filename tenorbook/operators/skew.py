@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import total
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 200_000

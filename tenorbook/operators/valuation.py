@@ -19,7 +19,7 @@ from tenorbook.operators.delinquency import WORST_BUCKET, bucket_number, missed_
 from tenorbook.operators.ledger import paid_in
 from tenorbook.operators.shapes import each_month, group_known
 from tenorbook.policy import AS_OF, BY_COMPANY, DISCOUNT_RATE, PROJECTION_MONTHS, PROJECTION_START
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 # The label of the one row of the portfolio value report.
 VALUE_LABEL = "Estimated Portfolio Value ({months}-month discounted cash flow)"

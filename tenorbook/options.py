@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tenorbook import policy
 from tenorbook.functions.csv_text import Notation
 from tenorbook.functions.dates import ISO_DATE
-from tenorbook.sources.workspace import new_folder
+from tenorbook.workspace import new_folder
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,8 @@ FROM streaks
 def par_trend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Portfolio at risk: each month's amount due split by consecutive missed months."""
     book = LoanBook(spark, data_dir, options)
-    return as_doubles(delinquency.par_trend(delinquency.par_buckets(book.streaks()), book.payments))
+    streaks = book.streaks(through=delinquency.latest_payment_date(book.payments))
+    return as_doubles(delinquency.par_trend(delinquency.par_buckets(streaks), book.payments))
 
 
 PAR_TREND_SQL = f"""{BOOK}, amounts AS (

@@ -11,8 +11,7 @@ from tenorbook.jobs.reports import load_delivery
 from tenorbook.operators import cleaning, quality
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import iso_date
-from tenorbook.sources.csv_files import CsvDelivery
-from tenorbook.sources.schemas import (
+from tenorbook.schemas import (
     CONTRACT_CSV,
     CONTRACT_LINES,
     CONTRACTS,
@@ -21,6 +20,7 @@ from tenorbook.sources.schemas import (
     PAYMENTS,
     Layout,
 )
+from tenorbook.sources.csv_files import CsvDelivery
 from tenorbook.sources.sinks import write_datasets
 
 

@@ -12,7 +12,7 @@ from tenorbook.models.training import load_or_train
 from tenorbook.operators.first_payment import fpd_flags
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.sources.sinks import write_dataset
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 
 # The first-payment model is scored on so many of the latest months, and learns from those before them.
 FPD_HELD_OUT_MONTHS = 7

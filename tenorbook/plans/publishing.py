@@ -7,7 +7,7 @@ from tenorbook.jobs import reports
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans import cohorts, collection, delinquency, first_payment, ledger, valuation
 from tenorbook.plans.ingestion import CONTRACT_RECORDS, PAYMENT_RECORDS
-from tenorbook.sources.schemas import CONTRACT_LINES, CONTRACTS, PAYMENT_LINES, PAYMENTS
+from tenorbook.schemas import CONTRACT_LINES, CONTRACTS, PAYMENT_LINES, PAYMENTS
 from tenorbook.sources.tables import table_path
 
 

@@ -8,7 +8,7 @@ from tenorbook.functions.money import as_doubles
 from tenorbook.operators import quality
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, iso_date
-from tenorbook.sources.schemas import CONTRACT_CSV, CONTRACTS
+from tenorbook.schemas import CONTRACT_CSV, CONTRACTS
 from tenorbook.sources.sinks import write_datasets
 
 

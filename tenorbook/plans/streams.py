@@ -11,7 +11,7 @@ from tenorbook.operators.cleaning import clean_payments, coerce_dates
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.collection import COLLECTION_RATE_TREND_SQL
 from tenorbook.plans.sql_fragments import BOOK, JULY, cents, iso_date, month_of, utc
-from tenorbook.sources.schemas import CONTRACTS, PAYMENTS
+from tenorbook.schemas import CONTRACTS, PAYMENTS
 from tenorbook.streaming.credit import FirstPaymentWatch, LiveCollectionRate, LiveDelinquency
 from tenorbook.streaming.intake import PaymentIntake
 from tenorbook.streaming.totals import LiveMonthlyActuals, ReceiptWindows

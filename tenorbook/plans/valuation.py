@@ -8,7 +8,7 @@ from tenorbook.jobs import reports
 from tenorbook.operators import cash, valuation
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, cents, months, ratio
-from tenorbook.sources.schemas import SCENARIOS
+from tenorbook.schemas import SCENARIOS
 
 BACKTEST_MONTHS_BACK = 30
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
-from tenorbook.operators import transitions, write_offs
+from tenorbook.operators import delinquency, transitions, write_offs
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, months, percent
 
@@ -12,7 +12,8 @@ from tenorbook.plans.sql_fragments import BOOK, JULY, months, percent
 def write_off_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The monthly share of contracts more than 120 days overdue, as a proxy for loss."""
     book = LoanBook(spark, data_dir, options)
-    return as_doubles(write_offs.write_off_rate(book.streaks(), book.payments))
+    streaks = book.streaks(through=delinquency.latest_payment_date(book.payments))
+    return as_doubles(write_offs.write_off_rate(streaks, book.payments))
 
 
 WRITE_OFF_RATE_SQL = f"""{BOOK}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.csv_text import STRICT, Notation, split_fields, unquote
 from tenorbook.operators.skew import lookup
-from tenorbook.sources.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
-from tenorbook.sources.workspace import materialize
+from tenorbook.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
+from tenorbook.workspace import materialize
 
 BLANK_LINE = "blank_line"
 BAD_QUOTING = "bad_quoting"

@@ -1,16 +1,13 @@
 """Publishing named datasets as Parquet or CSV."""
 
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Result = TypeVar("Result")
+from tenorbook.session import side_by_side
 
 FORMATS = ("parquet", "csv")
 
@@ -26,13 +23,6 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _RFC_4180}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_RFC_4180, "multiLine": "true", "nullValue": "\0"}}
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def in_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last. Rows that share their keys may still go to several tasks."""
     order = [F.asc_nulls_last(key) for key in keys]

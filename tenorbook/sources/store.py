@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorbook.sources.workspace import find_paths
+from tenorbook.workspace import find_paths
 
 SNAPSHOT_EVERY = 16
 
+_COMPLETE = "_SUCCESS"
+
 
 class BatchLog:
     """An append-only table, `path/batch=<number>`."""
@@ -27,13 +29,13 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = find_paths(self.spark, posixpath.join(self.path, "batch=*", "_SUCCESS"))
+        markers = find_paths(self.spark, posixpath.join(self.path, "batch=*", _COMPLETE))
         numbers = sorted(int(posixpath.dirname(marker).rpartition("=")[2]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already."""
-        if batch not in self.batches():
+        if not find_paths(self.spark, posixpath.join(self._folder(batch), _COMPLETE)):
             # Some clusters turn the completion marker off, but it is what makes a batch count here.
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._folder(batch), mode="overwrite")

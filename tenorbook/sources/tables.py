@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tenorbook.sources.schemas import Layout, require_columns
+from tenorbook.schemas import Layout, require_columns
 
 DEFAULT_FILES_PER_BATCH = 1000
 

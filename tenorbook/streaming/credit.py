@@ -19,7 +19,7 @@ from tenorbook.operators.first_payment import fpd_flags
 from tenorbook.operators.ledger import HISTORY, account_ledger, financed, paid_in, payment_history, with_history
 from tenorbook.operators.skew import contract_ids
 from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH, FPD_CUTOFF_DAY
-from tenorbook.sources.schemas import TERMS
+from tenorbook.schemas import TERMS
 from tenorbook.sources.store import KeyedTable
 from tenorbook.streaming.job import FIRST_BATCH, StreamJob
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tenorbook.sources.schemas import (
+from tenorbook.schemas import (
     CONTRACT_CSV,
     CONTRACT_LINES,
     CONTRACT_UPDATES,

@@ -13,7 +13,7 @@ from tenorbook.plans.sql_fragments import BOOK
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL with each Parquet file or folder in `data_dir` as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 from tenorbook import Options, cli
 from tenorbook.jobs.reports import REPORTS
 from tenorbook.plans.catalog import QUERIES, sql_definition
+from tenorbook.schemas import CONTRACT_CSV, MissingColumnsError
 from tenorbook.sources.csv_files import read_payments
-from tenorbook.sources.schemas import CONTRACT_CSV, MissingColumnsError
 from tenorbook.sources.sinks import write_dataset
 from tests.books import contract, lines, payment
 from tests.comparing import assert_same_table, rows, run_sql

@@ -8,7 +8,7 @@ import pytest
 from tenorbook import Options
 from tenorbook.operators import cash, cleaning
 from tenorbook.plans.catalog import QUERIES
-from tenorbook.sources.schemas import MissingColumnsError
+from tenorbook.schemas import MissingColumnsError
 from tests.books import contract, instant, payment, update
 from tests.comparing import rows
 

@@ -8,7 +8,7 @@ import pytest
 from tenorbook.jobs.contract_master import ContractMaster
 from tenorbook.jobs.stored_ledger import StoredLedger
 from tenorbook.sources.store import KeyedTable
-from tenorbook.sources.workspace import materialize, shared_folder
+from tenorbook.workspace import materialize, shared_folder
 from tests.books import contract, instant, payment, update
 from tests.comparing import rows
 

@@ -20,7 +20,7 @@ from tenorbook.operators import (
     write_offs,
 )
 from tenorbook.sources.csv_files import read_contracts, read_payments
-from tenorbook.sources.workspace import materialize
+from tenorbook.workspace import materialize
 from tests.comparing import rows
 
 # Made up for the test, including the repeated id and the unreadable dates.
