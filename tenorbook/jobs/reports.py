@@ -143,15 +143,16 @@ def write_reports(
         name: in_order(report, REPORTS[name].order) if REPORTS[name].order else report
         for name, report in build_reports(contracts, payments, options).items()
     }
-    figures = [
-        stored.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            total(REPORTS[name].control_column).cast("double").alias("control_total"),
-        )
-        for name, stored in write_datasets(ordered, output_dir, file_format).items()
-    ]
-    return reduce(DataFrame.unionByName, figures)
+    stored = write_datasets(ordered, output_dir, file_format)
+    return reduce(DataFrame.unionByName, [_control_figures(name, report) for name, report in stored.items()])
+
+
+def _control_figures(name: str, stored: DataFrame) -> DataFrame:
+    # Summed as decimals, the total does not depend on the order in which tasks finish.
+    exact = F.col(REPORTS[name].control_column).cast("decimal(38,14)")
+    return stored.agg(
+        F.lit(name).alias("report"), F.count("*").alias("row_count"), total(exact).cast("double").alias("control_total")
+    )
 
 
 def _clean(contracts: DataFrame, payments: DataFrame, order_by: str, options: Options) -> tuple[DataFrame, DataFrame]:

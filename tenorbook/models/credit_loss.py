@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.columns import at_least, at_most, clamp, total
+from tenorbook.functions.columns import at_least, at_most, clamp, or_zero, total
 from tenorbook.functions.money import MICROS_PER_CENT, micros_to_usd
-from tenorbook.functions.rates import discount_factor
+from tenorbook.functions.rates import discount_factor, ratio
 from tenorbook.operators.balances import amount_owed, loans, running_payments
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.skew import lookup
@@ -31,6 +31,9 @@ RECOVERY_MONTHS = 24
 BOOK_WEIGHT = 20
 
 _STREAKS = range(WRITE_OFF_STREAK)
+_BEGAN = [f"began_{streak}" for streak in _STREAKS]
+_MISSED = [f"missed_{streak}" for streak in _STREAKS]
+_EXPERIENCE = (*_BEGAN, *_MISSED, "months_in_default", "recoverable", "recovered")
 
 
 def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: date = AS_OF) -> DataFrame:
@@ -54,8 +57,8 @@ def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: dat
     return followed.groupBy("contract_id", *by, *terms).agg(
         at_least(balance, 0).cast("double").alias("exposure"),
         F.max_by("consec_missed", "age").alias("consec_missed"),
-        *[F.count_if(began_at(streak)).alias(f"began_{streak}") for streak in _STREAKS],
-        *[F.count_if(began_at(streak) & F.col("missed_payment")).alias(f"missed_{streak}") for streak in _STREAKS],
+        *[F.count_if(began_at(streak)).alias(_BEGAN[streak]) for streak in _STREAKS],
+        *[F.count_if(began_at(streak) & F.col("missed_payment")).alias(_MISSED[streak]) for streak in _STREAKS],
         F.count_if(in_default).alias("months_in_default"),
         total(F.when(in_default, opening)).alias("recoverable"),
         total(F.when(in_default, clamp("paid_cents", 0, opening))).alias("recovered"),
@@ -64,15 +67,18 @@ def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: dat
 
 def _group_rates(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the chance of missing the next month at each streak, and the monthly `recovery` in default."""
-    measures = [(f"missed_{streak}", f"began_{streak}", f"began_{streak}") for streak in _STREAKS]
-    measures.append(("recovered", "recoverable", "months_in_default"))
-    own_rates = [F.coalesce(F.try_divide(F.sum(part), F.sum(whole)), F.lit(0.0)) for part, whole, _ in measures]
-    book_rates = records.agg(*own_rates).first()
-    *miss_chances, monthly_recovery = [
-        (own * F.sum(months) + book * BOOK_WEIGHT) / (F.sum(months) + BOOK_WEIGHT)
-        for own, book, (_, _, months) in zip(own_rates, book_rates, measures, strict=True)
-    ]
-    return records.groupBy(*by).agg(F.array(*miss_chances).alias("miss_chances"), monthly_recovery.alias("recovery"))
+    book = records.agg(*[total(name).alias(name) for name in _EXPERIENCE]).first()
+
+    def blended(part: str, whole: str, months: str) -> Column:
+        own_rate, own_weight = or_zero(ratio(F.sum(part), F.sum(whole))), F.sum(months)
+        book_rate = book[part] / book[whole] if book[whole] else 0.0
+        return (own_rate * own_weight + book_rate * BOOK_WEIGHT) / (own_weight + BOOK_WEIGHT)
+
+    miss_chances = [blended(missed, began, began) for missed, began in zip(_MISSED, _BEGAN, strict=True)]
+    return records.groupBy(*by).agg(
+        F.array(*miss_chances).alias("miss_chances"),
+        blended("recovered", "recoverable", "months_in_default").alias("recovery"),
+    )
 
 
 def _loss_given_default(annual_rate: float) -> Column:

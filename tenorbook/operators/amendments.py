@@ -64,8 +64,8 @@ def precedence() -> Column:
 def winning_changes(changes: DataFrame, *within: str) -> DataFrame:
     """The change that wins for each contract, or for each contract and value of the `within` columns."""
     keys = ("contract_id", *within)
-    values = [F.max_by(name, precedence()).alias(name) for name in changes.columns if name not in keys]
-    return changes.groupBy(*keys).agg(*values)
+    values = F.struct(*[name for name in changes.columns if name not in keys])
+    return changes.groupBy(*keys).agg(F.max_by(values, precedence()).alias("winner")).select(*keys, "winner.*")
 
 
 def terms_history(changes: DataFrame, tracked: Sequence[str] = TRACKED_TERMS) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.dates import ISO_DATE, month_start, parse_any_date
@@ -15,11 +16,13 @@ from tenorbook.policy import FPD_CUTOFF_DAY
 def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep each key's first row by `order_by`, a column that is never null and never repeats.
 
-    This is an aggregate, so the copies of a key collapse in each task before anything is shuffled,
-    and columns that nobody asks for are never read.
+    This is an aggregate, so the copies of a key collapse in each task before anything is shuffled.
     """
-    firsts = [F.min_by(name, order_by).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*firsts)
+    values = [name for name in df.columns if name not in keys]
+    # Taking each column by itself lets unused ones be pruned, but shuffles the order value once per column.
+    if isinstance(df.schema[order_by].dataType, NumericType):
+        return df.groupBy(*keys).agg(*[F.min_by(name, order_by).alias(name) for name in values])
+    return df.groupBy(*keys).agg(F.min_by(F.struct(*values), order_by).alias("first")).select(*keys, "first.*")
 
 
 def date_columns(df: DataFrame) -> list[str]:

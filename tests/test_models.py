@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from tenorbook import Options
 from tenorbook.models import collection_forecast, early_warning, first_payment_risk, segments
 from tenorbook.plans.catalog import QUERIES
 from tenorbook.plans.sql_fragments import JULY, cents, months
+from tenorbook.session import side_by_side
 from tests.books import contract
 from tests.comparing import from_book, rows
 
@@ -76,12 +78,12 @@ def test_the_forecast_beats_assuming_full_payment(spark, sample_dir):
 def test_a_model_ignores_later_payments_and_scores_again_from_storage(
     spark, awkward_dir, tmp_path, monkeypatch, name, module, unseen_from
 ):
-    scored = run_and_check_facts(spark, name, awkward_dir, tmp_path / "stored")
-
     shutil.copy(Path(awkward_dir) / "loan_contracts.parquet", tmp_path)
     payments = pq.read_table(Path(awkward_dir) / "loan_payments.parquet")
     pq.write_table(payments.filter(pc.field("pay_month") < unseen_from), tmp_path / "loan_payments.parquet")
-    np.testing.assert_allclose(run(spark, name, tmp_path).iloc[:, -1], scored.iloc[:, -1], atol=1e-7)
+    with_all_payments = partial(run_and_check_facts, spark, name, awkward_dir, tmp_path / "stored")
+    scored, blind = side_by_side(spark, [with_all_payments, partial(run, spark, name, tmp_path)])
+    np.testing.assert_allclose(blind.iloc[:, -1], scored.iloc[:, -1], atol=1e-7)
 
     monkeypatch.delattr(module, "train")
     pd.testing.assert_frame_equal(run(spark, name, awkward_dir, tmp_path / "stored"), scored)
