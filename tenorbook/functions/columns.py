@@ -25,6 +25,11 @@ def total(value: ColumnLike) -> Column:
     return or_zero(F.sum(as_column(value)))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def at_most(value: ColumnLike, limit: ColumnLike) -> Column:
     """The lesser of the two. Unlike `least`, a null value stays null."""
     value, limit = as_column(value), as_column(limit)

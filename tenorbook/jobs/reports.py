@@ -1,6 +1,5 @@
 """The whole credit analysis: from contracts and payments to eleven published reports."""
 
-import posixpath
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +15,7 @@ from tenorbook.policy import BY_PRODUCT
 from tenorbook.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
 from tenorbook.session import side_by_side
 from tenorbook.sources.csv_files import CsvDelivery
-from tenorbook.sources.sinks import in_order, write_dataset, write_datasets
+from tenorbook.sources.sinks import in_order, write_datasets
 from tenorbook.sources.tables import read_table
 from tenorbook.workspace import materialize
 
@@ -176,12 +175,6 @@ def run_from_parquet(
     return write_reports(*_clean(*raw, "line_no", options), output_dir, file_format, options)
 
 
-def load_delivery(delivery: CsvDelivery, output_dir: str) -> DataFrame:
-    """The delivery's records. What cannot be read goes to `output_dir/quarantine`, with the reason."""
-    write_dataset(delivery.rejects(), posixpath.join(output_dir, "quarantine"), delivery.layout.name)
-    return delivery.records()
-
-
 def run_from_csv(
     contract_lines: DataFrame,
     payment_lines: DataFrame,
@@ -195,7 +188,7 @@ def run_from_csv(
     """
 
     def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-        return materialize(load_delivery(CsvDelivery(lines, layout, options.notation), output_dir), layout.name)
+        return materialize(CsvDelivery(lines, layout, options.notation).load(output_dir), layout.name)
 
     parsed = side_by_side(
         contract_lines.sparkSession,

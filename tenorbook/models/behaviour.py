@@ -20,6 +20,9 @@ from tenorbook.policy import WRITE_OFF_STREAK
 HORIZON_MONTHS = 6
 TRAINING_MONTHS_AGO = (6, 9, 12)
 
+# A month counts as at most this many instalments paid, so that one large payment cannot hide many misses.
+_LARGEST_SHARE = 2
+
 _STREAK_FLAGS = tuple(f"streak_reached_{streak}" for streak in range(1, WRITE_OFF_STREAK + 1))
 FEATURES = (
     *_STREAK_FLAGS,
@@ -40,32 +43,50 @@ def snapshots(ledger: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRA
     The `FEATURES`, `streak`, `months_left` and `balance_cents` use no later payment. The outcomes over the
     following months are `worst_streak_ahead` and the arrays `due_ahead` and `paid_ahead`.
     """
-    ago, offset = F.col("months_ago"), F.col("offset")
+    summary = _summarise(_months_in_view(ledger, now, months_ago))
+    owed_cents = or_zero(amount_owed().cast("double") * 100)
+    last_day = F.date_add("registration_date", "contract_tenor_days")
+    return summary.withColumns(
+        {
+            **{name: (F.col("streak") > below).cast("double") for below, name in enumerate(_STREAK_FLAGS)},
+            "progress": clamp(F.coalesce(ratio("paid_cents", owed_cents), F.lit(1.0)), 0, 1),
+            "balance_cents": owed_cents - F.col("paid_cents"),
+            "months_left": months_apart("snapshot_month", last_day),
+            "last_month_owed": F.dayofmonth(last_day) / days_in_month(last_day),
+        }
+    )
+
+
+def _months_in_view(ledger: DataFrame, now: date, months_ago: Sequence[int]) -> DataFrame:
+    """Each ledger row once for every snapshot that needs it, with its `offset` in months from that snapshot."""
     relevant = ledger.where(
         (months_apart("start_month", now) >= min(months_ago)) & (months_apart("end_month", now) <= max(months_ago))
     )
-    timed = missed_streaks(relevant).withColumns(
-        {"from_now": months_apart(now, "month"), "months_to_end": months_apart("month", "end_month")}
-    )
-    # A ledger row serves each snapshot that falls within its contract's schedule and whose horizon reaches it.
-    views = (
-        timed.withColumn("months_ago", F.explode(F.lit(list(months_ago))))
-        .withColumn("offset", F.col("from_now") + ago)
-        .where(offset.between(-F.col("months_to_end"), F.least("age", F.lit(HORIZON_MONTHS))))
-        .withColumn("share", clamp(F.coalesce(ratio("paid_cents", "due_cents"), F.lit(1.0)), 0, 2))
+    months = missed_streaks(relevant).withColumns(
+        {
+            "from_now": months_apart(now, "month"),
+            "months_to_end": months_apart("month", "end_month"),
+            "share": clamp(F.coalesce(ratio("paid_cents", "due_cents"), F.lit(1.0)), 0, _LARGEST_SHARE),
+        }
     )
+    offset = F.col("from_now") + F.col("months_ago")
+    billed_in_snapshot_month = offset.between(-F.col("months_to_end"), F.col("age"))
+    repeated = months.withColumn("months_ago", F.explode(F.lit(list(months_ago))))
+    return repeated.where(billed_in_snapshot_month & (offset <= HORIZON_MONTHS)).withColumn("offset", offset)
+
+
+def _summarise(in_view: DataFrame) -> DataFrame:
+    offset, share, silent = F.col("offset"), F.col("share"), F.col("paid_cents") <= 0
 
     def mean(value: Column, months: int | None = None) -> Column:
         in_past = offset.between(1 - months, 0) if months else offset <= 0
         return F.avg(F.when(in_past, value.cast("double")))
 
     def ahead(amount: str) -> Column:
-        coming = range(1, HORIZON_MONTHS + 1)
-        return F.array(*[F.max(F.when(offset == month, F.col(amount))) for month in coming])
+        return F.array(*[F.max(F.when(offset == month + 1, F.col(amount))) for month in range(HORIZON_MONTHS)])
 
-    share, silent = F.col("share"), F.col("paid_cents") <= 0
     terms = ("registration_date", "daily_payment_amount_usd", "contract_tenor_days")
-    summary = views.groupBy("contract_id", *terms, ago).agg(
+    return in_view.groupBy("contract_id", *terms, "months_ago").agg(
         F.max(F.when(offset == 0, F.col("month"))).alias("snapshot_month"),
         F.max(F.when(offset == 0, F.col("consec_missed"))).alias("streak"),
         F.sum(F.when(offset <= 0, F.col("paid_cents"))).alias("paid_cents"),
@@ -80,17 +101,6 @@ def snapshots(ledger: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRA
         ahead("due_cents").alias("due_ahead"),
         ahead("paid_cents").alias("paid_ahead"),
     )
-    owed_cents = or_zero(amount_owed().cast("double") * 100)
-    last_day = F.date_add("registration_date", "contract_tenor_days")
-    return summary.withColumns(
-        {
-            **{name: (F.col("streak") > below).cast("double") for below, name in enumerate(_STREAK_FLAGS)},
-            "progress": clamp(F.coalesce(ratio("paid_cents", owed_cents), F.lit(1.0)), 0, 1),
-            "balance_cents": owed_cents - F.col("paid_cents"),
-            "months_left": months_apart("snapshot_month", last_day),
-            "last_month_owed": F.dayofmonth(last_day) / days_in_month(last_day),
-        }
-    )
 
 
 def with_known_outcome(snapshot_rows: DataFrame) -> DataFrame:

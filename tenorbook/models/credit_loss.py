@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.columns import at_least, at_most, clamp, or_zero, total
+from tenorbook.functions.columns import array_sum, at_least, at_most, clamp, or_zero, total
 from tenorbook.functions.money import MICROS_PER_CENT, micros_to_usd
 from tenorbook.functions.rates import discount_factor, ratio
 from tenorbook.operators.balances import amount_owed, loans, running_payments
@@ -123,13 +123,24 @@ def _staged(records: DataFrame) -> DataFrame:
     return records.withColumns({"stage": stage, "instalment": instalment}).withColumn("horizon_months", horizon)
 
 
+def _expected_exposure(chances: Column, annual_rate: float) -> Column:
+    """The discounted balance at default, weighted by the chance of defaulting in each coming month."""
+
+    def in_month(chance: Column, index: Column) -> Column:
+        repaid = F.col("instalment") * F.greatest(index + 1 - WRITE_OFF_STREAK, F.lit(0))
+        return chance * F.greatest(F.col("exposure") - repaid, F.lit(0.0)) * discount_factor(annual_rate, index + 1)
+
+    return array_sum(F.transform(chances, in_month))
+
+
 def expected_credit_loss(
     accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: date = AS_OF, annual_rate: float = DISCOUNT_RATE
 ) -> DataFrame:
     """Each loan's stage, exposure, chance of default, loss given default and discounted `expected_loss`.
 
     Chances and recoveries are those observed in the loan's `by` group, where null is a group. A loan that
-    defaults is taken to pay its instalments until the final run of misses begins.
+    defaults is taken to pay its instalments until the final run of misses begins. Contracts without a date
+    or positive terms have no balance to provide for, and no row.
     """
     records = materialize(_staged(loan_records(accounts, by, as_of)), "loan-records")
     longest = records.agg(F.max("horizon_months")).first()[0] or 1
@@ -145,15 +156,8 @@ def expected_credit_loss(
     curve_key = F.to_json(F.struct(*by, at_most("consec_missed", WRITE_OFF_STREAK).alias("streak")))
     priced = lookup(records.withColumn("curve_key", curve_key), curves, "curve_key")
 
-    def discounted_exposure(chance: Column, index: Column) -> Column:
-        repaid = F.col("instalment") * F.greatest(index + 1 - WRITE_OFF_STREAK, F.lit(0))
-        return chance * F.greatest(F.col("exposure") - repaid, F.lit(0.0)) * discount_factor(annual_rate, index + 1)
-
-    def sum_of(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     chances, in_default = F.slice("curve", 1, "horizon_months"), F.col("stage") == 3
-    at_risk = F.when(in_default, F.col("exposure")).otherwise(sum_of(F.transform(chances, discounted_exposure)))
+    at_risk = F.when(in_default, F.col("exposure")).otherwise(_expected_exposure(chances, annual_rate))
     return priced.select(
         "contract_id",
         *by,
@@ -161,7 +165,7 @@ def expected_credit_loss(
         "consec_missed",
         "exposure",
         "horizon_months",
-        F.when(in_default, 1.0).otherwise(sum_of(chances)).alias("default_probability"),
+        F.when(in_default, 1.0).otherwise(array_sum(chances)).alias("default_probability"),
         "loss_given_default",
         (at_risk * F.col("loss_given_default")).alias("expected_loss"),
     )

@@ -25,7 +25,7 @@ from tenorbook.schemas import TERMS
 
 TRACKED_TERMS = ("company", "daily_payment_amount_usd", "contract_tenor_days")
 
-_BEFORE_ALL_DAYS = -(2**31)
+_BEFORE_ALL_HOURS = -(2**40)
 
 
 def original_terms(contracts: DataFrame) -> DataFrame:
@@ -84,58 +84,56 @@ def terms_history(changes: DataFrame, tracked: Sequence[str] = TRACKED_TERMS) ->
 
 
 def _versions(changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The `terms_history` of amended contracts.
+    """The `terms_history` of amended contracts. A `state` is the tracked terms, or null while cancelled.
 
     One contract may have a large share of all changes, so no window spans its changes as a whole. They
-    are ordered within each day, and a summary with one row per day links the days.
+    are ordered within each hour, and a summary with one row per hour links the hours.
     """
-    state, day = F.col("state"), ("contract_id", "day")
-    in_day = Window.partitionBy(*day).orderBy("changed_at")
+    state, block = F.col("state"), ["contract_id", "hour"]
+    in_hour = Window.partitionBy(*block).orderBy("changed_at")
     events = winning_changes(changes, "changed_at").select(
         "contract_id",
-        F.coalesce(F.unix_date(utc_date("changed_at")), F.lit(_BEFORE_ALL_DAYS)).alias("day"),
+        F.coalesce(F.floor(F.unix_seconds("changed_at") / 3600), F.lit(_BEFORE_ALL_HOURS)).alias("hour"),
         "changed_at",
         F.when(~F.col("cancelled"), F.struct(*tracked)).alias("state"),
     )
-    is_first, is_new = F.row_number().over(in_day) == 1, ~state.eqNullSafe(F.lag(state).over(in_day))
-    steps = events.withColumns({"opens_day": is_first, "is_new": is_new}).where("opens_day or is_new")
-    real_steps = steps.join(_link_days(steps), list(day)).where("opens_with_change or not opens_day")
-    periods = real_steps.withColumns(
-        {
-            "version": F.col("earlier_versions") + F.count(state).over(running(day, "changed_at")),
-            "valid_to": F.coalesce(F.lead("changed_at").over(in_day), F.col("next_change")),
-        }
-    )
-    return periods.where(state.isNotNull()).select(
-        "contract_id", F.col("version").cast("int"), F.col("changed_at").alias("valid_from"), "valid_to", "state.*"
+    is_first, is_new = F.row_number().over(in_hour) == 1, ~state.eqNullSafe(F.lag(state).over(in_hour))
+    steps = events.withColumns({"opens_hour": is_first, "is_new": is_new}).where("opens_hour or is_new")
+    real_steps = steps.join(_link_hours(steps), block).where("opens_with_change or not opens_hour")
+    periods = real_steps.select(
+        "contract_id",
+        (F.col("earlier_versions") + F.count(state).over(running(block, "changed_at"))).cast("int").alias("version"),
+        F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.lead("changed_at").over(in_hour), "next_change").alias("valid_to"),
+        state,
     )
+    return periods.where(state.isNotNull()).select("*", "state.*").drop("state")
 
 
-def _link_days(steps: DataFrame) -> DataFrame:
-    """Per contract and day: whether its first step changes anything, earlier versions and the next change."""
-    later = ~F.col("opens_day")
-    days = steps.groupBy("contract_id", "day").agg(
-        F.any_value(F.when(~later, F.col("state")), True).alias("first_state"),
+def _link_hours(steps: DataFrame) -> DataFrame:
+    """Per contract and hour: whether its first step changes anything, earlier versions and the next change."""
+    later = ~F.col("opens_hour")
+    hours = steps.groupBy("contract_id", "hour").agg(
+        F.max(F.when(~later, F.col("state"))).alias("first_state"),
+        # The struct makes the original terms, which have no time, count as well.
         F.max_by("state", F.struct("changed_at")).alias("last_state"),
         F.min("changed_at").alias("first_at"),
         F.min(F.when(later, F.col("changed_at"))).alias("second_at"),
         F.count(F.when(later, F.col("state"))).alias("later_versions"),
     )
-    by_day = Window.partitionBy("contract_id").orderBy("day")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    # Spark recomputes a frame of following rows for every row, so later days are read in reverse order.
-    after = before.orderBy(F.desc("day"))
+    in_order = Window.partitionBy("contract_id").orderBy("hour")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Spark recomputes a frame of following rows for every row, so later hours are read in reverse order.
+    after = before.orderBy(F.desc("hour"))
+    unchanged = F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order))
     changed = F.col("opens_with_change")
     versions = F.col("later_versions") + (changed & F.col("first_state").isNotNull()).cast("int")
-    first_change = F.when(changed, F.col("first_at")).otherwise(F.col("second_at"))
-    return days.withColumn(
-        "opens_with_change", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(by_day))
-    ).select(
+    return hours.withColumn("opens_with_change", ~unchanged).select(
         "contract_id",
-        "day",
+        "hour",
         changed,
         or_zero(F.sum(versions).over(before)).alias("earlier_versions"),
-        F.min(first_change).over(after).alias("next_change"),
+        F.min(F.when(changed, F.col("first_at")).otherwise(F.col("second_at"))).over(after).alias("next_change"),
     )
 
 

@@ -97,12 +97,9 @@ def monthly_actuals(totals: DataFrame, contracts: DataFrame) -> DataFrame:
     """The dated `monthly_totals` of contracts with a known `company`, with `total_paid` rounded to cents."""
     owners = contracts.select("contract_id", "company").where(F.col("company").isNotNull())
     owned = totals.where(F.col("month").isNotNull()).join(owners, "contract_id")
-    measures = [name for name in totals.columns if name not in ("contract_id", "month")]
-    return (
-        owned.select("contract_id", "company", "month", *measures)
-        .withColumn("paid_micros", micros_to_cents("paid_micros") / 100)
-        .withColumnRenamed("paid_micros", "total_paid")
-    )
+    rounded = (micros_to_cents("paid_micros") / 100).alias("total_paid")
+    further = totals.drop("contract_id", "month", "payment_rows", "paid_micros").columns
+    return owned.select("contract_id", "company", "month", "payment_rows", rounded, *further)
 
 
 def bill_months(contracts: DataFrame, first: ColumnLike, last: ColumnLike, step: str = "step") -> DataFrame:

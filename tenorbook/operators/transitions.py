@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorbook.functions.columns import or_zero, total
+from tenorbook.functions.columns import array_sum, or_zero, total
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.rates import ratio
 from tenorbook.operators.delinquency import WORST_BUCKET, bucket_name, bucket_number
@@ -19,11 +19,14 @@ from tenorbook.operators.write_offs import with_write_off_month
 from tenorbook.policy import AS_OF, BY_COMPANY, BY_FAMILY, WRITE_OFF_STREAK
 
 
+def _move() -> list[Column]:
+    return [bucket_number("prior_streak").alias("origin"), bucket_number("consec_missed").alias("reached")]
+
+
 def roll_rates(streaks: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
     """Per month: how many contracts moved from each bucket to each, and their `share` of those that left."""
     moved = streaks.where(F.col("prior_streak").isNotNull())
-    buckets = (bucket_number("prior_streak").alias("origin"), bucket_number("consec_missed").alias("reached"))
-    counts = group_known(moved, by, "month", *buckets).agg(F.count("*").alias("contracts"))
+    counts = group_known(moved, by, "month", *_move()).agg(F.count("*").alias("contracts"))
     leaving = F.sum("contracts").over(Window.partitionBy(*by, "month", "origin"))
     return counts.select(
         *by,
@@ -35,10 +38,6 @@ def roll_rates(streaks: DataFrame, by: Sequence[str] = BY_COMPANY) -> DataFrame:
     )
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda sum_, x: sum_ + x)
-
-
 def bucket_forecast(
     streaks: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: date = AS_OF, months: int = 12
 ) -> DataFrame:
@@ -47,8 +46,7 @@ def bucket_forecast(
     A bucket that no contract has ever left keeps its share.
     """
     buckets = range(WORST_BUCKET + 1)
-    keys = (bucket_number("prior_streak").alias("origin"), bucket_number("consec_missed").alias("reached"))
-    counts = group_known(streaks.where(F.col("month") <= as_of), by, *keys).agg(
+    counts = group_known(streaks.where(F.col("month") <= as_of), by, *_move()).agg(
         F.count("*").alias("moves"), F.count_if(F.col("month") == month_start(as_of)).alias("latest")
     )
 
@@ -71,7 +69,7 @@ def bucket_forecast(
     rolled = F.aggregate(
         F.sequence(F.lit(1), "months_ahead"),
         "mix",
-        lambda mix, _: F.transform("into", lambda chances: _dot(mix, chances)),
+        lambda mix, _: F.transform("into", lambda chances: array_sum(F.zip_with(mix, chances, lambda x, y: x * y))),
     )
     return horizons.select(*by, "months_ahead", F.posexplode(rolled).alias("streak", "share"))
 

@@ -7,7 +7,6 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType
 from tenorbook.book import LoanBook
 from tenorbook.functions.dates import DAY_FIRST_DATES
 from tenorbook.functions.money import as_doubles
-from tenorbook.jobs.reports import load_delivery
 from tenorbook.operators import cleaning, quality
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import iso_date
@@ -20,6 +19,7 @@ from tenorbook.schemas import (
     PAYMENTS,
     Layout,
 )
+from tenorbook.session import side_by_side
 from tenorbook.sources.csv_files import CsvDelivery
 from tenorbook.sources.sinks import write_datasets
 
@@ -70,7 +70,7 @@ PAYMENT_RECORDS = _records_sql(PAYMENT_LINES, PAYMENT_CSV)
 def read_contracts_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Contract CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
     delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(CONTRACT_LINES), CONTRACT_CSV, options.notation)
-    return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")).drop("file_name"))
+    return as_doubles(delivery.load(options.folder(spark, "delivery")).drop("file_name"))
 
 
 READ_CONTRACTS_CSV_SQL = f"""
@@ -85,7 +85,7 @@ FROM ({CONTRACT_RECORDS})
 def read_payments_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payment CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
     delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(PAYMENT_LINES), PAYMENT_CSV, options.notation)
-    return as_doubles(load_delivery(delivery, options.folder(spark, "delivery")))
+    return as_doubles(delivery.load(options.folder(spark, "delivery")))
 
 
 READ_PAYMENTS_CSV_SQL = f"SELECT * REPLACE (total_paid::DOUBLE AS total_paid) FROM ({PAYMENT_RECORDS})"
@@ -94,9 +94,14 @@ READ_PAYMENTS_CSV_SQL = f"SELECT * REPLACE (total_paid::DOUBLE AS total_paid) FR
 def csv_file_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each delivered CSV file's missing required columns, and its good, blank and malformed lines."""
     book = LoanBook(spark, data_dir, options)
-    contracts = CsvDelivery(book.raw(CONTRACT_LINES), CONTRACT_CSV)
-    payments = CsvDelivery(book.raw(PAYMENT_LINES), PAYMENT_CSV)
-    return contracts.audit().unionByName(payments.audit())
+    contracts, payments = side_by_side(
+        spark,
+        [
+            lambda: CsvDelivery(book.raw(CONTRACT_LINES), CONTRACT_CSV).audit(),
+            lambda: CsvDelivery(book.raw(PAYMENT_LINES), PAYMENT_CSV).audit(),
+        ],
+    )
+    return contracts.unionByName(payments)
 
 
 CSV_FILE_AUDIT_SQL = f"""

@@ -5,12 +5,15 @@ A delivery is a table of lines (`line_id`, `file_name`, `line_text`) in which a
 large file is parsed by as many tasks as it has blocks. A record must fit on one line.
 """
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.csv_text import STRICT, Notation, split_fields, unquote
 from tenorbook.operators.skew import lookup
 from tenorbook.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
+from tenorbook.sources.sinks import write_dataset
 from tenorbook.workspace import materialize
 
 BLANK_LINE = "blank_line"
@@ -53,6 +56,11 @@ class CsvDelivery:
             "line_id", "file_name", "line_text", reason.otherwise(_fault()).alias("reason")
         )
 
+    def load(self, output_dir: str) -> DataFrame:
+        """Write the `rejects` to `output_dir/quarantine/<layout name>` and return the `records`."""
+        write_dataset(self.rejects(), posixpath.join(output_dir, "quarantine"), self.layout.name)
+        return self.records()
+
     def audit(self) -> DataFrame:
         """Per file: what its header lacks, and how many later lines are good, blank or malformed."""
         lines = self._lines.withColumn("fault", _fault())
@@ -122,10 +130,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_contracts(spark: SparkSession, path: str, notation: Notation = STRICT) -> DataFrame:
-    """Typed contract rows from CSV files; `line_id` gives their order for de-duplication."""
+    """The readable contract rows of CSV files, ordered by `line_id`. Use `CsvDelivery` to see the rest."""
     return CsvDelivery(read_lines(spark, path), CONTRACT_CSV, notation).records()
 
 
 def read_payments(spark: SparkSession, path: str, notation: Notation = STRICT) -> DataFrame:
-    """Typed payment rows from CSV files."""
+    """The readable payment rows of CSV files. Use `CsvDelivery` to see the rest."""
     return CsvDelivery(read_lines(spark, path), PAYMENT_CSV, notation).records()

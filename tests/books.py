@@ -181,12 +181,13 @@ def _spoil(chance: random.Random, row: dict, date_column: str) -> dict:
 
 def _random_updates(chance: random.Random, size: int) -> list[dict]:
     days = ("2023-06-30", "2023-07-01", "2024-02-29", "2024-11-11", "2025-07-31", "2025-08-01")
+    times = ("00:00", "00:20", "00:40", "23:00", "23:59:59.999999")
     updates = []
     for update_id in chance.sample(range(size), size):
         change = update(
             update_id,
             chance.choice([7, chance.randrange(20), chance.randrange(size - 60, size + 40)]),
-            changed=f"{chance.choice(days)}T{chance.choice(['00:00', '06:00', '12:00', '23:59:59.999999'])}",
+            changed=f"{chance.choice(days)}T{chance.choice(times)}",
             received=chance.choice(days),
             cancelled=chance.choice([False, False, False, None, True]),
             registered=chance.choice(["2023-01-15", "2024-06-01"]),

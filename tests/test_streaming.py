@@ -10,9 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenorbook import Options
+from tenorbook.operators.cleaning import clean_payments
 from tenorbook.plans.catalog import QUERIES, sql_definition
+from tenorbook.schemas import PAYMENTS
 from tenorbook.sources.store import BatchLog
-from tests.comparing import assert_same_table, run_sql
+from tenorbook.sources.tables import stream_table
+from tenorbook.streaming.credit import LiveDelinquency
+from tests.books import contract, payment, write_table
+from tests.comparing import assert_same_table, rows, run_sql
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 DELIVERIES = 3
@@ -65,3 +70,22 @@ def final_tables(spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_resumed_job_ends_with_the_batch_result(final_tables, awkward_dir, name):
     assert_same_table(final_tables[name].result(), run_sql(sql_definition(name), awkward_dir))
+
+
+def test_a_running_job_mends_and_breaks_months_as_files_arrive(spark, make_book, tmp_path):
+    job = LiveDelinquency(spark, str(tmp_path / "job"), make_book([contract(1, "2025-06-01")]).contracts)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    query = job.start(clean_payments(stream_table(spark, str(feed), PAYMENTS)), every="100 milliseconds")
+    streaks = []
+    try:
+        for number, amount in enumerate([30, -1]):
+            # Spark ignores names with a leading underscore, so it never sees a half-written file.
+            write_table(feed / "_arriving", PAYMENTS, [payment(1, "2025-06-30", amount)])
+            (feed / "_arriving").rename(feed / f"{number}.parquet")
+            while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= number:
+                query.processAllAvailable()
+            streaks += rows(job.read(), "consec_missed")
+    finally:
+        query.stop()
+    assert streaks == [(1,), (2,)]
