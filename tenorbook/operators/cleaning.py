@@ -21,7 +21,7 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame
     values = [name for name in df.columns if name not in keys]
     # Taking each column by itself lets unused ones be pruned, but shuffles the order value once per column.
     if isinstance(df.schema[order_by].dataType, NumericType):
-        return df.groupBy(*keys).agg(*[F.min_by(name, order_by).alias(name) for name in values])
+        return df.groupBy(*keys).agg(*[F.expr(f"min_by(`{name}`, `{order_by}`) AS `{name}`") for name in values])
     return df.groupBy(*keys).agg(F.min_by(F.struct(*values), order_by).alias("first")).select(*keys, "first.*")
 
 

@@ -98,7 +98,7 @@ def monthly_actuals(totals: DataFrame, contracts: DataFrame) -> DataFrame:
     owners = contracts.select("contract_id", "company").where(F.col("company").isNotNull())
     owned = totals.where(F.col("month").isNotNull()).join(owners, "contract_id")
     rounded = (micros_to_cents("paid_micros") / 100).alias("total_paid")
-    further = totals.drop("contract_id", "month", "payment_rows", "paid_micros").columns
+    further = totals.drop("contract_id", "month", "payment_rows").columns
     return owned.select("contract_id", "company", "month", "payment_rows", rounded, *further)
 
 

@@ -62,7 +62,7 @@ SELECT contract_id, company, month, due::DOUBLE AS expected_payment FROM schedul
 def monthly_actuals(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """What each contract paid in each month, inside its schedule or not."""
     book = LoanBook(spark, data_dir, options)
-    return ledger.monthly_actuals(ledger.monthly_totals(book.payments), book.contracts)
+    return ledger.monthly_actuals(ledger.monthly_totals(book.payments), book.contracts).drop("paid_micros")
 
 
 MONTHLY_ACTUALS_SQL = f"""{BOOK}

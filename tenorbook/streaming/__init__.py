@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as payments arrive.
 
-Payments can be months late and every one of them counts, so no job has a watermark. Whatever the
+Payments can be months late and every one of them counts, so there is no watermark, and Spark's state store
+could never forget anything. The jobs therefore keep their state in the tables that they write. Whatever the
 order of arrival and the batch boundaries, each table ends up equal to its batch counterpart.
 """

@@ -37,27 +37,19 @@ class PaymentIntake(StreamJob):
             .when(F.col("total_paid").isNull(), "null_amount")
             .otherwise(ACCEPTED)
         )
-        marked = lookup(self._unseen(rows, batch), unknown.withColumn("is_unknown", F.lit(True)), "contract_id")
-        checked = marked.select(*rows.columns, status.alias("status")).persist()
-        try:
-            self.accepted.write(checked.where(F.col("status") == ACCEPTED), batch)
-            self.quarantine.write(checked.where(F.col("status") != ACCEPTED), batch)
-        finally:
-            checked.unpersist()
-
-    def _unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The batch's distinct rows that no earlier batch has stored."""
-        payments = rows.distinct()
-        if batch == FIRST_BATCH:
-            return payments
-        earlier = self.quarantine.batches(before=batch)
-        stored = self.accepted.read(earlier).unionByName(self.quarantine.read(earlier))
-        seen = received_between(stored, *arrival_span(rows))
-        return payments.join(seen, [payments[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
+        marked = lookup(rows, unknown.withColumn("is_unknown", F.lit(True)), "contract_id")
+        fresh = marked.select(*rows.columns, status.alias("status")).distinct()
+        if batch != FIRST_BATCH:
+            seen = received_between(self._stored(self.accepted.batches(before=batch)), *arrival_span(rows))
+            fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
+        self.accepted.write(fresh.where(F.col("status") == ACCEPTED), batch)
+        self.quarantine.write(fresh.where(F.col("status") != ACCEPTED), batch)
+
+    def _stored(self, batches: list[int] | None = None) -> DataFrame:
+        return self.accepted.read(batches).unionByName(self.quarantine.read(batches))
 
     def read(self) -> DataFrame:
         """The number and `amount` of stored payments per UTC month of receipt and status."""
-        stored = self.accepted.read().unionByName(self.quarantine.read())
-        return stored.groupBy(month_start(utc_date("received_at")).alias("received_month"), "status").agg(
+        return self._stored().groupBy(month_start(utc_date("received_at")).alias("received_month"), "status").agg(
             F.count("*").alias("payments"), total("total_paid").alias("amount")
         )

@@ -32,13 +32,9 @@ class StreamJob(ABC):
         """Where one of the job's tables is stored."""
         return posixpath.join(self.folder, name)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming query, ahead of `apply`."""
-        return stream
-
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Fold one micro-batch of the prepared stream into the tables."""
+        """Fold one micro-batch into the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,7 +42,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch `every` so often, such as "5 minutes", or else until the stream is drained."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = stream.writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.path("checkpoint")).start()
 

@@ -1,54 +1,46 @@
 """Running totals of the stream of cleaned payments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.dates import month_start, utc_date
 from tenorbook.operators.ledger import monthly_actuals, monthly_totals
-from tenorbook.session import default_settings
+from tenorbook.operators.skew import contract_ids, only
 from tenorbook.sources.store import KeyedTable
 from tenorbook.streaming.job import FIRST_BATCH, StreamJob, contracts_for
 
-# The state has a row per contract month, which is more than the executors' heaps should hold.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def _added_to(stored: DataFrame, arrived: DataFrame, key: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """The totals that have arrived, combined with those already stored under the same keys."""
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*measures, F.bool_or("is_new").alias("changed")).where("changed").drop("changed")
 
-class LiveMonthlyActuals(StreamJob):
-    """What each contract has paid in each month.
 
-    The totals are a streaming aggregate, so a batch costs no more than the contract months it changes.
-    """
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+class LiveMonthlyActuals(StreamJob):
+    """What each contract has paid in each month. The table keeps the unrounded sums, to add later payments to."""
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame):
         super().__init__(spark, folder)
         self._owners = contracts.select("contract_id", "company")
         self._actuals = KeyedTable(spark, self.path("monthly_actuals"), ["contract_id", "month"])
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with default_settings(self.spark, _STATE_ON_DISK):
-            return super().start(stream, every)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly_totals(stream, F.max("received_at").alias("last_received_at"))
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changed = rows.persist()
-        try:
-            # Spark saves the aggregate's state while its output is read, so all of it must be read,
-            # even when a repeated batch or an empty join makes the upsert skip it.
-            changed.count()
-            self._actuals.upsert(monthly_actuals(changed, contracts_for(self._owners, changed, batch)), batch)
-        finally:
-            changed.unpersist()
+        totals, owners = monthly_totals(rows, F.max("received_at").alias("last_received_at")), self._owners
+        if batch != FIRST_BATCH:
+            touched = contract_ids(rows)
+            measures = [*_sums("payment_rows", "paid_micros"), F.max("last_received_at").alias("last_received_at")]
+            totals = _added_to(self._actuals.read(batch, touched), totals, self._actuals.key, measures)
+            owners = only(owners, touched)
+        self._actuals.upsert(monthly_actuals(totals, owners), batch)
 
     def read(self) -> DataFrame:
-        return self._actuals.read()
+        return self._actuals.read().drop("paid_micros")
 
 
 class ReceiptWindows(StreamJob):
@@ -71,16 +63,15 @@ class ReceiptWindows(StreamJob):
             F.sum("total_paid").alias("amount"),
             F.count_if(F.col("pay_month") < month_start(day)).alias("late_rows"),
         )
-        sums = [F.sum(name).alias(name) for name in ("payment_rows", "amount", "late_rows")]
+        sums = _sums("payment_rows", "amount", "late_rows")
         owners = contracts_for(self._owners, rows, batch)
         # Only the daily totals of each company are repeated for the windows that overlap them.
         daily = receipts.join(owners, "contract_id", "left").groupBy("company", "day").agg(*sums)
         starts = F.explode(F.sequence(F.date_sub("day", self._days - 1), "day"))
-        parts = daily.withColumn("window_start", starts).drop("day").withColumn("is_new", F.lit(True))
+        windows = daily.withColumn("window_start", starts).groupBy(*self._windows.key).agg(*sums)
         if batch != FIRST_BATCH:
-            parts = parts.unionByName(self._windows.read(before=batch), allowMissingColumns=True)
-        windows = parts.groupBy(*self._windows.key).agg(*sums, F.bool_or("is_new").alias("changed"))
-        self._windows.upsert(windows.where("changed").drop("changed"), batch)
+            windows = _added_to(self._windows.read(before=batch), windows, self._windows.key, sums)
+        self._windows.upsert(windows, batch)
 
     def read(self) -> DataFrame:
         return self._windows.read()
