@@ -116,19 +116,24 @@ def spelling_variants(contracts: DataFrame, attributes: Sequence[str] = LABELS)
 
 
 def outsized_payments(payments: DataFrame, contracts: DataFrame, instalments: int = 6) -> DataFrame:
-    """Single payments and refunds worth so many 30-day instalments or more, which may have been mistyped."""
-    priced = financed(contracts).where(F.col("daily_payment_amount_usd") > 0)
-    instalment = F.col("daily_payment_amount_usd") * DAYS_PER_MONTH
-    terms = priced.select("contract_id", "company", instalment.alias("instalment"), amount_owed().alias("amount_owed"))
-    matched = salted_join(payments.select("contract_id", "pay_month", "total_paid"), terms, "contract_id", "inner")
-    size = F.abs("total_paid")
-    return matched.where(size >= F.col("instalment") * instalments).select(
+    """Single payments and refunds worth so many 30-day instalments or more, which may have been mistyped.
+
+    Each contract's largest amount shows whether it has any, so only those few contracts are joined to rows.
+    """
+    size, instalment = F.abs("total_paid"), F.col("daily_payment_amount_usd") * DAYS_PER_MONTH
+    largest = payments.groupBy("contract_id").agg(F.max(size).alias("largest"))
+    priced = financed(contracts).where(instalment > 0).join(largest, "contract_id")
+    suspects = priced.where(F.col("largest") >= instalment * instalments).select(
+        "contract_id", "company", "daily_payment_amount_usd", "contract_tenor_days"
+    )
+    outsized = lookup(payments, suspects, "contract_id").where(size >= instalment * instalments)
+    return outsized.select(
         "contract_id",
         "company",
         "pay_month",
         "total_paid",
-        ratio("total_paid", "instalment").alias("instalments"),
-        (size > F.col("amount_owed")).alias("exceeds_contract"),
+        ratio("total_paid", instalment).alias("instalments"),
+        (size > amount_owed()).alias("exceeds_contract"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorbook.functions.columns import total
+from tenorbook.functions.columns import at_most, total
 from tenorbook.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 200_000
 
 _SAMPLE_FRACTION = 0.005
 _MAX_HOT_KEYS = 1000
+_MAX_SALTS = 100_000
 _RANKING_SLICES = 512
 
 
@@ -51,7 +52,7 @@ def _salts_by_key(facts: DataFrame, key: str, hot_rows: int) -> dict:
 
     At most a thousand keys are returned; a key beyond those holds under a thousandth of the rows.
     """
-    pieces = F.ceil(F.count("*") / (hot_rows * _SAMPLE_FRACTION)).alias("pieces")
+    pieces = at_most(F.ceil(F.count("*") / (hot_rows * _SAMPLE_FRACTION)), _MAX_SALTS).alias("pieces")
     sampled = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).agg(pieces)
     return dict(sampled.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
 

@@ -40,8 +40,9 @@ def largest_task_share(df) -> float:
     return max(df.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) / ROWS
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_join_spreads_hot_keys_and_equals_a_plain_join(skewed, owners, how):
+@pytest.mark.parametrize(("how", "key_type"), [("left", "long"), ("inner", "long"), ("left", "string")])
+def test_a_salted_join_spreads_hot_keys_and_equals_a_plain_join(skewed, owners, how, key_type):
+    skewed, owners = (side.withColumn("contract_id", side.contract_id.cast(key_type)) for side in (skewed, owners))
     joined = salted_join(skewed, owners, "contract_id", how, hot_rows=2_000)
     assert_same_table(joined, skewed.join(owners, "contract_id", how))
     assert largest_task_share(joined) < 0.15
