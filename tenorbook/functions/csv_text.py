@@ -20,24 +20,33 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # Possessive quantifiers keep matching linear, and the stack flat, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _PLAIN_DECIMAL = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]{1,12}(?:\.0{1,6})?\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if the line is null, empty or badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def count_fields(line: Column) -> Column:
+    """The number of the line's fields; null if the line is null, empty or badly quoted."""
+
+    def by_commas(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+
     return (
         F.when(line == "", None)
-        .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_WELL_QUOTED_LINE), quoted_fields)
+        .when(~line.contains('"'), by_commas(line))
+        .when(line.rlike(_WELL_QUOTED_LINE), by_commas(F.regexp_replace(line, '"[^"]*+"', "")))
     )
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing and doubled quotes."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a line that `count_fields` accepts, without their enclosing quotes."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+
+
+def unescape(field: Column) -> Column:
+    """One of the `split_fields` with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 @dataclass(frozen=True)
@@ -60,7 +69,7 @@ class Notation:
             return amount if self.lenient_amounts else F.when(text.rlike(_PLAIN_DECIMAL), amount)
         if isinstance(data_type, IntegerType):
             return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
-        return F.when(~text.isin(*NULL_MARKERS), text)
+        return F.when(~F.array_contains(F.lit(list(NULL_MARKERS)), text), text)
 
 
 STRICT = Notation()

@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 200_000
 
 _SAMPLE_FRACTION = 0.005
 _MAX_HOT_KEYS = 1000
+_PIECES_PER_HOT_SIZE = 8
 _MAX_SALTS = 100_000
 _RANKING_SLICES = 512
 
@@ -48,13 +49,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = MA
 
 
 def _salts_by_key(facts: DataFrame, key: str, hot_rows: int) -> dict:
-    """Into how many pieces of about `hot_rows` rows each larger key must be cut, judging by a sample.
+    """Into how many pieces to cut each key that, judging by a sample, has more than `hot_rows` rows.
 
-    At most a thousand keys are returned; a key beyond those holds under a thousandth of the rows.
+    Hashing sends several pieces to the same task now and then, so each is well below that size. At most a
+    thousand keys are returned; a key beyond those holds under a thousandth of the rows.
     """
-    pieces = at_most(F.ceil(F.count("*") / (hot_rows * _SAMPLE_FRACTION)), _MAX_SALTS).alias("pieces")
-    sampled = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).agg(pieces)
-    return dict(sampled.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
+    times_hot = F.col("count") / (hot_rows * _SAMPLE_FRACTION)
+    sampled = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
+    heaviest = sampled.where(times_hot > 1).orderBy(F.desc("count"))
+    return dict(heaviest.select(key, at_most(F.ceil(times_hot * _PIECES_PER_HOT_SIZE), _MAX_SALTS)).take(_MAX_HOT_KEYS))
 
 
 def salted_join(

@@ -10,7 +10,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorbook.functions.csv_text import STRICT, Notation, split_fields, unquote
+from tenorbook.functions.csv_text import STRICT, Notation, count_fields, split_fields, unescape
 from tenorbook.operators.skew import lookup
 from tenorbook.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
 from tenorbook.sources.sinks import write_dataset
@@ -32,7 +32,7 @@ class CsvDelivery:
             {
                 "is_header": F.col("line_id") == F.col("header_id"),
                 "accepted": F.col("missing_columns") == "",
-                "fields": split_fields(F.col("line_text")),
+                "field_count": count_fields(F.col("line_text")),
             }
         )
 
@@ -42,9 +42,10 @@ class CsvDelivery:
         A value that does not fit its type becomes null and its row stays. So does a column that the
         file lacks, unless the layout makes it 0. Columns that the layout does not know are left out.
         """
-        body = self._lines.where(F.col("accepted") & ~F.col("is_header"))
-        # This drops malformed lines. A filter would be pushed below the split and repeat it for every line.
-        good = body.withColumn("fields", F.explode(F.when(_fits_header(), F.array("fields"))))
+        is_good = F.col("accepted") & ~F.col("is_header") & _fits_header()
+        # Dropping lines by `explode` rather than `where` gives the typing of the fields a generated method of its
+        # own. Together with the checks it would be too large for the JVM to compile, and run at half the speed.
+        good = self._lines.withColumn("fields", F.explode(F.when(is_good, F.array(split_fields(F.col("line_text"))))))
         texts = {name: self._text_of(name) for name in self.layout.columns}
         values = [self._notation.read(F.col(name), kind).alias(name) for name, kind in self.layout.columns.items()]
         return good.withColumns(texts).select("line_id", "file_name", *values)
@@ -73,8 +74,8 @@ class CsvDelivery:
         )
 
     def _text_of(self, name: str) -> Column:
-        position = F.col(f"positions.{name}")
-        text = unquote(F.get("fields", position))
+        position = F.col(f"position_of_{name}")
+        text = unescape(F.get("fields", position))
         return F.when(position < 0, "0").otherwise(text) if name in self.layout.zero_if_absent else text
 
 
@@ -83,15 +84,16 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
     )
-    header_names = F.coalesce(F.transform(split_fields(F.col("header")), unquote), F.array())
+    header = F.col("header")
+    header_names = F.when(count_fields(header) > 0, F.transform(split_fields(header), unescape)).otherwise(F.array())
     missing = [F.when(~F.array_contains("names", name), name) for name in layout.required]
-    positions = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in layout.columns]
+    positions = {name: (F.array_position("names", name) - 1).cast("int") for name in layout.columns}
     return first_lines.withColumn("names", header_names).select(
         "file_name",
         "header_id",
         F.size("names").alias("header_fields"),
         F.concat_ws(",", *missing).alias("missing_columns"),
-        F.struct(*positions).alias("positions"),
+        *[position.alias(f"position_of_{name}") for name, position in positions.items()],
     )
 
 
@@ -100,13 +102,13 @@ def _is_blank() -> Column:
 
 
 def _fits_header() -> Column:
-    return F.array_size("fields").eqNullSafe(F.col("header_fields"))
+    return F.col("field_count").eqNullSafe(F.col("header_fields"))
 
 
 def _fault() -> Column:
     return (
         F.when(_is_blank(), BLANK_LINE)
-        .when(F.col("fields").isNull(), BAD_QUOTING)
+        .when(F.col("field_count").isNull(), BAD_QUOTING)
         .when(~_fits_header(), WRONG_FIELD_COUNT)
     )
 

@@ -71,15 +71,16 @@ def test_percentages_are_exact_and_half_even(evaluate):
 def test_well_quoted_lines_split_as_the_csv_module_splits_them(evaluate):
     long_field = '"' + 'a ""quoted"", long note ' * 20_000 + '"'
     lines = ["a", ",", "a,,b,", '""', '"""",""""""', ' a ," b,c ",é', f"x,{long_field},y", '"a",' * 5_000]
-    fields = F.transform(csv_text.split_fields(F.col("line")), csv_text.unquote)
+    fields = F.transform(csv_text.split_fields(F.col("line")), csv_text.unescape)
     csv.field_size_limit(len(long_field))
     assert evaluate(fields, "line string", lines) == list(csv.reader(lines))
+    assert evaluate(csv_text.count_fields(F.col("line")), "line string", lines) == list(map(len, csv.reader(lines)))
 
 
 def test_blank_and_badly_quoted_lines_have_no_fields(evaluate):
     # Deliberately corrupted lines, made up for the test.
     lines = [None, "", '"', '"a,b', 'a"b', '"a"b', '"a" ,b', ' "a"', '"a""']
-    assert evaluate(csv_text.split_fields(F.col("line")), "line string", lines) == [None] * len(lines)
+    assert evaluate(csv_text.count_fields(F.col("line")), "line string", lines) == [None] * len(lines)
 
 
 @pytest.mark.parametrize(

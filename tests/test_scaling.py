@@ -90,3 +90,9 @@ def test_only_the_columns_in_use_are_read(large, awkward_dir):
         "line_no,contractid,registration_date,company,contract_type,daily_payment_amount_usd,contract_tenor_days",
         "contract_id,pay_month,total_paid",
     ]
+
+
+@pytest.mark.parametrize("name", ["read_contracts_csv", "collection_restatement", "loan_tape"])
+def test_the_widest_generated_methods_are_small_enough_for_the_jvm_to_compile(large, awkward_dir, capsys, name):
+    QUERIES[name](large, awkward_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
