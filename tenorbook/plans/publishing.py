@@ -18,8 +18,8 @@ def credit_reports_run(spark: SparkSession, data_dir: str, options: Options = DE
 
 
 CREDIT_REPORTS_RUN_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({column}), 0)::DOUBLE AS control_total "
-    f"FROM ({definition})"
+    f"SELECT '{name}' AS report, count(*) AS row_count, "
+    f"coalesce(sum({column}::TEXT::DECIMAL(38, 14)), 0)::DOUBLE AS control_total FROM ({definition})"
     for name, column, definition in (
         ("contracts_cleaned", "cumulative_paid", ledger.CONTRACTS_CLEANED_SQL),
         ("payments_cleaned", "total_paid", ledger.PAYMENTS_CLEANED_SQL),
