@@ -1 +1 @@
-"""Reading inputs, publishing datasets and keeping working data in the cluster's shared folder."""
+"""Reading inputs, publishing datasets and storing tables that grow batch by batch."""

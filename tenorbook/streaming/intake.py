@@ -50,6 +50,5 @@ class PaymentIntake(StreamJob):
 
     def read(self) -> DataFrame:
         """The number and `amount` of stored payments per UTC month of receipt and status."""
-        return self._stored().groupBy(month_start(utc_date("received_at")).alias("received_month"), "status").agg(
-            F.count("*").alias("payments"), total("total_paid").alias("amount")
-        )
+        groups = self._stored().groupBy(month_start(utc_date("received_at")).alias("received_month"), "status")
+        return groups.agg(F.count("*").alias("payments"), total("total_paid").alias("amount"))

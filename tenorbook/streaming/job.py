@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.operators.skew import contract_ids, only
+from tenorbook.workspace import find_paths
 
 FIRST_BATCH = 0
 
@@ -42,9 +43,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch `every` so often, such as "5 minutes", or else until the stream is drained."""
+        checkpoint = self.path("checkpoint")
+        # Batches would be numbered from 0 again, and tables that already have those numbers would ignore them.
+        if find_paths(self.spark, self.path("*")) and not find_paths(self.spark, checkpoint):
+            raise RuntimeError(f"{self.folder} has no checkpoint to resume from, and is not empty.")
         writer = stream.writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived, then stop and return the result."""

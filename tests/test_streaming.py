@@ -89,3 +89,9 @@ def test_a_running_job_mends_and_breaks_months_as_files_arrive(spark, make_book,
     finally:
         query.stop()
     assert streaks == [(1,), (2,)]
+
+
+def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
+    (tmp_path / "accounts").mkdir()
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        QUERIES["stream_delinquency_state"](spark, awkward_dir, Options(output_dir=str(tmp_path)))
