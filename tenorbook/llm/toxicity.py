@@ -33,15 +33,16 @@ _SIEVE_BITS = 20
 class Training:
     """The bounds of the sample, in distinct texts, and the settings of the fit.
 
-    A feature needs a log-likelihood ratio of `min_evidence` for marking toxic texts over being neutral. The fit ends
+    A feature's counts must be `min_odds` times likelier, for every toxic example, if it marks toxic texts than if it
+    is neutral; more examples offer more features that look telling by chance. The fit has a ridge `penalty`, and ends
     when `patience` steps have not lowered the risk by `tolerance`.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 30_000
     max_features: int = 2_048
-    min_evidence: float = 6.0
-    penalty: float = 1e-5
+    min_odds: float = 8.0
+    penalty: float = 0.005
     learning_rate: float = 0.1
     tolerance: float = 1e-5
     patience: int = 50
@@ -90,17 +91,17 @@ class ToxicityModel:
 
 
 def pu_risk(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
-    """The non-negative risk under the logistic loss, and the slope to descend for each margin.
+    """The non-negative risk under the sigmoid loss, and the slope to descend for each margin.
 
     If the estimated loss on clean texts is negative, the model has learned its toxic examples by heart. The slope
     then leads back out of that, instead of further down.
     """
     toxic_share, unlabelled_share = prior * toxic / toxic.sum(), unlabelled / unlabelled.sum()
     clean_share, scores = unlabelled_share - toxic_share, _sigmoid(margins)
-    on_toxic, on_clean = toxic_share @ np.logaddexp(0, -margins), clean_share @ np.logaddexp(0, margins)
+    on_toxic, on_clean, steepness = toxic_share @ (1 - scores), clean_share @ scores, scores * (1 - scores)
     if on_clean < 0:
-        return on_toxic, -clean_share * scores
-    return on_toxic + on_clean, toxic_share * (scores - 1) + clean_share * scores
+        return on_toxic, -clean_share * steepness
+    return on_toxic + on_clean, (clean_share - toxic_share) * steepness
 
 
 def _fit(sample: pa.Table, features: int, prior: float, training: Training) -> tuple[np.ndarray, float]:
@@ -108,16 +109,17 @@ def _fit(sample: pa.Table, features: int, prior: float, training: Training) -> t
     feature, counts = flat_lists(sample["features"])
     text, toxic, unlabelled = owners(counts), sample["toxic"].to_numpy(), sample["unlabelled"].to_numpy()
     parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    penalty = np.append(np.full(features, training.penalty / len(sample)), 0)
     momentum, spread = np.zeros((2, features + 1))
     best, least_risk, steps, idle = parameters, np.inf, 0, 0
     while idle < training.patience:
         margins = np.bincount(text, parameters[feature], len(sample)) + parameters[-1]
         risk, slopes = pu_risk(margins, toxic, unlabelled, prior)
-        risk += training.penalty * parameters[:-1].sum()
+        risk += penalty @ parameters**2
         steps, idle = steps + 1, idle + 1
         if risk < least_risk - training.tolerance:
             best, least_risk, idle = parameters, risk, 0
-        gradient = np.append(np.bincount(feature, slopes[text], features) + training.penalty, slopes.sum())
+        gradient = np.append(np.bincount(feature, slopes[text], features), slopes.sum()) + 2 * penalty * parameters
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**steps) / (np.sqrt(spread / (1 - 0.999**steps)) + 1e-12)
         parameters = parameters - training.learning_rate * direction
@@ -147,7 +149,7 @@ def _pick_vocabulary(sample: DataFrame, prior: float, training: Training) -> np.
         in_others.withColumn("weight", F.lit(np.log((1 - if_marking) / (1 - if_neutral))))
     )
     ranked = evidence.groupBy("feature").agg(F.round(F.sum(F.col("texts") * F.col("weight")), 6).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
+    best = ranked.where(F.col("evidence") >= np.log(training.min_odds * toxic)).orderBy(F.desc("evidence"), "feature")
     return np.sort(best.limit(training.max_features).toArrow()["feature"].to_numpy().view(np.uint64))
 
 
