@@ -36,6 +36,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     yield from unfinished
 
 
+def map_rows(
+    df: DataFrame, transform: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """`mapInArrow` for a table with the caller's columns, whose names may hold dots that it would not accept."""
+
+    def unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return transform(pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches)
+
+    return df.select(F.struct("*").alias("row")).mapInArrow(unwrap, schema)
+
+
 def with_text_columns(
     documents: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str
 ) -> DataFrame:
@@ -51,7 +62,7 @@ def with_text_columns(
         for portion in portions(batches):
             yield pa.record_batch([*portion.columns, *compute(portion["text"].fill_null(""))], names=result.names)
 
-    return kept.mapInArrow(extend, result)
+    return map_rows(kept, extend, result)
 
 
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorbook.llm.arrays import mix, owners, positions_in, ranges, runs, window_hashes
-from tenorbook.llm.batches import flat_lists, portions, whole_groups
+from tenorbook.llm.batches import flat_lists, map_rows, portions, whole_groups
 from tenorbook.llm.corpus import attach, broadcast_if_small, row_key, store, unused_name, whole_text, with_findings
 from tenorbook.llm.words import Words
 
@@ -257,4 +257,4 @@ def remove_repeats(
             kept = portion.set_column(portion.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             yield pa.record_batch([*kept.drop_columns(column).columns, words.counts, removed], names=result.names)
 
-    return marked.mapInArrow(cut, result)
+    return map_rows(marked, cut, result)
