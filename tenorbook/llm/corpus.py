@@ -67,8 +67,11 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, how: str = "left") -> D
     return salted_join(rows, stored, key, how)
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of a stored table with one row per `row_key`. They replace columns of the same names."""
+def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left", rare: bool = True) -> DataFrame:
+    """Add the columns of a stored table with one row per `row_key`. They replace columns of the same names.
+
+    Findings that are `rare` spare the texts a shuffle if they turn out small enough to broadcast.
+    """
     kept = documents.drop(*findings.drop("row_key").columns)
-    findings = broadcast_if_small(findings)
+    findings = broadcast_if_small(findings) if rare else findings
     return kept.join(findings, row_key() == findings["row_key"], how).drop(findings["row_key"])

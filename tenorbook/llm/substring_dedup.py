@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tenorbook.llm.arrays import mix, owners, positions_in, ranges, runs, window_hashes
 from tenorbook.llm.batches import flat_lists, map_rows, portions, whole_groups
-from tenorbook.llm.corpus import attach, broadcast_if_small, row_key, store, unused_name, whole_text, with_findings
+from tenorbook.llm.corpus import attach, row_key, store, unused_name, whole_text, with_findings
 from tenorbook.llm.words import Words
 
 MIN_WORDS = 20
@@ -177,7 +177,7 @@ def _seed_occurrences(documents: DataFrame, winnowing: _Winnowing) -> DataFrame:
     is_seed = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     seeds = anchors.withColumn("is_seed", is_seed).where("is_seed")
     positions = store(seeds.groupBy("route").agg(F.collect_set("position").alias("positions")), "seed-positions")
-    seeded = texts.join(broadcast_if_small(positions), "route")
+    seeded = texts.join(positions, "route")
     return store(seeded.mapInArrow(winnowing.occurrences, _OCCURRENCE), "seeds")
 
 
@@ -242,7 +242,7 @@ def remove_repeats(
     column = unused_name(documents, "repeats")
     repeats = find_repeats(documents, min_words, anchor_words, group_rows)
     listed = repeats.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(column))
-    marked = with_findings(documents.drop("n_words", "n_removed"), store(listed, "repeats"))
+    marked = with_findings(documents.drop("n_words", "n_removed"), store(listed, "repeats"), rare=False)
     marked = marked.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     result = StructType([*marked.drop(column).schema]).add("n_words", "long").add("n_removed", "long")
 
