@@ -29,6 +29,9 @@ MIN_WORDS = 20
 ANCHOR_WORDS = 8
 GROUP_ROWS = 2000
 
+# Hashing sends several pieces to the same task now and then, so each is well below the largest whole group.
+_PIECES_PER_GROUP = 8
+
 # One occurrence of a seed. Its `context` is the text of the windows that picked the anchor at word `position`, and has
 # `before` words before the anchor. Windows are numbered by how late they start; `first` to `last` are still unmatched.
 _OCCURRENCE = (
@@ -182,11 +185,18 @@ def _seed_occurrences(documents: DataFrame, winnowing: _Winnowing) -> DataFrame:
 
 
 def _extend_once(occurrences: DataFrame, winnowing: _Winnowing, group_rows: int) -> DataFrame:
-    """Join the occurrences on their seeds and extend them. A frequent seed is cut into pieces of `group_rows`."""
+    """Join the occurrences on their seeds and extend them.
+
+    A seed with more than `group_rows` occurrences is cut into pieces, each with a copy of the earliest one.
+    """
     age = [F.col("doc_id").isNull(), "doc_id", "row_key", "position"]
-    sizes = occurrences.groupBy("seed").agg(F.ceil(F.count("*") / group_rows).alias("pieces"))
-    sized = attach(occurrences, store(sizes.where(F.col("pieces") > 1), "frequent-seeds"), "seed").fillna(1, "pieces")
-    earliest = sized.where(F.col("pieces") > 1).groupBy("seed").agg(F.min_by(F.struct("*"), F.struct(*age)).alias("row"))
+    counted = occurrences.groupBy("seed").agg(F.count("*").alias("rows"), F.min("doc_id").alias("least_id"))
+    pieces = F.ceil(F.col("rows") * _PIECES_PER_GROUP / group_rows).alias("pieces")
+    frequent = store(counted.where(F.col("rows") > group_rows).select("seed", "least_id", pieces), "frequent-seeds")
+    joined = attach(occurrences, frequent, "seed")
+    contenders = joined.where(F.col("pieces").isNotNull() & F.col("doc_id").eqNullSafe(F.col("least_id")))
+    earliest = contenders.drop("least_id").groupBy("seed").agg(F.min_by(F.struct("*"), F.struct(*age)).alias("row"))
+    sized = joined.drop("least_id").fillna(1, "pieces")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     own_piece = F.pmod(F.xxhash64("row_key", "position"), "pieces")
     dealt = sized.withColumn("piece", own_piece).unionByName(earliest.select("row.*").withColumn("piece", every_piece))
