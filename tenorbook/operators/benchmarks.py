@@ -12,7 +12,7 @@ from tenorbook.functions.rates import percent, ratio
 from tenorbook.operators.collection import summed_cents, unrounded_rate
 from tenorbook.operators.delinquency import latest_payment_date
 from tenorbook.operators.first_payment import fpd_counts
-from tenorbook.operators.fitting import fit_margins
+from tenorbook.operators.fitting import rake
 from tenorbook.operators.ledger import financed
 from tenorbook.operators.shapes import group_known
 from tenorbook.policy import AS_OF, BY_COMPANY, WRITE_OFF_STREAK
@@ -81,7 +81,7 @@ def peer_weights(
     cells = pair.groupBy(*attributes).agg(
         F.count_if(company == peer).alias("peer_contracts"), F.count_if(company == target).alias("wanted")
     )
-    raked = fit_margins(cells, (), attributes, "peer_contracts", "wanted", sweeps)
+    raked = rake(cells, attributes, "peer_contracts", "wanted", sweeps)
     return raked.where(F.col("peer_contracts") > 0).select(*attributes, "peer_contracts", "weight")
 
 

@@ -11,7 +11,7 @@ from tenorbook.functions.dates import months_apart
 from tenorbook.functions.money import micros_to_usd
 from tenorbook.functions.rates import ratio
 from tenorbook.operators.collection import collection_by, due_and_paid, unrounded_rate
-from tenorbook.operators.fitting import fit_margins
+from tenorbook.operators.fitting import fit_effects
 from tenorbook.operators.ledger import financed, monthly_totals
 from tenorbook.operators.shapes import fill_months, group_known, running
 from tenorbook.policy import AS_OF, BY_COMPANY
@@ -155,10 +155,11 @@ def age_period_effects(
 
     The effects reproduce the paid total of every vintage, age and month to within `tolerance`. As age is
     month minus vintage, a steady trend can be moved between the three; their bends are what to read.
+    A group that has not converged after `max_sweeps` fails the job.
     """
     cells = group_known(ledger, by, "vintage", "month", "age").agg(*due_and_paid())
     positive = cells.where((F.col("expected_payment") > 0) & (F.col("total_paid") > 0))
-    fitted = fit_margins(
-        positive, by, ("vintage", "age", "month"), "expected_payment", "total_paid", max_sweeps, tolerance
+    fitted = fit_effects(
+        positive, by, ("vintage", "age", "month"), "expected_payment", "total_paid", tolerance, max_sweeps
     )
     return fitted.withColumn("fitted_paid", F.col("expected_payment") * F.col("weight")).drop("weight")

@@ -1,80 +1,45 @@
 """Iterative proportional fitting: scale the cells of a table until its margins match given totals."""
 
-from collections.abc import Callable, Sequence
+import json
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.rates import ratio
-from tenorbook.operators.skew import lookup
 from tenorbook.workspace import materialize
 
-MAX_CELLS_IN_MEMORY = 500_000
+MAX_RAKED_VALUES = 100_000
 
 
-def fit_margins(
+def fit_effects(
     cells: DataFrame,
     by: Sequence[str],
     dimensions: Sequence[str],
     base: str,
     observed: str,
-    sweeps: int,
-    tolerance: float = 0.0,
-    max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
+    tolerance: float,
+    max_sweeps: int,
 ) -> DataFrame:
     """Weight the cells so that `base * weight` sums to `observed` for each value of each dimension.
 
-    Each `by` group is fitted on its own, and null is a dimension value. A sweep rescales the dimensions
-    in order; fitting ends after `sweeps` of them, or after one that moved no margin by more than
-    `tolerance`. The result has `weight` and its factors, one `<dimension>_effect` each.
-
-    `cells` is an aggregate, and mostly small. If no group has more than `max_cells_in_memory` of them,
-    each is fitted inside one task. Otherwise every rescaling is a distributed aggregate and join.
+    The result has `weight` and its factors, one `<dimension>_effect` each. A `by` group is fitted on its own, inside
+    one task, so its cells must be bounded, as the calendar bounds those of months. A sweep rescales the dimensions in
+    order. The fit ends with the first one that moves no margin by more than `tolerance`, and the job fails if there
+    is none among `max_sweeps`.
     """
-    factors = [*(f"{name}_effect" for name in dimensions), "weight"]
-    start = materialize(cells, "cells").withColumns({name: F.lit(1.0) for name in factors})
-    oversized = start.groupBy(*by).count().where(F.col("count") > max_cells_in_memory)
-    if oversized.isEmpty():
-        fit_group = _group_fitter(dimensions, base, observed, sweeps, tolerance)
-        return start.groupBy(*by).applyInArrow(fit_group, start.schema)
-
-    fitted = start
-    for _ in range(sweeps):
-        moves = []
-        for name in dimensions:
-            fitted, move = _rescale(fitted, F.to_json(F.struct(*by, name)), f"{name}_effect", base, observed)
-            moves.append(move)
-        if max(moves) <= tolerance:
-            break
-    return fitted
-
-
-def _rescale(cells: DataFrame, margin: Column, effect: str, base: str, observed: str) -> tuple[DataFrame, float]:
-    """Match one dimension's margins. Returns the new cells and the largest relative move."""
-    keyed = cells.withColumn("_margin", margin)
-    needed = F.coalesce(ratio(F.sum(observed), F.sum(F.col(base) * F.col("weight"))), F.lit(1.0))
-    scales = keyed.groupBy("_margin").agg(needed.alias("_scale"))
-    stored = materialize(lookup(keyed, scales, "_margin").drop("_margin"), "cells")
-    rescaled = stored.withColumns({name: F.col(name) * F.col("_scale") for name in (effect, "weight")})
-    return rescaled.drop("_scale"), stored.agg(F.max(F.abs(F.col("_scale") - 1))).first()[0]
-
-
-def _group_fitter(
-    dimensions: Sequence[str], base: str, observed: str, sweeps: int, tolerance: float
-) -> Callable[[pa.Table], pa.Table]:
-    """The same fit for one group in memory. As a closure it needs no copy of this package on executors."""
-
-    def fit_group(cells: pa.Table) -> pa.Table:
-        amounts, wanted = (cells[name].cast(pa.float64()).to_numpy() for name in (base, observed))
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        amounts, wanted = (group[name].cast(pa.float64()).to_numpy() for name in (base, observed))
         codes = {
-            f"{name}_effect": cells[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            f"{name}_effect": group[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
             for name in dimensions
         }
         targets = {effect: np.bincount(code, wanted) for effect, code in codes.items()}
-        factors = {name: np.ones(len(cells)) for name in (*codes, "weight")}
-        for _ in range(sweeps):
+        factors = {name: np.ones(len(group)) for name in (*codes, "weight")}
+        for _ in range(max_sweeps):
             move = 0.0
             for effect, code in codes.items():
                 current = np.bincount(code, amounts * factors["weight"])
@@ -83,7 +48,42 @@ def _group_fitter(
                 factors["weight"] *= scale[code]
                 move = np.abs(scale - 1).max(initial=move)
             if move <= tolerance:
-                break
-        return pa.table({name: factors.get(name, cells[name]) for name in cells.column_names})
+                return pa.table({name: factors.get(name, group[name]) for name in group.column_names})
+        raise ArithmeticError(f"The fit of {group.select(by).to_pylist()[0]} did not converge in {max_sweeps} sweeps.")
+
+    start = cells.withColumns({name: F.lit(1.0) for name in (*(f"{name}_effect" for name in dimensions), "weight")})
+    return start.groupBy(*by).applyInArrow(fit_group, start.schema)
+
+
+def _numbered(cells: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Add `<name>_code`, which numbers the values of a column from 0, and say how many there are."""
+    values = cells.select(F.col(name).alias("value")).distinct().limit(MAX_RAKED_VALUES + 1).toArrow()
+    if len(values) > MAX_RAKED_VALUES:
+        raise ValueError(f"{name} has more than {MAX_RAKED_VALUES} values, too many to rake by.")
+    codes = values.append_column(f"{name}_code", pa.array(range(len(values)), pa.int32()))
+    coded = cells.join(F.broadcast(cells.sparkSession.createDataFrame(codes)), F.col(name).eqNullSafe(F.col("value")))
+    return coded.drop("value"), len(values)
+
+
+def rake(cells: DataFrame, dimensions: Sequence[str], base: str, observed: str, sweeps: int) -> DataFrame:
+    """Add the `weight` that so many sweeps give each cell of one table of any size. Null is a dimension value.
+
+    The cells are stored once and never rewritten. A weight is the product of one factor per dimension, and every
+    rescaling is a distributed sum over the cells that updates the factors of one dimension.
+    """
+    coded, factors = materialize(cells, "cells"), {}
+    for name in dimensions:
+        coded, count = _numbered(coded, name)
+        factors[f"{name}_code"] = [1.0] * count
+    coded = materialize(coded, "coded-cells")
+
+    def weight() -> Column:
+        tables = {code: F.from_json(F.lit(json.dumps(values)), "array<double>") for code, values in factors.items()}
+        return math.prod(F.get(table, code) for code, table in tables.items())
 
-    return fit_group
+    for code in list(factors) * sweeps:
+        margins = coded.groupBy(code).agg(F.sum(observed), F.sum(F.col(base) * weight()))
+        for value, wanted, current in margins.collect():
+            if current:
+                factors[code][value] *= float(wanted) / current
+    return coded.withColumn("weight", weight()).drop(*factors)
