@@ -1,13 +1,12 @@
 """Snapshots of payment behaviour: how a contract had paid up to a month, and what it did afterwards.
 
-The behavioural models learn from snapshots old enough for their outcome to be known, and score the
+The behavioural models learn from every snapshot whose outcome is known, and score the
 snapshot of the month in which they are run.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import clamp, or_zero
@@ -18,7 +17,6 @@ from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.policy import WRITE_OFF_STREAK
 
 HORIZON_MONTHS = 6
-TRAINING_MONTHS_AGO = (6, 9, 12)
 
 # A month counts as at most this many instalments paid, so that one large payment cannot hide many misses.
 _LARGEST_SHARE = 2
@@ -37,16 +35,16 @@ FEATURES = (
 )
 
 
-def snapshots(ledger: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRAINING_MONTHS_AGO)) -> DataFrame:
-    """One row per contract and month in which it was billed, for the months so many `months_ago` of `now`.
+def snapshots(ledger: DataFrame, now: date) -> DataFrame:
+    """One row per contract and `snapshot_month` in which it was billed, up to `now` and so many `months_ago`.
 
     The `FEATURES`, `streak`, `months_left` and `balance_cents` use no later payment. The outcomes over the
     following months are `worst_streak_ahead` and the arrays `due_ahead` and `paid_ahead`.
     """
-    summary = _summarise(_months_in_view(ledger, now, months_ago))
+    summary = _summarise(missed_streaks(ledger)).withColumn("months_ago", months_apart("snapshot_month", now))
     owed_cents = or_zero(amount_owed().cast("double") * 100)
     last_day = F.date_add("registration_date", "contract_tenor_days")
-    return summary.withColumns(
+    return summary.where(F.col("months_ago") >= 0).withColumns(
         {
             **{name: (F.col("streak") > below).cast("double") for below, name in enumerate(_STREAK_FLAGS)},
             "progress": clamp(F.coalesce(ratio("paid_cents", owed_cents), F.lit(1.0)), 0, 1),
@@ -57,49 +55,34 @@ def snapshots(ledger: DataFrame, now: date, months_ago: Sequence[int] = (0, *TRA
     )
 
 
-def _months_in_view(ledger: DataFrame, now: date, months_ago: Sequence[int]) -> DataFrame:
-    """Each ledger row once for every snapshot that needs it, with its `offset` in months from that snapshot."""
-    relevant = ledger.where(
-        (months_apart("start_month", now) >= min(months_ago)) & (months_apart("end_month", now) <= max(months_ago))
-    )
-    months = missed_streaks(relevant).withColumns(
-        {
-            "from_now": months_apart(now, "month"),
-            "months_to_end": months_apart("month", "end_month"),
-            "share": clamp(F.coalesce(ratio("paid_cents", "due_cents"), F.lit(1.0)), 0, _LARGEST_SHARE),
-        }
-    )
-    offset = F.col("from_now") + F.col("months_ago")
-    billed_in_snapshot_month = offset.between(-F.col("months_to_end"), F.col("age"))
-    repeated = months.withColumn("months_ago", F.explode(F.lit(list(months_ago))))
-    return repeated.where(billed_in_snapshot_month & (offset <= HORIZON_MONTHS)).withColumn("offset", offset)
-
-
-def _summarise(in_view: DataFrame) -> DataFrame:
-    offset, share, silent = F.col("offset"), F.col("share"), F.col("paid_cents") <= 0
-
-    def mean(value: Column, months: int | None = None) -> Column:
-        in_past = offset.between(1 - months, 0) if months else offset <= 0
-        return F.avg(F.when(in_past, value.cast("double")))
+def _summarise(streaks: DataFrame) -> DataFrame:
+    """Each ledger row with what led up to it and what followed, in one pass over the contract's months."""
+    life = Window.partitionBy("contract_id").orderBy("age")
+    so_far = life.rowsBetween(Window.unboundedPreceding, 0)
+    share = clamp(F.coalesce(ratio("paid_cents", "due_cents"), F.lit(1.0)), 0, _LARGEST_SHARE)
+    silent = (F.col("paid_cents") <= 0).cast("double")
 
     def ahead(amount: str) -> Column:
-        return F.array(*[F.max(F.when(offset == month + 1, F.col(amount))) for month in range(HORIZON_MONTHS)])
-
-    terms = ("registration_date", "daily_payment_amount_usd", "contract_tenor_days")
-    return in_view.groupBy("contract_id", *terms, "months_ago").agg(
-        F.max(F.when(offset == 0, F.col("month"))).alias("snapshot_month"),
-        F.max(F.when(offset == 0, F.col("consec_missed"))).alias("streak"),
-        F.sum(F.when(offset <= 0, F.col("paid_cents"))).alias("paid_cents"),
-        mean(share, 1).alias("last_share"),
-        mean(share, 3).alias("recent_share"),
-        mean(share).alias("mean_share"),
-        mean(F.col("missed_payment")).alias("missed_share"),
-        mean(silent).alias("silent_share"),
-        mean(silent, 1).alias("last_silent"),
-        (1 / F.count_if(offset <= 0)).alias("newness"),
-        or_zero(F.max(F.when(offset > 0, F.col("consec_missed")))).alias("worst_streak_ahead"),
+        return F.array(*[F.lead(amount, month + 1).over(life) for month in range(HORIZON_MONTHS)])
+
+    return streaks.select(
+        "contract_id",
+        "registration_date",
+        "daily_payment_amount_usd",
+        "contract_tenor_days",
+        F.col("month").alias("snapshot_month"),
+        F.col("consec_missed").alias("streak"),
+        share.alias("last_share"),
+        F.avg(share).over(life.rowsBetween(-2, 0)).alias("recent_share"),
+        F.avg(share).over(so_far).alias("mean_share"),
+        F.avg(F.col("missed_payment").cast("double")).over(so_far).alias("missed_share"),
+        F.avg(silent).over(so_far).alias("silent_share"),
+        silent.alias("last_silent"),
+        (1 / (F.col("age") + 1)).alias("newness"),
+        or_zero(F.max("consec_missed").over(life.rowsBetween(1, HORIZON_MONTHS))).alias("worst_streak_ahead"),
         ahead("due_cents").alias("due_ahead"),
         ahead("paid_cents").alias("paid_ahead"),
+        F.sum("paid_cents").over(so_far).alias("paid_cents"),
     )
 
 

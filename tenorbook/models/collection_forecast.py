@@ -39,9 +39,9 @@ def _examples(snapshots: DataFrame) -> DataFrame:
 
 
 def train(snapshots: DataFrame) -> PipelineModel:
-    """Learn the share of an instalment that is paid, from the behaviour snapshots whose outcome is known."""
+    """Learn the share of an instalment that is paid, from every snapshot and coming month that has passed."""
     paid_share = clamp(ratio("paid_cents", "due_cents"), 0, _LARGEST_SHARE)
-    examples = _examples(behaviour.with_known_outcome(snapshots)).withColumn("label", paid_share)
+    examples = _examples(snapshots).where(F.col("months_ahead") <= F.col("months_ago")).withColumn("label", paid_share)
     encoder = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     return fit(examples, encoder, LinearRegression(solver="normal", regParam=1e-4))
 

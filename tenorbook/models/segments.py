@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import clamp
 from tenorbook.functions.rates import ratio
+from tenorbook.models.training import UNTIL_CONVERGED
 from tenorbook.session import side_by_side
-from tenorbook.workspace import materialize
 
 FEATURES = ("paid_share", "missed_share", "silent_share")
 
@@ -34,19 +34,10 @@ def payer_profiles(ledger: DataFrame, min_months: int = 6) -> DataFrame:
 
 
 def train(profiles: DataFrame, segments: int = 5, starts: int = 4) -> PipelineModel:
-    """Cluster the profiles from several starting points and keep the tightest result.
-
-    Profiles are first counted on a grid of hundredths. K-means then iterates over the weighted grid
-    points, of which there are at most 1.5 million however large the book is.
-    """
-    grid = profiles.groupBy(*[F.round(name, 2).alias(name) for name in FEATURES]).count()
+    """Cluster all profiles from several starting points, each until it converges, and keep the tightest result."""
     encoder = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    # A fixed order makes the starting points, and with them the segments, repeatable.
-    points = encoder.transform(materialize(grid.repartition(1).sortWithinPartitions(*FEATURES), "payer-grid"))
-    attempts = [
-        partial(KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=2e-3).fit, points)
-        for seed in range(starts)
-    ]
+    settings = {"k": segments, "predictionCol": "segment", "tol": 1e-3, "maxIter": UNTIL_CONVERGED}
+    attempts = [partial(KMeans(seed=seed, **settings).fit, encoder.transform(profiles)) for seed in range(starts)]
     fitted = side_by_side(profiles.sparkSession, attempts)
     return PipelineModel([encoder, min(fitted, key=lambda model: model.summary.trainingCost)])
 

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.workspace import find_paths
 
-# Each iteration is a pass over the examples. More of them change held-out accuracy in the fourth digit only.
-_ITERATIONS = 15
+# MLlib wants a number of iterations. With the largest one, a fit ends only when it meets its tolerance.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def fit(examples: DataFrame, encoder: Transformer, learner: Estimator) -> PipelineModel:
@@ -29,7 +30,8 @@ def fit(examples: DataFrame, encoder: Transformer, learner: Estimator) -> Pipeli
 
 def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) -> PipelineModel:
     """Fit a logistic regression with a ridge penalty, for use with `with_probability`."""
-    return fit(examples, encoder, LogisticRegression(regParam=penalty, probabilityCol="chances", maxIter=_ITERATIONS))
+    learner = LogisticRegression(regParam=penalty, probabilityCol="chances", tol=1e-6, maxIter=UNTIL_CONVERGED)
+    return fit(examples, encoder, learner)
 
 
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -37,11 +39,19 @@ def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).withColumn("probability", vector_to_array("chances")[1])
 
 
-def load_or_train(spark: SparkSession, folder: str, train: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model stored in `folder`. If there is no complete one yet, train one and store it there."""
-    path = posixpath.join(folder, "model")
+def load_or_train(
+    spark: SparkSession, folder: str, known_by: date, train: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """The latest model in `folder` that has seen no month after that of `known_by`.
+
+    If there is no complete one, train one and store it there under that date.
+    """
     # The fitted coefficients are the last part to be written.
-    if find_paths(spark, posixpath.join(path, "stages", "*", "data", "*.parquet")):
+    written = find_paths(spark, posixpath.join(folder, "model", "through=*", "stages", "*", "data", "*.parquet"))
+    cutoffs = {date.fromisoformat(path.rpartition("through=")[2].partition("/")[0]) for path in written}
+    usable = max((cutoff for cutoff in cutoffs if cutoff <= known_by), default=None)
+    path = posixpath.join(folder, "model", f"through={usable or known_by}")
+    if usable:
         return PipelineModel.load(path)
     model = train()
     model.write().overwrite().save(path)

@@ -1,8 +1,11 @@
 """Learned models, scored on months whose outcome the book already shows, so that they can be judged.
 
-Given the `output_dir` of an earlier run, a query scores with the model stored there and trains nothing.
+Given the `output_dir` of an earlier run, a query scores with the model stored there and trains nothing,
+unless that model has seen months that the run must not know.
 """
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +27,27 @@ def fpd_risk_model(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     tested = fpd_flags(book.accounts).where(F.col("fpd_month") <= options.as_of)
     flags = materialize(tested.select(*book.contracts.columns, "fpd_flag"), "first-payments")
     folder, known_by = options.folder(spark, "fpd-model"), options.month(-FPD_HELD_OUT_MONTHS)
-    model = load_or_train(spark, folder, lambda: first_payment_risk.train(flags, known_by))
+    model = load_or_train(spark, folder, known_by, lambda: first_payment_risk.train(flags, known_by))
     scored = first_payment_risk.score(model, flags.where(F.col("fpd_month") > known_by))
     return scored.select("contract_id", F.col("fpd_flag").alias("defaulted"), "probability")
 
 
-def _snapshots(book: LoanBook) -> DataFrame:
+def _score_behaviour(book: LoanBook, method: ModuleType, label: str) -> DataFrame:
+    """Score the contracts as they stood six months ago, with a model that `method` has trained up to then."""
     scored_month = book.options.month(-behaviour.HORIZON_MONTHS)
-    return materialize(behaviour.snapshots(book.ledger(book.options.as_of), scored_month), "snapshots")
+    snapshots = materialize(behaviour.snapshots(book.ledger(book.options.as_of), scored_month), "snapshots")
+    folder = book.options.folder(book.spark, label)
+    return method.score(load_or_train(book.spark, folder, scored_month, lambda: method.train(snapshots)), snapshots)
 
 
 def write_off_early_warning(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Learn, as of six months ago, which running contracts will soon be more than 120 days overdue."""
-    snapshots = _snapshots(LoanBook(spark, data_dir, options))
-    folder = options.folder(spark, "warning-model")
-    return early_warning.score(load_or_train(spark, folder, lambda: early_warning.train(snapshots)), snapshots)
+    return _score_behaviour(LoanBook(spark, data_dir, options), early_warning, "warning-model")
 
 
 def contract_collection_forecast(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Learn, as of six months ago, what each running contract will pay in each of the next six months."""
-    snapshots = _snapshots(LoanBook(spark, data_dir, options))
-    folder = options.folder(spark, "forecast-model")
-    model = load_or_train(spark, folder, lambda: collection_forecast.train(snapshots))
-    return collection_forecast.score(model, snapshots)
+    return _score_behaviour(LoanBook(spark, data_dir, options), collection_forecast, "forecast-model")
 
 
 def payer_segments(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -58,6 +59,6 @@ def payer_segments(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 
 def expected_credit_loss(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Provision each loan from its stage, default chances by month, exposure and likely recovery."""
+    """Provision each financed contract from its stage, default chances by month, exposure and likely recovery."""
     accounts = LoanBook(spark, data_dir, options).accounts
     return credit_loss.expected_credit_loss(accounts, as_of=options.as_of, annual_rate=options.discount_rate)
