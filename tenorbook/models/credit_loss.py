@@ -1,11 +1,12 @@
 """Provisions for expected credit loss, in the three stages of IFRS 9.
 
-A loan is followed for as long as it has a balance, also after its tenor. It misses a month by paying
-less than the instalment, or than the balance if that is smaller, and defaults at the write-off streak.
+A loan is followed for as long as it has a balance, also after its tenor. Its days past due are those billed
+that its payments do not cover. It misses a month by paying less than the instalment, or than the balance if that is
+smaller, and each month of a run of misses counts as 30 days too. The worse of the two measures sets the stage.
 
-* Stage 1, at most 30 days overdue: the loss from defaults in the next twelve months.
-* Stage 2, more than 30 days overdue: the loss from defaults in the rest of the loan's life.
-* Stage 3, in default: the whole balance, less what is likely to be recovered.
+* Stage 1, at most 30 days: the loss from defaults in the next twelve months.
+* Stage 2, more than 30 days: the loss from defaults in the rest of the loan's life.
+* Stage 3, more than 120 days, which is default: the whole balance, less what is likely to be recovered.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import array_sum, at_least, at_most, clamp, or_zero, total
-from tenorbook.functions.money import MICROS_PER_CENT, micros_to_usd
+from tenorbook.functions.money import MICROS_PER_CENT
 from tenorbook.functions.rates import discount_factor, ratio
-from tenorbook.operators.balances import amount_owed, loans, running_payments
+from tenorbook.operators.balances import amount_owed, month_end_positions
 from tenorbook.operators.delinquency import missed_streaks
+from tenorbook.operators.ledger import financed
 from tenorbook.operators.skew import lookup
 from tenorbook.operators.write_offs import with_write_off_month
 from tenorbook.policy import AS_OF, BY_COMPANY, DAYS_PER_MONTH, DISCOUNT_RATE, WRITE_OFF_STREAK
@@ -37,12 +39,12 @@ _EXPERIENCE = (*_BEGAN, *_MISSED, "months_in_default", "recoverable", "recovered
 
 
 def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: date = AS_OF) -> DataFrame:
-    """Per loan: its `exposure` and streak at `as_of`, and the experience that it adds to its group.
+    """Per loan: its `exposure`, `days_past_due` and streak at `as_of`, and the experience that it adds to its group.
 
     That is how often it began a month at each streak (`began_<n>`) and then missed it (`missed_<n>`), and
     over its `months_in_default`, the opening balances (`recoverable`) and what it paid of them (`recovered`).
     """
-    months = running_payments(loans(accounts, as_of), as_of).where(F.col("month") >= F.col("start_month"))
+    months = month_end_positions(accounts, as_of)
     owed_cents, opening = (amount_owed() * 100).cast("double"), F.col("opening_cents")
     paid_before = (F.col("paid_so_far_micros") - F.col("paid_micros")) / MICROS_PER_CENT
     owing = months.withColumn("opening_cents", F.greatest(F.rint(owed_cents - paid_before), F.lit(0.0)))
@@ -52,10 +54,10 @@ def loan_records(accounts: DataFrame, by: Sequence[str] = BY_COMPANY, as_of: dat
         return (opening > 0) & (F.col("prior_streak") == streak)
 
     in_default = (opening > 0) & (F.col("write_off_month") < F.col("month"))
-    balance = amount_owed() - micros_to_usd(F.max_by("paid_so_far_micros", "age"))
     terms = ("daily_payment_amount_usd", "contract_tenor_days")
     return followed.groupBy("contract_id", *by, *terms).agg(
-        at_least(balance, 0).cast("double").alias("exposure"),
+        F.max_by("balance", "age").cast("double").alias("exposure"),
+        F.max_by("days_past_due", "age").alias("days_past_due"),
         F.max_by("consec_missed", "age").alias("consec_missed"),
         *[F.count_if(began_at(streak)).alias(_BEGAN[streak]) for streak in _STREAKS],
         *[F.count_if(began_at(streak) & F.col("missed_payment")).alias(_MISSED[streak]) for streak in _STREAKS],
@@ -108,19 +110,33 @@ def _default_curve(months: int) -> Column:
 
 
 def _staged(records: DataFrame) -> DataFrame:
-    """Add each loan's `stage`, monthly `instalment` and the `horizon_months` in which a default counts."""
-    streak, exposure = F.col("consec_missed"), F.col("exposure")
+    """Add each loan's `months_behind`, `stage`, monthly `instalment` and the `horizon_months` for a default."""
+    overdue, exposure = F.col("days_past_due"), F.col("exposure")
+    behind = F.greatest("consec_missed", F.when(overdue > DAYS_PER_MONTH, F.ceil(overdue / DAYS_PER_MONTH)))
     instalment = F.col("daily_payment_amount_usd").cast("double") * DAYS_PER_MONTH
     instalments_left = F.ceil(F.least(exposure / instalment, F.col("contract_tenor_days") / DAYS_PER_MONTH))
     # The run of misses that ends in default can begin as late as the last instalment.
     lifetime = (instalments_left + WRITE_OFF_STREAK - 1).cast("int")
-    stage = F.when((exposure == 0) | (streak <= 1), 1).when(streak < WRITE_OFF_STREAK, 2).otherwise(3)
+    stage = F.when((exposure == 0) | (behind <= 1), 1).when(behind < WRITE_OFF_STREAK, 2).otherwise(3)
     horizon = (
         F.when((exposure == 0) | (F.col("stage") == 3), 0)
         .when(F.col("stage") == 1, at_most(lifetime, STAGE_1_MONTHS))
         .otherwise(lifetime)
     )
-    return records.withColumns({"stage": stage, "instalment": instalment}).withColumn("horizon_months", horizon)
+    staged = records.withColumns({"months_behind": behind, "stage": stage, "instalment": instalment})
+    return staged.withColumn("horizon_months", horizon)
+
+
+def _without_balance(contracts: DataFrame, by: Sequence[str], as_of: date) -> DataFrame:
+    """The financed contracts that are no loans at `as_of`, each with the `reason` and nothing to provide for."""
+    reason = (
+        F.when(F.col("registration_date").isNull(), "no_registration_date")
+        .when(F.col("registration_date") > as_of, "not_yet_sold")
+        .when(or_zero("daily_payment_amount_usd") <= 0, "no_daily_amount")
+        .when(or_zero("contract_tenor_days") <= 0, "no_tenor")
+    )
+    explained = financed(contracts).select("contract_id", *by, reason.alias("reason")).dropna(subset="reason")
+    return explained.withColumns({"exposure": F.lit(0.0), "expected_loss": F.lit(0.0)})
 
 
 def _expected_exposure(chances: Column, annual_rate: float) -> Column:
@@ -139,8 +155,8 @@ def expected_credit_loss(
     """Each loan's stage, exposure, chance of default, loss given default and discounted `expected_loss`.
 
     Chances and recoveries are those observed in the loan's `by` group, where null is a group. A loan that
-    defaults is taken to pay its instalments until the final run of misses begins. Contracts without a date
-    or positive terms have no balance to provide for, and no row.
+    defaults is taken to pay its instalments until the final run of misses begins. Every financed contract has a
+    row. One that is not sold yet, or lacks a date or positive terms, has a `reason` instead of a stage.
     """
     records = materialize(_staged(loan_records(accounts, by, as_of)), "loan-records")
     longest = records.agg(F.max("horizon_months")).first()[0] or 1
@@ -153,15 +169,16 @@ def expected_credit_loss(
             _loss_given_default(annual_rate).alias("loss_given_default"),
         )
     )
-    curve_key = F.to_json(F.struct(*by, at_most("consec_missed", WRITE_OFF_STREAK).alias("streak")))
+    curve_key = F.to_json(F.struct(*by, at_most("months_behind", WRITE_OFF_STREAK).alias("streak")))
     priced = lookup(records.withColumn("curve_key", curve_key), curves, "curve_key")
 
     chances, in_default = F.slice("curve", 1, "horizon_months"), F.col("stage") == 3
     at_risk = F.when(in_default, F.col("exposure")).otherwise(_expected_exposure(chances, annual_rate))
-    return priced.select(
+    provisions = priced.select(
         "contract_id",
         *by,
         "stage",
+        "days_past_due",
         "consec_missed",
         "exposure",
         "horizon_months",
@@ -169,3 +186,4 @@ def expected_credit_loss(
         "loss_given_default",
         (at_risk * F.col("loss_given_default")).alias("expected_loss"),
     )
+    return provisions.unionByName(_without_balance(accounts, by, as_of), allowMissingColumns=True)

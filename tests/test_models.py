@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tenorbook.models import collection_forecast, early_warning, first_payment_r
 from tenorbook.plans.catalog import QUERIES
 from tenorbook.plans.sql_fragments import JULY, cents, months
 from tenorbook.session import side_by_side
-from tests.books import contract
+from tests.books import contract, payment
 from tests.comparing import from_book, rows
 
 # What each model's query returns apart from what it has learned.
@@ -89,6 +90,15 @@ def test_a_model_ignores_later_payments_and_scores_again_from_storage(
     pd.testing.assert_frame_equal(run(spark, name, awkward_dir, tmp_path / "stored"), scored)
 
 
+def test_a_stored_model_that_has_seen_later_months_is_not_reused(spark, awkward_dir, tmp_path):
+    def score(**options) -> list[tuple]:
+        return rows(QUERIES["fpd_risk_model"](spark, awkward_dir, Options(**options)))
+
+    score(output_dir=str(tmp_path))
+    earlier = date(2023, 12, 31)
+    np.testing.assert_allclose(score(as_of=earlier, output_dir=str(tmp_path)), score(as_of=earlier), atol=1e-7)
+
+
 def test_a_book_too_young_to_learn_from_gets_an_undecided_model(make_book):
     book = make_book([contract(1, "2025-03-01")])
     assert rows(QUERIES["fpd_risk_model"](book.spark, book.data_dir)) == [(1, True, 0.5)]
@@ -125,7 +135,10 @@ def follow_loan(loan_months: pd.DataFrame) -> dict:
         streak = (streak or 0) + 1 if missed else 0
         has_defaulted |= streak >= 5
         balance -= month.unrounded
-    return {**terms, "streak": streak, "exposure": float(max(balance, 0)), "experience": experience}
+    days_to_come = max(int(terms.tenor) - (date(2025, 8, 1) - terms.registration_date).days, 0)
+    days_past_due = math.ceil(balance / terms.daily) - days_to_come
+    behind = max(streak, math.ceil(days_past_due / 30) if days_past_due > 30 else 0)
+    return {**terms, "streak": behind, "exposure": float(max(balance, 0)), "experience": experience}
 
 
 def provision(loan: dict, rates: np.ndarray) -> tuple[int, float, float]:
@@ -149,7 +162,7 @@ def provision(loan: dict, rates: np.ndarray) -> tuple[int, float, float]:
 def test_provisions_equal_a_loan_by_loan_calculation(spark, awkward_dir):
     loan_months = from_book(
         f"""SELECT contract_id, month, company, daily, tenor, {cents("daily * day(last_day(month))")} AS due,
-            coalesce(amount, 0) AS unrounded, {cents("unrounded")} AS paid,
+            registration_date, coalesce(amount, 0) AS unrounded, {cents("unrounded")} AS paid,
             (SELECT coalesce(sum(early.amount), 0) FROM monthly early
              WHERE early.contract_id = loan.contract_id AND early.month < vintage) AS prepaid
         FROM (SELECT *, {months("vintage", JULY)} AS month FROM loans) loan LEFT JOIN monthly USING (contract_id, month)
@@ -163,7 +176,7 @@ def test_provisions_equal_a_loan_by_loan_calculation(spark, awkward_dir):
         return happened / out_of.clip(1e-9), over_months
 
     book_rates, _ = rates_of(loans)
-    found = run(spark, "expected_credit_loss", awkward_dir)
+    found = run(spark, "expected_credit_loss", awkward_dir).query("reason.isna()")
     assert list(found.contract_id) == [loan["contract_id"] for loan in loans]
     assert set(found.stage) == {1, 2, 3}
     for loan, row in zip(loans, found.itertuples(), strict=True):
@@ -171,3 +184,20 @@ def test_provisions_equal_a_loan_by_loan_calculation(spark, awkward_dir):
         expected = provision(loan, (own_rates * weight + book_rates * 20) / (weight + 20))
         assert (row.stage, row.default_probability, row.expected_loss) == pytest.approx(expected)
         assert row.exposure == pytest.approx(loan["exposure"])
+
+
+def test_one_full_month_does_not_hide_old_arrears_and_every_financed_contract_has_a_row(make_book):
+    loans = [contract(number, sold, tenor=400) for number, sold in enumerate(["2025-06-01", "2025-05-31", "2025-03-02"])]
+    others = [contract(3, None), contract(4, "2025-08-01"), contract(5, daily=None), contract(6, tenor=0)]
+    july_paid = [payment(number, "2025-07-31", 31) for number in range(3)]
+    book = make_book([*loans, *others, contract(7, contract_type="CASH")], july_paid)
+    provisions = QUERIES["expected_credit_loss"](book.spark, book.data_dir)
+    assert rows(provisions, "contract_id", "consec_missed", "days_past_due", "stage", "exposure", "reason") == [
+        (0, 0, 30, 1, 369, None),
+        (1, 0, 31, 2, 369, None),
+        (2, 0, 121, 3, 369, None),
+        (3, None, None, None, 0, "no_registration_date"),
+        (4, None, None, None, 0, "not_yet_sold"),
+        (5, None, None, None, 0, "no_daily_amount"),
+        (6, None, None, None, 0, "no_tenor"),
+    ]
