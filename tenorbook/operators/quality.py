@@ -102,7 +102,7 @@ def spelling_variants(contracts: DataFrame, attributes: Sequence[str] = LABELS)
     Reports match text exactly, so each such variant splits a group, or drops out of the financed book.
     """
     counts = by_attribute(contracts, [], attributes).dropna().groupBy("attribute", "attribute_value").count()
-    tidied = F.trim(F.regexp_replace("attribute_value", " +", " "))
+    tidied = F.trim(F.regexp_replace("attribute_value", r"[\s\x85\p{Z}]+", " "))
     spellings = Window.partitionBy("attribute", F.collate(tidied, "UNICODE_CI"))
     most_common_first = spellings.orderBy(F.desc("count"), "attribute_value")
     compared = counts.select(

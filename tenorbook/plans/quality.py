@@ -68,7 +68,7 @@ def label_spelling_variants(spark: SparkSession, data_dir: str, options: Options
     return quality.spelling_variants(LoanBook(spark, data_dir, options).contracts)
 
 
-LABEL_SPELLING_VARIANTS_SQL = f"""{BOOK}, labels AS (
+LABEL_SPELLING_VARIANTS_SQL = rf"""{BOOK}, labels AS (
     SELECT attribute, attribute_value, count(*) AS contracts
     FROM contracts UNPIVOT (attribute_value FOR attribute IN ({", ".join(quality.LABELS)}))
     GROUP BY ALL
@@ -76,7 +76,8 @@ LABEL_SPELLING_VARIANTS_SQL = f"""{BOOK}, labels AS (
 SELECT *, first(attribute_value) OVER alike AS usual_value, first(contracts) OVER alike AS usual_contracts
 FROM labels
 WINDOW alike AS (
-    PARTITION BY attribute, lower(nfc_normalize(trim(regexp_replace(attribute_value, ' +', ' ', 'g'), ' ')))
+    PARTITION BY attribute,
+        lower(nfc_normalize(trim(regexp_replace(attribute_value, '[\s\v\x85\pZ]+', ' ', 'g'), ' ')))
     ORDER BY contracts DESC, attribute_value)
 QUALIFY attribute_value <> usual_value
 """
