@@ -22,9 +22,9 @@ class LoanBook:
     data_dir: str
     options: Options = DEFAULTS
 
-    def raw(self, layout: Layout) -> DataFrame:
-        """One of the tables, as it was delivered."""
-        return read_table(self.spark, table_path(self.data_dir, layout), layout)
+    def raw(self, layout: Layout, with_source: bool = False) -> DataFrame:
+        """One of the tables, as it was delivered, and if asked for with the `source_file` of each row."""
+        return read_table(self.spark, table_path(self.data_dir, layout), layout, with_source)
 
     def stream(self, layout: Layout) -> DataFrame:
         """One of the tables, as a stream of its files."""

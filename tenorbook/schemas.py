@@ -1,7 +1,7 @@
 """The declared columns of every input."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -45,6 +45,11 @@ class Layout:
         """A layout without optional columns."""
         return cls(name, columns, tuple(columns))
 
+    def unrounded(self) -> "Layout":
+        """The layout with amounts as doubles, for reading them with more than six decimals."""
+        columns = {name: DoubleType() if kind == MONEY else kind for name, kind in self.columns.items()}
+        return replace(self, columns=columns)
+
     @property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
@@ -99,6 +104,7 @@ CONTRACTS = Layout(
         "registration_date": StringType(),
     },
     required=("line_no", *CONTRACT_CSV.required),
+    zero_if_absent=CONTRACT_CSV.zero_if_absent,
 )
 
 PAYMENTS = Layout(

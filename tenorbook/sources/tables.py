@@ -1,13 +1,31 @@
-"""Parquet inputs, read whole or as a stream of arriving files."""
+"""Parquet inputs, read whole or as a stream of arriving files. The files of one input may differ in their columns."""
 
+import functools
+import operator
 import posixpath
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tenorbook.schemas import Layout, require_columns
+from tenorbook.schemas import Layout, MissingColumnsError, require_columns
 
 DEFAULT_FILES_PER_BATCH = 1000
+SOURCE_FILE = "source_file"
+
+# By type, what a required column is made to read as in a file that lacks it. But for the flag, no export holds these.
+_ABSENT = {
+    "string": "'\U0010ffff absent'",
+    "long": "-9223372036854770001L",
+    "integer": "-2147480001",
+    "double": "-1.23456789E308D",
+    "decimal": "-999999999999.987654BD",
+    "date": "DATE '9999-12-13'",
+    "timestamp": "TIMESTAMP '9999-12-13 01:02:03Z'",
+    "boolean": "true",
+}
 
 
 def table_path(data_dir: str, layout: Layout) -> str:
@@ -15,24 +33,82 @@ def table_path(data_dir: str, layout: Layout) -> str:
     return posixpath.join(data_dir, f"{layout.name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def _if_absent(field: StructField, default: str) -> StructField:
+    """The field, with the SQL constant that Spark gives it in the rows of a file that has no such column."""
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+
+
+def _marked(field: StructField) -> StructField:
+    return _if_absent(field, _ABSENT[field.dataType.typeName()])
+
+
+def _has_mark(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_ABSENT[field.dataType.typeName()])
+
+
+def _first_rows(spark: SparkSession, paths: Iterable[str], fields: Iterable[StructField]) -> DataFrame:
+    rows = spark.read.schema(StructType(list(fields))).parquet(*paths)
+    return rows.where(F.col("_metadata.row_index") == 0).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def _require_in_every_file(spark: SparkSession, path: str, layout: Layout) -> None:
+    """Raise `MissingColumnsError`, naming a file, unless each file that has rows has all required columns.
+
+    Executors look for the marks of absent columns; a sound file's statistics rule these out, so little more than its
+    footer is read. A mark that is not stored in the file is null when read without defaults.
+    """
+    required = [layout.schema[name] for name in layout.required]
+    marked = _first_rows(spark, [path], map(_marked, required))
+    marked = marked.where(functools.reduce(operator.or_, map(_has_mark, required)))
+    if marked.select(SOURCE_FILE).count() == 0:
+        return
+    unmarked = _first_rows(spark, [path], required).select(SOURCE_FILE, F.struct(*layout.required).alias("plain"))
+    absent = [F.when(_has_mark(field) & F.col("plain")[field.name].isNull(), field.name) for field in required]
+    faults = marked.join(unmarked, SOURCE_FILE).select(SOURCE_FILE, F.concat_ws(", ", *absent).alias("absent"))
+    if fault := faults.where(F.col("absent") != "").first():
+        raise MissingColumnsError(f"{unquote(fault[SOURCE_FILE])} lacks required columns: {fault.absent}")
+
+
+def read_table(spark: SparkSession, path: str, layout: Layout, with_source: bool = False) -> DataFrame:
     """Read a Parquet file or folder with its declared types.
 
-    A missing required column raises at once. Missing optional columns stay absent, and columns that
-    the layout does not know follow the declared ones unchanged.
+    A required column that any file lacks raises at once. An optional column is absent if no file has it, and else null
+    in the rows of the files without it, or 0 if the layout says so. Columns that the layout does not know follow the
+    declared ones unchanged. `with_source` adds `source_file`: the path, size and time of each row's file.
     """
-    stored = spark.read.parquet(path).schema
-    require_columns(stored.names, layout.required, path)
-    declared = [field for field in layout.schema if field.name in stored.names]
-    extra = [field for field in stored if field.name not in layout.columns]
-    return spark.read.schema(StructType(declared + extra)).parquet(path)
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
+    require_columns(stored.columns, layout.required, path)
+    declared = [field for field in layout.schema if field.name in stored.columns]
+    if len(stored.inputFiles()) > 1:
+        _require_in_every_file(spark, path, layout)
+        declared = [_if_absent(field, "0") if field.name in layout.zero_if_absent else field for field in declared]
+    extra = [field for field in stored.schema if field.name not in layout.columns]
+    table = spark.read.schema(StructType(declared + extra)).parquet(path)
+    if with_source:
+        file = F.col("_metadata")
+        version = F.concat_ws(" ", file.file_path, file.file_size, F.unix_millis(file.file_modification_time))
+        return table.withColumn(SOURCE_FILE, version)
+    return table
 
 
 def stream_table(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Read the Parquet files at `path`, and those that arrive later, as a stream with declared types."""
+    """Read the Parquet files at `path`, and those that arrive later, as a stream with declared types.
+
+    A file that lacks a required column raises at once. If it arrives later, it fails the batch that reads the column.
+    """
+    _require_in_every_file(spark, path, layout)
+    guarded = [field for field in layout.schema if field.name in layout.required]
+    guarded = [field for field in guarded if field.dataType.typeName() != "boolean"]
+    schema = StructType([_marked(field) if field in guarded else field for field in layout.schema])
     # The file source refuses the path of a single file, but accepts a glob that matches only that path.
     parent, name = posixpath.split(path.rstrip("/"))
-    reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+
+    def checked(field: StructField) -> Column:
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks required columns: {field.name}"))
+        return F.when(_has_mark(field), F.raise_error(complaint)).otherwise(F.col(field.name))
+
+    return stream.withColumns({field.name: checked(field) for field in guarded})
