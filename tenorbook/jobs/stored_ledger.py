@@ -1,8 +1,11 @@
 """A stored ledger that takes in new and late payments without being rebuilt."""
 
+import posixpath
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import or_zero
@@ -10,62 +13,92 @@ from tenorbook.functions.money import micros_to_cents
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import financed_ledger, ledger_amounts, paid_in, payment_history, with_history
 from tenorbook.operators.skew import contract_ids
-from tenorbook.sources.arrivals import arrival_cutoffs, from_epoch_micros, received_between, to_epoch_micros
-from tenorbook.sources.store import KeyedTable
+from tenorbook.sources.arrivals import arrival_cutoffs, received_between
+from tenorbook.sources.store import BatchLog, KeyedTable
+from tenorbook.sources.tables import SOURCE_FILE
 
 # Payments are stored unrounded, because only a month's whole sum may be rounded.
 _LEDGER_COLUMNS = ("contract_id", "month", "age", "due_cents", "paid_micros", "consec_missed")
 
+# A delivery's `files` are merged in one batch more than it has `cutoffs`. It `replaces` all earlier ones or adds to them.
+_DELIVERY = "files array<string>, cutoffs array<string>, replaces boolean"
+
 
 class StoredLedger:
-    """The ledger stored at `path`, for a fixed set of contracts.
+    """The ledger stored at `path`, for the contracts of its first refresh.
 
-    Each batch is numbered by the instant up to which it has taken in payments. The ledger thus knows
-    what it already holds, and no payment is added twice however often a refresh is repeated.
+    A refresh first notes which payment files are new and how it will cut them into batches. One that was stopped is
+    finished from that note, so every row of every file is merged exactly once, whenever it was received.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["contract_id", "month"])
+        self._deliveries = BatchLog(spark, posixpath.join(path, "deliveries"))
 
-    def current_to(self) -> datetime | None:
-        """The instant before which all received payments are in the ledger; None before the first load."""
-        batch = self._table.last_batch()
-        return None if batch is None else from_epoch_micros(batch)
-
-    def load(self, contracts: DataFrame, payments: DataFrame, until: datetime) -> None:
-        """Build the ledger from the payments received before `until`, unless it has been built before."""
-        if self.current_to() is None:
-            streaks = missed_streaks(financed_ledger(contracts, received_between(payments, None, until)))
-            as_loaded = (F.col("paid_cents").alias("loaded_cents"), F.col("consec_missed").alias("loaded_streak"))
-            self._table.upsert(streaks.select(*_LEDGER_COLUMNS, *as_loaded), to_epoch_micros(until))
-
-    def refresh(self, payments: DataFrame, until: datetime) -> None:
-        """Take in the payments received before `until` that the ledger does not hold yet.
+    def refresh(self, contracts: DataFrame, payments: DataFrame, load_until: datetime, batches: int) -> None:
+        """Make the ledger equal to a rebuild from `payments`, each of which names its `source_file`.
 
-        Only the contracts that they touch are recomputed, and only rows that change are written. `payments`
-        must be complete up to `until`, as that span of time is never looked at again.
+        The first refresh loads those received before `load_until`. The others, and later those of new files, are merged
+        in up to `batches` batches in order of arrival. If a merged file has changed or gone, all contracts are restated.
         """
-        since = self.current_to()
-        if since and until <= since:
+        merged = set()
+        for delivery in self._noted():
+            self._merge(delivery, contracts, payments)
+            merged = {*delivery.files, *([] if delivery.replaces else merged)}
+        present = {file for (file,) in payments.select(SOURCE_FILE).distinct().collect()}
+        last_batch = self._table.last_batch()
+        if last_batch is None:
+            later = arrival_cutoffs(received_between(payments, load_until, None), batches)[:-1]
+            delivery = self._note(0, present, [load_until, *later])
+        elif merged - present:
+            delivery = self._note(last_batch + 1, present, [], replaces=True)
+        elif new := present - merged:
+            delivery = self._note(last_batch + 1, new, arrival_cutoffs(_from_files(payments, new), batches)[:-1])
+        else:
             return
-        arrived = received_between(payments, since, until)
-        stored = self._table.read(matching=contract_ids(arrived))
+        self._merge(delivery, contracts, payments)
+
+    def read(self) -> DataFrame:
+        """The ledger in dollars. A row is `restated` if its payment or streak differs from the first load's."""
+        ledger = self._table.read().withColumn("paid_cents", micros_to_cents("paid_micros"))
+        restated = (F.col("paid_cents") != F.col("loaded_cents")) | (F.col("consec_missed") != F.col("loaded_streak"))
+        return ledger.select("contract_id", "month", *ledger_amounts(), "consec_missed", restated.alias("restated"))
+
+    def _noted(self) -> list[Row]:
+        return self._deliveries.read().orderBy("batch").collect() if self._deliveries.batches() else []
+
+    def _note(self, batch: int, files: set[str], cutoffs: Sequence[datetime], replaces: bool = False) -> Row:
+        note = {"files": sorted(files), "cutoffs": [cutoff.isoformat() for cutoff in cutoffs], "replaces": replaces}
+        self._deliveries.write(self._deliveries.spark.createDataFrame([note], _DELIVERY).coalesce(1), batch)
+        return Row(batch=batch, **note)
+
+    def _merge(self, delivery: Row, contracts: DataFrame, payments: DataFrame) -> None:
+        """Store those batches of a delivery that the table does not have yet."""
+        spans, done = pairwise([None, *map(datetime.fromisoformat, delivery.cutoffs), None]), self._table.last_batch()
+        for batch, (since, until) in enumerate(spans, start=delivery.batch):
+            if done is None or batch > done:
+                arrived = received_between(_from_files(payments, delivery.files), since, until)
+                rows = self._restated(arrived, delivery.replaces) if batch else _first_load(contracts, arrived)
+                self._table.upsert(rows, batch)
+
+    def _restated(self, arrived: DataFrame, replaces: bool) -> DataFrame:
+        """The stored rows that the payments change. Only the contracts that they touch are recomputed."""
+        stored = self._table.read(matching=None if replaces else contract_ids(arrived))
+        added = or_zero(paid_in("month")) - (F.col("paid_micros") if replaces else 0)
         topped_up = (
             with_history(stored, payment_history(arrived))
-            .withColumns({"added": or_zero(paid_in("month")), "old_streak": F.col("consec_missed")})
+            .withColumns({"added": added, "old_streak": F.col("consec_missed")})
             .withColumn("paid_micros", F.col("paid_micros") + F.col("added"))
         )
         restated = missed_streaks(topped_up.withColumn("paid_cents", micros_to_cents("paid_micros")))
         changed = restated.where((F.col("added") != 0) | (F.col("consec_missed") != F.col("old_streak")))
-        self._table.upsert(changed.select(stored.columns), to_epoch_micros(until))
+        return changed.select(stored.columns)
 
-    def catch_up(self, payments: DataFrame, batches: int) -> None:
-        """Take in all payments that the ledger lacks, in several batches in order of arrival."""
-        for until in arrival_cutoffs(received_between(payments, self.current_to(), None), batches):
-            self.refresh(payments, until)
 
-    def read(self) -> DataFrame:
-        """The ledger in dollars. A row is `restated` if its payment or streak differs from the first load's."""
-        ledger = self._table.read().withColumn("paid_cents", micros_to_cents("paid_micros"))
-        restated = (F.col("paid_cents") != F.col("loaded_cents")) | (F.col("consec_missed") != F.col("loaded_streak"))
-        return ledger.select("contract_id", "month", *ledger_amounts(), "consec_missed", restated.alias("restated"))
+def _from_files(payments: DataFrame, files: Sequence[str] | set[str]) -> DataFrame:
+    return payments.where(F.col(SOURCE_FILE).isin(sorted(files)))
+
+
+def _first_load(contracts: DataFrame, payments: DataFrame) -> DataFrame:
+    as_loaded = (F.col("paid_cents").alias("loaded_cents"), F.col("consec_missed").alias("loaded_streak"))
+    return missed_streaks(financed_ledger(contracts, payments)).select(*_LEDGER_COLUMNS, *as_loaded)

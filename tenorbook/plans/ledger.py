@@ -9,8 +9,10 @@ from tenorbook.functions.money import as_doubles
 from tenorbook.jobs import reports
 from tenorbook.jobs.stored_ledger import StoredLedger
 from tenorbook.operators import ledger
+from tenorbook.operators.cleaning import clean_payments
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, cents, utc
+from tenorbook.schemas import PAYMENTS
 
 REFRESH_BATCHES = 3
 
@@ -101,8 +103,8 @@ def ledger_incremental_refresh(spark: SparkSession, data_dir: str, options: Opti
     """Store the ledger as it was known two months ago, then merge the later payments into it batch by batch."""
     book = LoanBook(spark, data_dir, options)
     stored = StoredLedger(spark, options.folder(spark, "ledger"))
-    stored.load(book.contracts, book.payments, until=datetime.combine(options.month(-1), time(), UTC))
-    stored.catch_up(book.payments, REFRESH_BATCHES)
+    payments = clean_payments(book.raw(PAYMENTS, with_source=True), options.date_formats)
+    stored.refresh(book.contracts, payments, datetime.combine(options.month(-1), time(), UTC), REFRESH_BATCHES)
     return stored.read()
 
 

@@ -11,16 +11,6 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def to_epoch_micros(instant: datetime) -> int:
-    """An instant with a time zone as microseconds since 1970."""
-    return (instant - _EPOCH) // _MICROSECOND
-
-
-def from_epoch_micros(micros: int) -> datetime:
-    """The inverse of `to_epoch_micros`."""
-    return _EPOCH + micros * _MICROSECOND
-
-
 def received_between(feed: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
     """The rows received from `since` up to but not including `until`; None leaves that end open."""
     if since:
@@ -32,7 +22,7 @@ def arrival_span(feed: DataFrame) -> tuple[datetime, datetime]:
     """The narrowest `since` and `until` that hold all of the feed; they are equal if it is empty."""
     micros = F.unix_micros("received_at")
     since, until = feed.agg(or_zero(F.min(micros)), or_zero(F.max(micros) + 1)).first()
-    return from_epoch_micros(since), from_epoch_micros(until)
+    return _EPOCH + since * _MICROSECOND, _EPOCH + until * _MICROSECOND
 
 
 def arrival_cutoffs(feed: DataFrame, batches: int) -> list[datetime]:

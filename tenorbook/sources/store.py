@@ -5,27 +5,32 @@ batch that is already complete does nothing, and a half-written one is ignored u
 again. One job at a time may write to a table.
 """
 
+import functools
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorbook.workspace import find_paths
 
 SNAPSHOT_EVERY = 16
+MIN_BUCKETS = 16
 
 _COMPLETE = "_SUCCESS"
+_BUCKET = "bucket"
 
 
 class BatchLog:
-    """An append-only table, `path/batch=<number>`."""
+    """An append-only table, `path/batch=<number>`. Rows with a `bucket` column get a folder for each bucket."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._buckets: dict[int, list[int]] = {}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -33,12 +38,19 @@ class BatchLog:
         numbers = sorted(int(posixpath.dirname(marker).rpartition("=")[2]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def buckets(self, batch: int) -> list[int]:
+        """The buckets in which a complete batch has rows."""
+        if batch not in self._buckets:
+            folders = find_paths(self.spark, posixpath.join(self._folder(batch), f"{_BUCKET}=*"))
+            self._buckets[batch] = [int(folder.rpartition("=")[2]) for folder in folders]
+        return self._buckets[batch]
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already."""
         if not find_paths(self.spark, posixpath.join(self._folder(batch), _COMPLETE)):
             # Some clusters turn the completion marker off, but it is what makes a batch count here.
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(batch), mode="overwrite")
+            writer.parquet(self._folder(batch), "overwrite", _BUCKET if _BUCKET in rows.columns else None)
         self._schema = self._schema or rows.schema
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -47,8 +59,16 @@ class BatchLog:
         if not folders:
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet.")
         self._schema = self._schema or self.spark.read.parquet(folders[0]).schema
-        schema = StructType(list(self._schema.fields)).add("batch", "long")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self._read(folders, self._schema)
+
+    def read_buckets(self, parts: Sequence[tuple[int, int]], schema: StructType) -> DataFrame:
+        """The rows of the given pairs of batch and bucket, each with its `batch` number."""
+        folders = [posixpath.join(self._folder(batch), f"{_BUCKET}={bucket}") for batch, bucket in parts]
+        return self._read(folders, schema).drop(_BUCKET)
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema.fields)).add("batch", "long"))
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
         return posixpath.join(self.path, f"batch={batch}")
@@ -57,51 +77,97 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, updated by batches of changed rows.
 
-    An upsert writes only the rows that it is given; a reader takes each key's row from the highest
-    batch. So that readers need not go through the whole history, the table is written out in full every
-    `snapshot_every` batches. Folders older than the last but one snapshot are never read again.
+    An upsert writes only the rows that it is given; a reader takes each key's row from the highest batch. Rows lie in
+    buckets by the first key column, in key order, and a reader opens only the buckets of the keys that it asks for.
+    A bucket that has changed `snapshot_every` times is written out in full, and its older files are not read again.
+
+    The first upsert fixes the number of `buckets`: by default one per shuffle partition, and at least `MIN_BUCKETS`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        buckets: int | None = None,
+    ):
         self.key = list(key)
         self._snapshot_every = snapshot_every
+        self._buckets_if_new = buckets or max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._layout = BatchLog(spark, posixpath.join(path, "layout"))
         self._changes = BatchLog(spark, posixpath.join(path, "changes"))
         self._snapshots = BatchLog(spark, posixpath.join(path, "snapshots"))
 
-    def last_batch(self) -> int | None:
-        """The number of the latest upsert, or None if there has been none."""
-        return max(self._changes.batches(), default=None)
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the latest upsert, or of the latest before a batch; None if there has been none."""
+        return max(self._changes.batches(before), default=None)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add or replace rows, at most one per key, and return them as stored.
 
         Batch numbers must grow. A repeated one changes nothing and returns what it stored the first time.
         """
-        self._changes.write(rows, batch)
-        _, later_changes = self._parts(before=batch + 1)
-        if len(later_changes) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch + 1), batch)
-        return self._changes.read([batch]).drop("batch")
+        if not self._layout.batches():
+            # An empty batch records the columns, and its number is that of the buckets.
+            self._layout.write(rows.limit(0), self._buckets_if_new)
+        self._changes.write(self._in_buckets(rows), batch)
+        if len(self._changes.batches()) >= self._snapshot_every:
+            _, changes = self._parts(batch + 1, set(self._changes.buckets(batch)))
+            if crowded := {bucket for bucket, batches in changes.items() if len(batches) >= self._snapshot_every}:
+                self._snapshots.write(self._in_buckets(self._latest(self._versions(batch + 1, crowded))), batch)
+        return self._read_parts([], [(batch, bucket) for bucket in self._changes.buckets(batch)]).drop("batch")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch.
 
-        `matching` has some of the key columns. It narrows the table before rows are compared, and the
-        result is partitioned by its columns.
+        `matching` has the first key column. It narrows the table before rows are compared, and the result is
+        partitioned by that column.
         """
-        snapshot, later_changes = self._parts(before)
-        rows = self._snapshots.read(snapshot) if snapshot else self._changes.read(later_changes)
-        if snapshot and later_changes:
-            rows = rows.unionByName(self._changes.read(later_changes))
-        columns = rows.drop("batch").columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").repartition(*matching.columns)
-        if len(snapshot) + len(later_changes) > 1:
-            latest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*latest)
-        return rows.select(columns)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
+        if matching is None:
+            rows = self._versions(before)
+        else:
+            first = self.key[0]
+            buckets, lowest, highest = matching.agg(F.collect_set(self._bucket), F.min(first), F.max(first)).first()
+            in_range = self._versions(before, set(buckets)).where(F.col(first).between(F.lit(lowest), F.lit(highest)))
+            rows = in_range.join(matching, first, "left_semi").repartition(first)
+        return self._latest(rows) if len(self._changes.batches(before)) > 1 else rows.select(self._empty.columns)
+
+    @functools.cached_property
+    def _empty(self) -> DataFrame:
+        return self._layout.read().drop("batch").limit(0)
+
+    @functools.cached_property
+    def _bucket(self) -> Column:
+        key_type = self._empty.schema[self.key[0]].dataType
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast(key_type)), F.lit(self._layout.batches()[0]))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket).repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+
+    def _parts(self, before: int | None, only: Collection[int] | None) -> tuple[dict[int, int], dict[int, list[int]]]:
+        """By bucket: the batch of its latest snapshot, if there is one, and the batches that changed it since."""
+        snapshots, changes = {}, defaultdict(list)
+        for batch in self._snapshots.batches(before):
+            snapshots |= {bucket: batch for bucket in self._snapshots.buckets(batch) if only is None or bucket in only}
+        for batch in self._changes.batches(before):
+            for bucket in self._changes.buckets(batch):
+                if (only is None or bucket in only) and batch > snapshots.get(bucket, -1):
+                    changes[bucket].append(batch)
+        return snapshots, changes
+
+    def _versions(self, before: int | None, only: Collection[int] | None = None) -> DataFrame:
+        snapshots, changes = self._parts(before, only)
+        return self._read_parts(
+            [(batch, bucket) for bucket, batch in snapshots.items()],
+            [(batch, bucket) for bucket, batches in changes.items() for batch in batches],
+        )
+
+    def _read_parts(self, snapshots: list[tuple[int, int]], changes: list[tuple[int, int]]) -> DataFrame:
+        wanted = ((self._snapshots, snapshots), (self._changes, changes))
+        found = [log.read_buckets(parts, self._empty.schema) for log, parts in wanted if parts]
+        return functools.reduce(DataFrame.unionByName, found or [self._empty.withColumn("batch", F.lit(0))])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "batch").alias(name) for name in self._empty.columns if name not in self.key]
+        return versions.groupBy(*self.key).agg(F.max("batch"), *latest).select(self._empty.columns)

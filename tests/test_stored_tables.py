@@ -1,15 +1,18 @@
 """Tables that are merged batch by batch, and what happens when a job is stopped and run again."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
+from tenorbook import Options
 from tenorbook.jobs.contract_master import ContractMaster
-from tenorbook.jobs.stored_ledger import StoredLedger
+from tenorbook.plans.catalog import QUERIES
+from tenorbook.schemas import CONTRACTS, PAYMENTS
 from tenorbook.sources.store import KeyedTable
 from tenorbook.workspace import materialize, shared_folder
-from tests.books import contract, instant, payment, update
+from tests.books import contract, payment, update, write_table
 from tests.comparing import rows
 
 
@@ -27,15 +30,29 @@ def test_the_latest_batch_wins_across_snapshots(spark, pairs, tmp_path):
     assert rows(reopened.read()) == [(None, "v4"), (0, "v3"), (1, "v4"), (2, "v2")]
     assert rows(reopened.read(before=2)) == [(None, "v1"), (0, "v0"), (1, "v1")]
     assert rows(reopened.read(matching=pairs((2, "")).select("key"))) == [(2, "v2")]
-    assert {path.split("/")[-2] for path in reopened.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert max(Counter(path.split("/")[-2] for path in reopened.read().inputFiles()).values()) == 2
+
+
+def test_one_key_reads_and_compacts_only_its_own_bucket(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3, buckets=20)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "'old' AS value"), 0)
+    for batch in (1, 2):
+        table.upsert(pairs((7, f"v{batch}")), batch)
+
+    reopened = KeyedTable(spark, str(tmp_path), ["key"])
+    found = reopened.read(matching=pairs((7, "")).select("key"))
+    assert rows(found) == [(7, "v2")]
+    assert spark.read.parquet(*found.inputFiles()).count() < 1200
+    assert len(list(tmp_path.glob("snapshots/*/bucket=*"))) == 1
+    assert reopened.read().count() == 20_000
 
 
 def test_a_repeated_batch_is_ignored_and_a_half_written_one_is_replaced(spark, pairs, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs((1, "first")), 0)
     table.upsert(pairs((1, "again")), 0)
-    unfinished = tmp_path / "changes" / "batch=1"
-    unfinished.mkdir()
+    unfinished = tmp_path / "changes" / "batch=1" / "bucket=0"
+    unfinished.mkdir(parents=True)
     pq.write_table(pairs((9, "half")).toArrow(), unfinished / "part-0.parquet")
     assert rows(table.read()) == [(1, "first")]
 
@@ -66,24 +83,48 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, make_book, tm
     ]
 
 
-def test_a_refresh_restates_streaks_once_and_writes_only_what_changed(spark, make_book, tmp_path):
-    book = make_book(
-        [contract(1, tenor=60), contract(2, tenor=0)],
-        [
-            payment(1, "2025-01-31", 30.992, received="2025-01-31T00:00"),
-            payment(1, "2025-01-31", 0.004, received="2025-02-01T00:00"),
-        ],
-    )
-    for _ in range(2):
-        ledger = StoredLedger(spark, str(tmp_path))
-        ledger.load(book.contracts, book.payments, until=instant("2025-02-01T00:00"))
-        ledger.refresh(book.payments, until=instant("2025-03-01T00:00"))
-        ledger.catch_up(book.payments, batches=2)
-
-    stored = rows(ledger.read(), "contract_id", "month", "total_paid", "consec_missed", "restated")
-    assert [row[2:] for row in stored] == [(31, 0, True), (0, 1, True), (0, 2, True), (0, 1, False)]
-    _, refreshed = sorted((tmp_path / "changes").iterdir())
-    assert set(pq.read_table(refreshed)["contract_id"].to_pylist()) == {1}
+class TestStoredLedger:
+    @pytest.fixture(autouse=True)
+    def book(self, spark, tmp_path):
+        self.spark, self.data, self.output = spark, tmp_path / "book", tmp_path / "ledger"
+        contracts = [contract(1, tenor=60, line_no=1), contract(2, tenor=0, line_no=2)]
+        write_table(self.data / "loan_contracts.parquet", CONTRACTS, contracts)
+        first = [payment(1, "2025-01-31", 30.992, "2025-05-31T23:59"), payment(1, "2025-01-31", 0.004, "2025-06-01")]
+        self.deliver("first", *first)
+
+    def deliver(self, name: str, *payments: dict) -> None:
+        write_table(self.data / "loan_payments.parquet" / f"{name}.parquet", PAYMENTS, payments)
+
+    def refresh(self):
+        return QUERIES["ledger_incremental_refresh"](self.spark, str(self.data), Options(output_dir=str(self.output)))
+
+    def assert_refresh_equals_rebuild(self) -> None:
+        columns = ("contract_id", "month", "total_paid")
+        assert rows(self.refresh(), *columns) == rows(QUERIES["financed_ledger"](self.spark, str(self.data)), *columns)
+
+    def test_streaks_are_restated_once_and_only_what_changed_is_written(self):
+        self.refresh()
+        stored = rows(self.refresh(), "contract_id", "month", "total_paid", "consec_missed", "restated")
+        assert [row[2:] for row in stored] == [(31, 0, True), (0, 1, True), (0, 2, True), (0, 1, False)]
+        _, refreshed = sorted((self.output / "changes").iterdir())
+        assert set(pq.read_table(refreshed)["contract_id"].to_pylist()) == {1}
+
+    def test_a_later_file_with_older_and_equal_times_is_merged_once_despite_a_stop(self, monkeypatch):
+        self.refresh()
+        times = ("2025-01-01", "2025-06-01", "2025-07-01")
+        self.deliver("second", *(payment(1, "2025-02-28", 2**number, time) for number, time in enumerate(times)))
+        upsert = KeyedTable.upsert
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(KeyedTable, "upsert", lambda *args: (upsert(*args), 1 / 0))
+            self.refresh()
+        self.deliver("third", payment(2, "2025-01-31", 5, "2024-12-01"))
+        self.assert_refresh_equals_rebuild()
+
+    def test_a_file_that_is_delivered_anew_replaces_its_earlier_contents(self):
+        self.refresh()
+        self.deliver("first", payment(2, "2025-01-31", 5, "2025-01-01"))
+        self.assert_refresh_equals_rebuild()
+        self.assert_refresh_equals_rebuild()
 
 
 def test_working_data_goes_to_the_checkpoint_folder(spark, pairs):
