@@ -4,11 +4,13 @@ Each job stores one account per contract: its terms and its payment history. A b
 that it touches, and the batch operators are then run on just those.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
@@ -43,7 +45,48 @@ def _top_up(accounts: DataFrame, payments: DataFrame, how: str = "left") -> Data
     return both.withColumn(HISTORY, F.coalesce(summed, HISTORY, _EARLIER_HISTORY))
 
 
-class LiveCollectionRate(StreamJob):
+class _AccountJob(StreamJob):
+    """A job whose report follows from the stored accounts and from settings such as the reporting date.
+
+    The report's folder is named for those settings. So a job that resumes with other settings finds a report that
+    lags behind the accounts, or none, and restates it from all accounts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, report: str, key: Sequence[str], buckets: int | None = None):
+        super().__init__(spark, folder)
+        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
+        self._report = KeyedTable(spark, self.path(report), key, buckets=buckets)
+
+    @abstractmethod
+    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The accounts that a batch touches, as they are after it."""
+
+    @abstractmethod
+    def _report_on(self, accounts: DataFrame) -> DataFrame:
+        """The report of these accounts."""
+
+    def _report_changes(self, touched: DataFrame, batch: int) -> DataFrame:
+        """The rows to store in a report that was current before the batch."""
+        return self._report_on(touched)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        touched = self._accounts.upsert(self._touched_accounts(rows, batch), batch)
+        if self._report.last_batch(before=batch) == batch - 1:
+            self._report.upsert(self._report_changes(touched, batch), batch)
+        else:
+            self._report.upsert(self._report_on(self._accounts.read(before=batch + 1)), batch)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Without new files there would be no batch in which to restate.
+        if (latest := self._accounts.last_batch()) != self._report.last_batch():
+            self._report.upsert(self._report_on(self._accounts.read()), latest)
+        return super().start(stream, every)
+
+    def read(self) -> DataFrame:
+        return self._report.read()
+
+
+class LiveCollectionRate(_AccountJob):
     """The monthly collection rate of the contracts that the job first ran with, unpaid months included."""
 
     def __init__(
@@ -54,17 +97,20 @@ class LiveCollectionRate(StreamJob):
         by: Sequence[str] = BY_COMPANY,
         through: date = COLLECTIONS_THROUGH,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"collection_rate/by={'-'.join(by)}/through={through}", [*by, "month"], 1)
         self._contracts, self._by, self._through = _billing_terms(contracts, by), by, through
-        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
-        self._report = KeyedTable(spark, self.path("collection_rate"), [*by, "month"])
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
         touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
-        amounts = account_ledger(self._accounts.upsert(_top_up(touched, rows), batch), self._through)
-        if batch != FIRST_BATCH:
-            amounts = self._reported_before(batch).unionByName(self._gains(amounts), allowMissingColumns=True)
-        self._report.upsert(collection_rate(amounts, self._by, self._through), batch)
+        return _top_up(touched, rows)
+
+    def _report_on(self, accounts: DataFrame) -> DataFrame:
+        return collection_rate(account_ledger(accounts, self._through), self._by, self._through)
+
+    def _report_changes(self, touched: DataFrame, batch: int) -> DataFrame:
+        gains = self._gains(account_ledger(touched, self._through))
+        amounts = self._reported_before(batch).unionByName(gains, allowMissingColumns=True)
+        return collection_rate(amounts, self._by, self._through)
 
     def _gains(self, ledger: DataFrame) -> DataFrame:
         """What the batch adds. A month's total is rounded as a whole, so this is the change in that total."""
@@ -78,33 +124,26 @@ class LiveCollectionRate(StreamJob):
             (F.col("total_paid") * 100).cast("long").alias("paid_cents"),
         )
 
-    def read(self) -> DataFrame:
-        return self._report.read()
 
-
-class LiveDelinquency(StreamJob):
+class LiveDelinquency(_AccountJob):
     """The run of misses at `as_of` of each contract that the job first ran with.
 
     A late payment can mend an earlier month, and a refund can break one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, as_of: date = AS_OF):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"delinquency/as_of={as_of}", ["contract_id"])
         self._contracts, self._as_of = _billing_terms(contracts), as_of
-        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
-        self._standings = KeyedTable(spark, self.path("delinquency"), ["contract_id"])
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
         touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
-        accounts = self._accounts.upsert(_top_up(touched, rows), batch)
-        ledger = account_ledger(accounts.repartition("contract_id"), self._as_of)
-        self._standings.upsert(current_standing(missed_streaks(ledger)), batch)
+        return _top_up(touched, rows)
 
-    def read(self) -> DataFrame:
-        return self._standings.read()
+    def _report_on(self, accounts: DataFrame) -> DataFrame:
+        return current_standing(missed_streaks(account_ledger(accounts.repartition("contract_id"), self._as_of)))
 
 
-class FirstPaymentWatch(StreamJob):
+class FirstPaymentWatch(_AccountJob):
     """The contracts in first-payment default by `as_of`, from the `events` of two streams.
 
     A payment may come before its contract, a contract row with a lower `line_no` replaces the one that
@@ -112,10 +151,8 @@ class FirstPaymentWatch(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF, fpd_cutoff_day: int = FPD_CUTOFF_DAY):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"defaults/as_of={as_of}/cutoff_day={fpd_cutoff_day}", ["contract_id"])
         self._as_of, self._fpd_cutoff_day = as_of, fpd_cutoff_day
-        self._accounts = KeyedTable(spark, self.path("accounts"), ["contract_id"])
-        self._entries = KeyedTable(spark, self.path("defaults"), ["contract_id"])
 
     @staticmethod
     def events(raw_contracts: DataFrame, payments: DataFrame) -> DataFrame:
@@ -124,21 +161,18 @@ class FirstPaymentWatch(StreamJob):
         amounts = payments.select("contract_id", "pay_month", "total_paid")
         return terms.unionByName(amounts, allowMissingColumns=True).where(F.col("contract_id").isNotNull())
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
         touched = None if batch == FIRST_BATCH else contract_ids(rows)
         is_contract = F.col("line_no").isNotNull()
-        signed = self._sign(rows.where(is_contract), touched, batch)
-        accounts = self._accounts.upsert(_top_up(signed, rows.where(~is_contract), "full"), batch)
+        return _top_up(self._sign(rows.where(is_contract), touched, batch), rows.where(~is_contract), "full")
 
+    def _report_on(self, accounts: DataFrame) -> DataFrame:
+        """A row for every account. One that is not in default has no shortfall, which takes it off the list."""
         flags = fpd_flags(contract_calendar(accounts, self._fpd_cutoff_day))
         shortfall = (F.col("expected_payment") - F.col("fpd_total_paid")).alias("shortfall")
         in_default = flags.where(F.col("fpd_flag") & (F.col("fpd_month") <= self._as_of))
         entries = in_default.select("contract_id", "company", "fpd_month", shortfall)
-        if touched is not None:
-            # A listed contract that is no longer in default is taken off by storing it without a shortfall.
-            listed = _listed(self._entries.read(batch, touched)).select("contract_id")
-            entries = entries.join(listed, "contract_id", "full")
-        self._entries.upsert(entries, batch)
+        return accounts.select("contract_id").join(entries, "contract_id", "left")
 
     def _sign(self, contract_rows: DataFrame, touched: DataFrame | None, batch: int) -> DataFrame:
         """The touched accounts, each with the terms of its first contract row so far, if any."""
@@ -151,8 +185,4 @@ class FirstPaymentWatch(StreamJob):
         return with_history(terms, stored.select("contract_id", HISTORY), "full")
 
     def read(self) -> DataFrame:
-        return _listed(self._entries.read())
-
-
-def _listed(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("shortfall").isNotNull())
+        return super().read().where(F.col("shortfall").isNotNull())

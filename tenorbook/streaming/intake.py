@@ -8,7 +8,8 @@ from tenorbook.functions.dates import month_start, parse_date, utc_date
 from tenorbook.operators.skew import lookup
 from tenorbook.sources.arrivals import arrival_span, received_between
 from tenorbook.sources.store import BatchLog
-from tenorbook.streaming.job import FIRST_BATCH, StreamJob, contracts_for
+from tenorbook.streaming.job import FIRST_BATCH, Owners, StreamJob
+from tenorbook.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -23,12 +24,12 @@ class PaymentIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame):
         super().__init__(spark, folder)
-        self._known_ids = contracts.select("contract_id")
+        self._owners = Owners(contracts)
         self.accepted = BatchLog(spark, self.path("accepted"))
         self.quarantine = BatchLog(spark, self.path("quarantine"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = contracts_for(self._known_ids, rows, batch)
+        known = self._owners.of(rows, batch)
         unknown = rows.select("contract_id").distinct().join(known, "contract_id", "left_anti")
         status = (
             F.when(F.col("contract_id").isNull(), "null_id")
@@ -42,6 +43,7 @@ class PaymentIntake(StreamJob):
         if batch != FIRST_BATCH:
             seen = received_between(self._stored(self.accepted.batches(before=batch)), *arrival_span(rows))
             fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
+        fresh = materialize(fresh, "fresh-payments")
         self.accepted.write(fresh.where(F.col("status") == ACCEPTED), batch)
         self.quarantine.write(fresh.where(F.col("status") != ACCEPTED), batch)
 

@@ -2,19 +2,34 @@
 
 import posixpath
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.operators.skew import contract_ids, only
-from tenorbook.workspace import find_paths
+from tenorbook.operators.skew import contract_ids
+from tenorbook.sources.store import KeyedTable
+from tenorbook.workspace import find_paths, new_folder
 
 FIRST_BATCH = 0
 
 
-def contracts_for(contracts: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
-    """The contracts that a batch names. The first batch is mostly a backlog, and is simply given all of them."""
-    return contracts if batch == FIRST_BATCH else only(contracts, contract_ids(rows))
+class Owners:
+    """The `company` of each `contract_id`, stored once per run so that a batch need not go through the export."""
+
+    def __init__(self, contracts: DataFrame):
+        self._owners = contracts.select("contract_id", "company")
+
+    def of(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Those of the contracts that a batch names. The first batch is mostly a backlog, and is given all of them."""
+        return self._owners if batch == FIRST_BATCH else self._stored.read(matching=contract_ids(rows))
+
+    @cached_property
+    def _stored(self) -> KeyedTable:
+        spark = self._owners.sparkSession
+        table = KeyedTable(spark, new_folder(spark, "owners"), ["contract_id"])
+        table.upsert(self._owners, FIRST_BATCH)
+        return table
 
 
 class StreamJob(ABC):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_start, utc_date
 from tenorbook.operators.ledger import monthly_actuals, monthly_totals
-from tenorbook.operators.skew import contract_ids, only
+from tenorbook.operators.skew import contract_ids
 from tenorbook.sources.store import KeyedTable
-from tenorbook.streaming.job import FIRST_BATCH, StreamJob, contracts_for
+from tenorbook.streaming.job import FIRST_BATCH, Owners, StreamJob
 
 
 def _added_to(stored: DataFrame, arrived: DataFrame, key: Sequence[str], measures: Sequence[Column]) -> DataFrame:
@@ -27,17 +27,15 @@ class LiveMonthlyActuals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame):
         super().__init__(spark, folder)
-        self._owners = contracts.select("contract_id", "company")
+        self._owners = Owners(contracts)
         self._actuals = KeyedTable(spark, self.path("monthly_actuals"), ["contract_id", "month"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        totals, owners = monthly_totals(rows, F.max("received_at").alias("last_received_at")), self._owners
+        totals = monthly_totals(rows, F.max("received_at").alias("last_received_at"))
         if batch != FIRST_BATCH:
-            touched = contract_ids(rows)
             measures = [*_sums("payment_rows", "paid_micros"), F.max("last_received_at").alias("last_received_at")]
-            totals = _added_to(self._actuals.read(batch, touched), totals, self._actuals.key, measures)
-            owners = only(owners, touched)
-        self._actuals.upsert(monthly_actuals(totals, owners), batch)
+            totals = _added_to(self._actuals.read(batch, contract_ids(rows)), totals, self._actuals.key, measures)
+        self._actuals.upsert(monthly_actuals(totals, self._owners.of(rows, batch)), batch)
 
     def read(self) -> DataFrame:
         return self._actuals.read().drop("paid_micros")
@@ -52,9 +50,9 @@ class ReceiptWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, days: int = 7):
         super().__init__(spark, folder)
-        self._owners = contracts.select("contract_id", "company")
+        self._owners = Owners(contracts)
         self._days = days
-        self._windows = KeyedTable(spark, self.path("windows"), ["window_start", "company"])
+        self._windows = KeyedTable(spark, self.path("windows"), ["window_start", "company"], buckets=1)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         day = utc_date("received_at")
@@ -64,7 +62,7 @@ class ReceiptWindows(StreamJob):
             F.count_if(F.col("pay_month") < month_start(day)).alias("late_rows"),
         )
         sums = _sums("payment_rows", "amount", "late_rows")
-        owners = contracts_for(self._owners, rows, batch)
+        owners = self._owners.of(rows, batch)
         # Only the daily totals of each company are repeated for the windows that overlap them.
         daily = receipts.join(owners, "contract_id", "left").groupBy("company", "day").agg(*sums)
         starts = F.explode(F.sequence(F.date_sub("day", self._days - 1), "day"))

@@ -2,6 +2,7 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -95,3 +96,18 @@ def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_p
     (tmp_path / "accounts").mkdir()
     with pytest.raises(RuntimeError, match="no checkpoint"):
         QUERIES["stream_delinquency_state"](spark, awkward_dir, Options(output_dir=str(tmp_path)))
+
+
+@pytest.mark.parametrize("name", ["stream_collection_rate", "stream_delinquency_state", "stream_fpd_watch"])
+def test_a_job_resumed_at_another_reporting_date_equals_a_fresh_one(spark, awkward_dir, tmp_path, name):
+    data = tmp_path / "feed"
+    data.mkdir()
+    shutil.copy(Path(awkward_dir) / "loan_contracts.parquet", data)
+    # A month later without new files, across the year end with some, and back to a date whose report has gone stale.
+    dates = [date(2024, 11, 30), date(2024, 12, 31), date(2025, 1, 31), date(2024, 12, 31)]
+    for step, as_of in enumerate(dates):
+        if step % 2 == 0:
+            deliver(Path(awkward_dir) / "loan_payments.parquet", data, step)
+        resumed = QUERIES[name](spark, str(data), Options(as_of=as_of, output_dir=str(tmp_path / "job")))
+        if step:
+            assert_same_table(resumed, QUERIES[name](spark, str(data), Options(as_of=as_of)))
