@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.jobs import reports
-from tenorbook.operators import cash, valuation
+from tenorbook.operators import cash, income, valuation
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, JULY, cents, months, ratio
 from tenorbook.schemas import SCENARIOS
@@ -181,3 +181,8 @@ FROM replayed
 WHERE start_month >= DATE '2023-01-01' AND registration_date < start_month
 GROUP BY company, start_month, month
 """
+
+
+def finance_income_schedule(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Each loan's effective interest rate, and the income earned and the amount carried in every month of its life."""
+    return income.income_schedule(LoanBook(spark, data_dir, options).contracts)

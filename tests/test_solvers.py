@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from tenorbook.operators.benchmarks import MIX_ATTRIBUTES
-from tenorbook.operators.fitting import fit_margins
+from tenorbook.operators.fitting import fit_effects
 from tenorbook.plans.catalog import QUERIES
 from tenorbook.plans.sql_fragments import JULY
 from tests.books import contract, payment
@@ -83,13 +84,44 @@ def test_raking_equals_reweighting_every_contract_in_turn(spark, awkward_dir):
     assert {row[:4]: row[4:] for row in QUERIES["raked_peer_weights"](spark, awkward_dir).collect()} == expected
 
 
-def test_fitting_too_many_cells_for_one_task_gives_the_same_weights(spark):
-    cells = spark.createDataFrame(
-        [("a", 1, "x", 3, 1), ("a", 1, None, 1, 4), ("a", 2, "x", 2, 5), ("a", 3, "y", 2, 0), (None, 1, "x", 0, 2)],
-        "company string, size int, kind string, base int, observed int",
+def test_a_groups_effects_do_not_depend_on_other_groups_and_must_converge(spark):
+    quick = [("a", 1, "x", 3, 1), ("a", 1, None, 1, 4), ("a", 2, "x", 2, 5), ("a", 2, None, 2, 1)]
+    slow = [("b", 1, "x", 1, 100), ("b", 1, "y", 100, 1), ("b", 2, "y", 1, 100)]
+    cells = spark.createDataFrame(quick + slow, "company string, size int, kind string, base int, observed int")
+    fit = (["company"], ["size", "kind"], "base", "observed", 0.001)
+    together = fit_effects(cells, *fit, max_sweeps=1000)
+    assert_same_table(together.where("company = 'a'"), fit_effects(cells.where("company = 'a'"), *fit, max_sweeps=20))
+    with pytest.raises(PythonException, match="'b'} did not converge in 20 sweeps"):
+        fit_effects(cells, *fit, max_sweeps=20).collect()
+
+
+def test_finance_income_equals_discounting_day_by_day(spark, awkward_dir):
+    loans = from_book(
+        """SELECT contract_id, registration_date, daily::DOUBLE AS daily, tenor,
+            (contract_value_usd - down_payment_usd)::DOUBLE AS principal
+        FROM financed WHERE registration_date NOT NULL AND daily > 0 AND tenor > 0 AND principal > 0 ORDER BY ALL""",
+        awkward_dir,
     )
-    fit = (cells, ["company"], ["size", "kind"], "base", "observed", 2)
-    assert_same_table(fit_margins(*fit, max_cells_in_memory=1), fit_margins(*fit))
+    found = QUERIES["finance_income_schedule"](spark, awkward_dir).orderBy("month").toPandas().groupby("contract_id")
+    assert list(found.groups) == list(loans.contract_id)
+    for loan, (_, schedule) in zip(loans.itertuples(), found, strict=True):
+        (rate,) = schedule.daily_rate.unique()
+        worth = np.append(0, np.cumsum(loan.daily * (1 + rate) ** -np.arange(1.0, loan.tenor + 1)))
+        days = np.datetime64(loan.registration_date) + np.arange(loan.tenor)
+        months, days_due = np.unique(days.astype("datetime64[M]"), return_counts=True)
+        carried = worth[loan.tenor - days_due.cumsum()]
+        assert worth[-1] == pytest.approx(loan.principal, rel=1e-7)
+        assert list(schedule.month) == months.tolist()
+        np.testing.assert_allclose(schedule.instalments, loan.daily * days_due)
+        np.testing.assert_allclose(schedule.carrying_amount, carried)
+        income = loan.daily * days_due + np.diff(carried, prepend=loan.principal)
+        np.testing.assert_allclose(schedule.finance_income, income, atol=1e-7 * loan.principal)
+
+
+def test_a_loan_that_repays_just_its_principal_earns_exactly_nothing(make_book):
+    book = make_book([contract(1, "2025-01-31", daily=0.1, tenor=800), contract(2, "2025-01-31", daily=40, tenor=1)])
+    schedule = QUERIES["finance_income_schedule"](book.spark, book.data_dir)
+    assert set(rows(schedule, "contract_id", "daily_rate", "finance_income")) == {(1, 0, 0), (2, -0.5, -40)}
 
 
 @pytest.mark.parametrize("book", ["awkward_dir", "sample_dir"])
