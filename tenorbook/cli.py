@@ -26,7 +26,6 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--projection-months", type=int, help=f"months to value ({DEFAULTS.projection_months})")
     shared.add_argument("--fpd-cutoff-day", type=int, help="last day of sale that is tested in the next month")
     shared.add_argument("--date-formats", nargs="+", metavar="PATTERN", help="date patterns to try, in order")
-    shared.add_argument("--lenient-amounts", action="store_true", help="accept any number as a CSV amount")
     shared.add_argument("--target", help="the company under review, in benchmarks")
     shared.add_argument("--peer", help="the company that it is compared with")
 
@@ -45,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("payments", help="file, folder or glob of the payment export")
     run.add_argument("output", help="folder to publish to")
     run.add_argument("--input-format", choices=FORMATS, default="parquet")
+    run.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
+    run.add_argument("--keep-unknown-columns", action="store_true", help="carry other CSV columns into the exports")
     run.set_defaults(run=_run_reports)
     return parser
 
@@ -65,7 +66,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace, options: Options)
 
 def _run_reports(spark: SparkSession, args: argparse.Namespace, options: Options) -> None:
     if args.input_format == "csv":
-        lines = (read_lines(spark, args.contracts), read_lines(spark, args.payments))
+        lines = [read_lines(spark, path, args.multiline) for path in (args.contracts, args.payments)]
         figures = reports.run_from_csv(*lines, args.output, args.format, options)
     else:
         figures = reports.run_from_parquet(spark, args.contracts, args.payments, args.output, args.format, options)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, NumericType
 
 from tenorbook.functions.dates import ISO_DATE, parse_any_date
 
@@ -21,8 +21,9 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
-_WHOLE_NUMBER = r"\A-?[0-9]{1,12}(?:\.0{1,6})?\z"
+_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_TWELVE_DIGITS = r"\A-?[0-9]{12}\.[0-9]++\z"
+_TOO_LARGE = 1e12
 
 
 def count_fields(line: Column) -> Column:
@@ -49,26 +50,35 @@ def unescape(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _read_number(text: Column, data_type: NumericType) -> Column:
+    number = text.try_cast("double")
+    if isinstance(data_type, IntegralType):
+        whole = F.when(number % 1 == 0, number).try_cast(data_type)
+        return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(data_type), whole))
+    # The largest amounts round up to the limit as doubles.
+    fits = text.rlike(_NUMBER) & ((F.abs(number) < _TOO_LARGE) | text.rlike(_TWELVE_DIGITS))
+    if isinstance(data_type, DoubleType):
+        return F.when(fits, number)
+    # Rounding a decimal takes time in proportion to its exponent, so one that is 0 even as a double is not tried.
+    return F.when(fits, F.when(number == 0, "0").otherwise(text).try_cast(data_type))
+
+
 @dataclass(frozen=True)
 class Notation:
     """How an export writes its values.
 
-    Amounts must be plain decimals with at most six places, unless `lenient_amounts` is set. Then any number
-    will do, such as `1e3` or `0.4666666667`, and is rounded to six places.
+    A number has digits, and may have a minus sign, decimals and an exponent. An amount must be below 10^12, and is
+    rounded only if its type is a decimal. An integer must be whole, as 180.0 is.
     """
 
     date_formats: Sequence[str] = (ISO_DATE,)
-    lenient_amounts: bool = False
 
     def read(self, text: Column, data_type: DataType) -> Column:
         """A field's text as the given type; null if it marks a missing value or does not fit the type."""
         if isinstance(data_type, DateType):
             return parse_any_date(text, self.date_formats)
-        if isinstance(data_type, DecimalType):
-            amount = text.try_cast(data_type)
-            return amount if self.lenient_amounts else F.when(text.rlike(_PLAIN_DECIMAL), amount)
-        if isinstance(data_type, IntegerType):
-            return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+        if isinstance(data_type, NumericType):
+            return _read_number(text, data_type)
         return F.when(~F.array_contains(F.lit(list(NULL_MARKERS)), text), text)
 
 

@@ -15,6 +15,11 @@ _FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 _SECONDS_PER_DAY = 86_400
 
 
+def is_date_name(name: str) -> bool:
+    """Whether a column's name says that it holds dates."""
+    return "date" in name.lower() or "month" in name.lower()
+
+
 def parse_date(text: ColumnLike, pattern: str = ISO_DATE) -> Column:
     """The day that the whole, untrimmed text names in a Spark datetime pattern, else null."""
     text = as_column(text)

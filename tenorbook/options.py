@@ -20,7 +20,7 @@ class Options:
     projection_months: int = policy.PROJECTION_MONTHS
     fpd_cutoff_day: int = policy.FPD_CUTOFF_DAY
     date_formats: tuple[str, ...] = (ISO_DATE,)
-    lenient_amounts: bool = False
+    keep_unknown_columns: bool = False
     target: str = policy.TARGET_COMPANY
     peer: str = policy.PEER_COMPANY
     output_dir: str | None = None
@@ -49,7 +49,7 @@ class Options:
     @property
     def notation(self) -> Notation:
         """How to read the values in CSV files."""
-        return Notation(self.date_formats, self.lenient_amounts)
+        return Notation(self.date_formats)
 
     def folder(self, spark: SparkSession, label: str) -> str:
         """Where a job stores its tables: `output_dir`, or else a new folder under `spark.checkpoint.dir`."""

@@ -7,6 +7,11 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {shape} THEN try_cast({text} AS DATE) END"
 
 
+def unless_null_marker(text: str) -> str:
+    """The text, or null if it is one of the ways in which exports write a missing value."""
+    return f"if({text} IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, {text})"
+
+
 def month_of(day: str) -> str:
     """The first day of the month."""
     return f"date_trunc('month', {day})::DATE"

@@ -2,15 +2,20 @@
 
 A delivery is a table of lines (`line_id`, `file_name`, `line_text`) in which a file's lowest
 `line_id` is its header. Headers are reduced to one row per file and joined back to the lines, so a
-large file is parsed by as many tasks as it has blocks. A record must fit on one line.
+large file is parsed by as many tasks as it has blocks. Where quoted fields may hold line breaks,
+`read_lines` first puts the lines of each record together.
 """
 
 import posixpath
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
+from tenorbook.functions.columns import or_zero
 from tenorbook.functions.csv_text import STRICT, Notation, count_fields, split_fields, unescape
+from tenorbook.functions.dates import is_date_name
 from tenorbook.operators.skew import lookup
 from tenorbook.schemas import CONTRACT_CSV, PAYMENT_CSV, Layout
 from tenorbook.sources.sinks import write_dataset
@@ -21,14 +26,24 @@ BAD_QUOTING = "bad_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
 MISSING_COLUMNS = "missing_columns"
 
+UNKNOWN = "unknown_columns"
+MAX_UNKNOWN_COLUMNS = 1000
+MAX_RECORD_LINES = 100_000
+
+_UNKNOWN_VALUE = "struct<column_name: string, text_value: string, date_value: date>"
+
 
 class CsvDelivery:
     """The lines of a delivery, checked against a layout. Creating one reads and stores the headers."""
 
-    def __init__(self, lines: DataFrame, layout: Layout, notation: Notation = STRICT):
+    def __init__(self, lines: DataFrame, layout: Layout, notation: Notation = STRICT, keep_unknown: bool = False):
         self.layout = layout
         self._notation = notation
-        self._lines = lookup(lines, _headers(lines, layout), "file_name").withColumns(
+        headers = _header_names(lines)
+        if keep_unknown:
+            headers = materialize(headers, "csv-headers")
+        self.unknown_names = _unknown_names(headers, layout) if keep_unknown else []
+        self._lines = lookup(lines, _positions(headers, layout, self.unknown_names), "file_name").withColumns(
             {
                 "is_header": F.col("line_id") == F.col("header_id"),
                 "accepted": F.col("missing_columns") == "",
@@ -40,7 +55,9 @@ class CsvDelivery:
         """The good lines of accepted files: `line_id`, `file_name` and the layout's typed columns.
 
         A value that does not fit its type becomes null and its row stays. So does a column that the
-        file lacks, unless the layout makes it 0. Columns that the layout does not know are left out.
+        file lacks, unless the layout makes it 0. Columns that the layout does not know are left out, or
+        if they are to be kept, come as the fields of the struct `unknown_columns`: as dates if their names
+        say so, and else as text.
         """
         is_good = F.col("accepted") & ~F.col("is_header") & _fits_header()
         # Dropping lines by `explode` rather than `where` gives the typing of the fields a generated method of its
@@ -48,8 +65,33 @@ class CsvDelivery:
         good = self._lines.withColumn("fields", F.explode(F.when(is_good, F.array(split_fields(F.col("line_text"))))))
         texts = {name: self._text_of(name) for name in self.layout.columns}
         values = [self._notation.read(F.col(name), kind).alias(name) for name, kind in self.layout.columns.items()]
+        if self.unknown_names:
+            fields = zip(map(self._unknown_value, self.unknown_names), _told_apart(self.unknown_names), strict=True)
+            values.append(F.struct(*(value.alias(name) for value, name in fields)).alias(UNKNOWN))
         return good.withColumns(texts).select("line_id", "file_name", *values)
 
+    def unknown_values(self, export: DataFrame) -> DataFrame:
+        """From an export of `records` that ends in their `spread_unknown` columns: one row per line and such column.
+
+        Only the columns of the line's own file count. The value is a `date_value` or else a `text_value`.
+        """
+        count = len(self.unknown_names)
+        export = export.toDF(*export.columns[: len(export.columns) - count], *(f"unknown_{n}" for n in range(count)))
+        entries = [
+            F.when(
+                F.col("unknown_positions")[number] >= 0,
+                F.struct(
+                    F.lit(name),
+                    F.lit(None) if is_date_name(name) else F.col(f"unknown_{number}"),
+                    F.col(f"unknown_{number}") if is_date_name(name) else F.lit(None),
+                ).cast(_UNKNOWN_VALUE),
+            )
+            for number, name in enumerate(self.unknown_names)
+        ]
+        placed = export.join(self._lines.select("line_id", "unknown_positions"), "line_id")
+        listed = F.array_compact(F.array(*entries).cast(f"array<{_UNKNOWN_VALUE}>"))
+        return placed.select(F.lit(self.layout.name).alias("kind"), "line_id", "contract_id", F.inline(listed))
+
     def rejects(self) -> DataFrame:
         """Every line of a refused file and every malformed line, whole, with the `reason`."""
         reason = F.when(~F.col("accepted"), F.concat(F.lit(f"{MISSING_COLUMNS}: "), "missing_columns"))
@@ -78,22 +120,60 @@ class CsvDelivery:
         text = unescape(F.get("fields", position))
         return F.when(position < 0, "0").otherwise(text) if name in self.layout.zero_if_absent else text
 
+    def _unknown_value(self, name: str) -> Column:
+        text = unescape(F.get("fields", F.col("unknown_positions")[self.unknown_names.index(name)]))
+        return self._notation.read(text, DateType() if is_date_name(name) else StringType())
+
+
+def _told_apart(names: Sequence[str]) -> list[str]:
+    """Names that differ only in case cannot stand side by side, so one that is taken gets trailing underscores."""
+    by_lower_case = {}
+    for name in names:
+        while name.lower() in by_lower_case:
+            name += "_"
+        by_lower_case[name.lower()] = name
+    return list(by_lower_case.values())
+
+
+def spread_unknown(df: DataFrame) -> DataFrame:
+    """Make the fields of `unknown_columns`, if there are any, the last columns. A taken name gets underscores."""
+    if UNKNOWN not in df.columns:
+        return df
+    spread = df.select(*df.drop(UNKNOWN).columns, f"{UNKNOWN}.*")
+    return spread.toDF(*_told_apart(spread.columns))
+
+
+def _header_names(lines: DataFrame) -> DataFrame:
+    """Per file: the id of its header line, and the `names` in it."""
+    header = F.min_by("line_text", "line_id")
+    names = F.when(count_fields(header) > 0, F.transform(split_fields(header), unescape)).otherwise(F.array())
+    return lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"), names.alias("names"))
 
-def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
+
+def _unknown_names(headers: DataFrame, layout: Layout) -> list[str]:
+    """The names in the headers of accepted files that the layout does not know."""
+    accepted = headers.where(F.size(F.array_except(F.lit(list(layout.required)), "names")) == 0)
+    unknown = accepted.select(F.explode(F.array_except("names", F.lit(["", *layout.columns]))))
+    names = [name for (name,) in unknown.distinct().take(MAX_UNKNOWN_COLUMNS + 1)]
+    if len(names) > MAX_UNKNOWN_COLUMNS:
+        raise ValueError(f"The {layout.name} files have more than {MAX_UNKNOWN_COLUMNS} unknown columns.")
+    return sorted(names)
+
+
+def _positions(headers: DataFrame, layout: Layout, unknown_names: Sequence[str]) -> DataFrame:
     """Per file: the header's id and size, what it lacks, and each column's position (-1 if absent)."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-    )
-    header = F.col("header")
-    header_names = F.when(count_fields(header) > 0, F.transform(split_fields(header), unescape)).otherwise(F.array())
+
+    def position(name: str) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
     missing = [F.when(~F.array_contains("names", name), name) for name in layout.required]
-    positions = {name: (F.array_position("names", name) - 1).cast("int") for name in layout.columns}
-    return first_lines.withColumn("names", header_names).select(
+    return headers.select(
         "file_name",
         "header_id",
         F.size("names").alias("header_fields"),
         F.concat_ws(",", *missing).alias("missing_columns"),
-        *[position.alias(f"position_of_{name}") for name, position in positions.items()],
+        *[position(name).alias(f"position_of_{name}") for name in layout.columns],
+        F.array(*map(position, unknown_names)).cast("array<int>").alias("unknown_positions"),
     )
 
 
@@ -113,11 +193,42 @@ def _fault() -> Column:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _join_records(lines: DataFrame) -> DataFrame:
+    """Put together the lines between which a quoted field runs on. A record takes the id of its first line.
+
+    A line starts a record if the quotes before it in its file are even in number. Every block of a file counts its
+    records both for an even and for an odd number before the block; a pass over the blocks' totals then says which holds.
+    A run of over `MAX_RECORD_LINES` lines is taken for the work of a stray quote, and its lines stay apart.
+    """
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    marked = lines.withColumns({"block": F.col("line_id.block_start"), "quotes": quotes})
+    marked = marked.withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+    starts = F.array(*(F.count_if(F.col("parity") == parity).over(in_block) for parity in (0, 1)))
+    counted = materialize(marked.withColumn("starts", starts), "csv-blocks")
+
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    own_starts = F.get("starts", "opening")
+    blocks = (
+        counted.groupBy("file_name", "block")
+        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
+        .withColumn("opening", (or_zero(F.sum("quotes").over(earlier)) % 2).cast("int"))
+        .select("file_name", "block", "opening", or_zero(F.sum(own_starts).over(earlier)).alias("records_before"))
+    )
+    numbered = counted.join(blocks, ["file_name", "block"]).withColumn("record", F.col("records_before") + own_starts)
+    too_long = F.count("*").over(Window.partitionBy("file_name", "record")) > MAX_RECORD_LINES
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
+    records = numbered.withColumn("apart", F.when(too_long, F.col("line_id"))).groupBy("file_name", "record", "apart")
+    joined = records.agg(F.min("line_id").alias("line_id"), F.regexp_replace(text, r"\r\z", "").alias("line_text"))
+    return joined.select(lines.columns)
+
+
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Load a text file, folder or glob as a table of lines.
 
     `line_id` is a struct that sorts by file name and then by position in the file. The lines are
-    stored once, because their ids depend on how Spark happens to split the files.
+    stored once, because their ids depend on how Spark happens to split the files. With `multiline`, a
+    line break inside quotes is part of its field; a large file is still read by many tasks.
     """
     file_name = F.col("_metadata.file_path")
     line_id = F.struct(
@@ -125,10 +236,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("ordinal"),
     )
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n" if multiline else None).select(
         line_id.alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line_text")
     )
-    return materialize(lines, "csv-lines")
+    return materialize(_join_records(lines) if multiline else lines, "csv-lines")
 
 
 def read_contracts(spark: SparkSession, path: str, notation: Notation = STRICT) -> DataFrame:

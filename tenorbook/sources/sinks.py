@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.session import side_by_side
@@ -29,12 +29,25 @@ def in_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def _plain_decimal(number: Column) -> Column:
+    """A double as the shortest text that reads back as the same number, but never with an exponent."""
+    written_out = F.regexp_replace(F.format_string("%.340f", number), r"(\.[0-9]+?)0*+\z", "$1")
+    return F.when(number.cast("string").contains("E"), written_out).otherwise(number.cast("string"))
+
+
+def _with_plain_decimals(df: DataFrame) -> DataFrame:
+    numbered = df.toDF(*(f"column_{place}" for place in range(len(df.columns))))
+    doubles = [name for name, kind in numbered.dtypes if kind == "double"]
+    return numbered.withColumns({name: _plain_decimal(F.col(name)) for name in doubles}).toDF(*df.columns)
+
+
 def write_dataset(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write `folder/name`, replacing an earlier dataset of that name, and return the stored dataset."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     path = posixpath.join(folder, name)
-    df.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
+    written = _with_plain_decimals(df) if file_format == "csv" else df
+    written.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
     return df.sparkSession.read.load(path, file_format, df.schema, **_READ_OPTIONS[file_format])
 
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tenorbook.functions import csv_text, dates, money, rates
 from tenorbook.functions.columns import floor_div
@@ -87,16 +87,14 @@ def test_blank_and_badly_quoted_lines_have_no_fields(evaluate):
     ("data_type", "readings"),
     [
         (IntegerType(), {"180": 180, "180.0": 180, "-0.00": 0, "4.5": None, "2147483648": None, " 1": None}),
-        (money.MONEY, {"-1.5": Decimal("-1.5"), "7,25": None, "1e3": None, ".5": None, "0.1234567": None}),
+        (IntegerType(), {"1.8e2": 180, "1e-1": None, "+1": None}),
+        (LongType(), {"9007199254740993": 2**53 + 1, "2.0": 2}),
+        (money.MONEY, {"-1.5": Decimal("-1.5"), "7,25": None, "1e3": 1000, ".5": None, "1e12": None, "NaN": None}),
+        (money.MONEY, {"0.4666666667": Decimal("0.466667"), "1e-999999999": 0, "1e999999999": None}),
+        (DoubleType(), {"0.4666666667": 0.4666666667, "1.2E7": 1.2e7, "-1e12": None, "1d": None, "1.": None}),
         (StringType(), {"NA": None, "": None, "None": None, " NA": " NA", "none": "none"}),
     ],
 )
 def test_values_that_do_not_fit_their_type_become_null(evaluate, data_type, readings):
     typed = csv_text.STRICT.read(F.col("text"), data_type)
     assert evaluate(typed, "text string", readings) == list(readings.values())
-
-
-def test_lenient_amounts_take_any_number(evaluate):
-    typed = csv_text.Notation(lenient_amounts=True).read(F.col("text"), money.MONEY)
-    texts = ["0.4666666667", "1e3", " +2 ", "NaN", "7,25"]
-    assert evaluate(typed, "text string", texts) == [Decimal("0.466667"), 1000, 2, None, None]
