@@ -1,5 +1,6 @@
 """The whole credit analysis: from contracts and payments to eleven published reports."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import total
-from tenorbook.functions.money import as_doubles
+from tenorbook.functions.money import as_doubles, micros_to_usd
 from tenorbook.operators import cash, cleaning, cohorts, collection, delinquency, first_payment, ledger, valuation
 from tenorbook.operators.shapes import with_text_columns
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.policy import BY_PRODUCT
 from tenorbook.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
 from tenorbook.session import side_by_side
-from tenorbook.sources.csv_files import CsvDelivery
+from tenorbook.sources.csv_files import CsvDelivery, spread_unknown
 from tenorbook.sources.sinks import in_order, write_datasets
 from tenorbook.sources.tables import read_table
 from tenorbook.workspace import materialize
@@ -22,41 +23,55 @@ from tenorbook.workspace import materialize
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is published: the column summed as its control total, and its stored order."""
+    """How a report is published: the column summed as its control total, what identifies a row, and the stored order."""
 
     control_column: str
+    key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
 
+    @classmethod
+    def in_key_order(cls, control_column: str, *key: str) -> "Report":
+        """A report that is stored in the order of its key."""
+        return cls(control_column, key, key)
+
 
 REPORTS = {
-    "contracts_cleaned": Report("cumulative_paid"),
-    "payments_cleaned": Report("total_paid", ("contract_id", "pay_month")),
-    "collection_rate_trend": Report("total_paid", ("company", "month")),
-    "repayment_rate_trend": Report("repayment_rate", ("company", "month")),
-    "par_trend": Report("total_par", ("company", "month")),
-    "vintage_analysis": Report("total_paid", ("company", "vintage", "months_on_book")),
-    "product_collection_rate": Report("total_paid", (*BY_PRODUCT, "month")),
-    "fpd_rate_trend": Report("fpd_count", ("company", "reg_month", "fpd_month")),
-    "cash_flow": Report("net_cash_flow", (*BY_PRODUCT, "month")),
-    "cashflow_projection": Report("expected_payment"),
-    "portfolio_value": Report("value"),
+    "contracts_cleaned": Report("cumulative_paid", key=("contract_id",)),
+    "payments_cleaned": Report("total_paid", order=("contract_id", "pay_month")),
+    "collection_rate_trend": Report.in_key_order("total_paid", "company", "month"),
+    "repayment_rate_trend": Report.in_key_order("repayment_rate", "company", "month"),
+    "par_trend": Report.in_key_order("total_par", "company", "month"),
+    "vintage_analysis": Report.in_key_order("total_paid", "company", "vintage", "months_on_book"),
+    "product_collection_rate": Report.in_key_order("total_paid", *BY_PRODUCT, "month"),
+    "fpd_rate_trend": Report.in_key_order("fpd_count", "company", "reg_month", "fpd_month"),
+    "cash_flow": Report.in_key_order("net_cash_flow", *BY_PRODUCT, "month"),
+    "cashflow_projection": Report("expected_payment", key=("month", "contract_id")),
+    "portfolio_value": Report("value", key=("metric",)),
 }
 
 # Columns that say how a row was loaded rather than what it holds.
-_LOAD_COLUMNS = ("line_id", "file_name", "received_at")
+LOAD_COLUMNS = ("line_id", "file_name", "received_at")
 
 
-def contracts_report(contracts: DataFrame, payments: DataFrame) -> DataFrame:
-    """The cleaned contracts with their lifetime payments and calendar."""
+def _calendar_last(contracts: DataFrame) -> DataFrame:
     last = ("total_paid", "cumulative_paid", "start_month", "end_month", "vintage", "fpd_month")
-    paid = cleaning.lifetime_paid(contracts.drop(*_LOAD_COLUMNS), payments)
-    return paid.select(*[name for name in paid.columns if name not in last], *last)
+    return contracts.select(*[name for name in contracts.columns if name not in last], *last)
+
+
+def contracts_report(contracts: DataFrame, payments: DataFrame, without: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
+    """The cleaned contracts with their lifetime payments and calendar."""
+    return spread_unknown(_calendar_last(cleaning.lifetime_paid(contracts.drop(*without), payments)))
 
 
-def payments_report(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+def payments_report(
+    payments: DataFrame,
+    contracts: DataFrame,
+    without: Sequence[str] = LOAD_COLUMNS,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Every payment with its company and month. `pay_month_only` repeats `month` for existing dashboards."""
-    enriched = cleaning.enrich_payments(payments.drop(*_LOAD_COLUMNS), contracts)
-    return enriched.withColumn("pay_month_only", F.col("month"))
+    enriched = cleaning.enrich_payments(payments.drop(*without), contracts, key_counts)
+    return spread_unknown(enriched.withColumn("pay_month_only", F.col("month")))
 
 
 def product_report(on_book: DataFrame) -> DataFrame:
@@ -82,12 +97,13 @@ def value_report(contracts: DataFrame, options: Options = DEFAULTS) -> DataFrame
     return valuation.portfolio_value(discounted_projection(contracts, options), options.projection_months)
 
 
-def _ledger_summary(contracts: DataFrame, payments: DataFrame) -> DataFrame:
+def _ledger_summary(accounts: DataFrame) -> DataFrame:
     """The ledger totalled by all that any report groups it by; `months_on_book` is negative off the book.
 
     The reports only add up cents and counts, so they can read these totals in place of the ledger.
     """
-    streaks = delinquency.missed_streaks(ledger.financed_ledger(with_text_columns(contracts, BY_PRODUCT), payments))
+    by_contract = with_text_columns(accounts, BY_PRODUCT).repartition("contract_id")
+    streaks = delinquency.missed_streaks(ledger.account_ledger(by_contract))
     keys = (*BY_PRODUCT, "vintage", "month", "months_on_book", "par_bucket")
     measures = (*collection.summed_cents(), *first_payment.fpd_counts())
     return ledger.with_months_on_book(streaks).groupBy(*keys).agg(*measures)
@@ -96,27 +112,28 @@ def _ledger_summary(contracts: DataFrame, payments: DataFrame) -> DataFrame:
 def build_reports(contracts: DataFrame, payments: DataFrame, options: Options = DEFAULTS) -> dict[str, DataFrame]:
     """The eleven reports by name, from cleaned contracts and payments.
 
-    The steps that they share are computed here, once, into the shared folder. An input that cannot be
-    read therefore fails before anything is published. Without product columns, the product and cash flow
-    reports are empty.
+    Both inputs are first reduced, in one pass each, to one stored row per contract id. An input that cannot be read
+    therefore fails before anything is published, and only the list of payments goes back to its input. Without product
+    columns, the product and cash flow reports are empty.
     """
-    cleaned, summary, enriched = side_by_side(
-        contracts.sparkSession,
-        [
-            lambda: materialize(contracts_report(contracts, payments), "contracts"),
-            lambda: materialize(_ledger_summary(contracts, payments), "ledger-summary"),
-            lambda: payments_report(payments, contracts),
-        ],
-    )
+    contracts, history = contracts.drop(*LOAD_COLUMNS), ledger.payment_history(payments)
+    # Payments without a contract stay, as they count for the hot keys and for the latest date.
+    ids = materialize(ledger.with_history(contracts.withColumn("is_contract", F.lit(True)), history, "full"), "accounts")
+    key_counts = ids.select("contract_id", F.col("lifetime_rows").alias("count"))
+    latest_payments = ids.select(F.col("last_paid").alias("pay_month"))
+    accounts = ids.where("is_contract").drop("is_contract")
+    totalled = cleaning.with_lifetime_totals(accounts, micros_to_usd("lifetime_micros"))
+    cleaned = _calendar_last(totalled.drop(*history.drop("contract_id").columns))
+    summary = materialize(_ledger_summary(accounts), "ledger-summary")
     disbursed = cash.disbursements(with_text_columns(cleaned, BY_PRODUCT))
     on_book = summary.where(F.col("months_on_book") >= 0)
     trend = collection.repayment_rate(collection.collection_rate(summary, through=options.year_end))
     reports = {
-        "contracts_cleaned": cleaned,
-        "payments_cleaned": enriched,
+        "contracts_cleaned": spread_unknown(cleaned),
+        "payments_cleaned": payments_report(payments, cleaned, key_counts=key_counts),
         "collection_rate_trend": trend,
         "repayment_rate_trend": trend.select("company", "month", "repayment_rate"),
-        "par_trend": delinquency.par_trend(delinquency.par_buckets(summary), payments),
+        "par_trend": delinquency.par_trend(delinquency.par_buckets(summary), latest_payments),
         "vintage_analysis": cohorts.vintage_analysis(on_book),
         "product_collection_rate": product_report(on_book),
         "fpd_rate_trend": first_payment.fpd_rates(summary),
@@ -127,22 +144,33 @@ def build_reports(contracts: DataFrame, payments: DataFrame, options: Options =
     return {name: as_doubles(report) for name, report in reports.items()}
 
 
-def write_reports(
+def publish_reports(
     contracts: DataFrame,
     payments: DataFrame,
     output_dir: str,
     file_format: str = "parquet",
     options: Options = DEFAULTS,
-) -> DataFrame:
-    """Publish each report as `output_dir/<name>`, replacing the previous run's.
-
-    Returns each stored `report` with its `row_count` and `control_total`. After a stop midway, run again.
-    """
+) -> Mapping[str, DataFrame]:
+    """Publish each report as `output_dir/<name>`, replacing the previous run's, and return the stored ones."""
     ordered = {
         name: in_order(report, REPORTS[name].order) if REPORTS[name].order else report
         for name, report in build_reports(contracts, payments, options).items()
     }
-    stored = write_datasets(ordered, output_dir, file_format)
+    return write_datasets(ordered, output_dir, file_format)
+
+
+def write_reports(
+    contracts: DataFrame,
+    payments: DataFrame,
+    output_dir: str,
+    file_format: str = "parquet",
+    options: Options = DEFAULTS,
+) -> DataFrame:
+    """Publish the reports, and return each stored `report` with its `row_count` and `control_total`.
+
+    After a stop midway, run again.
+    """
+    stored = publish_reports(contracts, payments, output_dir, file_format, options)
     return reduce(DataFrame.unionByName, [_control_figures(name, report) for name, report in stored.items()])
 
 
@@ -154,7 +182,10 @@ def _control_figures(name: str, stored: DataFrame) -> DataFrame:
     )
 
 
-def _clean(contracts: DataFrame, payments: DataFrame, order_by: str, options: Options) -> tuple[DataFrame, DataFrame]:
+def clean_inputs(
+    contracts: DataFrame, payments: DataFrame, order_by: str, options: Options = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """Both raw inputs as the reports need them. Of a repeated contract, the first row by `order_by` counts."""
     first_rows = cleaning.clean_contracts(contracts, order_by, options.date_formats)
     return (
         cleaning.contract_calendar(first_rows, options.fpd_cutoff_day),
@@ -172,7 +203,7 @@ def run_from_parquet(
 ) -> DataFrame:
     """Clean the two Parquet exports and publish their reports with `write_reports`."""
     raw = (read_table(spark, contracts_path, CONTRACTS), read_table(spark, payments_path, PAYMENTS))
-    return write_reports(*_clean(*raw, "line_no", options), output_dir, file_format, options)
+    return write_reports(*clean_inputs(*raw, "line_no", options), output_dir, file_format, options)
 
 
 def run_from_csv(
@@ -188,10 +219,11 @@ def run_from_csv(
     """
 
     def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-        return materialize(CsvDelivery(lines, layout, options.notation).load(output_dir), layout.name)
+        delivery = CsvDelivery(lines, layout, options.notation, options.keep_unknown_columns)
+        return materialize(delivery.load(output_dir), layout.name)
 
     parsed = side_by_side(
         contract_lines.sparkSession,
         [partial(parse, contract_lines, CONTRACT_CSV), partial(parse, payment_lines, PAYMENT_CSV)],
     )
-    return write_reports(*_clean(*parsed, "line_id", options), output_dir, file_format, options)
+    return write_reports(*clean_inputs(*parsed, "line_id", options), output_dir, file_format, options)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tenorbook.functions.columns import or_zero
-from tenorbook.functions.dates import ISO_DATE, month_start, parse_any_date
+from tenorbook.functions.dates import ISO_DATE, is_date_name, month_start, parse_any_date
 from tenorbook.functions.money import MONEY
 from tenorbook.operators.skew import salted_join
 from tenorbook.policy import FPD_CUTOFF_DAY
@@ -27,12 +27,8 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame
 
 def date_columns(df: DataFrame) -> list[str]:
     """The text and time columns with "date" or "month" in their name."""
-    return [
-        name
-        for name, kind in df.dtypes
-        if kind in ("string", "timestamp", "timestamp_ntz")
-        and ("date" in name.lower() or "month" in name.lower())
-    ]
+    kinds = ("string", "timestamp", "timestamp_ntz")
+    return [name for name, kind in df.dtypes if kind in kinds and is_date_name(name)]
 
 
 def coerce_dates(df: DataFrame, formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
@@ -84,16 +80,22 @@ def contract_calendar(contracts: DataFrame, fpd_cutoff_day: int = FPD_CUTOFF_DAY
     )
 
 
+def with_lifetime_totals(contracts: DataFrame, paid: Column) -> DataFrame:
+    """Add what a contract has `paid` as `total_paid`, 0 if null, and `cumulative_paid` with the deposit."""
+    paid = or_zero(paid)
+    return contracts.withColumns({"total_paid": paid, "cumulative_paid": paid + F.col("down_payment_usd")})
+
+
 def lifetime_paid(contracts: DataFrame, payments: DataFrame) -> DataFrame:
     """Add `total_paid`, all of a contract's payments, dated or not, and `cumulative_paid` with the deposit."""
     totals = payments.groupBy("contract_id").agg(F.sum("total_paid").alias("total_paid"))
-    paid = or_zero("total_paid")
-    return contracts.join(totals, "contract_id", "left").withColumns(
-        {"total_paid": paid, "cumulative_paid": paid + F.col("down_payment_usd")}
-    )
+    return with_lifetime_totals(contracts.join(totals, "contract_id", "left"), F.col("total_paid"))
 
 
-def enrich_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add each payment's `company` and `month`. A payment without a contract stays, with a null company."""
-    owners = contracts.select("contract_id", "company")
-    return salted_join(payments, owners, "contract_id").withColumn("month", month_start("pay_month"))
+def enrich_payments(payments: DataFrame, contracts: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+    """Add each payment's `company` and `month`. A payment without a contract stays, with a null company.
+
+    `key_counts`, the `count` of payments of each `contract_id`, saves a pass over the payments if it is at hand.
+    """
+    owned = salted_join(payments, contracts.select("contract_id", "company"), "contract_id", key_counts=key_counts)
+    return owned.withColumn("month", month_start("pay_month"))

@@ -29,8 +29,9 @@ def payment_history(payments: DataFrame, **other_amounts: Column) -> DataFrame:
     """One row per contract id, with its dated payments totalled by calendar month.
 
     `paid_by_year` maps a year to its twelve monthly totals in micros; read it with `paid_in`.
-    `first_paid` and `last_paid` are the earliest and latest payment dates. Each keyword adds another
-    such history, under that name, of the given dollar amount.
+    `first_paid` and `last_paid` are the earliest and latest payment dates, and `lifetime_rows` and
+    `lifetime_micros` count undated payments too. Each keyword adds another such history, under that name,
+    of the given dollar amount.
 
     The totals are summed in each task before the shuffle, and what is collected is one entry per
     year. So a contract with a billion payments gives a row no larger than any other.
@@ -46,12 +47,15 @@ def payment_history(payments: DataFrame, **other_amounts: Column) -> DataFrame:
     yearly = dated.groupBy("contract_id", "year").agg(
         F.min("pay_month").alias("first_paid"),
         F.max("pay_month").alias("last_paid"),
+        F.count("*").alias("lifetime_rows"),
+        F.sum(HISTORY).alias("lifetime_micros"),
         *[_twelve_totals(name).alias(name) for name in amounts],
     )
     by_contract = yearly.repartition("contract_id").groupBy("contract_id")
     return by_contract.agg(
         F.min("first_paid").alias("first_paid"),
         F.max("last_paid").alias("last_paid"),
+        *[F.sum(name).alias(name) for name in ("lifetime_rows", "lifetime_micros")],
         *[_by_year(name).alias(name) for name in amounts],
     )
 

@@ -48,28 +48,38 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = MA
     return facts.join(F.broadcast(stored), key, "left").select(*facts.columns, *stored.drop(key).columns)
 
 
-def _salts_by_key(facts: DataFrame, key: str, hot_rows: int) -> dict:
-    """Into how many pieces to cut each key that, judging by a sample, has more than `hot_rows` rows.
+def _sampled_counts(facts: DataFrame, key: str) -> DataFrame:
+    sample = facts.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(key).agg((F.count("*") / _SAMPLE_FRACTION).alias("count"))
+
+
+def _salts_by_key(key_counts: DataFrame, key: str, hot_rows: int) -> dict:
+    """Into how many pieces to cut each key that has more than `hot_rows` rows.
 
     Hashing sends several pieces to the same task now and then, so each is well below that size. At most a
     thousand keys are returned; a key beyond those holds under a thousandth of the rows.
     """
-    times_hot = F.col("count") / (hot_rows * _SAMPLE_FRACTION)
-    sampled = facts.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
-    heaviest = sampled.where(times_hot > 1).orderBy(F.desc("count"))
+    times_hot = F.col("count") / hot_rows
+    heaviest = key_counts.dropna().where(times_hot > 1).orderBy(F.desc("count"))
     return dict(heaviest.select(key, at_most(F.ceil(times_hot * _PIECES_PER_HOT_SIZE), _MAX_SALTS)).take(_MAX_HOT_KEYS))
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot_rows: int = HOT_KEY_ROWS
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_rows: int = HOT_KEY_ROWS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A left or inner join to a table with one row per key, for facts that cannot be aggregated first.
+    """A left or inner join to a table with few rows per key, for facts that cannot be aggregated first.
 
     The rows of hot keys, and those without a key, are spread over many tasks by a salt, and the few
-    matching dimension rows are repeated once per salt. Finding the hot keys runs one small job; it
-    only decides where rows are joined, never the result.
+    matching dimension rows are repeated once per salt. The hot keys are taken from `key_counts`, the `count`
+    of facts per key, or else from a sample; they only decide where rows are joined, never the result.
     """
-    hot = [F.lit(value) for entry in _salts_by_key(facts, key, hot_rows).items() for value in entry]
+    counts = _sampled_counts(facts, key) if key_counts is None else key_counts
+    hot = [F.lit(value) for entry in _salts_by_key(counts, key, hot_rows).items() for value in entry]
     salts = F.when(F.col(key).isin(hot[::2]), F.create_map(*hot)[F.col(key)]).otherwise(1) if hot else F.lit(1)
     # The partition number separates even identical rows, and is the same when a lost task is rerun.
     origin = F.spark_partition_id()

@@ -1,15 +1,16 @@
-"""Reading raw deliveries: CSV files with differing headers, and dates in several formats."""
+"""Reading raw deliveries: CSV files with differing headers and unknown columns, and dates in several formats."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegerType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.dates import DAY_FIRST_DATES
 from tenorbook.functions.money import as_doubles
+from tenorbook.jobs import reports
 from tenorbook.operators import cleaning, quality
 from tenorbook.options import DEFAULTS, Options
-from tenorbook.plans.sql_fragments import iso_date
+from tenorbook.plans.sql_fragments import iso_date, unless_null_marker
 from tenorbook.schemas import (
     CONTRACT_CSV,
     CONTRACT_LINES,
@@ -22,6 +23,7 @@ from tenorbook.schemas import (
 from tenorbook.session import side_by_side
 from tenorbook.sources.csv_files import CsvDelivery
 from tenorbook.sources.sinks import write_datasets
+from tenorbook.workspace import materialize
 
 
 def _split_lines_sql(lines: Layout, layout: Layout) -> str:
@@ -41,21 +43,25 @@ def _split_lines_sql(lines: Layout, layout: Layout) -> str:
 
 
 def _records_sql(lines: Layout, layout: Layout) -> str:
-    """The typed records of a delivery, with amounts as decimals."""
+    """The typed records of a delivery."""
 
     def value(name: str) -> str:
         text = f"fields[list_position(header, '{name}')]"
-        number = rf"if(regexp_full_match({text}, '-?\d{{1,12}}(\.\d{{1,6}})?'), {text}, NULL)::DECIMAL(18, 6)"
+        shaped = rf"regexp_full_match({text}, '-?\d+(\.\d+)?([eE][+-]?\d+)?')"
+        in_range = rf"(abs(try_cast({text} AS DOUBLE)) < 1e12 OR regexp_full_match({text}, '-?9{{12}}\.\d+'))"
+        number = f"if({shaped} AND {in_range}, {text}, NULL)"
+        if name in layout.zero_if_absent:
+            number = f"if(list_contains(header, '{name}'), {number}, '0')"
         match layout.columns[name]:
             case DateType():
                 return iso_date(text)
-            case DecimalType() if name in layout.zero_if_absent:
-                return f"if(list_contains(header, '{name}'), {number}, 0)"
             case DecimalType():
-                return number
+                return f"{number}::DECIMAL(18, 6)"
+            case DoubleType():
+                return f"{number}::DOUBLE"
             case IntegerType():
-                return f"if({number} % 1 = 0, try_cast({number} AS INT), NULL)"
-        return f"if({text} IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, {text})"
+                return f"if({number}::DOUBLE % 1 = 0, try_cast({number}::DOUBLE AS INT), NULL)"
+        return unless_null_marker(text)
 
     return f"""
     SELECT line_id, file_name, {", ".join(f"{value(name)} AS {name}" for name in layout.columns)}
@@ -69,26 +75,61 @@ PAYMENT_RECORDS = _records_sql(PAYMENT_LINES, PAYMENT_CSV)
 
 def read_contracts_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Contract CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(CONTRACT_LINES), CONTRACT_CSV, options.notation)
-    return as_doubles(delivery.load(options.folder(spark, "delivery")).drop("file_name"))
+    lines = LoanBook(spark, data_dir, options).raw(CONTRACT_LINES)
+    delivery = CsvDelivery(lines, CONTRACT_CSV.unrounded(), options.notation)
+    return delivery.load(options.folder(spark, "delivery")).drop("file_name")
 
 
-READ_CONTRACTS_CSV_SQL = f"""
-SELECT * EXCLUDE (file_name) REPLACE (
-    down_payment_usd::DOUBLE AS down_payment_usd,
-    daily_payment_amount_usd::DOUBLE AS daily_payment_amount_usd,
-    contract_value_usd::DOUBLE AS contract_value_usd)
-FROM ({CONTRACT_RECORDS})
-"""
+READ_CONTRACTS_CSV_SQL = f"SELECT * EXCLUDE (file_name) FROM ({_records_sql(CONTRACT_LINES, CONTRACT_CSV.unrounded())})"
 
 
 def read_payments_csv(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Payment CSV files with differing headers as one typed table; unreadable lines go to a quarantine."""
-    delivery = CsvDelivery(LoanBook(spark, data_dir, options).raw(PAYMENT_LINES), PAYMENT_CSV, options.notation)
-    return as_doubles(delivery.load(options.folder(spark, "delivery")))
+    lines = LoanBook(spark, data_dir, options).raw(PAYMENT_LINES)
+    return CsvDelivery(lines, PAYMENT_CSV.unrounded(), options.notation).load(options.folder(spark, "delivery"))
+
+
+READ_PAYMENTS_CSV_SQL = _records_sql(PAYMENT_LINES, PAYMENT_CSV.unrounded())
 
 
-READ_PAYMENTS_CSV_SQL = f"SELECT * REPLACE (total_paid::DOUBLE AS total_paid) FROM ({PAYMENT_RECORDS})"
+def csv_extra_columns(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store both cleaned exports with the CSV columns that the schema does not know, and list those values."""
+    book = LoanBook(spark, data_dir, options)
+    deliveries = [
+        CsvDelivery(book.raw(lines), layout, options.notation, keep_unknown=True)
+        for lines, layout in ((CONTRACT_LINES, CONTRACT_CSV), (PAYMENT_LINES, PAYMENT_CSV))
+    ]
+    # Cleaning uses up the column that it orders by.
+    records = [materialize(delivery.records(), "records").withColumn("place", F.col("line_id")) for delivery in deliveries]
+    contracts, payments = reports.clean_inputs(*records, "place", options)
+    exports = {
+        "contracts_cleaned": as_doubles(reports.contracts_report(contracts, payments, without=["file_name"])),
+        "payments_cleaned": as_doubles(reports.payments_report(payments, contracts, without=["file_name", "place"])),
+    }
+    stored = write_datasets(exports, options.folder(spark, "exports")).values()
+    of_contracts, of_payments = (delivery.unknown_values(export) for delivery, export in zip(deliveries, stored))
+    return of_contracts.unionByName(of_payments)
+
+
+def _extra_values_sql(lines: Layout, layout: Layout, kept: str) -> str:
+    return f"""
+    SELECT '{layout.name}' AS kind, line_id, contract_id, column_name, fields[list_position(header, column_name)] AS text
+    FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM ({_split_lines_sql(lines, layout)}))
+    JOIN ({kept}) USING (line_id)
+    WHERE NOT list_contains({["", *layout.columns]}, column_name)"""
+
+
+_FIRST_CONTRACT_LINES = f"""
+    SELECT contractid AS contract_id, min(line_id) AS line_id FROM ({CONTRACT_RECORDS})
+    WHERE contractid IS NOT NULL GROUP BY ALL"""
+
+CSV_EXTRA_COLUMNS_SQL = f"""
+SELECT kind, line_id, contract_id, column_name,
+    if(regexp_matches(lower(column_name), 'date|month'), NULL, {unless_null_marker("text")}) AS text_value,
+    if(regexp_matches(lower(column_name), 'date|month'), {iso_date("text")}, NULL) AS date_value
+FROM ({_extra_values_sql(CONTRACT_LINES, CONTRACT_CSV, _FIRST_CONTRACT_LINES)}
+    UNION ALL {_extra_values_sql(PAYMENT_LINES, PAYMENT_CSV, PAYMENT_RECORDS)})
+"""
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -1,13 +1,22 @@
 """The whole analysis in one run, from either kind of input to the eleven stored reports."""
 
+import posixpath
+from datetime import UTC, datetime, time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenorbook.book import LoanBook
+from tenorbook.functions.dates import parse_any_date
 from tenorbook.jobs import reports
+from tenorbook.jobs.run_changes import publish_changes
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans import cohorts, collection, delinquency, first_payment, ledger, valuation
 from tenorbook.plans.ingestion import CONTRACT_RECORDS, PAYMENT_RECORDS
 from tenorbook.schemas import CONTRACT_LINES, CONTRACTS, PAYMENT_LINES, PAYMENTS
+from tenorbook.session import side_by_side
+from tenorbook.sources.arrivals import received_between
 from tenorbook.sources.tables import table_path
 
 
@@ -53,3 +62,19 @@ WITH loan_contracts AS MATERIALIZED (
 )
 {CREDIT_REPORTS_RUN_SQL}
 """
+
+
+def report_run_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Store the reports before and after the last month's delivery, and the rows that it added, removed or changed."""
+    book, folder, cutoff = LoanBook(spark, data_dir, options), options.folder(spark, "runs"), options.month(0)
+    contracts, payments = book.raw(CONTRACTS), book.raw(PAYMENTS)
+    sold_before = F.coalesce(parse_any_date("registration_date", options.date_formats) < cutoff, F.lit(True))
+    received_before = received_between(payments, None, datetime.combine(cutoff, time(), UTC))
+
+    def publish(run: str, *raw: DataFrame):
+        cleaned = reports.clean_inputs(*raw, "line_no", options)
+        return reports.publish_reports(*cleaned, posixpath.join(folder, run), options=options)
+
+    runs = [partial(publish, "earlier", contracts.where(sold_before), received_before)]
+    earlier, later = side_by_side(spark, [*runs, partial(publish, "later", contracts, payments)])
+    return publish_changes(earlier, later, posixpath.join(folder, "changes"))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
+from tenorbook.jobs.reports import REPORTS
 from tenorbook.plans.catalog import QUERIES, sql_definition
 from tests.comparing import assert_same_table, physical_plan, run_sql
 
@@ -44,7 +45,7 @@ def test_query_equals_its_definition(request, outcomes, name, book):
 @pytest.mark.parametrize("name", UNDEFINED)
 @pytest.mark.parametrize("book", ["empty_dir"])
 def test_an_empty_book_gives_an_empty_result(outcomes, name, book):
-    assert outcomes[name, book].result().table.num_rows == 0
+    assert outcomes[name, book].result().table.num_rows == (len(REPORTS) if name == "report_run_changes" else 0)
 
 
 @pytest.mark.parametrize("name", QUERIES)

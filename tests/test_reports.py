@@ -1,6 +1,8 @@
 """Publishing the reports, reading CSV deliveries, and the command line."""
 
 import csv
+import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +10,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tenorbook import Options, cli
-from tenorbook.jobs.reports import REPORTS
+from tenorbook import LoanBook, Options, cli
+from tenorbook.jobs.reports import REPORTS, build_reports
 from tenorbook.plans.catalog import QUERIES, sql_definition
-from tenorbook.schemas import CONTRACT_CSV, MissingColumnsError
-from tenorbook.sources.csv_files import read_payments
+from tenorbook.plans.sql_fragments import iso_date, utc
+from tenorbook.schemas import CONTRACT_CSV, PAYMENT_CSV, MissingColumnsError
+from tenorbook.sources.csv_files import CsvDelivery, read_lines, read_payments
 from tenorbook.sources.sinks import write_dataset
 from tests.books import contract, lines, payment
 from tests.comparing import assert_same_table, rows, run_sql
@@ -59,6 +62,72 @@ def test_csv_output_reads_back_exactly(spark, tmp_path):
     assert rows(write_dataset(table, str(tmp_path), "texts", "csv")) == rows(table)
 
 
+def test_csv_numbers_have_no_exponent(spark, tmp_path):
+    table = spark.createDataFrame([(1.2e7,), (-4e-4,), (123456789.01,), (2.5,)], "amount double").coalesce(1)
+    write_dataset(table, str(tmp_path), "amounts", "csv")
+    (part,) = (tmp_path / "amounts").glob("*.csv")
+    assert part.read_text().split() == ["amount", "12000000.0", "-0.0004", "123456789.01", "2.5"]
+
+
+def test_only_the_list_of_payments_goes_back_to_an_input(spark, awkward_dir):
+    book = LoanBook(spark, awkward_dir)
+    reports = build_reports(book.contracts, book.payments)
+    reread = {(name, Path(path).name) for name in reports for path in reports[name].inputFiles() if awkward_dir in path}
+    assert reread == {("payments_cleaned", "loan_payments.parquet")}
+
+
+def test_changes_between_runs_equal_a_comparison_of_the_reports_definitions(spark, awkward_dir, tmp_path):
+    earlier_dir = shutil.copytree(awkward_dir, tmp_path / "earlier-book")
+    for table, condition in (
+        ("loan_contracts", f"coalesce({iso_date('registration_date')} < DATE '2025-07-01', true)"),
+        ("loan_payments", f"{utc('received_at')} < TIMESTAMP '2025-07-01'"),
+    ):
+        pq.write_table(run_sql(f"FROM {table} WHERE {condition}", awkward_dir), earlier_dir / f"{table}.parquet")
+
+    def counts(name: str, data_dir, columns=None) -> Counter:
+        table = run_sql(sql_definition(name), data_dir)
+        found = (row.values() for row in table.select(columns or table.column_names).to_pylist())
+        return Counter(tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in found)
+
+    expected = []
+    for name, report in sorted(REPORTS.items()):
+        old, new = (counts(name, data_dir, report.key) for data_dir in (earlier_dir, awkward_dir))
+        unchanged = (counts(name, earlier_dir) & counts(name, awkward_dir)).total()
+        expected.append((name, (new - old).total(), (old - new).total(), (old & new).total() - unchanged, unchanged))
+    assert rows(QUERIES["report_run_changes"](spark, awkward_dir, Options(output_dir=str(tmp_path)))) == expected
+    (value,) = pq.read_table(tmp_path / "changes" / "portfolio_value").to_pylist()
+    assert value["new"]["value"] > value["old"]["value"]
+
+
+def test_quoted_line_breaks_survive_when_files_are_split_among_tasks(spark, tmp_path):
+    notes = ["plain", "two\nlines", 'a "quote"\r\n\n, and more', "\n", "long\n" * 5000]
+    records = [(f"{notes[number % 499 % 4 if number % 499 else 4]}{number}", "2025-01-31", 1) for number in range(2000)]
+    with open(tmp_path / "payments.csv", "w", newline="") as export:
+        csv.writer(export).writerows([PAYMENT_CSV.required, *records])
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    delivery = CsvDelivery(read_lines(splitting, str(tmp_path), multiline=True), PAYMENT_CSV)
+    assert [row.contract_id for row in delivery.records().orderBy("line_id").collect()] == [row[0] for row in records]
+
+
+def test_unknown_columns_reach_the_exports_whatever_their_names(make_book, tmp_path):
+    header = "contract_id,pay_month,total_paid"
+    files = {
+        "a.csv": [f"{header},Company,company,a.`b,Due Date,", "K,2025-01-31,1, x ,NA,y,2025-02-01,z"],
+        "b.csv": [f"{header},month", "K,2025-01-31,1,soon"],
+    }
+    found = publish(make_book(payment_lines=lines(files)), tmp_path, "csv_extra_columns")
+    assert [(name, text, day and str(day)) for name, text, day in rows(found, *found.columns[3:])] == [
+        ("Company", " x ", None),
+        ("Due Date", None, "2025-02-01"),
+        ("a.`b", "y", None),
+        ("company", None, None),
+        ("month", None, None),
+    ]
+    stored = pq.read_table(tmp_path / "payments_cleaned").column_names
+    assert stored[-5:] == ["Company_", "Due Date", "a.`b", "company__", "month_"]
+
+
 def test_refused_files_and_malformed_lines_are_quarantined_with_a_reason(make_book, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     files = {
@@ -118,6 +187,16 @@ class TestCommandLine:
             ["Alpha", "2025-04-01", "50.0"],
         ]
 
+    def test_keeps_unknown_columns_and_line_breaks_on_request(self, tmp_path):
+        contracts, payments, output = tmp_path / "contracts.csv", tmp_path / "payments.csv", tmp_path / "out"
+        contracts.write_text(",".join(CONTRACT_CSV.required) + ',note\nK1,2025-04-01,Alpha,FINANCED,20,1,10,"a\nb"\n')
+        payments.write_text("contract_id,pay_month,total_paid,Value.Date\nK1,2025-04-30,15,2025-05-02\n")
+        options = ["--input-format", "csv", "--multiline", "--keep-unknown-columns"]
+        cli.main(["reports", str(contracts), str(payments), str(output), *options])
+        assert pq.read_table(output / "contracts_cleaned")["note"].to_pylist() == ["a\nb"]
+        (paid,) = pq.read_table(output / "payments_cleaned").to_pylist()
+        assert (paid["company"], str(paid["Value.Date"])) == ("Alpha", "2025-05-02")
+
     def test_writes_a_query_under_the_given_options(self, make_book, tmp_path):
         book = make_book([contract(1, tenor=40)])
         options = ["--as-of", "2025-01-31", "--discount-rate", "0"]
