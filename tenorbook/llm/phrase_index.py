@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tenorbook.llm.corpus import attach, row_key, store, whole_text
 from tenorbook.operators.skew import fits_broadcast
 
-# A word is a run of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The separators are listed one by one, because
+# Java then looks a character up in a table, whereas it tests ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _MATCH = ["phrase_id", "row_key", "start"]
 
