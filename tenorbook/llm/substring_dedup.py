@@ -174,9 +174,9 @@ def _seed_occurrences(documents: DataFrame, winnowing: _Winnowing) -> DataFrame:
         F.xxhash64(row_key()).alias("route"),
         whole_text().alias("text"),
     )
-    anchors = texts.select("route", "text").mapInArrow(
-        winnowing.anchors, "anchor long, route long, position long, shared boolean"
-    )
+    # In a fixed order, a task that is run again scatters the same anchors as the first time.
+    in_order = texts.select("route", "text").sortWithinPartitions("route")
+    anchors = in_order.mapInArrow(winnowing.anchors, "anchor long, route long, position long, shared boolean")
     is_seed = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     seeds = anchors.withColumn("is_seed", is_seed).where("is_seed")
     positions = store(seeds.groupBy("route").agg(F.collect_set("position").alias("positions")), "seed-positions")
