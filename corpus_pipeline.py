@@ -15,8 +15,9 @@ from tenorbook import build_session
 from tenorbook.llm.corpus import read_table, store
 from tenorbook.llm.decontamination import drop_contaminated
 from tenorbook.llm.near_duplicates import drop_near_duplicates
+from tenorbook.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from tenorbook.llm.personal_data import mask_personal_data
-from tenorbook.llm.queries import packing_plan, toxicity_model
+from tenorbook.llm.queries import toxicity_model
 from tenorbook.llm.toxicity import drop_toxic
 
 
@@ -44,8 +45,8 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Every piece of every document, with its token ids, their checksum and its place in a sequence of 4,096."""
+    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -71,12 +72,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on the folders named on the command line."""
+    """Run the pipeline on the folders named on the command line, and write one row per sequence."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, anonymise and pack a corpus.")
     parser.add_argument("corpus_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="where to write the packed pieces; it must not exist yet")
+    parser.add_argument("output_dir", help="where to write the sequences; it must not exist yet")
     args = parser.parse_args()
-    run(build_session(), args.corpus_dir).write.parquet(args.output_dir)
+    assemble_sequences(run(build_session(), args.corpus_dir)).write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":
