@@ -28,7 +28,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the lower-case n-grams within words and at their edges, their texts, and which texts have letters."""
+    """The hashes of the words' lower-case n-grams, edges included; the text of each; and which texts have letters."""
     gap = " " * _GRAM
     points = np.frombuffer((gap + gap.join(texts.to_pylist()) + gap).encode("utf-32-le"), "<u4")
     present = np.flatnonzero(np.bincount(points))
@@ -69,7 +69,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in pc.unique(batch["lang"]):
             for portion in portions([batch.filter(pc.equal(batch["lang"], language))]):
                 grams, counts = np.unique(_grams(portion["text"])[0], return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts})
+                columns = [pa.repeat(language, len(grams)), grams.view(np.int64), counts]
+                yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
 
 def train_language_filters(

@@ -99,7 +99,8 @@ class _Routes:
         row, group = np.nonzero(needed)
         down, across = self.query_blocks[group], self.data_blocks[group]
         first = self._first_tiles()[group] + self._block(ids[row], across)
-        return list_array(np.repeat(first, down) + ranges(0, down) * np.repeat(across, down), needed @ self.query_blocks)
+        tiles = np.repeat(first, down) + ranges(0, down) * np.repeat(across, down)
+        return list_array(tiles, needed @ self.query_blocks)
 
     def _first_tiles(self) -> np.ndarray:
         return starts_of(self.query_blocks * self.data_blocks)

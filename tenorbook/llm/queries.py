@@ -1,6 +1,6 @@
 """Ready-made queries on a corpus folder, with the DuckDB SQL that defines those that SQL can state.
 
-The folder holds `documents.parquet`, and for some queries `benchmark.parquet`, `labels.parquet` or `embeddings.parquet`.
+The folder holds the Parquet table `documents`, and for some queries `benchmark`, `labels` or `embeddings`.
 The results hold digests in place of texts, ids and spans, so that runs are cheap to compare.
 """
 
@@ -35,7 +35,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
@@ -49,15 +50,10 @@ def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFr
     return report.select("doc_id", *map(count, kinds), digest, _listed(F.col("spans")).alias("spans"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The place of every piece of the documents in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = packing.tokenize_pieces(documents)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into training sequences."""
-    return packing_plan(_texts(spark, data_dir))
+    pieces = packing.tokenize_pieces(_texts(spark, data_dir))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 BENCHMARK_OVERLAP_SQL = r"""

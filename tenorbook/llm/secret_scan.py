@@ -1,7 +1,7 @@
 """Finding credentials in a corpus through a trigram inverted index. It uses no Python in tasks.
 
-Each rule's regular expression gives a Boolean query over trigrams. The postings answer these queries, and a rule is then
-verified only on its candidates. A rule without mandatory trigrams is run on every text.
+Each rule's regular expression gives a Boolean query over trigrams. The postings answer these queries, and a rule is
+then verified only on its candidates. A rule without mandatory trigrams is run on every text.
 """
 
 import functools
@@ -71,7 +71,7 @@ def trigram_postings(documents: DataFrame, trigrams: Collection[str] | None = No
 
 
 def _holds(query: TrigramQuery | str) -> Column:
-    """An aggregate over a document's postings: whether it is in the intersections and unions that the query asks for."""
+    """An aggregate over a document's postings: whether it is in the query's intersections and unions."""
     if isinstance(query, str):
         return F.bool_or(F.col("trigram") == query)
     terms = [_holds(term) for term in sorted(query.terms, key=str)]

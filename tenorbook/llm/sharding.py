@@ -1,8 +1,8 @@
 """Changing the number or the sizes of a corpus's shards while moving as few bytes as possible.
 
 A layout lists the Parquet files of each shard. From the sizes of the old files and the new capacities, a minimum-cost
-flow decides how many bytes each file gives to each shard. These transfers are filled with small blocks of rows, and only
-the files that lose rows are rewritten. No file is changed or removed: the new layout names old and new files alike.
+flow decides how many bytes each file gives to each shard. These transfers are filled with small blocks of rows, and
+only the files that lose rows are rewritten. No file is changed or removed: the new layout names old and new ones alike.
 """
 
 import itertools

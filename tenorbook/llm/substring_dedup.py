@@ -78,7 +78,7 @@ class _Winnowing:
             words = Words(portion["text"])
             hashes, text, anchors, _, _ = self.pick(words)
             route, position = portion["route"].to_numpy()[text], anchors - words.firsts[text]
-            distinct, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            distinct, first, which, counts = np.unique_all(hashes)
             is_new = positions_in(known, distinct) == len(known)
             known = np.sort(np.append(known, distinct[is_new & (counts > 1)]))
             keys = mix(route + position).view(np.int64)

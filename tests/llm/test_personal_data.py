@@ -77,7 +77,8 @@ def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org now", "She worked at the dot com", "one or two plus 3 at noon. Un, dos, tres", "Привет"]
+    "text",
+    ["Look at example.org now", "She worked at the dot com", "one or two plus 3 at noon. Un, dos, tres", "Привет"],
 )
 def test_ordinary_words_are_left_alone(text):
     assert spans_in(text) == []
@@ -92,9 +93,8 @@ def test_long_runs_take_linear_time():
 def test_every_row_is_searched_and_masked(spark):
     rows = odd_rows("jo@example.org")
     found, rewritten = find_personal_data(frame(spark, rows)), mask_personal_data(frame(spark, rows))
-    assert in_order((row.doc_id, [row.text[span.start : span.end] for span in row.spans]) for row in found.collect()) == (
-        in_order((doc_id, re.findall("jo@example.org", text or "")) for doc_id, text in rows)
-    )
+    quoted = [(row.doc_id, [row.text[span.start : span.end] for span in row.spans]) for row in found.collect()]
+    assert in_order(quoted) == in_order((doc_id, re.findall("jo@example.org", text or "")) for doc_id, text in rows)
     assert in_order(rewritten.select("doc_id", "text").collect()) == in_order(
         (doc_id, text and text.replace("jo@example.org", "<EMAIL>")) for doc_id, text in rows
     )

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tenorbook.llm.corpus import read_table, store
-from tenorbook.llm.queries import packing_plan
+from tenorbook.llm.packing import pack_pieces, tokenize_pieces
 from tests.llm.corpora import assert_extra_columns_kept, edited, frame, in_order, odd_rows, prose
 
 ITEM = prose(-9, 20)
@@ -39,7 +39,8 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir):
     assert_extra_columns_kept(docs)
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir)
-    assert in_order(packed.collect()) == in_order(packing_plan(frame(spark, [*CLEAN, MASKED])).collect())
+    expected = pack_pieces(tokenize_pieces(frame(spark, [*CLEAN, MASKED])))
+    assert in_order(packed.select(expected.columns).collect()) == in_order(expected.collect())
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -33,7 +33,8 @@ def documents(ids: range) -> list:
 
 def check_layout(spark, layout, rows: list):
     """Assert that the layout holds these rows in gapless slots, and return them with their sizes."""
-    stored = read_shards(spark, layout).select("doc_id", "text", "shard", "slot", document_size().alias("size")).collect()
+    size = document_size().alias("size")
+    stored = read_shards(spark, layout).select("doc_id", "text", "shard", "slot", size).collect()
     assert in_order(row[:2] for row in stored) == in_order(rows)
     counts = Counter(row.shard for row in stored)
     assert sorted(row[2:4] for row in stored) == [(shard, n) for shard in sorted(counts) for n in range(counts[shard])]
@@ -84,7 +85,8 @@ def test_only_the_files_of_overfull_shards_are_rewritten(spark, tmp_path):
 
 
 def test_copies_stay_together_unless_they_outgrow_a_shard(spark, tmp_path):
-    rows = [(n, "a third of all rows " * 3 if n % 3 == 0 else prose(n % 7 if n % 5 == 0 else n % 700, 9)) for n in range(1500)]
+    large_and_small_groups = [prose(n % 7 if n % 5 == 0 else n % 700, 9) for n in range(1500)]
+    rows = [(n, text if n % 3 else "a third of all rows " * 3) for n, text in enumerate(large_and_small_groups)]
     old = one_shard_per_file(spark, write_files(tmp_path / "old", *(rows[n::11] for n in range(11))))
     stored = check_layout(spark, reshard(spark, old, [1] * 8, str(tmp_path / "new"), copies_together=True), rows)
     sizes = shard_bytes(stored, 8)
