@@ -23,7 +23,7 @@ from tenorbook.workspace import materialize
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is published: the column summed as its control total, what identifies a row, and the stored order."""
+    """How a report is published: the column summed as its control total, the key of a row, and the stored order."""
 
     control_column: str
     key: tuple[str, ...] = ()
@@ -118,7 +118,8 @@ def build_reports(contracts: DataFrame, payments: DataFrame, options: Options =
     """
     contracts, history = contracts.drop(*LOAD_COLUMNS), ledger.payment_history(payments)
     # Payments without a contract stay, as they count for the hot keys and for the latest date.
-    ids = materialize(ledger.with_history(contracts.withColumn("is_contract", F.lit(True)), history, "full"), "accounts")
+    marked = contracts.withColumn("is_contract", F.lit(True))
+    ids = materialize(ledger.with_history(marked, history, "full"), "accounts")
     key_counts = ids.select("contract_id", F.col("lifetime_rows").alias("count"))
     latest_payments = ids.select(F.col("last_paid").alias("pay_month"))
     accounts = ids.where("is_contract").drop("is_contract")

@@ -21,7 +21,7 @@ def changed_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ())
     decimals. Both runs go through one aggregate, in which any number of equal rows collapse before the shuffle.
     """
     compared = {
-        name: F.round(F.col(name), COMPARED_DECIMALS) if kind == "double" else F.col(name) for name, kind in later.dtypes
+        name: F.round(name, COMPARED_DECIMALS) if kind == "double" else F.col(name) for name, kind in later.dtypes
     }
     shape = (
         F.struct(*(compared[name].alias(name) for name in key or compared)).alias("key"),

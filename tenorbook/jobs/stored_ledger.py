@@ -20,7 +20,7 @@ from tenorbook.sources.tables import SOURCE_FILE
 # Payments are stored unrounded, because only a month's whole sum may be rounded.
 _LEDGER_COLUMNS = ("contract_id", "month", "age", "due_cents", "paid_micros", "consec_missed")
 
-# A delivery's `files` are merged in one batch more than it has `cutoffs`. It `replaces` all earlier ones or adds to them.
+# A delivery's `files` are merged in one batch more than it has `cutoffs`. It may also replace all earlier ones.
 _DELIVERY = "files array<string>, cutoffs array<string>, replaces boolean"
 
 
@@ -39,7 +39,7 @@ class StoredLedger:
         """Make the ledger equal to a rebuild from `payments`, each of which names its `source_file`.
 
         The first refresh loads those received before `load_until`. The others, and later those of new files, are merged
-        in up to `batches` batches in order of arrival. If a merged file has changed or gone, all contracts are restated.
+        in up to `batches` batches in order of arrival. If a merged file has changed or gone, all is restated.
         """
         merged = set()
         for delivery in self._noted():

@@ -39,7 +39,7 @@ def income_schedule(contracts: DataFrame) -> DataFrame:
     """Per loan and month of its tenor: `instalments`, `daily_rate`, closing `carrying_amount` and `finance_income`.
 
     Loans are the financed contracts with a date and a positive daily amount, tenor and principal. The daily amount
-    falls due at the end of each day from registration on. The rate is negative if the amounts total less than principal.
+    falls due at the end of each day from registration on. The rate is negative if less than principal is due in all.
     """
     daily, tenor = F.col("daily_payment_amount_usd").cast("double"), F.col("contract_tenor_days")
     principal = F.col("contract_value_usd") - or_zero("down_payment_usd")

@@ -99,12 +99,13 @@ def csv_extra_columns(spark: SparkSession, data_dir: str, options: Options = DEF
         CsvDelivery(book.raw(lines), layout, options.notation, keep_unknown=True)
         for lines, layout in ((CONTRACT_LINES, CONTRACT_CSV), (PAYMENT_LINES, PAYMENT_CSV))
     ]
+    contracts, payments = (materialize(delivery.records(), "records") for delivery in deliveries)
     # Cleaning uses up the column that it orders by.
-    records = [materialize(delivery.records(), "records").withColumn("place", F.col("line_id")) for delivery in deliveries]
-    contracts, payments = reports.clean_inputs(*records, "place", options)
+    placed = contracts.withColumn("place", F.col("line_id"))
+    contracts, payments = reports.clean_inputs(placed, payments, "place", options)
     exports = {
         "contracts_cleaned": as_doubles(reports.contracts_report(contracts, payments, without=["file_name"])),
-        "payments_cleaned": as_doubles(reports.payments_report(payments, contracts, without=["file_name", "place"])),
+        "payments_cleaned": as_doubles(reports.payments_report(payments, contracts, without=["file_name"])),
     }
     stored = write_datasets(exports, options.folder(spark, "exports")).values()
     of_contracts, of_payments = (delivery.unknown_values(export) for delivery, export in zip(deliveries, stored))
@@ -113,7 +114,8 @@ def csv_extra_columns(spark: SparkSession, data_dir: str, options: Options = DEF
 
 def _extra_values_sql(lines: Layout, layout: Layout, kept: str) -> str:
     return f"""
-    SELECT '{layout.name}' AS kind, line_id, contract_id, column_name, fields[list_position(header, column_name)] AS text
+    SELECT '{layout.name}' AS kind, line_id, contract_id, column_name,
+        fields[list_position(header, column_name)] AS text
     FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM ({_split_lines_sql(lines, layout)}))
     JOIN ({kept}) USING (line_id)
     WHERE NOT list_contains({["", *layout.columns]}, column_name)"""

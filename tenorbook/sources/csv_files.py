@@ -197,7 +197,7 @@ def _join_records(lines: DataFrame) -> DataFrame:
     """Put together the lines between which a quoted field runs on. A record takes the id of its first line.
 
     A line starts a record if the quotes before it in its file are even in number. Every block of a file counts its
-    records both for an even and for an odd number before the block; a pass over the blocks' totals then says which holds.
+    records both for an even and for an odd number before the block; the blocks' totals then say which holds.
     A run of over `MAX_RECORD_LINES` lines is taken for the work of a stray quote, and its lines stay apart.
     """
     in_block = Window.partitionBy("file_name", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)

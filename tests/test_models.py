@@ -187,7 +187,7 @@ def test_provisions_equal_a_loan_by_loan_calculation(spark, awkward_dir):
 
 
 def test_one_full_month_does_not_hide_old_arrears_and_every_financed_contract_has_a_row(make_book):
-    loans = [contract(number, sold, tenor=400) for number, sold in enumerate(["2025-06-01", "2025-05-31", "2025-03-02"])]
+    loans = [contract(n, sold, tenor=400) for n, sold in enumerate(["2025-06-01", "2025-05-31", "2025-03-02"])]
     others = [contract(3, None), contract(4, "2025-08-01"), contract(5, daily=None), contract(6, tenor=0)]
     july_paid = [payment(number, "2025-07-31", 31) for number in range(3)]
     book = make_book([*loans, *others, contract(7, contract_type="CASH")], july_paid)
