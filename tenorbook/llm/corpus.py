@@ -10,6 +10,7 @@ from tenorbook.workspace import materialize
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_SIEVE_WORDS = 2**18
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,11 +68,24 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, how: str = "left") -> D
     return salted_join(rows, stored, key, how)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Skip, while reading, nearly all rows that match none of the keys. A join must still follow to be exact.
+
+    The keys are hashed into a bitmap, which has at most `_SIEVE_WORDS` rows to broadcast however many they are.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    sieve = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("word"))
+    return sifted.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left", rare: bool = True) -> DataFrame:
     """Add the columns of a stored table with one row per `row_key`. They replace columns of the same names.
 
     Findings that are `rare` spare the texts a shuffle if they turn out small enough to broadcast.
     """
     kept = documents.drop(*findings.drop("row_key").columns)
-    findings = broadcast_if_small(findings) if rare else findings
+    findings = broadcast_if_small(findings) if rare else findings.hint("merge")
     return kept.join(findings, row_key() == findings["row_key"], how).drop(findings["row_key"])

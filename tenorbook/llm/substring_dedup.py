@@ -180,7 +180,7 @@ def _seed_occurrences(documents: DataFrame, winnowing: _Winnowing) -> DataFrame:
     is_seed = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     seeds = anchors.withColumn("is_seed", is_seed).where("is_seed")
     positions = store(seeds.groupBy("route").agg(F.collect_set("position").alias("positions")), "seed-positions")
-    seeded = texts.join(positions, "route")
+    seeded = texts.join(positions.hint("merge"), "route")
     return store(seeded.mapInArrow(winnowing.occurrences, _OCCURRENCE), "seeds")
 
 
