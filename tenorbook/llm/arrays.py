@@ -63,11 +63,16 @@ def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table.take(positions, mode="clip") == values, positions, len(table))
 
 
-def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort every run of values and drop its repeats. Returns the remaining values and their counts."""
+def sort_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For runs of these lengths laid end to end, the values with each run sorted."""
     values = values.copy()
     for start, count in zip(starts_of(counts).tolist(), counts.tolist()):
         values[start : start + count].sort()
-    owner = owners(counts)
+    return values
+
+
+def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort every run of values and drop its repeats. Returns the remaining values and their counts."""
+    values, owner = sort_runs(values, counts), owners(counts)
     distinct = run_starts(values, owner)
     return values[distinct], np.bincount(owner[distinct], minlength=len(counts))

@@ -2,8 +2,9 @@
 
 No text is taken to be clean. The loss on clean texts is estimated as that on the unlabelled ones, less the share that
 the toxic texts among them account for, and the estimate is kept from falling below zero (Kiryo et al.,
-"Positive-unlabeled learning with non-negative risk estimator", 2017). The model is linear in the presence of words and
-word beginnings, so a few abusive words mark even a long text.
+"Positive-unlabeled learning with non-negative risk estimator", 2017). The model is linear in which words and word
+beginnings a text has, so a few abusive words mark even a long text, and in which it insists on, as some words are
+harmless in passing.
 
 Spark draws the sample, picks the features and scores the corpus. Only the bounded sample is fitted in NumPy.
 """
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.llm.arrays import mix, owners, positions_in, sorted_sets
+from tenorbook.llm.arrays import mix, owners, positions_in, runs, sort_runs
 from tenorbook.llm.batches import flat_lists, list_array, portions, with_text_columns
 from tenorbook.llm.corpus import attach, row_key, store, unused_name, whole_text, with_findings
 from tenorbook.llm.words import Words
@@ -26,7 +27,10 @@ REJECT_FROM = 0.7
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _PREFIX_BYTES = (4, 5, 6, 7)
+# A text insists on a term if it uses it again, and at least once in so many words.
+_INSISTENT_EVERY = 150
 _SIEVE_BITS = 20
+_SIEVE_SHIFT = np.uint64(64 - _SIEVE_BITS)
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,16 @@ class Training:
     """The bounds of the sample, in distinct texts, and the settings of the fit.
 
     A feature's counts must be `min_odds` times likelier, for every toxic example, if it marks toxic texts than if it
-    is neutral; more examples offer more features that look telling by chance. The fit has a ridge `penalty`, and ends
-    when `patience` steps have not lowered the risk by `tolerance`.
+    is neutral; more examples offer more features that look telling by chance. The fit also sees `thinned_copies` of
+    each text with half of its features, so that words which mostly come together each count by themselves. It has a
+    ridge `penalty`, and ends when `patience` steps have not lowered the risk by `tolerance`.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 30_000
     max_features: int = 2_048
     min_odds: float = 8.0
+    thinned_copies: int = 2
     penalty: float = 0.005
     learning_rate: float = 0.1
     tolerance: float = 1e-5
@@ -51,9 +57,8 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the lower-case words, then of their beginnings, each with the number of its text."""
-    words = Words(pc.utf8_lower(texts), _SEPARATORS)
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words, then of their beginnings, each with the number of its text."""
     text, heads, lengths = owners(words.counts), words.heads(), words.ends - words.starts
     yield words.hashes(), text
     for length in _PREFIX_BYTES:
@@ -61,14 +66,30 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mix(heads[long_enough] << np.uint64(64 - 8 * length)), text[long_enough]
 
 
+def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct features, with its number: an even hash for a term, and the next if it is insisted on.
+
+    A `sieve`, indexed by the high bits of the hashes, skips the terms that cannot be wanted.
+    """
+    words = Words(pc.utf8_lower(texts), _SEPARATORS)
+    for hashes, text in _terms(words):
+        if sieve is not None:
+            likely = np.flatnonzero(sieve[(hashes >> _SIEVE_SHIFT).view(np.int64)])
+            hashes, text = hashes[likely], text[likely]
+        hashes = sort_runs(hashes & ~np.uint64(1), np.bincount(text))
+        starts, uses = runs(hashes, text)
+        insisted = starts[(uses > 1) & (uses * _INSISTENT_EVERY >= words.counts[text[starts]])]
+        yield hashes[starts], text[starts]
+        yield hashes[insisted] + np.uint64(1), text[insisted]
+
+
 def _present(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the place of one of its features in a sorted vocabulary, ordered by text."""
-    shift, sieve, pairs = np.uint64(64 - _SIEVE_BITS), np.zeros(2**_SIEVE_BITS, bool), []
-    sieve[vocabulary >> shift] = True
-    for hashes, text in _features(texts):
-        likely = np.flatnonzero(sieve[(hashes >> shift).view(np.int64)])
-        place = positions_in(vocabulary, hashes[likely])
-        pairs.append((text[likely] * len(vocabulary) + place)[place < len(vocabulary)])
+    sieve, pairs = np.zeros(2**_SIEVE_BITS, bool), []
+    sieve[vocabulary >> _SIEVE_SHIFT] = True
+    for features, text in _features(texts, sieve):
+        place = positions_in(vocabulary, features)
+        pairs.append((text * len(vocabulary) + place)[place < len(vocabulary)])
     return np.divmod(np.unique(np.concatenate(pairs)), max(len(vocabulary), 1))
 
 
@@ -104,11 +125,21 @@ def pu_risk(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prio
     return on_toxic + on_clean, (clean_share - toxic_share) * steepness
 
 
+def _thinned(sample: pa.Table, seed: int) -> pa.Table:
+    """The sample with each feature of each text kept or dropped by a hash of both."""
+    feature, counts = flat_lists(sample["features"])
+    text = owners(counts)
+    kept = mix(mix(sample["content"].to_numpy() + seed)[text] + feature.astype(np.uint64)) % np.uint64(2) == 0
+    features = list_array(feature[kept], np.bincount(text[kept], minlength=len(sample)))
+    return sample.set_column(sample.schema.get_field_index("features"), sample.field("features"), features)
+
+
 def _fit(sample: pa.Table, features: int, prior: float, training: Training) -> tuple[np.ndarray, float]:
     """Minimise the risk by Adam. Weights stay at or above zero, so that no word can excuse another."""
+    sample = pa.concat_tables([sample, *(_thinned(sample, seed) for seed in range(training.thinned_copies))])
     feature, counts = flat_lists(sample["features"])
     text, toxic, unlabelled = owners(counts), sample["toxic"].to_numpy(), sample["unlabelled"].to_numpy()
-    parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    parameters, lowest = (np.append(np.zeros(features), bias) for bias in (np.log(prior / (1 - prior)), -np.inf))
     penalty = np.append(np.full(features, training.penalty / len(sample)), 0)
     momentum, spread = np.zeros((2, features + 1))
     best, least_risk, steps, idle = parameters, np.inf, 0, 0
@@ -122,15 +153,13 @@ def _fit(sample: pa.Table, features: int, prior: float, training: Training) -> t
         gradient = np.append(np.bincount(feature, slopes[text], features), slopes.sum()) + 2 * penalty * parameters
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**steps) / (np.sqrt(spread / (1 - 0.999**steps)) + 1e-12)
-        parameters = parameters - training.learning_rate * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters = np.maximum(parameters - training.learning_rate * direction, lowest)
     return best[:-1], best[-1]
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches):
-        for hashes, text in _features(portion["text"]):
-            once_per_text = sorted_sets(hashes, np.bincount(text, minlength=len(portion)))[0]
+        for once_per_text, _ in _features(portion["text"]):
             features, texts = np.unique(once_per_text, return_counts=True)
             yield pa.record_batch({"feature": features.view(np.int64), "texts": texts})
 
@@ -156,7 +185,8 @@ def _pick_vocabulary(sample: DataFrame, prior: float, training: Training) -> np.
 def _at_most(texts: DataFrame, count: int, limit: int) -> DataFrame:
     """Up to `limit` of `count` distinct texts, chosen by their hashes."""
     lottery = F.pmod("content", F.lit(2**40))
-    return texts.where(lottery < 2**40 * min(1, 1.2 * limit / count)).orderBy(lottery).limit(limit).select("row_key")
+    shortlist = texts.where(lottery < 2**40 * min(1, 1.2 * limit / count))
+    return shortlist.orderBy(lottery).limit(limit).select("row_key", "content")
 
 
 def train_toxicity_model(
@@ -183,9 +213,9 @@ def train_toxicity_model(
 
     confirmed = _at_most(texts.where("toxic"), toxic, training.max_toxic).withColumn("toxic", F.lit(True))
     unlabelled = _at_most(texts, count, training.max_unlabelled).withColumn("unlabelled", F.lit(True))
-    drawn = store(confirmed.join(unlabelled, "row_key", "full").fillna(False), "drawn-texts")
+    drawn = store(confirmed.join(unlabelled, ["row_key", "content"], "full").fillna(False), "drawn-texts")
     sample = with_findings(documents.select("doc_id", "text"), drawn, "inner").withColumn("row_key", row_key())
-    sample = sample.dropDuplicates(["row_key"]).select(whole_text().alias("text"), "toxic", "unlabelled")
+    sample = sample.dropDuplicates(["row_key"]).select(whole_text().alias("text"), "content", "toxic", "unlabelled")
     sample = store(sample, "toxicity-sample")
     vocabulary = _pick_vocabulary(sample, prior, training)
 
