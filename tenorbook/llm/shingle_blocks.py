@@ -1,6 +1,6 @@
 """Shingle sets, and the blocks of documents from which the metric join starts.
 
-Unrelated texts all lie at Jaccard distance 1 from each other, so no pivot can tell them apart. They are separated first,
+Unrelated texts all lie at Jaccard distance 1 from each other, so no pivot tells them apart. They are separated first,
 without losing a link: two similar sets must share one of the rarest shingles of each (Chaudhuri et al., 2006). Shingles
 whose first holder is the same text lead to the same block, so a document joins a few blocks, not one per shingle.
 """
@@ -24,7 +24,7 @@ from tenorbook.llm.words import Words
 FREQUENT_SHINGLE_ROWS = 1000
 MAX_FREQUENT_SHINGLES = 2**18
 
-_SHINGLES_PER_BUCKET = 2**20
+_SHINGLES_PER_BUCKET = 2**21
 _MIN_BUCKETS = 16
 _REPEATS_IN_PORTION = 3
 _FREQUENT_LEVEL = 64
@@ -114,11 +114,12 @@ def _shared_shingles(documents: DataFrame, profiles: DataFrame, width: int, freq
             level, block = (values[token] for values in frequent.value[1:])
         else:
             order = np.argsort(token)
-            starts, sizes = runs(token[order])
-            starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-            holder = holder[order[ranges(starts, sizes)]]
-            level = np.repeat(np.log2(sizes).astype(np.int64), sizes)
-            block = np.repeat(np.minimum.reduceat(holder, starts_of(sizes)), sizes)
+            holder, (starts, sizes) = holder[order], runs(token[order])
+            first_holder = np.minimum.reduceat(holder, starts)
+            # A shingle that only the copies of one text have links nothing.
+            shared = first_holder < np.maximum.reduceat(holder, starts)
+            holder, sizes = holder[ranges(starts[shared], sizes[shared])], sizes[shared]
+            level, block = np.repeat(np.log2(sizes).astype(np.int64), sizes), np.repeat(first_holder[shared], sizes)
         order = np.lexsort((block, level, holder))
         starts, sizes = runs(holder[order], level[order], block[order])
         first = order[starts]
