@@ -1,9 +1,9 @@
 """The exact Jaccard join of documents on their word shingles, and the classes of near duplicates that it gives.
 
-A document's set is its distinct runs of `width` words, split at ASCII white space and with A-Z in lower case; with fewer
-words it is their whole sequence. Two documents link if the Jaccard similarity of their sets is at least `threshold`,
-compared in integers. A text that is null or has no word has the empty set and links with nothing, not even its copies.
-Equal texts are joined once, and shingles are compared by 64-bit hashes.
+A document's set is its distinct runs of `width` words, split at ASCII white space and with A-Z in lower case; with
+fewer words it is their whole sequence. Two documents link if the Jaccard similarity of their sets is at least
+`threshold`, compared in integers. A text that is null or has no word has the empty set and links with nothing, not even
+its copies. Equal texts are joined once, and shingles are compared by 64-bit hashes.
 
 Rows are told apart by id and text, so each of several texts with one id, or with none, has its own links.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.llm.batches import packed_array, portions
 from tenorbook.llm.components import connected_components
-from tenorbook.llm.corpus import attach, row_key, store, whole_text, with_findings
+from tenorbook.llm.corpus import attach, row_key, sift, store, whole_text
 from tenorbook.llm.metric_join import TASK_WEIGHT, join_blocks
 from tenorbook.llm.shingle_blocks import FREQUENT_SHINGLE_ROWS, block_members, profile_rows, shingle_sets
 
@@ -61,7 +61,8 @@ def _join(documents: DataFrame, settings: JoinSettings, classes_only: bool) -> t
             sized = portion.drop_columns("text").append_column("size", pa.array(sizes))
             yield sized.append_column("shingles", packed_array(shingles, sizes))
 
-    linkable = with_findings(documents.select("doc_id", "text"), members, "inner").dropDuplicates(["node"])
+    likely = sift(documents.select(row_key().alias("row_key"), "text"), members.select("row_key"))
+    linkable = likely.dropDuplicates(["row_key"]).join(members.hint("merge"), "row_key")
     sets = linkable.select("node", "commonness", "blocks", whole_text().alias("text")).mapInArrow(
         shingle, "node long, commonness double, blocks array<long>, size long, shingles binary"
     )
