@@ -199,10 +199,10 @@ def train_toxicity_model(
     as toxic if any of their labels says so. Null labels and null ids label nothing. Without a toxic example, the
     model scores every text 0.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = store(verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic")), "toxic-labels")
+    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    marks = store(marks.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic")), "toxic-labels")
     rows = documents.select("doc_id", row_key().alias("row_key"), F.xxhash64(whole_text()).alias("content"))
-    texts = attach(rows, verdicts, "doc_id").groupBy("content")
+    texts = attach(rows, marks, "doc_id").groupBy("content")
     texts = store(texts.agg(F.min("row_key").alias("row_key"), F.max("toxic").alias("toxic")), "labelled-texts")
     count, labelled, toxic = texts.agg(F.count("*"), F.count("toxic"), F.count_if("toxic")).first()
     if not toxic:
