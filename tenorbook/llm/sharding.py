@@ -11,6 +11,7 @@ import uuid
 from collections import Counter, deque
 from collections.abc import Sequence
 from fractions import Fraction
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def document_size(text: Column | str = "text") -> Column:
 
 def one_shard_per_file(spark: SparkSession, path: str) -> list[list[str]]:
     """The layout of a Parquet file or folder in which every file is a shard, in the order of their names."""
-    return [[file] for file in sorted(find_paths(spark, posixpath.join(path, "[^._]*")) or find_paths(spark, path))]
+    return [find_paths(spark, unquote(file)) for file in sorted(spark.read.parquet(path).inputFiles())]
 
 
 def _files(spark: SparkSession, layout: Layout) -> tuple[list[str], list[int]]:
@@ -59,7 +60,8 @@ def _numbered_rows(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
     path = F.regexp_replace(F.url_decode(F.replace(origin.file_path, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
     rows = scan.select(path.alias("path"), origin.row_index.alias("row"), F.struct("*").alias("document"))
     numbers = spark.createDataFrame(pa.table({"file": list(paths), "path": list(paths.values())}))
-    return rows.join(F.broadcast(numbers), "path", "left").drop("path")
+    unlisted = F.raise_error(F.concat(F.lit("A layout must name files, not the folder of "), "path"))
+    return rows.join(F.broadcast(numbers), "path", "left").withColumn("file", F.coalesce("file", unlisted)).drop("path")
 
 
 def read_shards(spark: SparkSession, layout: Layout) -> DataFrame:

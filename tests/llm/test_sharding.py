@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tenorbook.llm.flow import FlowNetwork
 from tenorbook.llm.sharding import document_size, one_shard_per_file, plan_transfers, read_shards, reshard, shard_quotas
@@ -101,3 +102,8 @@ def test_odd_rows_and_empty_files(spark, tmp_path, rows):
     new = reshard(spark, old, [1, 1], str(tmp_path / "new"), copies_together=True)
     if check_layout(spark, new, rows):
         assert_extra_columns_kept(read_shards(spark, new), "shard", "slot")
+
+
+def test_a_layout_of_folders_is_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="must name files"):
+        reshard(spark, [[write_files(tmp_path / "old", documents(range(3)))]], [1], str(tmp_path / "new"))
