@@ -29,18 +29,19 @@ OPEN_BINS = 256
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MAX_WAVES_PER_LANE = 64
-# The more text is tokenized together, the fewer of its words are new.
 _TOKENIZED_TOGETHER_BYTES = 40 * 2**20
-_WORDS_PER_CALL = 256
+_MAX_REMEMBERED_WORDS = 2**20
+_WORDS_PER_CALL = 1024
 
 
 class _Encoder:
-    """Token ids of texts. If the tokenizer drops white space, each distinct word of a portion is encoded once."""
+    """Token ids of texts. If the tokenizer drops white space, it sees only the words that are new."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
         probe = " one\ttwo,  3\r\n\v\ffour "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
         if self._by_word:
@@ -52,16 +53,18 @@ class _Encoder:
         if not self._by_word:
             ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(part) for part in ids])
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        tokens = self._encode_words(coded.dictionary).take(coded.indices)
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self._words)
+        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(coded.dictionary[known:].to_pylist())])
+        self._words, self._word_ids = coded.dictionary[:_MAX_REMEMBERED_WORDS], word_ids[:_MAX_REMEMBERED_WORDS]
+        tokens = word_ids.take(coded.indices[known:])
         return flat_lists(pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([np.array(self._ids("\n".join(call) + "\n"), np.uint32) for call in calls])
-        is_end = ids == self._tokenizer.token_to_id("\n")
-        return list_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+    def _encode_words(self, words: list[str]) -> Iterator[pa.Array]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids = np.array(self._ids("\n".join(words[start : start + _WORDS_PER_CALL]) + "\n"), np.uint32)
+            is_end = ids == ids[-1]
+            yield list_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -81,14 +84,16 @@ def tokenize_pieces(
     tokenized like any other, and other columns are ignored.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast's value from one task to the next, and with it the words that its encoder knows.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(definition.value)
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _Encoder(per_worker.value["definition"])
         for portion in portions(batches, _TOKENIZED_TOGETHER_BYTES):
-            ids, counts = encoder.encode(portion["text"])
+            ids, counts = per_worker.value["encoder"].encode(portion["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             piece_counts = -(-counts // sequence_length)
             row, piece = owners(piece_counts), ranges(0, piece_counts)
