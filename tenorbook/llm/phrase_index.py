@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorbook.llm.corpus import attach, row_key, store, whole_text
-from tenorbook.operators.skew import fits_broadcast
+from tenorbook.llm.corpus import attach, row_key, sift, store, whole_text
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII. The separators are listed one by one, because
 # Java then looks a character up in a table, whereas it tests ranges one after the other.
@@ -27,12 +26,6 @@ def as_term(word: Column) -> Column:
     return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _prune(postings: DataFrame, keys: DataFrame) -> DataFrame:
-    """Skip the postings that cannot match any of the keys, if the keys are few enough to test while reading."""
-    keys = keys.distinct()
-    return postings.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else postings
-
-
 @dataclass(frozen=True)
 class PhraseIndex:
     """Stored postings: a `term`, the `row_key` of a document, and a `position` among its words, from 0."""
@@ -47,7 +40,7 @@ class PhraseIndex:
         )
         postings = words.select(as_term(F.col("word")).alias("term"), "row_key", "position")
         if vocabulary is not None:
-            postings = _prune(postings, vocabulary.select("term"))
+            postings = sift(postings, vocabulary.select("term"))
         return cls(store(postings, "postings"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -69,7 +62,7 @@ class PhraseIndex:
     def _slots_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """One row per phrase and `offset`, with its `term` and the term's `rarity` rank in the phrase, from 1."""
         slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        frequencies = store(_prune(self.postings, slots.select("term")).groupBy("term").count(), "term-counts")
+        frequencies = store(sift(self.postings, slots.select("term")).groupBy("term").count(), "term-counts")
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = attach(slots, frequencies, "term").withColumn("rarity", F.row_number().over(rarest_first))
         return store(ranked.drop("count"), "phrase-slots")
@@ -77,7 +70,7 @@ class PhraseIndex:
     def _intersect(self, starts: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
         """The starts at which every one of the phrase's `slots` has a posting."""
         needed = attach(starts, slots, "phrase_id", "inner").withColumn("position", F.col("start") + F.col("offset"))
-        present = _prune(_prune(self.postings, starts.select("row_key")), slots.select("term"))
+        present = sift(sift(self.postings, starts.select("row_key")), slots.select("term"))
         if slop:
             nearby = F.sequence(F.col("position") - slop, F.col("position") + slop)
             present = present.withColumn("position", F.explode(nearby))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tenorbook.llm import corpus, phrase_index
+from tenorbook.llm import corpus
 from tenorbook.llm.decontamination import drop_contaminated, flag_contamination
 from tenorbook.llm.phrase_index import PhraseIndex
 from tests.comparing import physical_plan
@@ -57,8 +57,7 @@ def benchmark(spark):
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_hits_equal_brute_force(spark, benchmark, monkeypatch, broadcasts):
     if not broadcasts:
-        for module in (corpus, phrase_index):
-            monkeypatch.setattr(module, "fits_broadcast", lambda *_: False)
+        monkeypatch.setattr(corpus, "fits_broadcast", lambda *_: False)
     flagged = flag_contamination(frame(spark, ROWS), benchmark)
     found = flagged.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
     assert in_order(found) == in_order((doc_id, *brute_force(text)) for doc_id, text in ROWS)
