@@ -1,12 +1,15 @@
 """Missed months, portfolio at risk and the moves between risk buckets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenorbook.book import LoanBook
 from tenorbook.functions.money import as_doubles
 from tenorbook.operators import delinquency, transitions
+from tenorbook.operators.ledger import financed_ledger
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.plans.sql_fragments import BOOK, DUE_AND_PAID, JULY, months, percent
+from tenorbook.policy import WRITE_OFF_STREAK
 
 
 def missed_streaks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -73,8 +76,9 @@ FROM runs LEFT JOIN past ON past.contract_id = runs.contract_id AND past.month =
 
 def collections_worklist(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The 100 delinquent contracts with the largest current shortfall, per company and country."""
-    ledger = LoanBook(spark, data_dir, options).ledger(options.as_of)
-    return as_doubles(delinquency.worklist(ledger, as_of=options.as_of))
+    book = LoanBook(spark, data_dir, options)
+    recent = book.payments.where(F.col("pay_month") >= options.month(1 - WRITE_OFF_STREAK))
+    return as_doubles(delinquency.worklist(financed_ledger(book.contracts, recent, options.as_of), as_of=options.as_of))
 
 
 COLLECTIONS_WORKLIST_SQL = f"""{BOOK}, candidates AS (
