@@ -20,7 +20,17 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def written_plans(spark):
+    """The plans of all that the queries write on their way, as the result of a job is just a read of its files."""
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda df: plans.append(physical_plan(df)) or write(df)))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, written_plans):
     """The selected tests' queries, run a few at a time because each is too small to fill the machine."""
 
     def run(name: str, data_dir: str) -> Outcome:
@@ -50,6 +60,6 @@ def test_an_empty_book_gives_an_empty_result(outcomes, name, book):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("book", ["awkward_dir"])
-def test_plan_has_no_all_pairs_join_and_no_python_per_row(outcomes, name, book):
-    plan = outcomes[name, book].result().plan
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+def test_plan_has_no_all_pairs_join_and_no_python_per_row(outcomes, written_plans, name, book):
+    for plan in [outcomes[name, book].result().plan, *written_plans]:
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan], plan
