@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.operators.amendments import clean_updates, original_terms, precedence, winning_changes
-from tenorbook.operators.skew import contract_ids
 from tenorbook.schemas import TERMS
 from tenorbook.sources.arrivals import arrival_cutoffs, received_between
 from tenorbook.sources.store import KeyedTable
@@ -29,8 +28,8 @@ class ContractMaster:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of the raw feed."""
-        offered = winning_changes(clean_updates(updates))
-        in_force = self._table.read(matching=contract_ids(offered))
+        changes = clean_updates(updates)
+        offered, in_force = winning_changes(changes), self._table.read(matching=changes)
         rivals = in_force.select("contract_id", precedence().alias("to_beat"))
         wins = F.col("to_beat").isNull() | (precedence() > F.col("to_beat"))
         winners = offered.join(rivals, "contract_id", "left").where(wins).drop("to_beat")

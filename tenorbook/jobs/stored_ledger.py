@@ -12,7 +12,6 @@ from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import financed_ledger, ledger_amounts, paid_in, payment_history, with_history
-from tenorbook.operators.skew import contract_ids
 from tenorbook.sources.arrivals import arrival_cutoffs, received_between
 from tenorbook.sources.store import BatchLog, KeyedTable
 from tenorbook.sources.tables import SOURCE_FILE
@@ -83,7 +82,7 @@ class StoredLedger:
 
     def _restated(self, arrived: DataFrame, replaces: bool) -> DataFrame:
         """The stored rows that the payments change. Only the contracts that they touch are recomputed."""
-        stored = self._table.read(matching=None if replaces else contract_ids(arrived))
+        stored = self._table.read(matching=None if replaces else arrived)
         added = or_zero(paid_in("month")) - (F.col("paid_micros") if replaces else 0)
         topped_up = (
             with_history(stored, payment_history(arrived))

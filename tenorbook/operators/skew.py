@@ -23,15 +23,6 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= max_bytes
 
 
-def contract_ids(rows: DataFrame) -> DataFrame:
-    """The distinct contract ids of a batch of rows, for `only` to narrow larger tables by.
-
-    If they are few enough to broadcast, those tables are filtered as they are read and never shuffled whole.
-    """
-    ids = rows.select("contract_id").distinct()
-    return F.broadcast(ids) if fits_broadcast(ids) else ids
-
-
 def only(df: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of the `keys` in all of their columns."""
     return df.join(keys, keys.columns, "left_semi")

@@ -7,13 +7,15 @@ again. One job at a time may write to a table.
 
 import functools
 import posixpath
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenorbook.functions.columns import total
+from tenorbook.operators.skew import MAX_BROADCAST_BYTES
 from tenorbook.workspace import find_paths
 
 SNAPSHOT_EVERY = 16
@@ -63,8 +65,10 @@ class BatchLog:
 
     def read_buckets(self, parts: Sequence[tuple[int, int]], schema: StructType) -> DataFrame:
         """The rows of the given pairs of batch and bucket, each with its `batch` number."""
-        folders = [posixpath.join(self._folder(batch), f"{_BUCKET}={bucket}") for batch, bucket in parts]
-        return self._read(folders, schema).drop(_BUCKET)
+        wanted = Counter(batch for batch, _ in parts)
+        whole = {batch for batch in wanted if wanted[batch] == len(self.buckets(batch))}
+        single = [f"{self._folder(batch)}/{_BUCKET}={bucket}" for batch, bucket in parts if batch not in whole]
+        return self._read([*map(self._folder, whole), *single], schema).drop(_BUCKET)
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema.fields)).add("batch", "long"))
@@ -121,16 +125,10 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch.
 
-        `matching` has the first key column. It narrows the table before rows are compared, and the result is
-        partitioned by that column.
+        The values of the first key column in the `matching` rows narrow the table before its rows are compared, and the
+        result is partitioned by that column.
         """
-        if matching is None:
-            rows = self._versions(before)
-        else:
-            first = self.key[0]
-            buckets, lowest, highest = matching.agg(F.collect_set(self._bucket), F.min(first), F.max(first)).first()
-            in_range = self._versions(before, set(buckets)).where(F.col(first).between(F.lit(lowest), F.lit(highest)))
-            rows = in_range.join(matching, first, "left_semi").repartition(first)
+        rows = self._versions(before) if matching is None else self._versions_matching(before, matching)
         return self._latest(rows) if len(self._changes.batches(before)) > 1 else rows.select(self._empty.columns)
 
     @functools.cached_property
@@ -163,6 +161,15 @@ class KeyedTable:
             [(batch, bucket) for bucket, batches in changes.items() for batch in batches],
         )
 
+    def _versions_matching(self, before: int | None, matching: DataFrame) -> DataFrame:
+        first = self.key[0]
+        size = total(F.octet_length(F.to_json(F.struct(first))))
+        buckets, low, high, size = matching.agg(F.collect_set(self._bucket), F.min(first), F.max(first), size).first()
+        in_range = self._versions(before, set(buckets)).where(F.col(first).between(F.lit(low), F.lit(high)))
+        keys = matching.select(first)
+        keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
+        return in_range.join(keys, first, "left_semi").repartition(first)
+
     def _read_parts(self, snapshots: list[tuple[int, int]], changes: list[tuple[int, int]]) -> DataFrame:
         wanted = ((self._snapshots, snapshots), (self._changes, changes))
         found = [log.read_buckets(parts, self._empty.schema) for log, parts in wanted if parts]

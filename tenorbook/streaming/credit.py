@@ -19,7 +19,6 @@ from tenorbook.operators.collection import collection_rate
 from tenorbook.operators.delinquency import current_standing, missed_streaks
 from tenorbook.operators.first_payment import fpd_flags
 from tenorbook.operators.ledger import HISTORY, account_ledger, financed, paid_in, payment_history, with_history
-from tenorbook.operators.skew import contract_ids
 from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH, FPD_CUTOFF_DAY
 from tenorbook.schemas import TERMS
 from tenorbook.sources.store import KeyedTable
@@ -101,7 +100,7 @@ class LiveCollectionRate(_AccountJob):
         self._contracts, self._by, self._through = _billing_terms(contracts, by), by, through
 
     def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
+        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, rows)
         return _top_up(touched, rows)
 
     def _report_on(self, accounts: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ class LiveDelinquency(_AccountJob):
         self._contracts, self._as_of = _billing_terms(contracts), as_of
 
     def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, contract_ids(rows))
+        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, rows)
         return _top_up(touched, rows)
 
     def _report_on(self, accounts: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ class FirstPaymentWatch(_AccountJob):
         return terms.unionByName(amounts, allowMissingColumns=True).where(F.col("contract_id").isNotNull())
 
     def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        touched = None if batch == FIRST_BATCH else contract_ids(rows)
+        touched = None if batch == FIRST_BATCH else rows
         is_contract = F.col("line_no").isNotNull()
         return _top_up(self._sign(rows.where(is_contract), touched, batch), rows.where(~is_contract), "full")
 

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.operators.skew import contract_ids
 from tenorbook.sources.store import KeyedTable
 from tenorbook.workspace import find_paths, new_folder
 
@@ -22,7 +21,7 @@ class Owners:
 
     def of(self, rows: DataFrame, batch: int) -> DataFrame:
         """Those of the contracts that a batch names. The first batch is mostly a backlog, and is given all of them."""
-        return self._owners if batch == FIRST_BATCH else self._stored.read(matching=contract_ids(rows))
+        return self._owners if batch == FIRST_BATCH else self._stored.read(matching=rows)
 
     @cached_property
     def _stored(self) -> KeyedTable:

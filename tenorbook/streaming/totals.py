@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_start, utc_date
 from tenorbook.operators.ledger import monthly_actuals, monthly_totals
-from tenorbook.operators.skew import contract_ids
 from tenorbook.sources.store import KeyedTable
 from tenorbook.streaming.job import FIRST_BATCH, Owners, StreamJob
 
@@ -34,7 +33,7 @@ class LiveMonthlyActuals(StreamJob):
         totals = monthly_totals(rows, F.max("received_at").alias("last_received_at"))
         if batch != FIRST_BATCH:
             measures = [*_sums("payment_rows", "paid_micros"), F.max("last_received_at").alias("last_received_at")]
-            totals = _added_to(self._actuals.read(batch, contract_ids(rows)), totals, self._actuals.key, measures)
+            totals = _added_to(self._actuals.read(batch, rows), totals, self._actuals.key, measures)
         self._actuals.upsert(monthly_actuals(totals, self._owners.of(rows, batch)), batch)
 
     def read(self) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorbook import LoanBook
-from tenorbook.operators.skew import contract_ids, lookup, only, salted_join, top_per_group
+from tenorbook.operators.skew import lookup, salted_join, top_per_group
 from tenorbook.plans.catalog import QUERIES
 from tenorbook.sources.sinks import in_order
+from tenorbook.streaming.job import Owners
 from tests.comparing import assert_same_table, physical_plan, rows
 
 ROWS = 60_000
@@ -55,10 +56,11 @@ def test_a_lookup_broadcasts_only_a_table_that_it_has_found_small(skewed, owners
     assert_same_table(joined, skewed.join(owners, "contract_id", "left"))
 
 
-def test_a_small_batch_narrows_the_contracts_owners_before_they_are_shuffled(large, awkward_dir):
-    book = LoanBook(large, awkward_dir)
-    plan = physical_plan(only(book.contracts.select("contract_id", "company"), contract_ids(book.payments)))
+def test_a_small_batch_narrows_the_stored_owners_before_they_are_shuffled(large, awkward_dir):
+    owners = Owners(LoanBook(large, awkward_dir).contracts).of(large.range(7, 8).toDF("contract_id"), batch=1)
+    plan, (read,) = physical_plan(owners), owners.inputFiles()
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert awkward_dir not in read and rows(owners, "contract_id") == [(7,)]
 
 
 def test_sorted_output_spreads_equal_keys(skewed):
