@@ -13,15 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from tenorbook.llm.arrays import owners, ranges
-from tenorbook.llm.batches import flat_lists, list_array, packed_array, portions
+from tenorbook.llm.arrays import owners, positions_in, ranges, runs
+from tenorbook.llm.batches import list_array, packed_array, portions
 from tenorbook.llm.corpus import store, whole_text
+from tenorbook.llm.words import Words
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -29,19 +29,19 @@ OPEN_BINS = 256
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MAX_WAVES_PER_LANE = 64
-_TOKENIZED_TOGETHER_BYTES = 40 * 2**20
-_MAX_REMEMBERED_WORDS = 2**20
+_TOKENIZED_TOGETHER_BYTES = 4 * 2**20
+_MAX_REMEMBERED_WORDS = 2**21
 _WORDS_PER_CALL = 1024
 
 
 class _Encoder:
-    """Token ids of texts. If the tokenizer drops white space, it sees only the words that are new."""
+    """Token ids of texts. If the tokenizer drops white space, it sees only the words whose 64-bit hashes are new."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self._forget_words()
         probe = " one\ttwo,  3\r\n\v\ffour "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
         if self._by_word:
@@ -53,12 +53,34 @@ class _Encoder:
         if not self._by_word:
             ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(part) for part in ids])
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(coded.dictionary[known:].to_pylist())])
-        self._words, self._word_ids = coded.dictionary[:_MAX_REMEMBERED_WORDS], word_ids[:_MAX_REMEMBERED_WORDS]
-        tokens = word_ids.take(coded.indices[known:])
-        return flat_lists(pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values))
+        if len(self._hashes) > _MAX_REMEMBERED_WORDS:
+            self._forget_words()
+        words = Words(texts)
+        entries = self._learn(words)
+        tokens = self._word_ids.take(entries)
+        return tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[np.append(words.firsts, len(tokens))])
+
+    def _forget_words(self) -> None:
+        # The sorted hashes of the known words, and the place of each in the list of their ids.
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _learn(self, words: Words) -> np.ndarray:
+        """Encode the words that are not known yet, and return the entry of every word."""
+        hashes = words.hashes()
+        order = np.argsort(hashes)
+        starts, uses = runs(hashes[order])
+        distinct = order[starts]
+        new = distinct[positions_in(self._hashes, hashes[distinct]) == len(self._hashes)]
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        encoded = self._encode_words([words.data[start:end].decode() for start, end in spans])
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, len(self._word_ids) + np.arange(len(new)))
+        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        entries = np.empty(len(hashes), np.int32)
+        entries[order] = np.repeat(self._entries[np.searchsorted(self._hashes, hashes[distinct])], uses)
+        return entries
 
     def _encode_words(self, words: list[str]) -> Iterator[pa.Array]:
         for start in range(0, len(words), _WORDS_PER_CALL):
