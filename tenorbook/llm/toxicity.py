@@ -46,7 +46,7 @@ class Training:
     max_toxic: int = 5_000
     max_unlabelled: int = 30_000
     max_features: int = 2_048
-    min_odds: float = 8.0
+    min_odds: float = 50.0
     thinned_copies: int = 2
     penalty: float = 0.005
     learning_rate: float = 0.1
