@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.columns import array_sum, at_least, at_most, clamp, or_zero, total
+from tenorbook.functions.columns import array_sum, at_most, clamp, or_zero, total
 from tenorbook.functions.money import MICROS_PER_CENT
 from tenorbook.functions.rates import discount_factor, ratio
 from tenorbook.operators.balances import amount_owed, month_end_positions

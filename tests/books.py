@@ -144,7 +144,7 @@ def _random_contract(chance: random.Random, number: int) -> dict:
         chance.choice([1, 1, 0.5, 0.125, 0.345, 0.355, 2.718282, 0.000165, 0, -0.125]),
         chance.choice([-40, -1, 0, 27, 30, 61, 180, 365, 365, 540, 540, 900, 4000]),
         registration_month=chance.choice([month, month, month, registered]).isoformat(),
-        company=chance.choice(["Lumavela", "Korrindo"] * 4 + ["Korrindo ", "Zé", "Zé", "", 'A, "B"']),
+        company=chance.choice(["Lumavela", "Korrindo"] * 4 + ["Korrindo ", "Zé", "Ze\u0301", "", 'A, "B"']),
         country=chance.choice(["North", "South", "East"]),
         gender=chance.choice(["Female", "Male"]),
         household_size=chance.choice([0, 3, 8, 99]),

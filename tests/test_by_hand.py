@@ -32,7 +32,7 @@ def test_total_cash_flow_counts_deposits_cash_sales_and_late_money(run):
 
 
 def test_labels_that_differ_by_case_unicode_form_or_any_space_are_variants(run):
-    variants = ["\tSol é", "SOL É", "Sol  é", "Sol é", "Sol é\t", "Sol é ", "Sol é"]
+    variants = ["\tSol é", "SOL É", "Sol  é", "Sol e\u0301", "Sol é\t", "Sol é\xa0", "Sol\u2003é"]
     companies = ["Sol é", "Sol é", "Sol e", "Solé", *variants]
     found = run("label_spelling_variants", [contract(n, company=company) for n, company in enumerate(companies)])
     assert rows(found) == [("company", variant, 1, "Sol é", 2) for variant in sorted(variants)]
