@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tenorbook.llm.packing import BestFit, assemble_sequences, pack_pieces, tokenize_pieces
 from tests.llm.corpora import assert_extra_columns_kept, frame, in_order, odd_rows, prose
 
-AWKWARD = "It's  İSTANBUL's ΟΔΟΣ J̌ é ́a b c\x1cd\x85e <|endoftext|>x 12,5...\r\n\v\fend "
+AWKWARD = "It's  İSTANBUL's ΟΔΟΣ J\u030c e\u0301 \u0301a\xa0b\u2003c\x1cd\x85e <|endoftext|>x 12,5...\r\n\v\fend "
 
 
 @given(st.lists(st.integers(1, 20), max_size=200), st.integers(1, 6))

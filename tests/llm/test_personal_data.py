@@ -26,7 +26,7 @@ DEFINITIONS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
-FRAGMENTS = [*"a@._-+ (0é😀​１", "b.c", "1.2", "256", "0007", "4111 1111", "11111111", "+49", " dot ", "one", "[at]"]
+FRAGMENTS = [*"a@._-+ (0é😀\u200b１", "b.c", "1.2", "256", "0007", "4111 1111", "11111111", "+49", " dot ", "one", "[at]"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -61,7 +61,7 @@ def test_every_rewritten_character_maps_back_to_its_source(text, transducer):
         ("email", "jo.li at example.org"),
         ("email", "jo(at)example.org"),
         ("email", "jo_at_example_dot_org"),
-        ("email", "jо​hn＠exаmple．org"),
+        ("email", "jо\u200bhn＠exаmple．org"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "four one one one 1111 1111 ONE one one one"),
@@ -70,7 +70,7 @@ def test_every_rewritten_character_maps_back_to_its_source(text, transducer):
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
-    text = f"😀 ﬁve​ or two words, {written}, then more"
+    text = f"😀 ﬁve\u200b or two words, {written}, then more"
     start = text.index(written)
     assert (kind, start, start + len(written), True) in spans_in(text)
     assert masked(text) == text.replace(written, f"<{kind.upper()}>")
