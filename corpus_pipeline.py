@@ -21,13 +21,20 @@ from tenorbook.llm.queries import toxicity_model
 from tenorbook.llm.toxicity import drop_toxic
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark hands Python up to 64 MB at a time, and both sides hold several such batches outside the Java heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn what is toxic from the folder's labels, and drop the documents that the model rejects."""
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of exact or near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and keep `n_chars`, if there is such a column, equal to the text's length."""
+    _use_small_batches(spark)
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -46,6 +54,7 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids, their checksum and its place in a sequence of 4,096."""
+    _use_small_batches(spark)
     return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
