@@ -190,7 +190,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, open_
     wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
     arriving = (
         stored.select((wave % lanes).alias("lane"), wave.alias("wave"), F.struct("*").alias("row"))
-        .repartition("lane")
+        .repartitionById(lanes, F.col("lane").cast("int"))
         .sortWithinPartitions("lane", "wave", F.desc("row.length"), "row.doc_id", "row.piece")
     )
     result = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
