@@ -84,8 +84,10 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left", rare: bool = True) -> DataFrame:
     """Add the columns of a stored table with one row per `row_key`. They replace columns of the same names.
 
-    Findings that are `rare` spare the texts a shuffle if they turn out small enough to broadcast.
+    Findings that are `rare` spare the texts a shuffle if they turn out small enough to broadcast. The key is computed
+    before the join, so a text is hashed once, and is not shuffled at all unless the caller goes on to use it.
     """
-    kept = documents.drop(*findings.drop("row_key").columns)
+    key = unused_name(documents, "row_key")
+    keyed = documents.withColumn(key, row_key()).drop(*findings.drop("row_key").columns)
     findings = broadcast_if_small(findings) if rare else findings.hint("merge")
-    return kept.join(findings, row_key() == findings["row_key"], how).drop(findings["row_key"])
+    return keyed.join(findings.withColumnRenamed("row_key", key), key, how).drop(key)

@@ -21,10 +21,10 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     return store(distinct.withColumn("phrase_id", F.monotonically_increasing_id()), "benchmark-windows")
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int, index: PhraseIndex | None) -> DataFrame:
     """`n_hit` and `item_ids` by `row_key`, for the documents in which some window occurs."""
     windows = benchmark_windows(benchmark, window)
-    index = PhraseIndex.build(documents, windows.select(F.explode("terms").alias("term")))
+    index = index or PhraseIndex.build(documents, windows.select(F.explode("terms").alias("term")))
     described = windows.select("phrase_id", F.size("terms").alias("length"), "item_ids")
     matches = attach(index.search(windows, slop), described, "phrase_id", "inner")
 
@@ -37,7 +37,11 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
 
 
 def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `contaminated` to every row, replacing columns of these names.
 
@@ -45,8 +49,10 @@ def flag_contamination(
     compared in lower case. With a `slop`, the words may be that far from their places, and those places count as hit.
     Null and empty texts have no words. Every row gets the result of its own text, also if its id is null or repeated.
     A repeated item counts once; one without an id hits words but is not listed. An empty benchmark hits nothing.
+
+    A full `index` of the documents serves any number of benchmarks. Without one, this benchmark's words are indexed.
     """
-    hits = _hits(documents, benchmark, window, slop)
+    hits = _hits(documents, benchmark, window, slop, index)
     no_items = F.array().cast(hits.schema["item_ids"].dataType)
     flagged = with_findings(documents.withColumn("n_words", F.size(text_words()).cast("long")), hits)
     return flagged.withColumns(
@@ -59,7 +65,11 @@ def flag_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with their columns unchanged."""
-    return with_findings(documents, _hits(documents, benchmark, window, slop).select("row_key"), "left_anti")
+    return with_findings(documents, _hits(documents, benchmark, window, slop, index).select("row_key"), "left_anti")

@@ -78,10 +78,15 @@ def _holds(query: TrigramQuery | str) -> Column:
     return functools.reduce(operator.and_ if query.needs_all else operator.or_, terms)
 
 
+def _trigrams_of(queries: dict[int, TrigramQuery]) -> list[str]:
+    return sorted(set().union(*(query.trigrams() for query in queries.values())))
+
+
 def candidates(postings: DataFrame, queries: dict[int, TrigramQuery]) -> DataFrame:
     """For each `row_key` that satisfies some of the numbered queries, their numbers as `rules`."""
     satisfied = F.array_compact(F.array(*(F.when(_holds(query), number) for number, query in queries.items())))
-    return postings.groupBy("row_key").agg(satisfied.alias("rules")).where(F.size("rules") > 0)
+    asked_for = postings.where(F.col("trigram").isin(_trigrams_of(queries)))
+    return asked_for.groupBy("row_key").agg(satisfied.alias("rules")).where(F.size("rules") > 0)
 
 
 def _running_sums(values: Column) -> Column:
@@ -116,17 +121,21 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     return F.transform(F.array(parts), locate)[0]
 
 
-def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None
+) -> DataFrame:
     """Add `spans`: the `kind`, `start` and exclusive `end`, in code points, of every match, by start and then by rule.
 
     A null or empty text has no spans. Every row gets the spans of its own text, also if its id is null or repeated.
     Other columns are kept, but one named `spans` is replaced.
+
+    The documents' full `trigram_postings` serve any rules. Without `postings`, the trigrams of these rules are indexed.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
     column = unused_name(documents, "candidate_rules")
     if indexed:
-        postings = trigram_postings(documents, set().union(*(query.trigrams() for query in indexed.values())))
+        postings = trigram_postings(documents, _trigrams_of(indexed)) if postings is None else postings
         found = store(candidates(postings, indexed), "secret-candidates")
         documents = with_findings(documents, found.withColumnRenamed("rules", column))
 

@@ -71,6 +71,15 @@ def test_only_contaminated_rows_are_dropped(spark, benchmark):
     assert in_order(drop_contaminated(documents, benchmark).collect()) == in_order(clean)
 
 
+def test_a_saved_index_serves_a_later_benchmark(spark, benchmark, tmp_path, monkeypatch):
+    documents, path = frame(spark, ROWS), str(tmp_path / "index")
+    PhraseIndex.build(documents).postings.write.parquet(path)
+    monkeypatch.delattr(PhraseIndex, "build")
+    flagged = flag_contamination(documents, benchmark, index=PhraseIndex(spark.read.parquet(path)))
+    found = flagged.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
+    assert in_order(found) == in_order((doc_id, *brute_force(text)) for doc_id, text in ROWS)
+
+
 def test_proximity_search_allows_words_in_between(spark):
     texts = ["red fox jumps high", "red old fox jumps high", "red very very old fox jumps high", "fox jumps high"]
     index = PhraseIndex.build(frame(spark, enumerate(texts)))

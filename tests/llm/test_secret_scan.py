@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tenorbook.llm import secret_scan
 from tenorbook.llm.secret_scan import DEFAULT_RULES, candidates, scan_secrets, trigram_postings
 from tenorbook.llm.trigram_query import ANY_TEXT, TrigramQuery, trigram_query
 from tests.comparing import physical_plan
@@ -84,6 +85,16 @@ def test_spans_equal_brute_force(spark):
     assert not re.search("Python|Pandas|Arrow", physical_plan(scanned))
 
 
+def test_a_full_index_serves_later_rules_and_only_their_postings_are_read(spark, monkeypatch):
+    rows = [*enumerate(FORMATS), *odd_rows("token=abcdef")]
+    postings = trigram_postings(frame(spark, rows))
+    monkeypatch.delattr(secret_scan, "trigram_postings")
+    scanned = scan_secrets(frame(spark, rows), postings=postings)
+    found = [(row.doc_id, list(map(tuple, row.spans))) for row in scanned.collect()]
+    assert in_order(found) == in_order((doc_id, brute_force(text)) for doc_id, text in rows)
+    assert "PushedFilters: [In(trigram" in physical_plan(candidates(postings, {0: trigram_query("token")}))
+
+
 def test_no_rows_or_no_rules(spark):
     assert scan_secrets(frame(spark, [])).collect() == []
     assert scan_secrets(frame(spark, [(1, "token=abcdef")]), rules=[]).first().spans == []
