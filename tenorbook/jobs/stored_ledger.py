@@ -11,63 +11,79 @@ from pyspark.sql import functions as F
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.money import micros_to_cents
 from tenorbook.operators.delinquency import missed_streaks
-from tenorbook.operators.ledger import financed_ledger, ledger_amounts, paid_in, payment_history, with_history
+from tenorbook.operators.ledger import (
+    billing_terms,
+    financed_ledger,
+    ledger_amounts,
+    paid_in,
+    payment_history,
+    with_history,
+)
 from tenorbook.sources.arrivals import arrival_cutoffs, received_between
-from tenorbook.sources.store import BatchLog, KeyedTable
+from tenorbook.sources.store import BatchLog, KeyedTable, fingerprint
 from tenorbook.sources.tables import SOURCE_FILE
 
-# Payments are stored unrounded, because only a month's whole sum may be rounded.
-_LEDGER_COLUMNS = ("contract_id", "month", "age", "due_cents", "paid_micros", "consec_missed")
+_KEY = ["contract_id", "month"]
+# Payments are stored unrounded, because only a month's whole sum may be rounded. All of these are null in the row of
+# a month that has left its contract's schedule.
+_VALUES = ("age", "due_cents", "paid_micros", "consec_missed")
 
 # A delivery's `files` are merged in one batch more than it has `cutoffs`. It may also replace all earlier ones.
-_DELIVERY = "files array<string>, cutoffs array<string>, replaces boolean"
+# `terms` is the fingerprint of the contracts at the time.
+_DELIVERY = "files array<string>, cutoffs array<string>, replaces boolean, terms string"
 
 
 class StoredLedger:
-    """The ledger stored at `path`, for the contracts of its first refresh.
+    """The ledger stored at `path`.
 
     A refresh first notes which payment files are new and how it will cut them into batches. One that was stopped is
     finished from that note, so every row of every file is merged exactly once, whenever it was received.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["contract_id", "month"])
+        self._table = KeyedTable(spark, path, _KEY)
         self._deliveries = BatchLog(spark, posixpath.join(path, "deliveries"))
 
     def refresh(self, contracts: DataFrame, payments: DataFrame, load_until: datetime, batches: int) -> None:
         """Make the ledger equal to a rebuild from `payments`, each of which names its `source_file`.
 
         The first refresh loads those received before `load_until`. The others, and later those of new files, are merged
-        in up to `batches` batches in order of arrival. If a merged file has changed or gone, all is restated.
+        in up to `batches` batches in order of arrival. If a merged file has changed or gone, or the contracts' terms
+        are no longer the same, all is recomputed and the rows that differ are stored.
         """
-        merged = set()
+        merged, billed_by = set(), None
         for delivery in self._noted():
             self._merge(delivery, contracts, payments)
-            merged = {*delivery.files, *([] if delivery.replaces else merged)}
+            merged, billed_by = {*delivery.files, *([] if delivery.replaces else merged)}, delivery.terms
         present = {file for (file,) in payments.select(SOURCE_FILE).distinct().collect()}
-        last_batch = self._table.last_batch()
+        last_batch, terms = self._table.last_batch(), fingerprint(billing_terms(contracts))
         if last_batch is None:
             later = arrival_cutoffs(received_between(payments, load_until, None), batches)[:-1]
-            delivery = self._note(0, present, [load_until, *later])
-        elif merged - present:
-            delivery = self._note(last_batch + 1, present, [], replaces=True)
+            delivery = self._note(0, terms, present, [load_until, *later])
+        elif merged - present or terms != billed_by:
+            delivery = self._note(last_batch + 1, terms, present, [], replaces=True)
         elif new := present - merged:
-            delivery = self._note(last_batch + 1, new, arrival_cutoffs(_from_files(payments, new), batches)[:-1])
+            delivery = self._note(last_batch + 1, terms, new, arrival_cutoffs(_from_files(payments, new), batches)[:-1])
         else:
             return
         self._merge(delivery, contracts, payments)
 
     def read(self) -> DataFrame:
-        """The ledger in dollars. A row is `restated` if its payment or streak differs from the first load's."""
-        ledger = self._table.read().withColumn("paid_cents", micros_to_cents("paid_micros"))
-        restated = (F.col("paid_cents") != F.col("loaded_cents")) | (F.col("consec_missed") != F.col("loaded_streak"))
-        return ledger.select("contract_id", "month", *ledger_amounts(), "consec_missed", restated.alias("restated"))
+        """The ledger in dollars. A row is `restated` unless the first load had it with the same payment and streak."""
+        ledger = self._billed().withColumn("paid_cents", micros_to_cents("paid_micros"))
+        as_loaded = (F.col("paid_cents") == F.col("loaded_cents")) & (F.col("consec_missed") == F.col("loaded_streak"))
+        restated = F.coalesce(~as_loaded, F.lit(True)).alias("restated")
+        return ledger.select(*_KEY, *ledger_amounts(), "consec_missed", restated)
+
+    def _billed(self, matching: DataFrame | None = None) -> DataFrame:
+        return self._table.read(matching=matching).where(F.col("age").isNotNull())
 
     def _noted(self) -> list[Row]:
         return self._deliveries.read().orderBy("batch").collect() if self._deliveries.batches() else []
 
-    def _note(self, batch: int, files: set[str], cutoffs: Sequence[datetime], replaces: bool = False) -> Row:
-        note = {"files": sorted(files), "cutoffs": [cutoff.isoformat() for cutoff in cutoffs], "replaces": replaces}
+    def _note(self, batch: int, terms: str, files: set[str], ends: Sequence[datetime], replaces: bool = False) -> Row:
+        cutoffs = [end.isoformat() for end in ends]
+        note = {"files": sorted(files), "cutoffs": cutoffs, "replaces": replaces, "terms": terms}
         self._deliveries.write(self._deliveries.spark.createDataFrame([note], _DELIVERY).coalesce(1), batch)
         return Row(batch=batch, **note)
 
@@ -77,16 +93,24 @@ class StoredLedger:
         for batch, (since, until) in enumerate(spans, start=delivery.batch):
             if done is None or batch > done:
                 arrived = received_between(_from_files(payments, delivery.files), since, until)
-                rows = self._restated(arrived, delivery.replaces) if batch else _first_load(contracts, arrived)
+                if delivery.replaces:
+                    rows = self._rebuilt(contracts, arrived)
+                else:
+                    rows = self._restated(arrived) if batch else _first_load(contracts, arrived)
                 self._table.upsert(rows, batch)
 
-    def _restated(self, arrived: DataFrame, replaces: bool) -> DataFrame:
+    def _rebuilt(self, contracts: DataFrame, payments: DataFrame) -> DataFrame:
+        """The rows that a rebuild adds to the stored ledger, changes in it or takes out of it."""
+        stored = self._table.read().withColumn("stored", F.struct(*_VALUES)).drop(*_VALUES)
+        both = _first_load(contracts, payments).select(*_KEY, *_VALUES).join(stored, _KEY, "full")
+        return both.where(~F.struct(*_VALUES).eqNullSafe(F.col("stored"))).drop("stored")
+
+    def _restated(self, arrived: DataFrame) -> DataFrame:
         """The stored rows that the payments change. Only the contracts that they touch are recomputed."""
-        stored = self._table.read(matching=None if replaces else arrived)
-        added = or_zero(paid_in("month")) - (F.col("paid_micros") if replaces else 0)
+        stored = self._billed(matching=arrived)
         topped_up = (
             with_history(stored, payment_history(arrived))
-            .withColumns({"added": added, "old_streak": F.col("consec_missed")})
+            .withColumns({"added": or_zero(paid_in("month")), "old_streak": F.col("consec_missed")})
             .withColumn("paid_micros", F.col("paid_micros") + F.col("added"))
         )
         restated = missed_streaks(topped_up.withColumn("paid_cents", micros_to_cents("paid_micros")))
@@ -100,4 +124,4 @@ def _from_files(payments: DataFrame, files: Sequence[str] | set[str]) -> DataFra
 
 def _first_load(contracts: DataFrame, payments: DataFrame) -> DataFrame:
     as_loaded = (F.col("paid_cents").alias("loaded_cents"), F.col("consec_missed").alias("loaded_streak"))
-    return missed_streaks(financed_ledger(contracts, payments)).select(*_LEDGER_COLUMNS, *as_loaded)
+    return missed_streaks(financed_ledger(contracts, payments)).select(*_KEY, *_VALUES, *as_loaded)

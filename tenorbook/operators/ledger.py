@@ -6,6 +6,7 @@ analysis, is therefore never shuffled: it is born partitioned by contract, which
 windows and totals per contract need.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tenorbook.functions.dates import days_in_month, month_start
 from tenorbook.functions.money import instalment_cents, micros_to_cents, usd_to_micros
 from tenorbook.operators.shapes import each_month
 from tenorbook.policy import DAYS_PER_MONTH, FINANCED
+from tenorbook.schemas import TERMS
 
 HISTORY = "paid_by_year"
 
@@ -25,6 +27,11 @@ def financed(contracts: DataFrame) -> DataFrame:
     return contracts.where(F.col("contract_type") == FINANCED)
 
 
+def billing_terms(contracts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The financed contracts with only the columns that their ledger needs, and those that it is grouped `by`."""
+    return financed(contracts).select(*dict.fromkeys(["contract_id", *TERMS, "start_month", "end_month", *by]))
+
+
 def payment_history(payments: DataFrame, **other_amounts: Column) -> DataFrame:
     """One row per contract id, with its dated payments totalled by calendar month.
 

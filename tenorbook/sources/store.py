@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorbook.functions.columns import total
+from tenorbook.functions.columns import or_zero, total
 from tenorbook.operators.skew import MAX_BROADCAST_BYTES
 from tenorbook.workspace import find_paths
 
@@ -25,6 +25,11 @@ _COMPLETE = "_SUCCESS"
 _BUCKET = "bucket"
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A hash of distinct rows, whatever their order. It tells whether a stored result was made from the same ones."""
+    return rows.agg(F.hex(or_zero(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))))).first()[0]
+
+
 class BatchLog:
     """An append-only table, `path/batch=<number>`. Rows with a `bucket` column get a folder for each bucket."""
 

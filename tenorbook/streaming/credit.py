@@ -1,6 +1,6 @@
 """Live credit measures from the stream of cleaned payments.
 
-Each job stores one account per contract: its terms and its payment history. A batch tops up the accounts
+Each job stores one account per contract id, with its payment history. A batch tops up the accounts
 that it touches, and the batch operators are then run on just those.
 """
 
@@ -18,24 +18,20 @@ from tenorbook.operators.cleaning import coerce_dates, contract_calendar, dedupe
 from tenorbook.operators.collection import collection_rate
 from tenorbook.operators.delinquency import current_standing, missed_streaks
 from tenorbook.operators.first_payment import fpd_flags
-from tenorbook.operators.ledger import HISTORY, account_ledger, financed, paid_in, payment_history, with_history
+from tenorbook.operators.ledger import HISTORY, account_ledger, billing_terms, paid_in, payment_history, with_history
 from tenorbook.policy import AS_OF, BY_COMPANY, COLLECTIONS_THROUGH, FPD_CUTOFF_DAY
 from tenorbook.schemas import TERMS
-from tenorbook.sources.store import KeyedTable
-from tenorbook.streaming.job import FIRST_BATCH, StreamJob
+from tenorbook.sources.store import KeyedTable, fingerprint
+from tenorbook.streaming.job import FIRST_BATCH, StoredContracts, StreamJob
 
 _EARLIER_HISTORY = "paid_before_batch"
 
 
-def _billing_terms(contracts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return financed(contracts).select(*dict.fromkeys(["contract_id", *TERMS, "start_month", "end_month", *by]))
-
-
-def _top_up(accounts: DataFrame, payments: DataFrame, how: str = "left") -> DataFrame:
-    """Add payments to the accounts' histories, if they have any yet, and keep the earlier ones beside them."""
+def _top_up(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add payments to the accounts' histories, and keep the earlier ones beside them. A new id opens an account."""
     added = payment_history(payments).select("contract_id", HISTORY)
     earlier = F.col(HISTORY) if HISTORY in accounts.columns else F.lit(None).cast(added.schema[HISTORY].dataType)
-    both = with_history(accounts.withColumn(_EARLIER_HISTORY, earlier).drop(HISTORY), added, how)
+    both = with_history(accounts.withColumn(_EARLIER_HISTORY, earlier).drop(HISTORY), added, "full")
 
     def add_years(_: Column, old: Column, new: Column) -> Column:
         return F.coalesce(F.zip_with(old, new, lambda a, b: F.coalesce(a + b, a, b)), old, new)
@@ -85,8 +81,39 @@ class _AccountJob(StreamJob):
         return self._report.read()
 
 
-class LiveCollectionRate(_AccountJob):
-    """The monthly collection rate of the contracts that the job first ran with, unpaid months included."""
+class _BookJob(_AccountJob):
+    """A job that reports on a given book of contracts.
+
+    Its accounts hold only payments, also those of ids that are not in the book yet. The book's `terms` count among the
+    settings, so a job that resumes with more, fewer or changed contracts restates its report.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        terms: DataFrame,
+        report: str,
+        key: Sequence[str],
+        buckets: int | None = None,
+    ):
+        version = f"terms={fingerprint(terms)}"
+        super().__init__(spark, folder, f"{report}/{version}", key, buckets)
+        self._terms = StoredContracts(terms, self.path(f"contracts/{version}"))
+
+    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
+        stored = rows.select("contract_id").limit(0) if batch == FIRST_BATCH else self._accounts.read(batch, rows)
+        return _top_up(stored, rows.where(F.col("contract_id").isNotNull()))
+
+    def _whole_book(self, accounts: DataFrame) -> DataFrame:
+        return with_history(self._terms.all, accounts)
+
+    def _touched_contracts(self, touched: DataFrame, batch: int) -> DataFrame:
+        return with_history(self._terms.of(touched, batch), touched)
+
+
+class LiveCollectionRate(_BookJob):
+    """The monthly collection rate of the contracts, unpaid months included."""
 
     def __init__(
         self,
@@ -96,18 +123,15 @@ class LiveCollectionRate(_AccountJob):
         by: Sequence[str] = BY_COMPANY,
         through: date = COLLECTIONS_THROUGH,
     ):
-        super().__init__(spark, folder, f"collection_rate/by={'-'.join(by)}/through={through}", [*by, "month"], 1)
-        self._contracts, self._by, self._through = _billing_terms(contracts, by), by, through
-
-    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, rows)
-        return _top_up(touched, rows)
+        report = f"collection_rate/by={'-'.join(by)}/through={through}"
+        super().__init__(spark, folder, billing_terms(contracts, by), report, [*by, "month"], buckets=1)
+        self._by, self._through = by, through
 
     def _report_on(self, accounts: DataFrame) -> DataFrame:
-        return collection_rate(account_ledger(accounts, self._through), self._by, self._through)
+        return collection_rate(account_ledger(self._whole_book(accounts), self._through), self._by, self._through)
 
     def _report_changes(self, touched: DataFrame, batch: int) -> DataFrame:
-        gains = self._gains(account_ledger(touched, self._through))
+        gains = self._gains(account_ledger(self._touched_contracts(touched, batch), self._through))
         amounts = self._reported_before(batch).unionByName(gains, allowMissingColumns=True)
         return collection_rate(amounts, self._by, self._through)
 
@@ -124,22 +148,21 @@ class LiveCollectionRate(_AccountJob):
         )
 
 
-class LiveDelinquency(_AccountJob):
-    """The run of misses at `as_of` of each contract that the job first ran with.
-
-    A late payment can mend an earlier month, and a refund can break one.
-    """
+class LiveDelinquency(_BookJob):
+    """Each contract's run of misses at `as_of`. A late payment can mend an earlier month, and a refund break one."""
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, as_of: date = AS_OF):
-        super().__init__(spark, folder, f"delinquency/as_of={as_of}", ["contract_id"])
-        self._contracts, self._as_of = _billing_terms(contracts), as_of
-
-    def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
-        touched = self._contracts if batch == FIRST_BATCH else self._accounts.read(batch, rows)
-        return _top_up(touched, rows)
+        super().__init__(spark, folder, billing_terms(contracts), f"delinquency/as_of={as_of}", ["contract_id"])
+        self._as_of = as_of
 
     def _report_on(self, accounts: DataFrame) -> DataFrame:
-        return current_standing(missed_streaks(account_ledger(accounts.repartition("contract_id"), self._as_of)))
+        return self._standing(self._whole_book(accounts))
+
+    def _report_changes(self, touched: DataFrame, batch: int) -> DataFrame:
+        return self._standing(self._touched_contracts(touched, batch))
+
+    def _standing(self, accounts: DataFrame) -> DataFrame:
+        return current_standing(missed_streaks(account_ledger(accounts, self._as_of)))
 
 
 class FirstPaymentWatch(_AccountJob):
@@ -163,7 +186,7 @@ class FirstPaymentWatch(_AccountJob):
     def _touched_accounts(self, rows: DataFrame, batch: int) -> DataFrame:
         touched = None if batch == FIRST_BATCH else rows
         is_contract = F.col("line_no").isNotNull()
-        return _top_up(self._sign(rows.where(is_contract), touched, batch), rows.where(~is_contract), "full")
+        return _top_up(self._sign(rows.where(is_contract), touched, batch), rows.where(~is_contract))
 
     def _report_on(self, accounts: DataFrame) -> DataFrame:
         """A row for every account. One that is not in default has no shortfall, which takes it off the list."""

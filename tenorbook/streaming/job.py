@@ -13,24 +13,30 @@ from tenorbook.workspace import find_paths, new_folder
 FIRST_BATCH = 0
 
 
-class Owners:
-    """The `company` of each `contract_id`, stored once per run so that a batch need not go through the export."""
+class StoredContracts:
+    """Contracts that are stored at `path` when first needed, so that a batch need not go through the export."""
 
-    def __init__(self, contracts: DataFrame):
-        self._owners = contracts.select("contract_id", "company")
+    def __init__(self, contracts: DataFrame, path: str):
+        self.all, self._path = contracts, path
 
     def of(self, rows: DataFrame, batch: int) -> DataFrame:
         """Those of the contracts that a batch names. The first batch is mostly a backlog, and is given all of them."""
-        return self._owners if batch == FIRST_BATCH else self._stored.read(matching=rows)
+        return self.all if batch == FIRST_BATCH else self._stored.read(matching=rows)
 
     @cached_property
     def _stored(self) -> KeyedTable:
-        spark = self._owners.sparkSession
-        table = KeyedTable(spark, new_folder(spark, "owners"), ["contract_id"])
-        table.upsert(self._owners, FIRST_BATCH)
+        table = KeyedTable(self.all.sparkSession, self._path, ["contract_id"])
+        table.upsert(self.all, FIRST_BATCH)
         return table
 
 
+class Owners(StoredContracts):
+    """The `company` of each `contract_id`, stored once per run."""
+
+    def __init__(self, contracts: DataFrame):
+        super().__init__(contracts.select("contract_id", "company"), new_folder(contracts.sparkSession, "owners"))
+
+
 class StreamJob(ABC):
     """A job that folds the micro-batches of a stream into tables under `folder`.
 

@@ -126,6 +126,19 @@ class TestStoredLedger:
         self.assert_refresh_equals_rebuild()
         self.assert_refresh_equals_rebuild()
 
+    def test_new_changed_and_removed_contracts_are_restated_with_the_payments_that_came_before_them(self):
+        self.deliver("early", payment(3, "2025-01-31", 31, "2025-01-01"))
+        self.refresh()
+        contracts = [contract(1, daily=0.5, tenor=31, line_no=1), contract(3, tenor=0, line_no=3)]
+        write_table(self.data / "loan_contracts.parquet", CONTRACTS, contracts)
+        self.refresh()
+        self.deliver("late", payment(1, "2025-02-28", 1), payment(1, "2025-03-31", 2), payment(2, "2025-01-31", 4))
+        assert rows(self.refresh(), "contract_id", "expected_payment", "total_paid", "consec_missed", "restated") == [
+            (1, 14, 1, 1, True),
+            (1, 15.5, 31, 0, True),
+            (3, 31, 31, 0, True),
+        ]
+
 
 def test_working_data_goes_to_the_checkpoint_folder(spark, pairs):
     (stored,) = materialize(pairs((1, "a")), "example").inputFiles()

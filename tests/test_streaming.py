@@ -13,11 +13,11 @@ from pyspark.errors import StreamingQueryException
 from tenorbook import Options
 from tenorbook.operators.cleaning import clean_payments
 from tenorbook.plans.catalog import QUERIES, sql_definition
-from tenorbook.schemas import PAYMENTS
+from tenorbook.schemas import CONTRACTS, PAYMENTS
 from tenorbook.sources.store import BatchLog
 from tenorbook.sources.tables import stream_table
 from tenorbook.streaming.credit import LiveDelinquency
-from tests.books import contract, payment, write_table
+from tests.books import contract, payment, write_book, write_table
 from tests.comparing import assert_same_table, rows, run_sql
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
@@ -111,3 +111,20 @@ def test_a_job_resumed_at_another_reporting_date_equals_a_fresh_one(spark, awkwa
         resumed = QUERIES[name](spark, str(data), Options(as_of=as_of, output_dir=str(tmp_path / "job")))
         if step:
             assert_same_table(resumed, QUERIES[name](spark, str(data), Options(as_of=as_of)))
+
+
+@pytest.mark.parametrize("name", ["stream_collection_rate", "stream_delinquency_state"])
+def test_a_job_resumed_with_other_contracts_counts_the_payments_that_came_before_them(spark, tmp_path, name):
+    first_book, later_book = [contract(1), contract(2)], [contract(1, daily=0.5), contract(3, company="Beta")]
+    deliveries = [
+        (first_book, [payment(1, "2025-01-31", 20), payment(2, "2025-01-31", 31), payment(3, "2025-01-31", 30)]),
+        (later_book, [payment(3, "2025-01-31", 1), payment(2, "2025-02-28", 28), payment(None, "2025-02-28", 9)]),
+    ]
+    data, options = tmp_path / "feed", Options(output_dir=str(tmp_path / "job"))
+    for number, (contracts, payments) in enumerate(deliveries):
+        numbered = [{**row, "line_no": line} for line, row in enumerate(contracts)]
+        write_table(data / "loan_contracts.parquet", CONTRACTS, numbered)
+        write_table(data / "loan_payments.parquet" / f"{number}.parquet", PAYMENTS, payments)
+        resumed = QUERIES[name](spark, str(data), options)
+    whole = write_book(tmp_path / "whole", later_book, [row for _, payments in deliveries for row in payments])
+    assert_same_table(resumed, run_sql(sql_definition(name), whole))
