@@ -187,7 +187,7 @@ def clean_inputs(
     contracts: DataFrame, payments: DataFrame, order_by: str, options: Options = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
     """Both raw inputs as the reports need them. Of a repeated contract, the first row by `order_by` counts."""
-    first_rows = cleaning.clean_contracts(contracts, order_by, options.date_formats)
+    first_rows = cleaning.clean_contracts(contracts, order_by, options.date_formats, whole_rows=True)
     return (
         cleaning.contract_calendar(first_rows, options.fpd_cutoff_day),
         cleaning.clean_payments(payments, options.date_formats),

@@ -8,17 +8,34 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import total
 from tenorbook.jobs.reports import REPORTS
+from tenorbook.operators.sizing import spread, task_count
 from tenorbook.sources.sinks import write_datasets
 
 CHANGES = ("added", "removed", "changed")
 COMPARED_DECIMALS = 6
 
+_CELLS_PER_TASK = 4
+_TASKS_PER_SHARE = 2
+_TASKS_PER_SLICE = 16
 
-def changed_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+
+def _cell(names: Sequence[str], tasks: int) -> Column:
+    """A number that matching rows share, from the named fields of their `key`.
+
+    A cell holds many contracts but one value of each other field, so the rows sent to a task compress well.
+    """
+    others = [F.col("key")[name] for name in names if name != "contract_id"]
+    slices = tasks // _TASKS_PER_SLICE + 1 if others else tasks * _CELLS_PER_TASK
+    contracts = [F.pmod(F.xxhash64("key.contract_id"), slices)] if "contract_id" in names else []
+    return F.hash(*contracts, *others)
+
+
+def changed_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """The rows that differ: the kind of `change`, the `old` and the `new` row, and how many `copies` it concerns.
 
     Rows match by `key`, or without one as wholes, copy for copy. Nulls match nulls, and numbers are compared to six
-    decimals. Both runs go through one aggregate, in which any number of equal rows collapse before the shuffle.
+    decimals. Both runs go through one aggregate. Large ones are first dealt out by their key or their stored `order`:
+    a row meets its match only after the shuffle, so aggregating before it would just fill memory and spill.
     """
     compared = {
         name: F.round(name, COMPARED_DECIMALS) if kind == "double" else F.col(name) for name, kind in later.dtypes
@@ -28,6 +45,13 @@ def changed_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ())
         F.struct(*(column.alias(name) for name, column in compared.items())).alias("row"),
     )
     both = earlier.select(*shape, F.lit(-1).alias("side")).union(later.select(*shape, F.lit(1)))
+    if (key or order) and (tasks := task_count(both)):
+        # Stored reports are compressed far better than the exports are.
+        tasks *= _TASKS_PER_SHARE
+        dealt = spread(both.withColumn("cell", _cell(key or order, tasks)), "cell", tasks=tasks)
+        matches = dealt.groupBy("cell", "key")
+    else:
+        matches = both.groupBy("key")
     surplus = F.sum("side")
     if key:
         old, new = (F.max(F.when(F.col("side") == side, F.col("row"))) for side in (-1, 1))
@@ -35,13 +59,15 @@ def changed_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ())
         old, new = F.when(surplus < 0, F.col("key")), F.when(surplus > 0, F.col("key"))
     change = F.when(surplus > 0, "added").when(surplus < 0, "removed").when(old != new, "changed")
     copies = F.greatest(F.abs(surplus), F.lit(1))
-    paired = both.groupBy("key").agg(change.alias("change"), copies.alias("copies"), old.alias("old"), new.alias("new"))
-    return paired.dropna(subset="change").drop("key")
+    paired = matches.agg(change.alias("change"), copies.alias("copies"), old.alias("old"), new.alias("new"))
+    return paired.dropna(subset="change").drop("cell", "key")
 
 
 def publish_changes(earlier: Mapping[str, DataFrame], later: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Write each report's `changed_rows` as `output_dir/<name>`, and count them and the `unchanged` ones by report."""
-    changes = {name: changed_rows(earlier[name], later[name], report.key) for name, report in REPORTS.items()}
+    changes = {
+        name: changed_rows(earlier[name], later[name], report.key, report.order) for name, report in REPORTS.items()
+    }
     stored = write_datasets(changes, output_dir)
 
     def count(change: str) -> Column:

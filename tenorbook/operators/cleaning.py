@@ -13,14 +13,15 @@ from tenorbook.operators.skew import salted_join
 from tenorbook.policy import FPD_CUTOFF_DAY
 
 
-def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str, whole_rows: bool = False) -> DataFrame:
     """Keep each key's first row by `order_by`, a column that is never null and never repeats.
 
     This is an aggregate, so the copies of a key collapse in each task before anything is shuffled.
+    `whole_rows` shuffles less for a caller that goes on to use every column.
     """
     values = [name for name in df.columns if name not in keys]
     # Taking each column by itself lets unused ones be pruned, but shuffles the order value once per column.
-    if isinstance(df.schema[order_by].dataType, NumericType):
+    if not whole_rows and isinstance(df.schema[order_by].dataType, NumericType):
         return df.groupBy(*keys).agg(*[F.expr(f"min_by(`{name}`, `{order_by}`) AS `{name}`") for name in values])
     return df.groupBy(*keys).agg(F.min_by(F.struct(*values), order_by).alias("first")).select(*keys, "first.*")
 
@@ -40,7 +41,7 @@ def coerce_dates(df: DataFrame, formats: Sequence[str] = (ISO_DATE,)) -> DataFra
 
 
 def clean_contracts(
-    raw: DataFrame, order_by: str = "line_no", formats: Sequence[str] = (ISO_DATE,)
+    raw: DataFrame, order_by: str = "line_no", formats: Sequence[str] = (ISO_DATE,), whole_rows: bool = False
 ) -> DataFrame:
     """One row per `contract_id`: the id's first row, with parsed dates and a deposit that is never null.
 
@@ -48,7 +49,7 @@ def clean_contracts(
     Text is kept exactly as it is.
     """
     identified = raw.withColumnRenamed("contractid", "contract_id").where(F.col("contract_id").isNotNull())
-    contracts = coerce_dates(dedupe_first(identified, ["contract_id"], order_by).drop(order_by), formats)
+    contracts = coerce_dates(dedupe_first(identified, ["contract_id"], order_by, whole_rows).drop(order_by), formats)
     defaults = {"down_payment_usd": or_zero("down_payment_usd")}
     if "contract_value_usd" not in raw.columns:
         defaults["contract_value_usd"] = F.lit(0).cast(MONEY)
