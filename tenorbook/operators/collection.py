@@ -118,7 +118,7 @@ def restatements(
 ) -> DataFrame:
     """Each month's collections and missed payments as known when it closed (UTC), and as known now."""
     in_time = utc_date("received_at") <= F.last_day("pay_month")
-    history = payment_history(payments, at_close_by_year=F.when(in_time, F.col("total_paid")))
+    history = payment_history(payments, at_close_by_year=in_time)
     ledger = account_ledger(with_history(contracts, history), as_of).withColumn(
         "at_close_cents", micros_to_cents(or_zero(paid_in("month", "at_close_by_year")))
     )

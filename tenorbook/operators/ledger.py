@@ -21,6 +21,8 @@ from tenorbook.schemas import TERMS
 
 HISTORY = "paid_by_year"
 
+_MONTH_TOTALS = {month: f"paid_{month}" for month in range(1, 13)}
+
 
 def financed(contracts: DataFrame) -> DataFrame:
     """Keep the contracts that are paid in instalments."""
@@ -32,43 +34,49 @@ def billing_terms(contracts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return financed(contracts).select(*dict.fromkeys(["contract_id", *TERMS, "start_month", "end_month", *by]))
 
 
-def payment_history(payments: DataFrame, **other_amounts: Column) -> DataFrame:
+def payment_history(payments: DataFrame, **subsets: Column) -> DataFrame:
     """One row per contract id, with its dated payments totalled by calendar month.
 
     `paid_by_year` maps a year to its twelve monthly totals in micros; read it with `paid_in`.
     `first_paid` and `last_paid` are the earliest and latest payment dates, and `lifetime_rows` and
     `lifetime_micros` count undated payments too. Each keyword adds another such history, under that name,
-    of the given dollar amount.
+    of the payments that meet the given condition.
 
     The totals are summed in each task before the shuffle, and what is collected is one entry per
     year. So a contract with a billion payments gives a row no larger than any other.
     """
-    amounts = {HISTORY: F.col("total_paid"), **other_amounts}
-    dated = payments.select(
+    amounts = payments.select(
         "contract_id",
         "pay_month",
-        F.year("pay_month").alias("year"),
-        F.month("pay_month").alias("month_of_year"),
-        *[usd_to_micros(amount).alias(name) for name, amount in amounts.items()],
+        F.lit(1).alias("rows"),
+        usd_to_micros("total_paid").alias("micros"),
+        *[condition.alias(name) for name, condition in subsets.items()],
     )
-    yearly = dated.groupBy("contract_id", "year").agg(
+    dated = amounts.withColumns({"year": F.year("pay_month"), "month_of_year": F.month("pay_month")})
+    # A subset is part of the key, as twelve more totals would double what a task holds per contract.
+    yearly = dated.groupBy("contract_id", "year", *subsets).agg(
         F.min("pay_month").alias("first_paid"),
         F.max("pay_month").alias("last_paid"),
-        F.count("*").alias("lifetime_rows"),
-        F.sum(HISTORY).alias("lifetime_micros"),
-        *[_twelve_totals(name).alias(name) for name in amounts],
+        F.sum("rows").alias("lifetime_rows"),
+        F.sum("micros").alias("lifetime_micros"),
+        *[F.expr(f"sum(if(month_of_year = {month}, micros, null)) {name}") for month, name in _MONTH_TOTALS.items()],
     )
-    by_contract = yearly.repartition("contract_id").groupBy("contract_id")
-    return by_contract.agg(
+    overall = [
         F.min("first_paid").alias("first_paid"),
         F.max("last_paid").alias("last_paid"),
         *[F.sum(name).alias(name) for name in ("lifetime_rows", "lifetime_micros")],
-        *[_by_year(name).alias(name) for name in amounts],
-    )
-
-
-def _twelve_totals(amount: str) -> Column:
-    totals = ", ".join(f"sum(if(month_of_year = {month}, {amount}, null))" for month in range(1, 13))
+    ]
+    by_contract = yearly.repartition("contract_id")
+    if subsets:
+        histories = [_twelve_totals("true").alias(HISTORY), *[_twelve_totals(name).alias(name) for name in subsets]]
+        years = by_contract.groupBy("contract_id", "year").agg(*overall, *histories)
+    else:
+        years = by_contract.withColumn(HISTORY, F.array(*_MONTH_TOTALS.values()))
+    return years.groupBy("contract_id").agg(*overall, *[_by_year(name).alias(name) for name in (HISTORY, *subsets)])
+
+
+def _twelve_totals(condition: str) -> Column:
+    totals = ", ".join(f"sum(if({condition}, {name}, null))" for name in _MONTH_TOTALS.values())
     return F.expr(f"array({totals})")
 
 

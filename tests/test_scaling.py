@@ -98,3 +98,8 @@ def test_only_the_columns_in_use_are_read(large, awkward_dir):
 def test_the_widest_generated_methods_are_small_enough_for_the_jvm_to_compile(large, awkward_dir, capsys, name):
     QUERIES[name](large, awkward_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_second_history_does_not_widen_the_totals_that_a_scan_holds(large, awkward_dir, capsys):
+    QUERIES["collection_restatement"](large, awkward_dir).explain("formatted")
+    assert capsys.readouterr().out.count("partial_sum(if ((month_of_year") == 12
