@@ -16,6 +16,8 @@ from tenorbook.functions.columns import ColumnLike, as_column, at_most, floor_di
 from tenorbook.functions.dates import days_in_month, month_start
 from tenorbook.functions.money import instalment_cents, micros_to_cents, usd_to_micros
 from tenorbook.operators.shapes import each_month
+from tenorbook.operators.sizing import spread, task_count
+from tenorbook.operators.skew import sum_hot_keys
 from tenorbook.policy import DAYS_PER_MONTH, FINANCED
 from tenorbook.schemas import TERMS
 
@@ -42,8 +44,9 @@ def payment_history(payments: DataFrame, **subsets: Column) -> DataFrame:
     `lifetime_micros` count undated payments too. Each keyword adds another such history, under that name,
     of the payments that meet the given condition.
 
-    The totals are summed in each task before the shuffle, and what is collected is one entry per
-    year. So a contract with a billion payments gives a row no larger than any other.
+    A contract with very many payments is summed in each task before the shuffle, and what is collected is one
+    entry per year. So a contract with a billion payments gives a row no larger than any other. The result is
+    partitioned by contract, into more tasks the larger the payments are, and a ledger built on it keeps those tasks.
     """
     amounts = payments.select(
         "contract_id",
@@ -52,6 +55,9 @@ def payment_history(payments: DataFrame, **subsets: Column) -> DataFrame:
         usd_to_micros("total_paid").alias("micros"),
         *[condition.alias(name) for name, condition in subsets.items()],
     )
+    if tasks := task_count(payments):
+        # A split of a large export holds about one payment per contract, so totals for all would only fill memory.
+        amounts = spread(sum_hot_keys(amounts, "contract_id", ["rows", "micros"]), "contract_id", tasks=tasks)
     dated = amounts.withColumns({"year": F.year("pay_month"), "month_of_year": F.month("pay_month")})
     # A subset is part of the key, as twelve more totals would double what a task holds per contract.
     yearly = dated.groupBy("contract_id", "year", *subsets).agg(
@@ -66,7 +72,7 @@ def payment_history(payments: DataFrame, **subsets: Column) -> DataFrame:
         F.max("last_paid").alias("last_paid"),
         *[F.sum(name).alias(name) for name in ("lifetime_rows", "lifetime_micros")],
     ]
-    by_contract = yearly.repartition("contract_id")
+    by_contract = yearly if tasks else yearly.repartition("contract_id")
     if subsets:
         histories = [_twelve_totals("true").alias(HISTORY), *[_twelve_totals(name).alias(name) for name in subsets]]
         years = by_contract.groupBy("contract_id", "year").agg(*overall, *histories)

@@ -55,6 +55,17 @@ def _salts_by_key(key_counts: DataFrame, key: str, hot_rows: int) -> dict:
     return dict(heaviest.select(key, at_most(F.ceil(times_hot * _PIECES_PER_HOT_SIZE), _MAX_SALTS)).take(_MAX_HOT_KEYS))
 
 
+def sum_hot_keys(facts: DataFrame, key: str, amounts: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The facts, ready to be partitioned by `key`: rows of a hot or null key that differ only in `amounts` are summed.
+
+    Other rows pass as they are, so a task holds totals for only a few keys. The hot keys are taken from a sample;
+    they decide where amounts are added, never their total.
+    """
+    is_hot = F.col(key).isNull() | F.col(key).isin(list(_salts_by_key(_sampled_counts(facts, key), key, hot_rows)))
+    alike = facts.where(is_hot).groupBy(facts.drop(*amounts).columns)
+    return facts.where(~is_hot).unionByName(alike.agg(*[F.sum(name).alias(name) for name in amounts]))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
