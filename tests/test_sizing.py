@@ -46,3 +46,8 @@ def test_the_tasks_that_sort_the_ledger_follow_the_size_of_the_payments(spark, l
     result = QUERIES[name](spark, large_dir)
     assert fixed_task_counts(physical_plan(result)) == [TASKS]
     assert_same_table(result, run_sql(sql_definition(name), large_dir))
+
+
+def test_loan_records_are_built_in_tasks_that_follow_the_size_of_the_payments(spark, large_dir):
+    provisions = QUERIES["expected_credit_loss"](spark, large_dir)
+    assert sum("loan-records" in path for path in provisions.inputFiles()) == TASKS
