@@ -14,6 +14,7 @@ TASKS = 7
 
 SORTING_THE_LEDGER = [
     "instalment_settlement",
+    "balance_weighted_par",
 ]
 
 
