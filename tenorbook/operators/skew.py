@@ -16,6 +16,7 @@ _MAX_HOT_KEYS = 1000
 _PIECES_PER_HOT_SIZE = 8
 _MAX_SALTS = 100_000
 _RANKING_SLICES = 512
+_SIEVE_WORDS = 2**20
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -28,6 +29,20 @@ def only(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(keys, keys.columns, "left_semi")
 
 
+def sieve(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is among the `keys`, and a few others, without shuffling `df`.
+
+    However many keys there are, only a bitmap of their hashes is broadcast. It has 67 million bits, so ten million
+    keys let a seventh of the other rows through.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(df.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = df.join(F.broadcast(bitmap), word == F.col("_word"))
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """A left join to a table that has one row per key and is usually, but not always, small.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorbook.functions.columns import or_zero, total
-from tenorbook.operators.skew import MAX_BROADCAST_BYTES
+from tenorbook.operators.sizing import spread, task_count
+from tenorbook.operators.skew import MAX_BROADCAST_BYTES, sieve
 from tenorbook.workspace import find_paths
 
 SNAPSHOT_EVERY = 16
@@ -90,7 +91,8 @@ class KeyedTable:
     buckets by the first key column, in key order, and a reader opens only the buckets of the keys that it asks for.
     A bucket that has changed `snapshot_every` times is written out in full, and its older files are not read again.
 
-    The first upsert fixes the number of `buckets`: by default one per shuffle partition, and at least `MIN_BUCKETS`.
+    The first upsert fixes the number of `buckets`: by default one per shuffle partition or per task that its input
+    calls for, and at least `MIN_BUCKETS`.
     """
 
     def __init__(
@@ -103,7 +105,8 @@ class KeyedTable:
     ):
         self.key = list(key)
         self._snapshot_every = snapshot_every
-        self._buckets_if_new = buckets or max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._buckets_if_new = buckets
+        self._fewest_buckets = max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._layout = BatchLog(spark, posixpath.join(path, "layout"))
         self._changes = BatchLog(spark, posixpath.join(path, "changes"))
         self._snapshots = BatchLog(spark, posixpath.join(path, "snapshots"))
@@ -119,12 +122,13 @@ class KeyedTable:
         """
         if not self._layout.batches():
             # An empty batch records the columns, and its number is that of the buckets.
-            self._layout.write(rows.limit(0), self._buckets_if_new)
+            self._layout.write(rows.limit(0), self._buckets_if_new or max(self._fewest_buckets, task_count(rows) or 0))
         self._changes.write(self._in_buckets(rows), batch)
         if len(self._changes.batches()) >= self._snapshot_every:
             _, changes = self._parts(batch + 1, set(self._changes.buckets(batch)))
             if crowded := {bucket for bucket, batches in changes.items() if len(batches) >= self._snapshot_every}:
-                self._snapshots.write(self._in_buckets(self._latest(self._versions(batch + 1, crowded))), batch)
+                versions = self._together(self._versions(batch + 1, crowded))
+                self._snapshots.write(self._in_buckets(self._latest(versions)), batch)
         return self._read_parts([], [(batch, bucket) for bucket in self._changes.buckets(batch)]).drop("batch")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -134,7 +138,9 @@ class KeyedTable:
         result is partitioned by that column.
         """
         rows = self._versions(before) if matching is None else self._versions_matching(before, matching)
-        return self._latest(rows) if len(self._changes.batches(before)) > 1 else rows.select(self._empty.columns)
+        if len(self._changes.batches(before)) <= 1:
+            return rows.select(self._empty.columns)
+        return self._latest(self._together(rows) if matching is None else rows)
 
     @functools.cached_property
     def _empty(self) -> DataFrame:
@@ -146,7 +152,15 @@ class KeyedTable:
         return F.pmod(F.xxhash64(F.col(self.key[0]).cast(key_type)), F.lit(self._layout.batches()[0]))
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket).repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+        return spread(rows.withColumn(_BUCKET, self._bucket), _BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+
+    def _tasks(self, versions: DataFrame) -> int | None:
+        tasks = task_count(versions)
+        return tasks and max(tasks, self._layout.batches()[0])
+
+    def _together(self, versions: DataFrame) -> DataFrame:
+        # A key's versions lie in different files, so aggregating before the shuffle would only fill memory.
+        return spread(versions, self.key[0], tasks=self._tasks(versions))
 
     def _parts(self, before: int | None, only: Collection[int] | None) -> tuple[dict[int, int], dict[int, list[int]]]:
         """By bucket: the batch of its latest snapshot, if there is one, and the batches that changed it since."""
@@ -171,9 +185,11 @@ class KeyedTable:
         size = total(F.octet_length(F.to_json(F.struct(first))))
         buckets, low, high, size = matching.agg(F.collect_set(self._bucket), F.min(first), F.max(first), size).first()
         in_range = self._versions(before, set(buckets)).where(F.col(first).between(F.lit(low), F.lit(high)))
-        keys = matching.select(first)
-        keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
-        return in_range.join(keys, first, "left_semi").repartition(first)
+        keys, tasks = matching.select(first), self._tasks(in_range)
+        if size <= MAX_BROADCAST_BYTES:
+            return spread(in_range.join(F.broadcast(keys), first, "left_semi"), first, tasks=tasks)
+        likely = spread(sieve(in_range, keys, first), first, tasks=tasks)
+        return likely.join(spread(keys.distinct(), first, tasks=tasks), first, "left_semi")
 
     def _read_parts(self, snapshots: list[tuple[int, int]], changes: list[tuple[int, int]]) -> DataFrame:
         wanted = ((self._snapshots, snapshots), (self._changes, changes))

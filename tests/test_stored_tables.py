@@ -13,7 +13,7 @@ from tenorbook.schemas import CONTRACTS, PAYMENTS
 from tenorbook.sources.store import KeyedTable
 from tenorbook.workspace import materialize, shared_folder
 from tests.books import contract, payment, update, write_table
-from tests.comparing import rows
+from tests.comparing import physical_plan, rows
 
 
 @pytest.fixture
@@ -60,6 +60,25 @@ def test_a_repeated_batch_is_ignored_and_a_half_written_one_is_replaced(spark, p
     assert rows(table.read()) == [(1, "first"), (2, "whole")]
 
 
+def test_versions_are_compared_only_after_the_shuffle(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for batch in range(2):
+        table.upsert(pairs((1, f"v{batch}")), batch)
+    _, before_shuffle = physical_plan(table.read()).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+
+
+def test_too_many_keys_to_broadcast_still_narrow_the_table_before_the_shuffle(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenorbook.sources.store.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tenorbook.operators.skew._SIEVE_WORDS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(1000).selectExpr("int(id) AS key", "'old' AS value"), 0)
+    table.upsert(pairs((0, "new"), (1, "new"), (None, "new")), 1)
+    found = table.read(matching=spark.range(0, 1000, 10).toDF("key"))
+    assert "bit_or" in physical_plan(found)
+    assert rows(found) == [(0, "new"), *((key, "old") for key in range(10, 1000, 10))]
+
+
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, make_book, tmp_path):
     book = make_book(
         [contract(1), contract(2), contract(3)],
