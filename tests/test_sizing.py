@@ -15,6 +15,7 @@ TASKS = 7
 SORTING_THE_LEDGER = [
     "instalment_settlement",
     "balance_weighted_par",
+    "missed_streaks",
 ]
 
 
