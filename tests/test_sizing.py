@@ -16,6 +16,7 @@ SORTING_THE_LEDGER = [
     "instalment_settlement",
     "balance_weighted_par",
     "missed_streaks",
+    "loan_tape",
 ]
 
 
