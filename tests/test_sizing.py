@@ -17,6 +17,7 @@ SORTING_THE_LEDGER = [
     "balance_weighted_par",
     "missed_streaks",
     "loan_tape",
+    "company_scorecard",
 ]
 
 
