@@ -18,6 +18,7 @@ SORTING_THE_LEDGER = [
     "missed_streaks",
     "loan_tape",
     "company_scorecard",
+    "reschedule_outcomes",
 ]
 
 
