@@ -2,14 +2,13 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import at_least, clamp
 from tenorbook.functions.rates import ratio
 from tenorbook.models import behaviour
-from tenorbook.models.training import fit
+from tenorbook.models.training import fit_least_squares
 from tenorbook.operators.ledger import ledger_amounts
 
 # What sets a coming month apart. Each also enters multiplied by how well the contract has paid lately.
@@ -43,7 +42,7 @@ def train(snapshots: DataFrame) -> PipelineModel:
     paid_share = clamp(ratio("paid_cents", "due_cents"), 0, _LARGEST_SHARE)
     examples = _examples(snapshots).where(F.col("months_ahead") <= F.col("months_ago")).withColumn("label", paid_share)
     encoder = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    return fit(examples, encoder, LinearRegression(solver="normal", regParam=1e-4))
+    return fit_least_squares(examples, encoder, penalty=1e-4)
 
 
 def score(model: PipelineModel, snapshots: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Fitting MLlib models, and storing them so that later runs only score."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,50 @@ def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) ->
     return fit(examples, encoder, learner)
 
 
+def fit_least_squares(examples: DataFrame, encoder: Transformer, penalty: float) -> PipelineModel:
+    """The ridge regression that `fit` would give on numeric columns, from one columnar pass over the examples.
+
+    Such a fit depends only on the examples' means and covariances. These are summed in the tasks, and MLlib, which
+    would read every example twice and row by row, solves for a few points that have the same ones.
+    """
+    names = [*encoder.getInputCols(), "label"]
+    numbers = [F.lit(1.0).alias("_one"), *[F.col(name).cast("double") for name in names]]
+    products = _summed_products(examples.select(numbers))
+    blanks = np.zeros((2, len(products)))
+    blanks[:, 0], blanks[1, -1] = 1, 1
+    points = _points_with_moments(products + blanks.T @ blanks)
+    equivalent = examples.sparkSession.createDataFrame(pa.table(dict(zip(names, points.T, strict=True)))).coalesce(1)
+    learner = LinearRegression(solver="normal", regParam=penalty)
+    return PipelineModel([encoder, learner.fit(encoder.transform(equivalent))])
+
+
+def _summed_products(numbers: DataFrame) -> np.ndarray:
+    """For every two columns, the sum of their products over all rows."""
+    width = len(numbers.columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            columns = np.stack([column.to_numpy() for column in batch.columns])
+            sums += columns @ columns.T
+        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    products = np.zeros((width, width))
+    for place, value in numbers.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").collect():
+        products.flat[place] = value
+    return products
+
+
+def _points_with_moments(products: np.ndarray) -> np.ndarray:
+    """Points with the means and covariances of the rows whose `products` are given, less their leading column of 1."""
+    means = products[0, 1:] / products[0, 0]
+    covariances = products[1:, 1:] / products[0, 0] - np.outer(means, means)
+    variances, axes = np.linalg.eigh(covariances)
+    # A constant column must stay exactly constant, or standardizing it would blow up its rounding errors.
+    steps = (axes * np.sqrt(len(means) * variances.clip(0))).T * (covariances.diagonal() > 0)
+    return np.concatenate([means + steps, means - steps])
+
+
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the `probability` that a classifier gives to each example."""
     return model.transform(examples).withColumn("probability", vector_to_array("chances")[1])
