@@ -37,6 +37,12 @@ def _examples(snapshots: DataFrame) -> DataFrame:
     return described.withColumns({f"recent_{name}": F.col("recent_share") * F.col(name) for name in _MONTH_FEATURES})
 
 
+def needed(snapshots: DataFrame) -> DataFrame:
+    """The columns of the snapshots that `train` and `score` read, for storing between the two."""
+    facts = ("contract_id", "snapshot_month", "months_ago", "months_left", "last_month_owed", "balance_cents")
+    return snapshots.select(*facts, "due_ahead", "paid_ahead", *behaviour.FEATURES)
+
+
 def train(snapshots: DataFrame) -> PipelineModel:
     """Learn the share of an instalment that is paid, from every snapshot and coming month that has passed."""
     paid_share = clamp(ratio("paid_cents", "due_cents"), 0, _LARGEST_SHARE)

@@ -28,6 +28,14 @@ def _examples(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def needed(snapshots: DataFrame) -> DataFrame:
+    """The rows and columns of the snapshots that `train` and `score` read, for storing between the two."""
+    months_ago = F.col("months_ago")
+    is_read = (months_ago == 0) | ((months_ago >= behaviour.HORIZON_MONTHS) & F.col("can_happen"))
+    facts = ("contract_id", "months_ago", "months_left", "daily_payment_amount_usd", "streak", "worst_streak_ahead")
+    return _examples(snapshots).where(is_read).select(*facts, *behaviour.FEATURES)
+
+
 def train(snapshots: DataFrame) -> PipelineModel:
     """Learn from the behaviour snapshots whose outcome is known."""
     examples = _examples(behaviour.with_known_outcome(snapshots)).where("can_happen")

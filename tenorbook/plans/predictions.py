@@ -35,7 +35,8 @@ def fpd_risk_model(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def _score_behaviour(book: LoanBook, method: ModuleType, label: str) -> DataFrame:
     """Score the contracts as they stood six months ago, with a model that `method` has trained up to then."""
     scored_month = book.options.month(-behaviour.HORIZON_MONTHS)
-    snapshots = materialize(behaviour.snapshots(book.ledger(book.options.as_of), scored_month), "snapshots")
+    described = behaviour.snapshots(book.ledger(book.options.as_of), scored_month)
+    snapshots = materialize(method.needed(described), "snapshots")
     folder = book.options.folder(book.spark, label)
     return method.score(load_or_train(book.spark, folder, scored_month, lambda: method.train(snapshots)), snapshots)
 

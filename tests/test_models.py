@@ -90,6 +90,11 @@ def test_a_model_ignores_later_payments_and_scores_again_from_storage(
     pd.testing.assert_frame_equal(run(spark, name, awkward_dir, tmp_path / "stored"), scored)
 
 
+def test_the_early_warning_stores_no_amounts_of_coming_months(spark, awkward_dir):
+    stored = pq.read_schema(QUERIES["write_off_early_warning"](spark, awkward_dir).inputFiles()[0]).names
+    assert "worst_streak_ahead" in stored and not {"due_ahead", "paid_ahead"} & set(stored)
+
+
 def test_a_stored_model_that_has_seen_later_months_is_not_reused(spark, awkward_dir, tmp_path):
     def score(**options) -> list[tuple]:
         return rows(QUERIES["fpd_risk_model"](spark, awkward_dir, Options(**options)))
