@@ -11,6 +11,7 @@ from tenorbook.functions.columns import total
 from tenorbook.functions.money import as_doubles, micros_to_usd
 from tenorbook.operators import cash, cleaning, cohorts, collection, delinquency, first_payment, ledger, valuation
 from tenorbook.operators.shapes import with_text_columns
+from tenorbook.operators.sizing import spread, task_count
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.policy import BY_PRODUCT
 from tenorbook.schemas import CONTRACT_CSV, CONTRACTS, PAYMENT_CSV, PAYMENTS, Layout
@@ -102,7 +103,7 @@ def _ledger_summary(accounts: DataFrame) -> DataFrame:
 
     The reports only add up cents and counts, so they can read these totals in place of the ledger.
     """
-    by_contract = with_text_columns(accounts, BY_PRODUCT).repartition("contract_id")
+    by_contract = spread(with_text_columns(accounts, BY_PRODUCT), "contract_id")
     streaks = delinquency.missed_streaks(ledger.account_ledger(by_contract))
     keys = (*BY_PRODUCT, "vintage", "month", "months_on_book", "par_bucket")
     measures = (*collection.summed_cents(), *first_payment.fpd_counts())
@@ -153,11 +154,14 @@ def publish_reports(
     options: Options = DEFAULTS,
 ) -> Mapping[str, DataFrame]:
     """Publish each report as `output_dir/<name>`, replacing the previous run's, and return the stored ones."""
-    ordered = {
-        name: in_order(report, REPORTS[name].order) if REPORTS[name].order else report
-        for name, report in build_reports(contracts, payments, options).items()
-    }
-    return write_datasets(ordered, output_dir, file_format)
+    built = build_reports(contracts, payments, options)
+    return write_datasets({name: _as_stored(name, report) for name, report in built.items()}, output_dir, file_format)
+
+
+def _as_stored(name: str, report: DataFrame) -> DataFrame:
+    """The report in its stored order. Only one that lists contracts grows with the book."""
+    order = REPORTS[name].order
+    return in_order(report, order, task_count(report) if "contract_id" in order else None) if order else report
 
 
 def write_reports(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import at_most, total
+from tenorbook.operators.sizing import spread, task_count
 from tenorbook.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -102,6 +103,8 @@ def salted_join(
     origin = F.spark_partition_id()
     salted = facts.withColumn("_salt", F.when(F.col(key).isNull(), origin).otherwise(origin % salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks := task_count(facts):
+        salted, repeated = (spread(side, key, "_salt", tasks=tasks) for side in (salted, repeated))
     return salted.join(repeated, [key, "_salt"], how).select(*facts.columns, *dimension.drop(key).columns)
 
 

@@ -23,10 +23,12 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _RFC_4180}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_RFC_4180, "multiLine": "true", "nullValue": "\0"}}
 
 
-def in_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last. Rows that share their keys may still go to several tasks."""
-    order = [F.asc_nulls_last(key) for key in keys]
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+def in_order(df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Sort ascending with nulls last, in so many `tasks` if given. Rows that share their keys may go to several."""
+    order = [*map(F.asc_nulls_last, keys), F.asc("_origin")]
+    marked = df.withColumn("_origin", F.spark_partition_id())
+    ordered = marked.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else marked.orderBy(*order)
+    return ordered.drop("_origin")
 
 
 def _plain_decimal(number: Column) -> Column:

@@ -3,8 +3,10 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tenorbook import Options
 from tenorbook.operators import sizing
 from tenorbook.operators.skew import sum_hot_keys
 from tenorbook.plans.catalog import QUERIES, sql_definition
@@ -56,3 +58,16 @@ def test_the_tasks_that_sort_the_ledger_follow_the_size_of_the_payments(spark, l
 def test_loan_records_are_built_in_tasks_that_follow_the_size_of_the_payments(spark, large_dir):
     provisions = QUERIES["expected_credit_loss"](spark, large_dir)
     assert sum("loan-records" in path for path in provisions.inputFiles()) == TASKS
+
+
+def test_the_reports_of_a_large_book_are_summed_and_sorted_in_more_tasks(spark, large_dir, monkeypatch, tmp_path):
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: plans.append(physical_plan(df)) or write(df)))
+    result = QUERIES["credit_reports_run"](spark, large_dir, Options(output_dir=str(tmp_path)))
+    assert fixed_task_counts(plans[0]) == [TASKS]
+    assert max(fixed_task_counts(plans[1]), default=0) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_table(result, run_sql(sql_definition("credit_reports_run"), large_dir))
+    assert len(list(tmp_path.glob("payments_cleaned/*.parquet"))) >= TASKS
+    keys = pq.read_table(tmp_path / "payments_cleaned", columns=["contract_id", "pay_month"])
+    assert keys.equals(keys.sort_by([(key, "ascending") for key in keys.column_names]))
