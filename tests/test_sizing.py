@@ -21,6 +21,7 @@ SORTING_THE_LEDGER = [
     "loan_tape",
     "company_scorecard",
     "reschedule_outcomes",
+    "delinquency_episodes",
 ]
 
 
