@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tenorbook.operators.cleaning import clean_contracts, clean_payments, coerce_dates, contract_calendar
 from tenorbook.operators.delinquency import missed_streaks
 from tenorbook.operators.ledger import account_ledger, on_book_ledger, payment_history, with_history
+from tenorbook.operators.sizing import task_count
 from tenorbook.options import DEFAULTS, Options
 from tenorbook.schemas import CONTRACT_UPDATES, CONTRACTS, PAYMENTS, Layout
 from tenorbook.sources.tables import read_table, stream_table, table_path
@@ -16,7 +17,7 @@ from tenorbook.sources.tables import read_table, stream_table, table_path
 
 @dataclass(frozen=True)
 class LoanBook:
-    """The Parquet tables in `data_dir`. A table is opened when first used, and nothing is computed here."""
+    """The Parquet tables in `data_dir`. A table is opened when first used, and a large one's ids are sampled."""
 
     spark: SparkSession
     data_dir: str
@@ -30,11 +31,19 @@ class LoanBook:
         """One of the tables, as a stream of its files."""
         return stream_table(self.spark, table_path(self.data_dir, layout), layout)
 
+    @cached_property
+    def _contract_export(self) -> DataFrame:
+        return self.raw(CONTRACTS)
+
+    def contracts_in(self, tasks: int | None) -> DataFrame:
+        """The `contracts`, cleaned in so many `tasks`: a join to a table in as many does not shuffle them again."""
+        cleaned = clean_contracts(self._contract_export, formats=self.options.date_formats, tasks=tasks)
+        return contract_calendar(cleaned, self.options.fpd_cutoff_day)
+
     @cached_property
     def contracts(self) -> DataFrame:
         """The cleaned contracts with their calendar."""
-        cleaned = clean_contracts(self.raw(CONTRACTS), formats=self.options.date_formats)
-        return contract_calendar(cleaned, self.options.fpd_cutoff_day)
+        return self.contracts_in(None)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -54,7 +63,7 @@ class LoanBook:
     @cached_property
     def accounts(self) -> DataFrame:
         """The contracts with their payment history."""
-        return with_history(self.contracts, self.history)
+        return with_history(self.contracts_in(task_count(self.payments)), self.history)
 
     def ledger(self, through: date | Column | None = None) -> DataFrame:
         """Due and paid per financed contract and month, to the end of each schedule or `through`."""

@@ -1,6 +1,6 @@
 """Joins and rankings that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,13 +71,30 @@ def _salts_by_key(key_counts: DataFrame, key: str, hot_rows: int) -> dict:
     return dict(heaviest.select(key, at_most(F.ceil(times_hot * _PIECES_PER_HOT_SIZE), _MAX_SALTS)).take(_MAX_HOT_KEYS))
 
 
+def _hot_keys(facts: DataFrame, key: str, hot_rows: int) -> list:
+    return list(_salts_by_key(_sampled_counts(facts, key), key, hot_rows))
+
+
+def spread_keyed(facts: DataFrame, key: str, tasks: int, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The facts that have a `key`, partitioned by it into so many `tasks`, for an aggregate that needs no shuffle.
+
+    The rows of hot keys first go through `shrink`, which may drop only what that aggregate would. The hot keys are
+    taken from a sample; they decide where rows are compared, never the result.
+    """
+    keyed = facts.where(F.col(key).isNotNull())
+    if hot := _hot_keys(keyed, key, HOT_KEY_ROWS):
+        is_hot = F.col(key).isin(hot)
+        keyed = keyed.where(~is_hot).unionByName(shrink(keyed.where(is_hot)))
+    return spread(keyed, key, tasks=tasks)
+
+
 def sum_hot_keys(facts: DataFrame, key: str, amounts: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The facts, ready to be partitioned by `key`: rows of a hot or null key that differ only in `amounts` are summed.
 
     Other rows pass as they are, so a task holds totals for only a few keys. The hot keys are taken from a sample;
     they decide where amounts are added, never their total.
     """
-    is_hot = F.col(key).isNull() | F.col(key).isin(list(_salts_by_key(_sampled_counts(facts, key), key, hot_rows)))
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(facts, key, hot_rows))
     alike = facts.where(is_hot).groupBy(facts.drop(*amounts).columns)
     return facts.where(~is_hot).unionByName(alike.agg(*[F.sum(name).alias(name) for name in amounts]))
 

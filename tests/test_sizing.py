@@ -7,13 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenorbook import Options
-from tenorbook.operators import sizing
+from tenorbook.operators import sizing, skew
+from tenorbook.operators.cleaning import clean_contracts
 from tenorbook.operators.skew import sum_hot_keys
 from tenorbook.plans.catalog import QUERIES, sql_definition
 from tests.comparing import assert_same_table, physical_plan, run_sql
 
 TASKS = 7
 
+# The few totals of hot and null ids stay in the session's shuffle partitions.
+HOT_PAYMENT_TASKS = 4
+
 SORTING_THE_LEDGER = [
     "instalment_settlement",
     "balance_weighted_par",
@@ -36,6 +40,11 @@ def fixed_task_counts(plan: str) -> list[int]:
     return [int(count) for count in re.findall(r"\(contract_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
+def tasks_by_contract(plan: str) -> list[int]:
+    """The number of tasks of every shuffle by contract, whether the library or Spark chose it."""
+    return [int(count) for count in re.findall(r"hashpartitioning\(contract_?id#.*, (\d+)\), [A-Z_]+", plan)]
+
+
 def test_small_inputs_and_those_of_unknown_size_are_left_to_spark(spark, awkward_dir):
     assert sizing.task_count(spark.read.parquet(f"{awkward_dir}/loan_payments.parquet")) is None
     assert sizing.task_count(spark.createDataFrame([(1,)], "contract_id long")) is None
@@ -72,3 +81,25 @@ def test_the_reports_of_a_large_book_are_summed_and_sorted_in_more_tasks(spark,
     assert len(list(tmp_path.glob("payments_cleaned/*.parquet"))) >= TASKS
     keys = pq.read_table(tmp_path / "payments_cleaned", columns=["contract_id", "pay_month"])
     assert keys.equals(keys.sort_by([(key, "ascending") for key in keys.column_names]))
+
+
+def test_provisions_compare_contracts_only_in_tasks_that_follow_the_book(spark, large_dir, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: plans.append(physical_plan(df)) or write(df)))
+    provisions = QUERIES["expected_credit_loss"](spark, large_dir)
+    assert sorted(tasks_by_contract(plans[0])) == [HOT_PAYMENT_TASKS, TASKS, TASKS]
+    assert tasks_by_contract(physical_plan(provisions)) == [TASKS]
+    monkeypatch.undo()
+    assert_same_table(provisions, QUERIES["expected_credit_loss"](spark, large_dir))
+
+
+@pytest.mark.parametrize(("key", "whole_rows"), [("contractid", False), ("contract_id", True)])
+def test_the_copies_of_a_hot_contract_collapse_before_they_meet_in_one_task(spark, monkeypatch, key, whole_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2_000)
+    shuffled = []
+    monkeypatch.setattr(skew, "spread", lambda df, by, tasks: shuffled.append(df) or sizing.spread(df, by, tasks=tasks))
+    ids = f"CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 6 END AS {key}"
+    raw = spark.range(30_000).selectExpr("-id AS line_no", ids, "nullif(id % 7, 2) AS down_payment_usd")
+    assert_same_table(clean_contracts(raw, whole_rows=whole_rows, tasks=TASKS), clean_contracts(raw))
+    assert [rows.count() for rows in shuffled] == [10_000 + 1]
