@@ -60,10 +60,14 @@ class LoanBook:
         """Each contract id's payments by month."""
         return payment_history(self.payments)
 
+    def ledger_tasks(self, *joined: DataFrame) -> int | None:
+        """The `task_count` for a ledger. Contracts count too, as their months are billed whether paid or not."""
+        return task_count(self.payments, self._contract_export, *joined)
+
     @cached_property
     def accounts(self) -> DataFrame:
         """The contracts with their payment history."""
-        return with_history(self.contracts_in(task_count(self.payments)), self.history)
+        return with_history(self.contracts_in(self.ledger_tasks()), self.history)
 
     def ledger(self, through: date | Column | None = None) -> DataFrame:
         """Due and paid per financed contract and month, to the end of each schedule or `through`."""

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 # As Parquet, so many bytes hold the payments of some 30,000 contracts.
 INPUT_BYTES_PER_TASK = 4 * 2**20
 
+_CLEARLY_LARGER = 1.5
+
 
 def input_bytes(df: DataFrame) -> int:
     """The stored size of the tables that `df` reads, as far as Spark knows it without running a job."""
@@ -20,11 +22,16 @@ def input_bytes(df: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
-def task_count(df: DataFrame) -> int | None:
-    """How many tasks the input of `df` calls for; None if Spark will use at least as many by itself."""
+def task_count(df: DataFrame, *joined: DataFrame) -> int | None:
+    """How many tasks the input of `df` calls for; None if Spark will use at least as many by itself.
+
+    Tables that are `joined` to it share those tasks. One of them decides instead only if it is clearly larger, as
+    any other number has the join shuffle `df` again.
+    """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = math.ceil(input_bytes(df) / INPUT_BYTES_PER_TASK)
+    own, other = input_bytes(df), max(map(input_bytes, joined), default=0)
+    needed = math.ceil((other if other > own * _CLEARLY_LARGER else own) / INPUT_BYTES_PER_TASK)
     if needed <= min(configured, spark.sparkContext.defaultParallelism):
         return None
     # A join would shuffle the rows again if they had fewer partitions than configured.

@@ -1,6 +1,7 @@
 """A larger book gets more tasks, not larger ones. Here a small book counts as large, by a tiny share per task."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,6 +37,15 @@ def large_dir(awkward_dir, monkeypatch) -> str:
     return awkward_dir
 
 
+@pytest.fixture
+def unpaid_dir(awkward_dir, tmp_path, monkeypatch) -> str:
+    """A book that is large by its contracts, with hardly any payments."""
+    book = shutil.copytree(awkward_dir, tmp_path / "unpaid")
+    pq.write_table(pq.read_table(book / "loan_payments.parquet").slice(0, 50), book / "loan_payments.parquet")
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", (book / "loan_contracts.parquet").stat().st_size // TASKS + 1)
+    return str(book)
+
+
 def fixed_task_counts(plan: str) -> list[int]:
     return [int(count) for count in re.findall(r"\(contract_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)]
 
@@ -103,3 +113,10 @@ def test_the_copies_of_a_hot_contract_collapse_before_they_meet_in_one_task(spar
     raw = spark.range(30_000).selectExpr("-id AS line_no", ids, "nullif(id % 7, 2) AS down_payment_usd")
     assert_same_table(clean_contracts(raw, whole_rows=whole_rows, tasks=TASKS), clean_contracts(raw))
     assert [rows.count() for rows in shuffled] == [10_000 + 1]
+
+
+def test_month_end_balances_get_more_tasks_from_contracts_alone(spark, unpaid_dir):
+    result = QUERIES["balance_weighted_par"](spark, unpaid_dir)
+    contracts, history, *_ = tasks_by_contract(physical_plan(result))
+    assert (contracts, history) == (TASKS, TASKS)
+    assert_same_table(result, run_sql(sql_definition("balance_weighted_par"), unpaid_dir))
