@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from tenorbook.functions.columns import or_zero
 from tenorbook.functions.dates import ISO_DATE, is_date_name, month_start, parse_any_date
 from tenorbook.functions.money import MONEY
+from tenorbook.operators.sizing import task_count
 from tenorbook.operators.skew import salted_join, spread_keyed
 from tenorbook.policy import FPD_CUTOFF_DAY
 
@@ -50,10 +51,10 @@ def clean_contracts(
     """One row per `contract_id`: the id's first row, with parsed dates and a deposit that is never null.
 
     Rows without an id are dropped. An export without `contract_value_usd` gets that column as 0.
-    Text is kept exactly as it is. Given a number of `tasks`, the rows are compared in so many, and the result
-    stays partitioned by contract.
+    Text is kept exactly as it is. The rows are compared in so many `tasks`, by default the `task_count` of the
+    export, and the result stays partitioned by contract.
     """
-    if tasks:
+    if tasks := tasks or task_count(raw):
         key = "contract_id" if "contract_id" in raw.columns else "contractid"
         raw = spread_keyed(raw, key, tasks, lambda copies: dedupe_first(copies, [key], order_by, whole_rows))
     identified = raw.withColumnRenamed("contractid", "contract_id").where(F.col("contract_id").isNotNull())

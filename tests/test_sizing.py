@@ -126,3 +126,10 @@ def test_month_end_balances_get_more_tasks_from_contracts_alone(spark, unpaid_di
 def test_contracts_are_shuffled_once_into_the_tasks_of_their_ledger(spark, large_dir, name):
     plan = physical_plan(QUERIES[name](spark, large_dir))
     assert tasks_by_contract(plan) == [TASKS, TASKS, HOT_PAYMENT_TASKS]
+
+
+def test_the_scorecard_values_contracts_in_tasks_that_follow_their_number(spark, unpaid_dir):
+    result = QUERIES["company_scorecard"](spark, unpaid_dir)
+    ledger, *_, valuation = tasks_by_contract(physical_plan(result))
+    assert (ledger, valuation) == (TASKS, TASKS)
+    assert_same_table(result, run_sql(sql_definition("company_scorecard"), unpaid_dir))
