@@ -19,7 +19,7 @@ from tenorbook.operators.collection import due_and_paid, unrounded_rate
 from tenorbook.operators.delinquency import is_missed
 from tenorbook.operators.ledger import bill_months, financed, with_history, with_paid
 from tenorbook.operators.shapes import group_known, running
-from tenorbook.operators.skew import only
+from tenorbook.operators.skew import only, spread_keyed
 from tenorbook.policy import AS_OF, BY_COMPANY
 from tenorbook.schemas import TERMS
 
@@ -137,9 +137,27 @@ def _link_hours(steps: DataFrame) -> DataFrame:
     )
 
 
+def _month_of_change() -> Column:
+    return month_start(utc_date("changed_at"))
+
+
+def spread_updates(raw: DataFrame, tasks: int | None) -> DataFrame:
+    """The feed for an `amended_ledger`, partitioned by contract into so many `tasks`, if any.
+
+    With the contracts cleaned in as many, the ledger shuffles neither again. Of a contract with very many changes,
+    only the one that wins in each month is kept.
+    """
+
+    def monthly_winners(updates: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct("*"), precedence()).alias("winner")
+        return updates.groupBy("contractid", _month_of_change()).agg(winner).select("winner.*")
+
+    return spread_keyed(raw, "contractid", tasks, monthly_winners) if tasks else raw
+
+
 def amended_ledger(changes: DataFrame, history: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """A ledger in which each month is billed under the terms in force at its end (UTC)."""
-    monthly = winning_changes(changes.withColumn("since", month_start(utc_date("changed_at"))), "since")
+    monthly = winning_changes(changes.withColumn("since", _month_of_change()), "since")
     replaced = F.lead("since").over(Window.partitionBy("contract_id").orderBy("since"))
     periods = monthly.withColumn("until", F.least(F.add_months(replaced, -1), F.lit(as_of)))
     accounts = with_history(contract_calendar(financed(periods).where(~F.col("cancelled"))), history)

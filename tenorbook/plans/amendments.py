@@ -77,7 +77,8 @@ QUALIFY NOT cancelled
 
 
 def _amended_ledger(book: LoanBook) -> DataFrame:
-    changes = amendments.all_changes(book.contracts, book.updates)
+    tasks = book.ledger_tasks(book.updates)
+    changes = amendments.all_changes(book.contracts_in(tasks), amendments.spread_updates(book.updates, tasks))
     return amendments.amended_ledger(changes, book.history, book.options.as_of)
 
 

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tenorbook import Options
+from tenorbook import LoanBook, Options
 from tenorbook.operators import sizing, skew
+from tenorbook.operators.amendments import all_changes, amended_ledger, spread_updates
 from tenorbook.operators.cleaning import clean_contracts
 from tenorbook.operators.skew import sum_hot_keys
 from tenorbook.plans.catalog import QUERIES, sql_definition
@@ -133,3 +135,21 @@ def test_the_scorecard_values_contracts_in_tasks_that_follow_their_number(spark,
     ledger, *_, valuation = tasks_by_contract(physical_plan(result))
     assert (ledger, valuation) == (TASKS, TASKS)
     assert_same_table(result, run_sql(sql_definition("company_scorecard"), unpaid_dir))
+
+
+@pytest.mark.parametrize("name", ["reschedule_outcomes", "rescheduled_collection_rate"])
+def test_contract_changes_are_ordered_in_the_tasks_of_their_ledger(spark, large_dir, name):
+    result = QUERIES[name](spark, large_dir)
+    assert tasks_by_contract(physical_plan(result)) == [TASKS, TASKS, TASKS, HOT_PAYMENT_TASKS]
+    assert_same_table(result, run_sql(sql_definition(name), large_dir))
+
+
+def test_a_contract_with_very_many_changes_sends_one_a_month_and_is_billed_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2_000)
+    book = LoanBook(spark, awkward_dir)
+    feed = book.updates.crossJoin(spark.range(200)).drop("id").withColumn("contractid", F.col("contractid") * 0)
+    sent = spread_updates(feed, TASKS)
+    months = "SELECT DISTINCT strftime(make_timestamp(epoch_us(changed_at)), '%Y-%m') FROM contract_updates"
+    assert sent.count() == run_sql(f"{months} WHERE contractid IS NOT NULL", awkward_dir).num_rows
+    ledgers = (amended_ledger(all_changes(book.contracts, updates), book.history) for updates in (sent, feed))
+    assert_same_table(*(ledger.select("contract_id", "company", "month", "due_cents") for ledger in ledgers))
