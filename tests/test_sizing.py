@@ -124,7 +124,7 @@ def test_month_end_balances_get_more_tasks_from_contracts_alone(spark, unpaid_di
     assert_same_table(result, run_sql(sql_definition("balance_weighted_par"), unpaid_dir))
 
 
-@pytest.mark.parametrize("name", ["missed_streaks", "loan_tape"])
+@pytest.mark.parametrize("name", ["missed_streaks", "loan_tape", "delinquency_episodes"])
 def test_contracts_are_shuffled_once_into_the_tasks_of_their_ledger(spark, large_dir, name):
     plan = physical_plan(QUERIES[name](spark, large_dir))
     assert tasks_by_contract(plan) == [TASKS, TASKS, HOT_PAYMENT_TASKS]
